@@ -31,7 +31,7 @@ SELECT term, CAST(count(*) AS BIGINT) AS term_count FROM t GROUP BY term HAVING
 
 TERM_DICTIONARY_SQL = f"""
 WITH c AS ({TERM_COUNTS_SQL})
-SELECT term, CAST(row_number() OVER (ORDER BY CAST(term AS BLOB)) - 1 AS INTEGER) AS term_id, term_count FROM c
+SELECT term, CAST(row_number() OVER (ORDER BY encode(term)) - 1 AS INTEGER) AS term_id, term_count FROM c
 """
 
 TF_VECTORS_SQL = f"""
