@@ -29,7 +29,7 @@ WHERE old_value IS DISTINCT FROM new_value
 
 SEGMENT_AUDIENCE_SIZES_SQL = """
 WITH c AS (SELECT * FROM profile_cells WHERE qualifier IN ('ac', 'dt', 'm')),
-cur AS (SELECT row_key, arg_max(value, version) AS m FROM c WHERE qualifier = 'm' GROUP BY row_key),
+cur AS (SELECT row_key, arg_max_null(value, version) AS m FROM c WHERE qualifier = 'm' GROUP BY row_key),
 n AS (SELECT count(DISTINCT row_key) AS total FROM profile_cells),
 s AS (SELECT CAST(m AS BIGINT) AS segment_id, count(*) AS users FROM cur
       WHERE regexp_matches(m, '^-?[0-9]{1,18}$') GROUP BY 1)

@@ -38,7 +38,7 @@ SELECT row_key, qualifier, version, value FROM (
 
 CELLS_TO_ROWS_SQL = """
 WITH c AS (SELECT * FROM profile_cells WHERE qualifier IN ('ac', 'dt', 'm')),
-n AS (SELECT row_key, qualifier, arg_max(value, version) AS value FROM c GROUP BY ALL)
+n AS (SELECT row_key, qualifier, arg_max_null(value, version) AS value FROM c GROUP BY ALL)
 SELECT k.row_key,
        max(value) FILTER (WHERE qualifier = 'ac') AS ac,
        max(value) FILTER (WHERE qualifier = 'dt') AS dt,
