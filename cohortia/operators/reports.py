@@ -44,10 +44,15 @@ def late_arrival_report(deliveries: DataFrame, period_start: Column) -> DataFram
 
 
 def approx_distinct_users_per_url(actions: DataFrame) -> DataFrame:
-    """Distinct users per url from HyperLogLog sketches merged across partitions (no pair shuffle)."""
+    """Distinct users per url from HyperLogLog sketches merged across partitions (no pair shuffle).
+
+    The sketch skips empty strings, so every uid is prefixed with one fixed character: the empty
+    uid is a user too, and distinct uids stay distinct.
+    """
+    member = F.concat(F.lit("u"), F.col("uid"))
     return (
         actions.filter(F.col("url").isNotNull())
-        .groupBy("url").agg(F.hll_sketch_agg("uid", HLL_LG_K).alias("_s"))
+        .groupBy("url").agg(F.hll_sketch_agg(member, HLL_LG_K).alias("_s"))
         .select("url", F.hll_sketch_estimate("_s").cast("double").alias("users_estimate"))
     )
 
