@@ -47,7 +47,7 @@ FROM (SELECT DISTINCT row_key FROM profile_cells) k LEFT JOIN n USING (row_key)
 """
 
 KEY_PREFIX_SCAN_SQL = """
-SELECT row_key, url FROM store_dump WHERE substr(row_key, 1, 1) = '\\x02'::BLOB
+SELECT row_key, url FROM store_dump WHERE starts_with(hex(row_key), '02')
 """
 
 
