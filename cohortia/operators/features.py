@@ -13,8 +13,15 @@ from cohortia.functions.text import keyword_field_count
 
 
 def dedup_deliveries(actions: DataFrame, key: str = "log_id") -> DataFrame:
-    """One row per delivery id; replayed deliveries are whole-row copies, so any copy will do."""
-    return actions.dropDuplicates([key])
+    """One row per delivery id.
+
+    Replayed deliveries are whole-row copies, so removing duplicate rows of the selected columns
+    (which must include ``key``) is the same as keeping one row per id, and it runs as a hash
+    aggregate that already drops copies before the shuffle, instead of a sort-based ``first``.
+    """
+    if key not in actions.columns:
+        raise ValueError(f"{key} must be among the selected columns")
+    return actions.distinct()
 
 
 def action_window_scan(actions: DataFrame, action_type: int, as_of: datetime, span_minutes: int) -> DataFrame:
@@ -77,17 +84,34 @@ def user_keyword_documents(enriched: DataFrame) -> DataFrame:
 
     The document joins the keywords (trailing spaces removed) of qualifying actions ordered by
     ``ts``, ``url``, ``log_id`` with single spaces; a user without any gets ``''``.
+
+    The text is built in two steps so that a heavy user's actions are not sorted in one task:
+    first one ordered piece per (user, hour of ``ts``), spread over the cluster by that pair, then
+    the user's pieces (at most one per hour of the window) in hour order.  Counts are summed the
+    same way.
     """
     entry = F.when(F.col("qualifies"), F.struct(
         F.col("ts").alias("ts"), F.col("url").alias("url"), F.col("log_id").alias("log_id"),
         F.rtrim(F.col("keywords")).alias("kw")))
-    return (
-        enriched.groupBy("uid")
+    pieces = (
+        enriched.withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+        .groupBy("uid", "_hour")
         .agg(
-            F.count_if(F.col("qualifies")).cast("long").alias("action_count"),
+            F.count_if(F.col("qualifies")).cast("long").alias("_n"),
             F.array_sort(F.collect_list(entry)).alias("_parts"),
         )
-        .select("uid", "action_count", F.array_join(F.transform("_parts", lambda p: p["kw"]), " ").alias("text"))
+        .select("uid", "_hour", "_n",
+                F.when(F.size("_parts") > 0, F.array_join(F.transform("_parts", lambda p: p["kw"]), " "))
+                .alias("_piece"))
+    )
+    piece = F.when(F.col("_piece").isNotNull(), F.struct(F.col("_hour").alias("h"), F.col("_piece").alias("t")))
+    return (
+        pieces.groupBy("uid")
+        .agg(
+            F.sum("_n").cast("long").alias("action_count"),
+            F.array_sort(F.collect_list(piece)).alias("_pieces"),
+        )
+        .select("uid", "action_count", F.array_join(F.transform("_pieces", lambda p: p["t"]), " ").alias("text"))
     )
 
 
@@ -108,20 +132,26 @@ def feature_counters(windowed_rows: DataFrame, url_details: DataFrame, lang_pref
                      min_keywords: int = 1) -> DataFrame:
     """One row of run counters: windowed actions, url misses, qualifying actions, users, replays.
 
-    The de-duplication keeps a copy count per delivery, so replays are counted in the same
-    aggregate as the other counters.
+    Copies of a delivery are whole-row equal, so grouping by all columns de-duplicates and counts
+    the copies in one hash aggregate.  Counters are first summed per user (partially aggregated
+    before the shuffle, so a heavy user costs one row per task) and then over users, which gives
+    both distinct-user counts without expanding the rows once per distinct aggregate.
     """
-    cols = [c for c in windowed_rows.columns if c != "log_id"]
-    deliveries = windowed_rows.groupBy("log_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_copies"))
+    deliveries = windowed_rows.groupBy(*windowed_rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     rows = qualifying_actions(url_keyword_join(deliveries, url_details), lang_prefix, min_keywords)
-    return rows.agg(
-        F.count(F.lit(1)).alias("window_actions"),
-        F.count_if(~F.col("matched")).alias("url_misses"),
-        F.count_if(F.col("qualifies")).alias("qualifying"),
-        F.countDistinct("uid").alias("users"),
-        F.countDistinct(F.when(F.col("qualifies"), F.col("uid"))).alias("users_with_text"),
-        F.sum(F.col("_copies") - 1).alias("replays_dropped"),
+    per_user = rows.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(~F.col("matched")).alias("_misses"),
+        F.count_if(F.col("qualifies")).alias("_qualifying"),
+        F.sum(F.col("_copies") - 1).alias("_replays"),
+    )
+    return per_user.agg(
+        F.sum("_rows").alias("window_actions"),
+        F.sum("_misses").alias("url_misses"),
+        F.sum("_qualifying").alias("qualifying"),
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("_qualifying") > 0).alias("users_with_text"),
+        F.sum("_replays").alias("replays_dropped"),
     ).select(*[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in (
         "window_actions", "url_misses", "qualifying", "users", "users_with_text", "replays_dropped")])
 

@@ -113,7 +113,8 @@ def enriched_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_extract_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters of one feature extraction: windowed actions, url misses, qualifying actions, users."""
     c = DEFAULTS
-    window = feat.action_window_scan(browse_log(spark, data_dir), c.action_type, c.as_of, c.span_minutes)
+    window = feat.action_window_scan(browse_log(spark, data_dir), c.action_type, c.as_of, c.span_minutes).select(
+        "log_id", "uid", "url", "ts")
     return feat.feature_counters(window, page_keywords(spark, data_dir), c.lang_prefix, c.min_keywords)
 
 
