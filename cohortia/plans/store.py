@@ -17,6 +17,20 @@ from cohortia.tables import read_table
 
 PROFILE_QUALIFIERS = ["ac", "dt", "m"]
 
+# Two-field lines of the '0*' data files: one trailing CR and trailing commas dropped, then split.
+KV_TEXT_INGEST_SQL = """
+WITH l AS (SELECT file_name, line_no, regexp_replace(regexp_replace(line, '\\r$', ''), ',+$', '') AS b
+           FROM text_drops WHERE starts_with(file_name, '0')),
+f AS (SELECT file_name, line_no, CASE WHEN b = '' THEN []::VARCHAR[] ELSE string_split(b, ',') END AS parts FROM l)
+SELECT file_name, line_no, parts[1] AS key, parts[2] AS value FROM f WHERE len(parts) = 2
+"""
+
+USER_DOCS_FROM_DROPS_SQL = f"""
+WITH k AS ({KV_TEXT_INGEST_SQL})
+SELECT key AS uid, string_agg(value, ' ' ORDER BY file_name, line_no) AS text, CAST(count(*) AS BIGINT) AS lines
+FROM k GROUP BY key
+"""
+
 COLUMN_VALUE_FILTER_SQL = """
 SELECT url, status, lang FROM page_keywords WHERE lang = 'en' OR lang IS NULL
 """
@@ -144,10 +158,18 @@ def kv_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_docs_from_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per key of the dropped files: values in file and line order joined by a space."""
+    """One document per key of the dropped files: values in file and line order joined by a space.
+
+    Lines are first joined per (key, file), so a key spread over many files is assembled from one
+    ordered piece per file rather than sorted line by line in one task.
+    """
     rows = kv_text.kv_text_ingest(drop_lines(spark, data_dir))
-    return rows.groupBy(F.col("key").alias("uid")).agg(
-        F.array_sort(F.collect_list(F.struct("file_name", "line_no", "value"))).alias("_v"),
-        F.count(F.lit(1)).alias("lines"),
-    ).select("uid", F.array_join(F.transform("_v", lambda e: e["value"]), " ").alias("text"),
+    pieces = rows.groupBy(F.col("key").alias("uid"), "file_name").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_v"),
+        F.count(F.lit(1)).alias("_n"),
+    ).select("uid", "file_name", "_n", F.array_join(F.transform("_v", lambda e: e["value"]), " ").alias("_piece"))
+    return pieces.groupBy("uid").agg(
+        F.array_sort(F.collect_list(F.struct("file_name", "_piece"))).alias("_p"),
+        F.sum("_n").alias("lines"),
+    ).select("uid", F.array_join(F.transform("_p", lambda e: e["_piece"]), " ").alias("text"),
              F.col("lines").cast("long"))
