@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cohortia.functions.formats import ntz
 from cohortia.operators import keyed
 from cohortia.plans.common import browse_log, user_documents, write_table
+from cohortia.plans.vectors import term_dictionary
+from cohortia.session import run_folder
 from cohortia.sources import kv_text
 from cohortia.sources.store_keys import action_key_decode as decode_keys
 from cohortia.sources.store_keys import key_prefix_bytes
@@ -31,6 +33,11 @@ SELECT key AS uid, string_agg(value, ' ' ORDER BY file_name, line_no) AS text, C
 FROM k GROUP BY key
 """
 
+# The documents read back from the SequenceFile equal the documents written.
+SEQUENCEFILE_ROUNDTRIP_SQL = f"""
+SELECT uid, text FROM ({USER_DOCS_FROM_DROPS_SQL})
+"""
+
 COLUMN_VALUE_FILTER_SQL = """
 SELECT url, status, lang FROM page_keywords WHERE lang = 'en' OR lang IS NULL
 """
@@ -173,3 +180,16 @@ def user_docs_from_drops(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_n").alias("lines"),
     ).select("uid", F.array_join(F.transform("_p", lambda e: e["_piece"]), " ").alias("text"),
              F.col("lines").cast("long"))
+
+
+def sequencefile_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents from the dropped files and the page dictionary exchanged as Hadoop SequenceFiles.
+
+    The documents are written as Text to Text records and the dictionary as Text to IntWritable
+    records, in a new run folder, and both are read back; returns the documents as read.
+    """
+    folder = run_folder(spark, "sequencefile_roundtrip")
+    docs = user_docs_from_drops(spark, data_dir)
+    kv_text.write_sequencefile(docs, f"{folder}/documents", "uid", "text")
+    kv_text.write_sequencefile(term_dictionary(spark, data_dir), f"{folder}/dictionary", "term", "term_id")
+    return kv_text.read_sequencefile(spark, f"{folder}/documents", "uid", "text")
