@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortia.functions.text import STOP_WORDS
 from cohortia.operators import lda
 from cohortia.operators import reports
 from cohortia.operators import vectorize as vec
+from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import page_tokens, user_documents, user_vectors, write_table
 from cohortia.session import checkpoint
 from cohortia.tables import DEFAULTS, read_table
 
+_STOPS = ", ".join(f"'{w}'" for w in STOP_WORDS)
+
 # Token lists of the processed pages, as DuckDB computes them (letters/digits runs, stop words out).
 PAGE_TOKENS_SQL = """
 WITH p AS (SELECT url AS doc_id, keywords FROM page_keywords WHERE status = 'T'),
@@ -24,6 +28,64 @@ WHERE length(term) <= 255 AND term NOT IN ('a','an','and','are','as','at','be','
   'will','with')
 """
 
+# Token lists of the processed pages (empty list for a null or token-free text).
+TOKENIZE_DOCUMENTS_SQL = f"""
+SELECT url AS doc_id,
+       list_filter(regexp_extract_all(lower(coalesce(keywords, '')), '[\\p{{L}}\\p{{N}}]+'),
+                   lambda x: length(x) <= 255 AND NOT list_contains([{_STOPS}], x)) AS tokens
+FROM page_keywords WHERE status = 'T'
+"""
+
+NGRAM_EXPAND_SQL = f"""
+WITH t AS ({TOKENIZE_DOCUMENTS_SQL})
+SELECT doc_id, CASE WHEN len(tokens) = 0 THEN []::VARCHAR[] ELSE flatten(list_transform(range(1, len(tokens) + 1),
+    lambda i: CASE WHEN i < len(tokens) THEN [tokens[i], tokens[i] || ' ' || tokens[i + 1]] ELSE [tokens[i]] END)) END
+    AS ngrams
+FROM t
+"""
+
+# Adjacent token pairs of every page, one row per occurrence.
+_BIGRAMS_SQL = f"""
+WITH t AS ({TOKENIZE_DOCUMENTS_SQL})
+SELECT doc_id, tokens[i] AS head, tokens[i + 1] AS tail
+FROM (SELECT doc_id, tokens, unnest(range(1, len(tokens))) AS i FROM t WHERE len(tokens) >= 2)
+"""
+
+
+def _xlx(x: str) -> str:
+    return f"(CASE WHEN ({x}) > 0 THEN ({x}) * ln({x}) ELSE 0 END)"
+
+
+def _h(*ks: str) -> str:
+    return _xlx(" + ".join(ks)) + "".join(f" - {_xlx(k)}" for k in ks)
+
+
+LLR_COLLOCATIONS_SQL = f"""
+WITH o AS ({_BIGRAMS_SQL}),
+g AS (SELECT head, tail, count(*) AS k11 FROM o GROUP BY head, tail),
+h AS (SELECT head, sum(k11) AS ht FROM g GROUP BY head),
+tl AS (SELECT tail, sum(k11) AS tt FROM g GROUP BY tail),
+n AS (SELECT sum(k11) AS n FROM g),
+k AS (SELECT head, tail, CAST(k11 AS DOUBLE) AS k11, CAST(ht - k11 AS DOUBLE) AS k12, CAST(tt - k11 AS DOUBLE) AS k21,
+             CAST(n - ht - tt + k11 AS DOUBLE) AS k22
+      FROM g JOIN h USING (head) JOIN tl USING (tail), n WHERE k11 >= 2),
+s AS (SELECT head || ' ' || tail AS ngram, CAST(k11 AS BIGINT) AS ngram_count,
+             2 * ({_h("k11 + k12", "k21 + k22")} + {_h("k11 + k21", "k12 + k22")} - ({_h("k11", "k12", "k21", "k22")})) AS llr
+      FROM k)
+SELECT ngram, ngram_count, llr FROM s WHERE llr >= 1.0
+"""
+
+COLLOCATION_VECTORS_SQL = f"""
+WITH t AS ({TOKENIZE_DOCUMENTS_SQL}),
+u AS (SELECT doc_id, unnest(tokens) AS term FROM t),
+uc AS (SELECT term FROM u GROUP BY term HAVING count(*) >= 2),
+b AS (SELECT ngram AS term FROM ({LLR_COLLOCATIONS_SQL})),
+d AS (SELECT term, row_number() OVER (ORDER BY encode(term)) - 1 AS term_id FROM (SELECT term FROM uc UNION SELECT term FROM b)),
+occ AS (SELECT doc_id, term FROM u UNION ALL SELECT doc_id, head || ' ' || tail FROM ({_BIGRAMS_SQL}))
+SELECT doc_id, term, CAST(term_id AS INTEGER) AS term_id, CAST(count(*) AS BIGINT) AS tf
+FROM occ JOIN d USING (term) GROUP BY doc_id, term, term_id
+"""
+
 TERM_COUNTS_SQL = f"""
 WITH t AS ({PAGE_TOKENS_SQL})
 SELECT term, CAST(count(*) AS BIGINT) AS term_count FROM t GROUP BY term HAVING count(*) >= 2
@@ -68,6 +130,46 @@ SELECT doc_id, term_id, tf FROM tf JOIN df USING (term_id), c WHERE 100.0 * df /
 """
 
 
+PACK_VECTORS_SQL = f"""
+WITH tf AS ({TF_VECTORS_SQL}), d AS ({TERM_DICTIONARY_SQL})
+SELECT doc_id, CAST((SELECT count(*) FROM d) AS INTEGER) AS size, list(term_id ORDER BY term_id) AS indices,
+       list(CAST(tf AS DOUBLE) ORDER BY term_id) AS tf_values
+FROM tf GROUP BY doc_id
+"""
+
+# Stand-alone corpus: English documents, support 2, TF-IDF without normalisation, max DF 99%.
+VECTORIZE_CORPUS_SQL = f"""
+WITH t AS (SELECT doc_id, unnest(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{N}}]+'),
+                  lambda x: length(x) <= 255 AND NOT list_contains([{_STOPS}], x))) AS term
+           FROM documents WHERE lang = 'en'),
+c AS (SELECT term FROM t GROUP BY term HAVING count(*) >= 2),
+d AS (SELECT term, row_number() OVER (ORDER BY encode(term)) - 1 AS term_id FROM c),
+tf AS (SELECT doc_id, term, term_id, count(*) AS tf FROM t JOIN d USING (term) GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(DISTINCT doc_id) AS n FROM tf)
+SELECT CAST(doc_id AS BIGINT) AS doc_id, term, CAST(term_id AS INTEGER) AS term_id,
+       sqrt(tf) * (1 + ln(n / (df + 1))) AS weight
+FROM tf JOIN df USING (term), n WHERE 100.0 * df / n <= 99
+"""
+
+# User documents tokenised whole, support 3, counts over the document's L2 norm.
+VECTORIZE_USER_DOCS_SQL = f"""
+WITH u AS ({USER_FEATURE_EXTRACT_SQL}),
+t AS (SELECT uid, unnest(list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+'),
+                  lambda x: length(x) <= 255 AND NOT list_contains([{_STOPS}], x))) AS term FROM u),
+c AS (SELECT term FROM t GROUP BY term HAVING count(*) >= 3),
+d AS (SELECT term, row_number() OVER (ORDER BY encode(term)) - 1 AS term_id FROM c),
+tf AS (SELECT uid, term, term_id, count(*) AS n FROM t JOIN d USING (term) GROUP BY ALL)
+SELECT uid, term, CAST(term_id AS INTEGER) AS term_id, n / sqrt(sum(n * n) OVER (PARTITION BY uid)) AS weight FROM tf
+"""
+
+CORPUS_STATS_SQL = f"""
+WITH v AS ({VECTORIZE_USER_DOCS_SQL})
+SELECT CAST(count(DISTINCT uid) AS BIGINT) AS docs, CAST(count(DISTINCT term) FILTER (WHERE weight != 0) AS BIGINT) AS terms,
+       CAST(count(*) FILTER (WHERE weight != 0) AS BIGINT) AS nonzeros, coalesce(sum(abs(weight)), 0.0) AS total_weight
+FROM v
+"""
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered, normalised token lists of every processed page."""
     return page_tokens(spark, data_dir)
