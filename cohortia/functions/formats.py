@@ -30,3 +30,8 @@ def epoch_millis(ts: Column) -> Column:
 def from_epoch_millis(ms: Column) -> Column:
     """The zone-free timestamp ``ms`` milliseconds after 1970-01-01 00:00:00."""
     return F.timestamp_add("MILLISECOND", ms, ntz(EPOCH))
+
+
+def parse_long(text: Column) -> Column:
+    """An optionally signed decimal integer of at most 18 digits as a long; null for anything else."""
+    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("long"))

@@ -14,6 +14,17 @@ from cohortia.sources.snapshot import load_snapshot, save_snapshot
 from cohortia.tables import DEFAULTS, read_table
 
 
+# Kept terms per topic: heaviest first (ties by term bytes), while the mass before them is below 0.8.
+TOP_TERMS_BY_MASS_SQL = """
+WITH p AS (SELECT topic_id, term, weight, weight / sum(weight) OVER (PARTITION BY topic_id) AS prob FROM prior_topics),
+r AS (SELECT topic_id, term, prob,
+             row_number() OVER (PARTITION BY topic_id ORDER BY prob DESC, encode(term)) AS rank,
+             sum(prob) OVER (PARTITION BY topic_id ORDER BY prob DESC, encode(term)
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM p WHERE weight != 0)
+SELECT topic_id, term, prob, CAST(rank AS INTEGER) AS rank FROM r WHERE before IS NULL OR round(before, 12) < 0.8
+"""
+
 def segment_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid catalogue segments with their keyword lists; rejected lines are quarantined."""
     segments, rejected = catalog.segment_catalog_parse(read_table(spark, data_dir, "segment_feed"))
@@ -47,7 +58,7 @@ def taxonomy_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.taxonomy_ancestors(read_table(spark, data_dir, "synset_parents"), read_table(spark, data_dir, "word_senses"))
 
 
-def _similarity(spark: SparkSession, data_dir: str, top: DataFrame, segs: DataFrame) -> DataFrame:
+def keyword_similarity(spark: SparkSession, data_dir: str, top: DataFrame, segs: DataFrame) -> DataFrame:
     senses = read_table(spark, data_dir, "word_senses")
     ancestors = checkpoint(tx.taxonomy_ancestors(read_table(spark, data_dir, "synset_parents"), senses))
     words = top.select(F.col("term").alias("word"))
@@ -59,14 +70,14 @@ def _similarity(spark: SparkSession, data_dir: str, top: DataFrame, segs: DataFr
 def word_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wu-Palmer similarity of every kept topic term with every catalogue keyword."""
     top = top_terms_by_mass(spark, data_dir)
-    return _similarity(spark, data_dir, top, segments(spark, data_dir))
+    return keyword_similarity(spark, data_dir, top, segments(spark, data_dir))
 
 
 def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked scores of every earlier-model topic against every valid segment (kept for reuse)."""
     top = checkpoint(top_terms_by_mass(spark, data_dir))
     segs = checkpoint(segments(spark, data_dir))
-    sims = checkpoint(_similarity(spark, data_dir, top, segs))
+    sims = checkpoint(keyword_similarity(spark, data_dir, top, segs))
     scores = mt.topic_segment_scores(top, segs, sims, DEFAULTS.topic_mass_pct)
     ranked = mt.rank_topics_per_segment(mt.rank_segments_per_topic(scores))
     return checkpoint(ranked.select("topic_id", "segment_id", "score", F.col("topic_rank").cast("int"),

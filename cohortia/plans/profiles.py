@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cohortia.functions.formats import parse_long
 from cohortia.operators import profiles as pf
 from cohortia.operators import quality
 from cohortia.operators.features import action_window_scan
@@ -32,11 +33,28 @@ WITH c AS (SELECT * FROM profile_cells WHERE qualifier IN ('ac', 'dt', 'm')),
 cur AS (SELECT row_key, arg_max_null(value, version) AS m FROM c WHERE qualifier = 'm' GROUP BY row_key),
 n AS (SELECT count(DISTINCT row_key) AS total FROM profile_cells),
 s AS (SELECT CAST(m AS BIGINT) AS segment_id, count(*) AS users FROM cur
-      WHERE regexp_matches(m, '^-?[0-9]{1,18}$') GROUP BY 1)
+      WHERE regexp_matches(m, '^[+-]?[0-9]{1,18}$') GROUP BY 1)
 SELECT segment_id, CAST(users AS BIGINT) AS users, users / (SELECT total FROM n) AS share FROM s
 """
 
 
+_DECIMAL_SQL = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+# Exactly twelve pairs 'k:p' with k = 0..11 in order.
+_MIXTURE_SQL = ",".join(f"{i}:{_DECIMAL_SQL}" for i in range(12))
+
+PROFILE_CELLS_VALIDATION_SQL = f"""
+WITH r AS (
+    SELECT row_key, qualifier, version, CASE
+        WHEN qualifier NOT IN ('ac', 'dt', 'm') AND lower(qualifier) IN ('ac', 'dt', 'm') THEN 'qualifier_case'
+        WHEN qualifier NOT IN ('ac', 'dt', 'm') THEN 'unknown_qualifier'
+        WHEN value IS NULL THEN 'null_value'
+        WHEN qualifier = 'ac' AND NOT regexp_full_match(value, '[0-9]+') THEN 'bad_ac'
+        WHEN qualifier = 'dt' AND NOT regexp_full_match(value, '{_MIXTURE_SQL}') THEN 'bad_dt'
+        WHEN qualifier = 'm' AND NOT regexp_full_match(value, '[0-9]+') THEN 'bad_m'
+    END AS reason FROM profile_cells)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
 def assign_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled user's segment: the best segment of the dominant topic of the newest stored mixture.
 
@@ -89,7 +107,7 @@ def segment_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users currently assigned to each segment, and their share of all profiled users."""
     rows = cells_to_rows(profile_cells(spark, data_dir), PROFILE_QUALIFIERS)
     total = rows.agg(F.count(F.lit(1))).scalar()
-    seg = F.when(F.col("m").rlike(r"^-?[0-9]{1,18}$"), F.col("m").cast("long"))
+    seg = parse_long(F.col("m"))
     return rows.select(seg.alias("segment_id")).filter(F.col("segment_id").isNotNull()).groupBy("segment_id").agg(
         F.count(F.lit(1)).cast("long").alias("users")).select("segment_id", "users", (F.col("users") / total).alias("share"))
 

@@ -17,12 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortia.functions.formats import parse_long
 from cohortia.operators import lda
 from cohortia.operators import matching as mt
 from cohortia.operators import profiles as pf
 from cohortia.operators.keyed import cells_to_rows
 from cohortia.plans.common import user_documents
-from cohortia.plans.matching import _similarity, segments
+from cohortia.plans.matching import keyword_similarity, segments
 from cohortia.plans.store import PROFILE_QUALIFIERS, profile_cells
 from cohortia.plans.topics import seeded_counts, topic_corpus, topic_rows, train_topics
 from cohortia.session import checkpoint, run_folder
@@ -51,7 +52,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     top = checkpoint(mt.top_terms_by_mass(learned.filter(F.col("prob") != 0), c.topic_mass_pct))
     segs = checkpoint(segments(spark, data_dir))
-    sims = _similarity(spark, data_dir, top, segs)
+    sims = keyword_similarity(spark, data_dir, top, segs)
     scores = mt.topic_segment_scores(top, segs, sims, c.topic_mass_pct)
     ranked = checkpoint(mt.rank_topics_per_segment(mt.rank_segments_per_topic(scores)))
     catalog.write_lines_in_order(catalog.match_model_lines(ranked).withColumn(
@@ -75,7 +76,5 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     current = pf.merged_current_view(stored, fresh, PROFILE_QUALIFIERS)
     rows = cells_to_rows(current, PROFILE_QUALIFIERS)
-    seg = F.when(F.col("m").rlike(r"^[0-9]{1,18}$"), F.col("m").cast("long"))
-    count = F.when(F.col("ac").rlike(r"^[0-9]{1,18}$"), F.col("ac").cast("long"))
-    return rows.select(F.col("row_key").alias("uid"), count.alias("action_count"), F.col("dt").alias("topic_dist"),
-                       seg.alias("segment_id"))
+    return rows.select(F.col("row_key").alias("uid"), parse_long(F.col("ac")).alias("action_count"),
+                       F.col("dt").alias("topic_dist"), parse_long(F.col("m")).alias("segment_id"))

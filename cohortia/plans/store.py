@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortia.functions.formats import ntz
+from cohortia.functions.formats import ntz, parse_long
 from cohortia.operators import keyed
+from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import browse_log, user_documents, write_table
 from cohortia.plans.vectors import term_dictionary
 from cohortia.session import run_folder
@@ -67,6 +68,19 @@ SELECT k.row_key,
 FROM (SELECT DISTINCT row_key FROM profile_cells) k LEFT JOIN n USING (row_key) GROUP BY k.row_key
 """
 
+# The wide profile table with fresh counts: updated users take the new count (zero included).
+COLUMN_UPSERT_SQL = f"""
+WITH b AS (SELECT row_key AS uid,
+                  CASE WHEN regexp_full_match(ac, '[+-]?[0-9]{{1,18}}') THEN CAST(ac AS BIGINT) END AS action_count,
+                  dt AS topic_dist,
+                  CASE WHEN regexp_full_match(m, '[+-]?[0-9]{{1,18}}') THEN CAST(m AS BIGINT) END AS segment_id
+           FROM ({CELLS_TO_ROWS_SQL})),
+u AS (SELECT uid, action_count FROM ({USER_FEATURE_EXTRACT_SQL}))
+SELECT coalesce(u.uid, b.uid) AS uid, CASE WHEN u.uid IS NOT NULL THEN u.action_count ELSE b.action_count END AS action_count,
+       b.topic_dist, b.segment_id
+FROM b FULL OUTER JOIN u ON b.uid = u.uid
+"""
+
 KEY_PREFIX_SCAN_SQL = """
 SELECT row_key, url FROM store_dump WHERE starts_with(hex(row_key), '02')
 """
@@ -140,9 +154,9 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = keyed.cells_to_rows(profile_cells(spark, data_dir), PROFILE_QUALIFIERS)
     return rows.select(
         F.col("row_key").alias("uid"),
-        F.when(F.col("ac").rlike(r"^[0-9]{1,18}$"), F.col("ac").cast("long")).alias("action_count"),
+        parse_long(F.col("ac")).alias("action_count"),
         F.col("dt").alias("topic_dist"),
-        F.when(F.col("m").rlike(r"^-?[0-9]{1,18}$"), F.col("m").cast("long")).alias("segment_id"),
+        parse_long(F.col("m")).alias("segment_id"),
     )
 
 

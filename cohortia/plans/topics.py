@@ -22,6 +22,12 @@ from cohortia.sources.snapshot import commit_snapshot, latest_snapshot, read_man
 from cohortia.tables import DEFAULTS, read_table
 
 
+TOPIC_TERM_DISTRIBUTION_SQL = """
+SELECT topic_id, term, CASE WHEN sum(weight) OVER (PARTITION BY topic_id) > 0
+                            THEN weight / sum(weight) OVER (PARTITION BY topic_id) ELSE 0.0 END AS prob
+FROM prior_topics
+"""
+
 @dataclass
 class TopicCorpus:
     """The user vectors packed for topic learning, with the dictionary and its size."""
