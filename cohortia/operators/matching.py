@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 ROUND_PLACES = 12
+# Catalogue keyword lists up to this length travel inline as one array value.
+MAX_INLINE_KEYWORDS = 100_000
 
 
 def topic_words(topic_terms: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -46,14 +48,25 @@ def top_terms_by_mass(topic_words: DataFrame, pct: float = 80.0) -> DataFrame:
         "topic_id", "term", "prob", F.col("rank").cast("int"))
 
 
-def similarity_pairs(words: DataFrame, keywords: DataFrame) -> DataFrame:
+def similarity_pairs(words: DataFrame, keywords: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS,
+                     buckets: int | None = None) -> DataFrame:
     """Every distinct (word, keyword) pair of the two word lists.
 
-    The keyword list of the catalogue is bounded by the catalogue, so it travels as one array value
-    (a scalar subquery) and is exploded next to each word.
+    A catalogue keyword list of at most ``max_inline`` entries (counted first) travels as one array
+    value and is exploded next to each word.  A longer list is hash-spread over ``buckets``
+    buckets, each word is copied once per bucket, and the two sides meet in an equi-join on the
+    bucket, so every task emits an equal share of the pairs and no list is held whole anywhere.
     """
-    kw_list = keywords.select("keyword").distinct().agg(F.collect_list("keyword")).scalar()
-    return words.select("word").distinct().select("word", F.explode(kw_list).alias("keyword"))
+    kws = keywords.select("keyword").distinct()
+    ws = words.select("word").distinct()
+    n = kws.count()
+    if n <= max_inline:
+        kw_list = kws.agg(F.collect_list("keyword")).scalar()
+        return ws.select("word", F.explode(kw_list).alias("keyword"))
+    b = buckets or max(1, -(-n // max_inline))
+    spread = kws.withColumn("_b", F.pmod(F.xxhash64("keyword"), F.lit(b)))
+    copies = ws.select("word", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b - 1).cast("long"))).alias("_b"))
+    return copies.join(spread, "_b").select("word", "keyword")
 
 
 def topic_segment_scores(top_terms: DataFrame, segments: DataFrame, similarity: DataFrame, pct: float = 80.0) -> DataFrame:

@@ -150,3 +150,12 @@ def test_column_upsert_changes_only_supplied_column(spark):
     upd = spark.createDataFrame([("u1", 0), ("u3", 2)], "uid string, action_count long")
     got = {r["uid"]: tuple(r)[1:] for r in column_upsert(base, upd, "uid").collect()}
     assert got == {"u1": (0, "0:1", 3), "u2": (7, None, None), "u3": (2, None, None)}
+
+
+def test_similarity_pairs_same_inline_and_bucketed(spark):
+    words = spark.createDataFrame([(w,) for w in ["a", "b", "c", "a"]], "word string")
+    kws = spark.createDataFrame([(k,) for k in ["x", "y", "z", "w", "x", ""]], "keyword string")
+    inline = {tuple(r) for r in matching.similarity_pairs(words, kws).collect()}
+    spread = matching.similarity_pairs(words, kws, max_inline=2).collect()
+    assert len(spread) == len(inline) == 15
+    assert {tuple(r) for r in spread} == inline
