@@ -25,6 +25,101 @@ r AS (SELECT topic_id, term, prob,
 SELECT topic_id, term, prob, CAST(rank AS INTEGER) AS rank FROM r WHERE before IS NULL OR round(before, 12) < 0.8
 """
 
+# Every node with every ancestor at its shortest distance; paths longer than the node count are
+# never shortest, so the recursion stops there even on cycles.
+TAXONOMY_ANCESTORS_SQL = """
+WITH RECURSIVE nodes AS (
+    SELECT synset_id AS node FROM word_senses UNION SELECT synset_id FROM synset_parents
+    UNION SELECT parent_id FROM synset_parents),
+edges AS (SELECT DISTINCT synset_id AS child, parent_id AS parent FROM synset_parents),
+walk(synset_id, ancestor_id, distance) AS (
+    SELECT node, node, 0 FROM nodes
+    UNION
+    SELECT w.synset_id, e.parent, w.distance + 1 FROM walk w JOIN edges e ON w.ancestor_id = e.child
+    WHERE w.distance < (SELECT count(*) FROM nodes)),
+best AS (SELECT synset_id, ancestor_id, min(distance) AS distance FROM walk GROUP BY ALL),
+roots AS (SELECT node FROM nodes WHERE node NOT IN (SELECT child FROM edges)),
+depth AS (SELECT synset_id AS ancestor_id, min(distance) + 1 AS ancestor_depth FROM best
+          WHERE ancestor_id IN (SELECT node FROM roots) GROUP BY synset_id)
+SELECT synset_id, ancestor_id, CAST(distance AS INTEGER) AS distance, CAST(ancestor_depth AS INTEGER) AS ancestor_depth
+FROM best LEFT JOIN depth USING (ancestor_id)
+"""
+
+# Catalogue lines: field names quoted, then read as JSON; the lowest line of an id wins.
+SEGMENT_CATALOG_LOAD_SQL = """
+WITH l AS (SELECT line_no, line,
+                  regexp_replace(line, '([{,]\\s*)([A-Za-z_][A-Za-z0-9_]*)\\s*:', '\\1"\\2":', 'g') AS j
+           FROM segment_feed WHERE trim(line) != ''),
+v AS (SELECT line_no, j FROM l WHERE json_valid(j) AND json_type(j) = 'OBJECT'),
+f AS (SELECT line_no,
+             CASE WHEN json_type(j, '$.classId') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.classId') AS BIGINT)
+                  WHEN json_type(j, '$.classId') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.classId'), '-?[0-9]+')
+                  THEN CAST(json_extract_string(j, '$.classId') AS BIGINT) END AS segment_id,
+             json_extract_string(j, '$.className') AS name,
+             CASE WHEN json_type(j, '$.keyWords') = 'ARRAY' THEN CAST(json_extract(j, '$.keyWords') AS VARCHAR[]) END AS kws
+      FROM v),
+ok AS (SELECT * FROM f WHERE segment_id IS NOT NULL AND len(kws) > 0),
+first AS (SELECT segment_id, arg_min(struct_pack(name := name, kws := kws), line_no) AS s FROM ok GROUP BY segment_id)
+SELECT segment_id, s.name AS name,
+       flatten(list_transform(s.kws, lambda k: string_split(coalesce(k, ''), ','))) AS keywords
+FROM first
+"""
+
+SEGMENT_KEYWORD_COVERAGE_SQL = f"""
+WITH seg AS ({SEGMENT_CATALOG_LOAD_SQL}),
+k AS (SELECT segment_id, unnest(keywords) AS keyword FROM seg),
+known AS (SELECT DISTINCT word FROM word_senses),
+c AS (SELECT segment_id, count(*) AS n, count(*) FILTER (WHERE keyword IN (SELECT word FROM known)) AS known,
+             list(DISTINCT keyword ORDER BY encode(keyword)) FILTER (WHERE keyword NOT IN (SELECT word FROM known)) AS unknown
+      FROM k GROUP BY segment_id)
+SELECT segment_id, CAST(n AS INTEGER) AS keywords, CAST(known AS INTEGER) AS known, known / n AS coverage,
+       coalesce(unknown, []::VARCHAR[]) AS unknown_keywords
+FROM c
+"""
+
+WORD_SIMILARITY_SQL = f"""
+WITH anc AS ({TAXONOMY_ANCESTORS_SQL}),
+top AS ({TOP_TERMS_BY_MASS_SQL}),
+seg AS ({SEGMENT_CATALOG_LOAD_SQL}),
+pairs AS (SELECT t.term AS word, k.keyword FROM (SELECT DISTINCT term FROM top) t,
+                 (SELECT DISTINCT unnest(keywords) AS keyword FROM seg) k),
+ws AS (SELECT DISTINCT word, pos, synset_id FROM word_senses),
+a AS (SELECT * FROM anc WHERE ancestor_depth IS NOT NULL),
+l AS (SELECT p.word, p.keyword, s.pos, a.ancestor_id, a.distance AS d1, a.ancestor_depth
+      FROM pairs p JOIN ws s ON s.word = p.word JOIN a ON a.synset_id = s.synset_id),
+r AS (SELECT p.word, p.keyword, s.pos, a.ancestor_id, a.distance AS d2
+      FROM pairs p JOIN ws s ON s.word = p.keyword JOIN a ON a.synset_id = s.synset_id),
+sc AS (SELECT word, keyword, max(2.0 * ancestor_depth / (d1 + d2 + 2.0 * ancestor_depth)) AS s
+       FROM l JOIN r USING (word, keyword, pos, ancestor_id) GROUP BY word, keyword)
+SELECT p.word, p.keyword, CASE WHEN p.word = p.keyword THEN 1.0 ELSE least(1.0, coalesce(sc.s, 0.0)) END AS sim
+FROM pairs p LEFT JOIN sc USING (word, keyword)
+"""
+
+MATCH_TOPICS_TO_SEGMENTS_SQL = f"""
+WITH top AS ({TOP_TERMS_BY_MASS_SQL}),
+seg AS ({SEGMENT_CATALOG_LOAD_SQL}),
+sim AS ({WORD_SIMILARITY_SQL}),
+kw AS (SELECT segment_id, unnest(keywords) AS keyword FROM seg),
+tot AS (SELECT t.topic_id, k.segment_id, sum(least(1.0, s.sim) * t.prob) AS total
+        FROM top t JOIN sim s ON s.word = t.term JOIN kw k ON k.keyword = s.keyword GROUP BY ALL),
+grid AS (SELECT t.topic_id, s.segment_id, len(s.keywords) AS n
+         FROM (SELECT DISTINCT topic_id FROM prior_topics) t, seg s),
+sc AS (SELECT g.topic_id, g.segment_id, coalesce(tot.total, 0.0) / g.n / 0.8 AS score
+       FROM grid g LEFT JOIN tot USING (topic_id, segment_id))
+SELECT CAST(topic_id AS INTEGER) AS topic_id, CAST(segment_id AS BIGINT) AS segment_id, score,
+       CAST(row_number() OVER (PARTITION BY topic_id ORDER BY round(score, 12) DESC, segment_id) AS INTEGER) AS topic_rank,
+       CAST(row_number() OVER (PARTITION BY segment_id ORDER BY round(score, 12) DESC, topic_id) AS INTEGER) AS segment_rank
+FROM sc
+"""
+
+TOPIC_SEGMENT_TOP3_SQL = f"""
+WITH m AS ({MATCH_TOPICS_TO_SEGMENTS_SQL})
+SELECT 'topic' AS side, CAST(topic_id AS BIGINT) AS id, topic_rank AS rank, segment_id AS other_id, score
+FROM m WHERE topic_rank <= 3
+UNION ALL
+SELECT 'segment', segment_id, segment_rank, CAST(topic_id AS BIGINT), score FROM m WHERE segment_rank <= 3
+"""
+
 def segment_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid catalogue segments with their keyword lists; rejected lines are quarantined."""
     segments, rejected = catalog.segment_catalog_parse(read_table(spark, data_dir, "segment_feed"))
