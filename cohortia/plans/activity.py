@@ -42,6 +42,10 @@ SELECT uid, CAST(count(*) FILTER (WHERE qualifies) AS BIGINT) AS action_count,
 FROM e GROUP BY uid
 """
 
+KV_TEXT_EXPORT_SQL = f"""
+SELECT uid, uid || ',' || text AS line FROM ({USER_FEATURE_EXTRACT_SQL})
+"""
+
 FEATURE_EXTRACT_COUNTERS_SQL = f"""
 WITH e AS ({WINDOWED_VIEWS_SQL}),
 raw AS (SELECT count(*) AS n FROM browse_log

@@ -120,6 +120,30 @@ UNION ALL
 SELECT 'segment', segment_id, segment_rank, CAST(topic_id AS BIGINT), score FROM m WHERE segment_rank <= 3
 """
 
+# Topic lines: JSON objects with an integer id and a segmentMap list; the lowest line of an id wins.
+MATCH_MODEL_LOAD_SQL = """
+WITH v AS (SELECT line_no, line FROM match_model_feed WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+t AS (SELECT line_no, CAST(json_extract(line, '$.id') AS INTEGER) AS topic_id, json_extract(line, '$.segmentMap') AS sm
+      FROM v WHERE json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(line, '$.segmentMap') = 'ARRAY'),
+f AS (SELECT topic_id, arg_min(sm, line_no) AS sm FROM t GROUP BY topic_id)
+SELECT topic_id, CAST(json_keys(sm->0)[1] AS BIGINT) AS segment_id,
+       CAST((sm->0)->>(json_keys(sm->0)[1]) AS DOUBLE) AS score
+FROM f
+"""
+
+MATCH_MODEL_DIFF_SQL = f"""
+WITH s AS ({MATCH_MODEL_LOAD_SQL}),
+f AS (SELECT topic_id, segment_id, score FROM ({MATCH_TOPICS_TO_SEGMENTS_SQL}) WHERE topic_rank = 1)
+SELECT coalesce(s.topic_id, f.topic_id) AS topic_id, s.segment_id AS stored_segment, f.segment_id AS fresh_segment,
+       f.score AS fresh_score, s.segment_id IS DISTINCT FROM f.segment_id AS changed
+FROM s FULL OUTER JOIN f ON s.topic_id = f.topic_id
+"""
+
+# The newest snapshot returns the saved topic model exactly.
+MODEL_SNAPSHOT_ROUNDTRIP_SQL = """
+SELECT topic_id, term, weight FROM prior_topics
+"""
+
 def segment_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid catalogue segments with their keyword lists; rejected lines are quarantined."""
     segments, rejected = catalog.segment_catalog_parse(read_table(spark, data_dir, "segment_feed"))

@@ -81,6 +81,17 @@ SELECT coalesce(u.uid, b.uid) AS uid, CASE WHEN u.uid IS NOT NULL THEN u.action_
 FROM b FULL OUTER JOIN u ON b.uid = u.uid
 """
 
+# Key layout: 1 type byte, 8 bytes of big-endian signed epoch milliseconds, then the UTF-8 uid.
+ACTION_KEY_DECODE_SQL = """
+WITH k AS (SELECT row_key, url, hex(row_key) AS h FROM store_dump),
+m AS (SELECT *, CAST(CAST(('0x' || substr(h, 3, 16)) AS UBIGINT) AS HUGEINT) AS u FROM k)
+SELECT row_key, CAST(('0x' || substr(h, 1, 2)) AS INTEGER) AS action_type,
+       CAST(make_timestamp(CAST(CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS BIGINT) * 1000)
+            AS TIMESTAMP) AS ts,
+       decode(unhex(substr(h, 19))) AS uid, url
+FROM m
+"""
+
 KEY_PREFIX_SCAN_SQL = """
 SELECT row_key, url FROM store_dump WHERE starts_with(hex(row_key), '02')
 """
