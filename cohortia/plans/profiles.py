@@ -8,13 +8,14 @@ from pyspark.sql.window import Window
 
 from cohortia.functions.formats import parse_long
 from cohortia.operators import profiles as pf
+from cohortia.operators.keyed import cells_to_rows
 from cohortia.operators import quality
 from cohortia.operators.features import action_window_scan
+from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import browse_log, user_documents, write_table
-from cohortia.plans.matching import stored_best_segments
+from cohortia.plans.matching import MATCH_MODEL_LOAD_SQL, stored_best_segments
 from cohortia.plans.store import PROFILE_QUALIFIERS, profile_cells
 from cohortia.plans.topics import doc_topic_inference
-from cohortia.operators.keyed import cells_to_rows
 from cohortia.session import run_folder
 from cohortia.tables import DEFAULTS
 
@@ -38,6 +39,7 @@ SELECT segment_id, CAST(users AS BIGINT) AS users, users / (SELECT total FROM n)
 """
 
 
+_NUMBER_SQL = "[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?"
 _DECIMAL_SQL = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)"
 # Exactly twelve pairs 'k:p' with k = 0..11 in order.
 _MIXTURE_SQL = ",".join(f"{i}:{_DECIMAL_SQL}" for i in range(12))
@@ -55,6 +57,35 @@ WITH r AS (
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+# Newest non-null stored mixture per user, its dominant topic (ties to the lowest) and that topic's segment.
+ASSIGN_USER_SEGMENTS_SQL = f"""
+WITH dt AS (SELECT row_key AS uid, arg_max(value, version) AS v FROM profile_cells
+            WHERE qualifier = 'dt' AND value IS NOT NULL GROUP BY row_key),
+ok AS (SELECT uid, v FROM dt
+       WHERE regexp_full_match(v, '[0-9]+:{_NUMBER_SQL}(,[0-9]+:{_NUMBER_SQL})*')),
+pairs AS (SELECT uid, unnest(string_split(v, ',')) AS pr FROM ok),
+p AS (SELECT uid, CAST(split_part(pr, ':', 1) AS INTEGER) AS i, CAST(split_part(pr, ':', 2) AS DOUBLE) AS p FROM pairs),
+dom AS (SELECT uid, arg_min(i, struct_pack(a := -round(p, 12), b := i)) AS dominant_topic FROM p GROUP BY uid),
+mm AS ({MATCH_MODEL_LOAD_SQL})
+SELECT uid, CAST(dominant_topic AS INTEGER) AS dominant_topic, mm.segment_id
+FROM dom LEFT JOIN mm ON mm.topic_id = dom.dominant_topic
+"""
+
+# This run's 'ac' and 'm' values over the newest stored non-null value of each cell (qualifier case ignored).
+PROFILE_REFRESH_SQL = f"""
+WITH u AS ({USER_FEATURE_EXTRACT_SQL}),
+a AS ({ASSIGN_USER_SEGMENTS_SQL}),
+fresh AS (SELECT uid AS row_key, 'ac' AS qualifier, CAST(action_count AS VARCHAR) AS value, 1764374400000 AS version FROM u
+          UNION ALL
+          SELECT uid, 'm', CAST(segment_id AS VARCHAR), 1764374400000 FROM a WHERE segment_id IS NOT NULL),
+old AS (SELECT row_key, lower(qualifier) AS qualifier, arg_max(value, version) AS value, max(version) AS version
+        FROM profile_cells WHERE value IS NOT NULL AND lower(qualifier) IN ('ac', 'dt', 'm') GROUP BY 1, 2)
+SELECT row_key, qualifier, value, CAST(version AS BIGINT) AS version FROM fresh
+UNION ALL
+SELECT row_key, qualifier, value, CAST(version AS BIGINT) FROM old
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = old.row_key AND f.qualifier = old.qualifier)
+"""
+
 def assign_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled user's segment: the best segment of the dominant topic of the newest stored mixture.
 
