@@ -46,6 +46,22 @@ KV_TEXT_EXPORT_SQL = f"""
 SELECT uid, uid || ',' || text AS line FROM ({USER_FEATURE_EXTRACT_SQL})
 """
 
+
+def bkdr_hash_sql(col: str) -> str:
+    """DuckDB expression of the 31-bit uid hash: ``h = h * 131 + unit`` over UTF-16 code units, mod 2^32."""
+    units = (f"flatten(list_transform(list_transform(string_split({col}, ''), lambda ch: unicode(ch)), "
+             "lambda cp: CASE WHEN cp >= 65536 THEN [55296 + ((cp - 65536) >> 10), 56320 + ((cp - 65536) & 1023)] "
+             "ELSE [cp] END))")
+    return (f"CAST(CASE WHEN {col} = '' THEN 0 ELSE list_reduce({units}, lambda h, c: (h * 131 + c) % 4294967296, "
+            f"CAST(0 AS BIGINT)) & 2147483647 END AS INTEGER)")
+
+
+UID_HASH_MAPPING_SQL = f"""
+WITH u AS (SELECT DISTINCT uid FROM browse_log),
+h AS (SELECT uid, {bkdr_hash_sql("uid")} AS hash FROM u)
+SELECT uid, hash, CAST(count(*) OVER (PARTITION BY hash) AS BIGINT) AS collisions FROM h
+"""
+
 FEATURE_EXTRACT_COUNTERS_SQL = f"""
 WITH e AS ({WINDOWED_VIEWS_SQL}),
 raw AS (SELECT count(*) AS n FROM browse_log

@@ -9,7 +9,7 @@ from cohortia.functions.text import STOP_WORDS
 from cohortia.operators import lda
 from cohortia.operators import reports
 from cohortia.operators import vectorize as vec
-from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
+from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL, bkdr_hash_sql
 from cohortia.plans.common import page_tokens, user_documents, user_vectors, write_table
 from cohortia.session import checkpoint
 from cohortia.tables import DEFAULTS, read_table
@@ -303,3 +303,9 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tenth user document (by id hash) marked as held out."""
     _, vectors = user_vectors(spark, data_dir, keep=False)
     return lda.holdout_split(vectors, DEFAULTS.test_fraction, doc_col="uid").select("uid", "held_out")
+
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH u AS (SELECT DISTINCT uid FROM ({VECTORIZE_USER_DOCS_SQL}))
+SELECT uid, {bkdr_hash_sql("uid")} % 10 = 0 AS held_out FROM u
+"""
