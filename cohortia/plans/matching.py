@@ -139,6 +139,29 @@ SELECT coalesce(s.topic_id, f.topic_id) AS topic_id, s.segment_id AS stored_segm
 FROM s FULL OUTER JOIN f ON s.topic_id = f.topic_id
 """
 
+# Description lines: kept terms heaviest first, probabilities with 10 decimals rounded half to even.
+TOPIC_DESCRIPTION_EXPORT_SQL = f"""
+WITH t AS ({TOP_TERMS_BY_MASS_SQL})
+SELECT topic_id, '{{id:' || topic_id || ',topN:[' ||
+       string_agg('{{' || term || ':' || printf('%.10f', round_even(prob, 10)) || '}}', ',' ORDER BY rank) || ']}}' AS line
+FROM t GROUP BY topic_id
+"""
+
+MATCH_MODEL_EXPORT_SQL = f"""
+WITH m AS ({MATCH_TOPICS_TO_SEGMENTS_SQL})
+SELECT 'topic' AS kind, CAST(topic_id AS BIGINT) AS id,
+       '{{"id":' || topic_id || ',"segmentMap":[' ||
+       string_agg('{{"' || segment_id || '":' || printf('%.10f', round_even(score, 10)) || '}}', ',' ORDER BY topic_rank)
+       || ']}}' AS line
+FROM m GROUP BY topic_id
+UNION ALL
+SELECT 'segment', segment_id,
+       '{{"id":' || segment_id || ',"topicMap":[' ||
+       string_agg('{{"' || topic_id || '":' || printf('%.10f', round_even(score, 10)) || '}}', ',' ORDER BY segment_rank)
+       || ']}}'
+FROM m GROUP BY segment_id
+"""
+
 # The newest snapshot returns the saved topic model exactly.
 MODEL_SNAPSHOT_ROUNDTRIP_SQL = """
 SELECT topic_id, term, weight FROM prior_topics
