@@ -8,14 +8,14 @@ from pyspark.sql.window import Window
 
 from cohortia.functions.formats import parse_long
 from cohortia.operators import profiles as pf
-from cohortia.operators.keyed import cells_to_rows
 from cohortia.operators import quality
+from cohortia.operators.keyed import cells_to_rows
 from cohortia.operators.features import action_window_scan
 from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import browse_log, user_documents, write_table
 from cohortia.plans.matching import MATCH_MODEL_LOAD_SQL, stored_best_segments
 from cohortia.plans.store import PROFILE_QUALIFIERS, profile_cells
-from cohortia.plans.topics import doc_topic_inference
+from cohortia.plans.topics import MIXTURE_NUMBER_SQL, USER_CVB0_CTES, doc_topic_inference
 from cohortia.session import run_folder
 from cohortia.tables import DEFAULTS
 
@@ -39,7 +39,6 @@ SELECT segment_id, CAST(users AS BIGINT) AS users, users / (SELECT total FROM n)
 """
 
 
-_NUMBER_SQL = "[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?"
 _DECIMAL_SQL = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)"
 # Exactly twelve pairs 'k:p' with k = 0..11 in order.
 _MIXTURE_SQL = ",".join(f"{i}:{_DECIMAL_SQL}" for i in range(12))
@@ -62,7 +61,7 @@ ASSIGN_USER_SEGMENTS_SQL = f"""
 WITH dt AS (SELECT row_key AS uid, arg_max(value, version) AS v FROM profile_cells
             WHERE qualifier = 'dt' AND value IS NOT NULL GROUP BY row_key),
 ok AS (SELECT uid, v FROM dt
-       WHERE regexp_full_match(v, '[0-9]+:{_NUMBER_SQL}(,[0-9]+:{_NUMBER_SQL})*')),
+       WHERE regexp_full_match(v, '[0-9]+:{MIXTURE_NUMBER_SQL}(,[0-9]+:{MIXTURE_NUMBER_SQL})*')),
 pairs AS (SELECT uid, unnest(string_split(v, ',')) AS pr FROM ok),
 p AS (SELECT uid, CAST(split_part(pr, ':', 1) AS INTEGER) AS i, CAST(split_part(pr, ':', 2) AS DOUBLE) AS p FROM pairs),
 dom AS (SELECT uid, arg_min(i, struct_pack(a := -round(p, 12), b := i)) AS dominant_topic FROM p GROUP BY uid),
@@ -86,6 +85,24 @@ SELECT row_key, qualifier, value, CAST(version AS BIGINT) FROM old
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = old.row_key AND f.qualifier = old.qualifier)
 """
 
+USER_SEGMENT_ASSIGNMENT_SQL = f"""
+WITH {USER_CVB0_CTES},
+mm AS ({MATCH_MODEL_LOAD_SQL}),
+d AS (SELECT uid, string_agg(k || ':' || printf('%.6f', round_even(theta, 6)), ',' ORDER BY k) AS topic_dist,
+             arg_min(k, struct_pack(a := -round(theta, 12), b := k)) AS dominant_topic
+      FROM th10 GROUP BY uid)
+SELECT uid, topic_dist, CAST(dominant_topic AS INTEGER) AS dominant_topic, mm.segment_id
+FROM d LEFT JOIN mm ON mm.topic_id = d.dominant_topic
+"""
+
+SEGMENT_DAILY_REACH_SQL = f"""
+WITH a AS ({USER_SEGMENT_ASSIGNMENT_SQL}),
+v AS (SELECT DISTINCT uid, CAST(ts AS DATE) AS day FROM browse_log
+      WHERE action_type = 1 AND ts >= TIMESTAMP '2025-11-17 00:00:00' AND ts < TIMESTAMP '2025-11-29 00:00:00')
+SELECT day, segment_id, CAST(count(DISTINCT uid) AS BIGINT) AS users
+FROM v JOIN a USING (uid) WHERE segment_id IS NOT NULL GROUP BY day, segment_id
+"""
+
 def assign_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled user's segment: the best segment of the dominant topic of the newest stored mixture.
 

@@ -15,8 +15,10 @@ from cohortia.operators import lda
 from cohortia.operators.keyed import cells_to_rows
 from cohortia.operators.profiles import parse_mixture
 from cohortia.operators.vectorize import lp_normalize
+from cohortia.plans.activity import bkdr_hash_sql
 from cohortia.plans.common import user_vectors, write_table
-from cohortia.plans.store import user_docs_from_drops
+from cohortia.plans.vectors import VECTORIZE_USER_DOCS_SQL, STOP_WORDS_SQL
+from cohortia.plans.store import USER_DOCS_FROM_DROPS_SQL, user_docs_from_drops
 from cohortia.session import checkpoint, run_folder
 from cohortia.sources.snapshot import commit_snapshot, latest_snapshot, read_manifest, save_snapshot, write_snapshot_tables
 from cohortia.tables import DEFAULTS, read_table
@@ -28,6 +30,94 @@ SELECT topic_id, term, CASE WHEN sum(weight) OVER (PARTITION BY topic_id) > 0
 FROM prior_topics
 """
 
+
+def cvb0_sql(x_sql: str, vocab_sql: str, k: int = 12, iters: int = 10, alpha: float = 1e-4, eta: float = 1e-4) -> str:
+    """CTEs of the CVB0 inner loop against the frozen prior model, one pair of CTEs per iteration.
+
+    ``x_sql`` gives ``(uid, term, x)``, ``vocab_sql`` the vocabulary ``(term)``.  Defines ``phi``,
+    ``th{iters}`` (final mixtures ``uid, k, theta``) and ``n{iters}`` (last responsibilities
+    ``uid, term, x, k, gamma``).
+    """
+    ctes = [
+        f"x AS ({x_sql})",
+        f"vocab AS ({vocab_sql})",
+        f"topics AS (SELECT CAST(unnest(range({k})) AS INTEGER) AS k)",
+        "pm AS (SELECT topic_id, term, sum(weight) AS w FROM prior_topics GROUP BY topic_id, term)",
+        "nkv AS (SELECT t.k, v.term, coalesce(pm.w, 0.0) AS n FROM topics t CROSS JOIN vocab v "
+        "LEFT JOIN pm ON pm.topic_id = t.k AND pm.term = v.term)",
+        "nk AS (SELECT k, sum(n) AS nk FROM nkv GROUP BY k)",
+        f"phi AS (SELECT nkv.k, nkv.term, (nkv.n + {eta}) / (nk.nk + {eta} * (SELECT count(*) FROM vocab)) AS phi "
+        "FROM nkv JOIN nk USING (k))",
+        "xp AS (SELECT x.uid, x.term, x.x, phi.k, phi.phi FROM x JOIN phi USING (term))",
+        f"th0 AS (SELECT DISTINCT uid, k, 1.0 / {k} AS theta FROM xp)",
+    ]
+    for i in range(1, iters + 1):
+        ctes.append(
+            f"n{i} AS (SELECT uid, term, x, k, g / sum(g) OVER (PARTITION BY uid, term) AS gamma FROM "
+            f"(SELECT xp.uid, xp.term, xp.x, xp.k, xp.phi * (th.theta + {alpha}) AS g "
+            f"FROM xp JOIN th{i - 1} th USING (uid, k)))")
+        ctes.append(
+            f"th{i} AS (SELECT uid, k, s / sum(s) OVER (PARTITION BY uid) AS theta FROM "
+            f"(SELECT uid, k, sum(x * gamma) AS s FROM n{i} GROUP BY uid, k))")
+    return ",\n".join(ctes)
+
+
+# One number of a stored mixture pair 'k:p'.
+MIXTURE_NUMBER_SQL = "[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?"
+
+_USER_X_SQL = f"SELECT uid, term, weight AS x FROM ({VECTORIZE_USER_DOCS_SQL})"
+_USER_VOCAB_SQL = "SELECT DISTINCT term FROM x"
+USER_CVB0_CTES = cvb0_sql(_USER_X_SQL, _USER_VOCAB_SQL)
+
+DOC_TOPIC_INFERENCE_SQL = f"""
+WITH {USER_CVB0_CTES}
+SELECT uid, k AS topic_id, theta AS prob FROM th10
+"""
+
+LDA_TRAIN_PASS_SQL = f"""
+WITH {USER_CVB0_CTES}
+SELECT k AS topic_id, term, sum(x * gamma) AS weight FROM n10 GROUP BY k, term
+"""
+
+LDA_PERPLEXITY_SQL = f"""
+WITH {USER_CVB0_CTES},
+held AS (SELECT DISTINCT uid FROM x WHERE {bkdr_hash_sql("uid")} % 10 = 0),
+inner_sum AS (SELECT xp.uid, xp.term, xp.x, sum(xp.phi * (th10.theta + 0.0001)) / (1 + 12 * 0.0001) AS s
+              FROM xp JOIN th10 USING (uid, k) WHERE xp.uid IN (SELECT uid FROM held) GROUP BY xp.uid, xp.term, xp.x)
+SELECT sum(-x * ln(s)) / sum(x) AS perplexity, CAST(count(DISTINCT uid) AS BIGINT) AS docs, sum(x) AS weight FROM inner_sum
+"""
+
+USER_TOPIC_DRIFT_SQL = f"""
+WITH {USER_CVB0_CTES},
+c AS (SELECT row_key AS uid, arg_max_null(value, version) AS v FROM profile_cells WHERE qualifier = 'dt' GROUP BY row_key),
+ok AS (SELECT uid, v FROM c WHERE regexp_full_match(v, '[0-9]+:{MIXTURE_NUMBER_SQL}(,[0-9]+:{MIXTURE_NUMBER_SQL})*')
+       AND uid IN (SELECT uid FROM th10)),
+st AS (SELECT uid, CAST(split_part(pr, ':', 1) AS INTEGER) AS k, CAST(split_part(pr, ':', 2) AS DOUBLE) AS p
+       FROM (SELECT uid, unnest(string_split(v, ',')) AS pr FROM ok)),
+grid AS (SELECT ok.uid, t.k FROM ok, topics t),
+j AS (SELECT g.uid, g.k, coalesce(n.theta, 0.0) AS p_now, coalesce(s.p, 0.0) AS p_stored
+      FROM grid g LEFT JOIN th10 n ON n.uid = g.uid AND n.k = g.k
+      LEFT JOIN (SELECT uid, k, sum(p) AS p FROM st GROUP BY uid, k) s ON s.uid = g.uid AND s.k = g.k)
+SELECT uid, sum(abs(p_now - p_stored)) AS l1_distance,
+       arg_min(k, struct_pack(a := -round(p_now, 12), b := k)) != arg_min(k, struct_pack(a := -round(p_stored, 12), b := k))
+       AS dominant_changed
+FROM j GROUP BY uid
+"""
+
+_DROP_X_SQL = f"""
+SELECT uid, term, n / sqrt(sum(n * n) OVER (PARTITION BY uid)) AS x FROM (
+    SELECT uid, term, count(*) AS n FROM (
+        SELECT uid, unnest(list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+'),
+               lambda t: length(t) <= 255 AND NOT list_contains([{STOP_WORDS_SQL}], t))) AS term
+        FROM ({USER_DOCS_FROM_DROPS_SQL}))
+    WHERE term IN (SELECT term FROM prior_topics) GROUP BY uid, term)
+"""
+
+SCORE_NEW_DOCUMENTS_SQL = f"""
+WITH {cvb0_sql(_DROP_X_SQL, "SELECT DISTINCT term FROM prior_topics")}
+SELECT uid, k AS topic_id, theta AS prob FROM th10
+"""
+
 @dataclass
 class TopicCorpus:
     """The user vectors packed for topic learning, with the dictionary and its size."""

@@ -14,7 +14,7 @@ from cohortia.plans.common import page_tokens, user_documents, user_vectors, wri
 from cohortia.session import checkpoint
 from cohortia.tables import DEFAULTS, read_table
 
-_STOPS = ", ".join(f"'{w}'" for w in STOP_WORDS)
+STOP_WORDS_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 # Token lists of the processed pages, as DuckDB computes them (letters/digits runs, stop words out).
 PAGE_TOKENS_SQL = """
@@ -32,7 +32,7 @@ WHERE length(term) <= 255 AND term NOT IN ('a','an','and','are','as','at','be','
 TOKENIZE_DOCUMENTS_SQL = f"""
 SELECT url AS doc_id,
        list_filter(regexp_extract_all(lower(coalesce(keywords, '')), '[\\p{{L}}\\p{{N}}]+'),
-                   lambda x: length(x) <= 255 AND NOT list_contains([{_STOPS}], x)) AS tokens
+                   lambda x: length(x) <= 255 AND NOT list_contains([{STOP_WORDS_SQL}], x)) AS tokens
 FROM page_keywords WHERE status = 'T'
 """
 
@@ -140,7 +140,7 @@ FROM tf GROUP BY doc_id
 # Stand-alone corpus: English documents, support 2, TF-IDF without normalisation, max DF 99%.
 VECTORIZE_CORPUS_SQL = f"""
 WITH t AS (SELECT doc_id, unnest(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{N}}]+'),
-                  lambda x: length(x) <= 255 AND NOT list_contains([{_STOPS}], x))) AS term
+                  lambda x: length(x) <= 255 AND NOT list_contains([{STOP_WORDS_SQL}], x))) AS term
            FROM documents WHERE lang = 'en'),
 c AS (SELECT term FROM t GROUP BY term HAVING count(*) >= 2),
 d AS (SELECT term, row_number() OVER (ORDER BY encode(term)) - 1 AS term_id FROM c),
@@ -156,7 +156,7 @@ FROM tf JOIN df USING (term), n WHERE 100.0 * df / n <= 99
 VECTORIZE_USER_DOCS_SQL = f"""
 WITH u AS ({USER_FEATURE_EXTRACT_SQL}),
 t AS (SELECT uid, unnest(list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+'),
-                  lambda x: length(x) <= 255 AND NOT list_contains([{_STOPS}], x))) AS term FROM u),
+                  lambda x: length(x) <= 255 AND NOT list_contains([{STOP_WORDS_SQL}], x))) AS term FROM u),
 c AS (SELECT term FROM t GROUP BY term HAVING count(*) >= 3),
 d AS (SELECT term, row_number() OVER (ORDER BY encode(term)) - 1 AS term_id FROM c),
 tf AS (SELECT uid, term, term_id, count(*) AS n FROM t JOIN d USING (term) GROUP BY ALL)
