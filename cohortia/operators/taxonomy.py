@@ -1,4 +1,4 @@
-"""The word taxonomy: ancestors by iterated frontier joins, and Wu-Palmer similarity."""
+"""The word taxonomy: ancestors by repeated squaring of the parent relation, and Wu-Palmer similarity."""
 
 from __future__ import annotations
 
@@ -17,33 +17,36 @@ def taxonomy_nodes(hypernyms: DataFrame, senses: DataFrame) -> DataFrame:
     )
 
 
-def taxonomy_ancestors(hypernyms: DataFrame, senses: DataFrame, max_depth: int = 1000) -> DataFrame:
+def taxonomy_ancestors(hypernyms: DataFrame, senses: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(synset_id, ancestor_id, distance, ancestor_depth)`` for every node and reachable ancestor.
 
-    Breadth-first: each round joins the newest frontier to the parent edges and keeps pairs not seen
-    before, so the first distance found is the shortest and cycles end.  Each round is checkpointed
-    to cut lineage.  ``ancestor_depth`` is one more than the shortest distance to a root (a node
-    without a parent), null when no root is reachable.
+    Shortest distances by repeated squaring: the table starts with every node as its own ancestor
+    (distance 0) and every parent edge (distance 1); each round joins the table to itself on the
+    middle node and keeps the shortest distance per pair, so after ``r`` rounds every shortest path
+    of up to ``2^r`` edges is known.  Cycles only add longer paths, which the minimum discards.  The
+    loop stops when a round changes neither the pair count nor the distance total, which takes
+    about ``log2(depth) + 1`` rounds instead of one per level.  Each round is checkpointed to cut
+    lineage.  ``ancestor_depth`` is one more than the shortest distance to a root (a node without a
+    parent), null when no root is reachable.
     """
     edges = hypernyms.select(F.col("synset_id").alias("child"), F.col("parent_id").alias("parent")).distinct()
     nodes = taxonomy_nodes(hypernyms, senses)
-    known = checkpoint(nodes.select(F.col("node").alias("synset_id"), F.col("node").alias("ancestor_id"),
-                                    F.lit(0).alias("distance")))
-    frontier = known
-    step = 0
-    while step < max_depth:
-        step += 1
-        reached = (
-            frontier.join(edges, frontier["ancestor_id"] == edges["child"])
-            .select("synset_id", F.col("parent").alias("ancestor_id"))
-            .distinct()
-            .join(known.select("synset_id", "ancestor_id"), ["synset_id", "ancestor_id"], "left_anti")
-            .withColumn("distance", F.lit(step))
-        )
-        frontier = checkpoint(reached)
-        if frontier.isEmpty():
+    start = nodes.select(F.col("node").alias("synset_id"), F.col("node").alias("ancestor_id"), F.lit(0).alias("distance")).unionByName(
+        edges.filter(F.col("child") != F.col("parent")).select(
+            F.col("child").alias("synset_id"), F.col("parent").alias("ancestor_id"), F.lit(1).alias("distance")))
+    known = checkpoint(start.groupBy("synset_id", "ancestor_id").agg(F.min("distance").alias("distance")))
+    stats = known.agg(F.count(F.lit(1)), F.sum("distance")).first()
+    for _ in range(max_rounds):
+        near = known.alias("n")
+        far = known.alias("f")
+        longer = near.join(far, F.col("n.ancestor_id") == F.col("f.synset_id")).select(
+            F.col("n.synset_id").alias("synset_id"), F.col("f.ancestor_id").alias("ancestor_id"),
+            (F.col("n.distance") + F.col("f.distance")).alias("distance"))
+        known = checkpoint(longer.groupBy("synset_id", "ancestor_id").agg(F.min("distance").alias("distance")))
+        now = known.agg(F.count(F.lit(1)), F.sum("distance")).first()
+        if tuple(now) == tuple(stats):
             break
-        known = checkpoint(known.unionByName(frontier))
+        stats = now
     roots = nodes.join(edges, nodes["node"] == edges["child"], "left_anti").select(F.col("node").alias("root"))
     depth = (
         known.join(roots, known["ancestor_id"] == roots["root"])
@@ -59,9 +62,11 @@ def word_similarity(pairs: DataFrame, senses: DataFrame, ancestors: DataFrame) -
 
     ``2 depth(a) / (dist(s1, a) + dist(s2, a) + 2 depth(a))`` maximised over same-part-of-speech
     sense pairs and shared ancestors with a known depth; 1 for identical words, 0 when nothing is
-    shared.  The pair table drives every join, so only senses and ancestors of the asked words
-    move; pairs join to ancestors on (pair, ancestor) rather than on the ancestor alone, so a
-    shared root does not gather all pairs into one key.
+    shared.  The pair table drives the word side, so only senses and ancestors of the asked words
+    move; the keyword side (one row per keyword, sense and ancestor, bounded by the catalogue) is
+    met on (keyword, part of speech, ancestor).  Keying by the keyword as well as the ancestor
+    means a shared root never gathers all pairs under one key: a key holds at most one row per
+    word sense.
     """
     pairs = pairs.select("word", "keyword").distinct()
     sense = senses.select("word", "pos", "synset_id").distinct()
@@ -72,12 +77,12 @@ def word_similarity(pairs: DataFrame, senses: DataFrame, ancestors: DataFrame) -
         .select("word", "keyword", "pos", "ancestor_id", F.col("distance").alias("d1"), "ancestor_depth")
     )
     right = (
-        pairs.join(sense.withColumnRenamed("word", "keyword"), "keyword")
+        sense.join(pairs.select("keyword").distinct().withColumnRenamed("keyword", "word"), "word")
         .join(anc, "synset_id")
-        .select("word", "keyword", "pos", "ancestor_id", F.col("distance").alias("d2"))
+        .select(F.col("word").alias("keyword"), "pos", "ancestor_id", F.col("distance").alias("d2"))
     )
     scored = (
-        left.join(right, ["word", "keyword", "pos", "ancestor_id"])
+        left.join(right, ["keyword", "pos", "ancestor_id"])
         .groupBy("word", "keyword")
         .agg(F.max(F.lit(2.0) * F.col("ancestor_depth")
                    / (F.col("d1") + F.col("d2") + F.lit(2.0) * F.col("ancestor_depth"))).alias("_s"))
