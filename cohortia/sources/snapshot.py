@@ -1,50 +1,50 @@
 """Versioned model snapshots: each save writes a new version folder and never touches older ones.
 
-A version folder ``v000001`` holds one Parquet table per model part and a ``_manifest`` written
-last; loading picks the highest version number that has a manifest, so it never depends on the
-order a file system lists folders in, and a half-written version is never read.
+A version folder ``v000001-<tag>`` holds one Parquet table per model part and a ``_manifest``
+written last.  The manifest carries the version number; loading reads every manifest under the
+root and picks the highest number, so it never depends on the order a file system lists folders
+in, and a half-written version (no manifest yet) is never read.  The random tag keeps a retried
+or concurrent save from ever writing into another save's folder.
 """
 
 from __future__ import annotations
 
 import json
-import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-_VERSION = re.compile(r"^v(\d{6,})$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+from pyspark.sql import functions as F
+
+
+def _manifests(spark: SparkSession, root: str) -> list[tuple[int, str, dict]]:
+    """``(version, folder, manifest)`` of every committed version under ``root``, oldest first."""
+    try:
+        rows = (
+            spark.read.text(f"{root.rstrip('/')}/v*/_manifest")
+            .select("value", F.col("_metadata.file_path").alias("path"))
+            .collect()
+        )
+    except AnalysisException:
+        return []
+    out = []
+    for row in rows:
+        manifest = json.loads(row["value"])
+        folder = row["path"].rsplit("/_manifest/", 1)[0]
+        out.append((int(manifest["version"]), folder, manifest))
+    return sorted(out, key=lambda m: (m[0], m[1]))
 
 
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, ascending."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_manifest")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    return [v for v, _, _ in _manifests(spark, root)]
 
 
 def write_snapshot_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write ``tables`` into the next version folder under ``root``, not yet committed."""
-    fs, p, jvm = _fs(spark, root)
-    existing = []
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                existing.append(int(m.group(1)))
-    version = (max(existing) + 1) if existing else 1
-    folder = f"{root.rstrip('/')}/v{version:06d}"
+    """Write ``tables`` into a new folder for the next version under ``root``, not yet committed."""
+    versions = list_versions(spark, root)
+    version = (versions[-1] + 1) if versions else 1
+    folder = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     return folder
@@ -52,7 +52,7 @@ def write_snapshot_tables(spark: SparkSession, root: str, tables: dict[str, Data
 
 def commit_snapshot(spark: SparkSession, folder: str, tables: list[str], meta: dict | None = None) -> str:
     """Write the manifest that makes a version folder visible to loaders."""
-    version = int(_VERSION.match(folder.rstrip("/").rsplit("/", 1)[-1]).group(1))
+    version = int(folder.rstrip("/").rsplit("/", 1)[-1][1:].split("-", 1)[0])
     manifest = {"version": version, "tables": sorted(tables), "meta": meta or {}}
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.text(f"{folder}/_manifest")
     return folder
@@ -70,14 +70,14 @@ def read_manifest(spark: SparkSession, folder: str) -> dict:
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest committed version folder, or None."""
-    versions = list_versions(spark, root)
-    return f"{root.rstrip('/')}/v{versions[-1]:06d}" if versions else None
+    found = _manifests(spark, root)
+    return found[-1][1] if found else None
 
 
 def load_snapshot(spark: SparkSession, root: str, version: int | None = None) -> tuple[dict[str, DataFrame], dict]:
     """The tables and manifest of one version (the newest by default)."""
-    folder = f"{root.rstrip('/')}/v{version:06d}" if version is not None else latest_snapshot(spark, root)
-    if folder is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    manifest = read_manifest(spark, folder)
+    found = [m for m in _manifests(spark, root) if version is None or m[0] == version]
+    if not found:
+        raise FileNotFoundError(f"no committed snapshot under {root}" + (f" with version {version}" if version else ""))
+    _, folder, manifest = found[-1]
     return {name: spark.read.parquet(f"{folder}/{name}") for name in manifest["tables"]}, manifest

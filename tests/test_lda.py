@@ -104,3 +104,19 @@ def test_model_size_is_checked_before_collecting(spark):
     wide = spark.createDataFrame([(0, 1.0)], "term_id int, c0 double")
     with pytest.raises(ValueError):
         lda.wide_counts_matrix(wide, 1, 10, max_cells=5)
+
+
+def test_stopped_training_resumes_to_the_same_model(spark, tmp_path):
+    import os
+
+    from cohortia.plans import topics
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    tc = topics.topic_corpus(spark, folder)
+    start = topics.seeded_counts(tc)
+    whole = topics.train_topics(spark, tc, start, 3, str(tmp_path / "whole"))
+    topics.train_topics(spark, tc, start, 1, str(tmp_path / "stopped"))
+    resumed = topics.train_topics(spark, tc, start, 3, str(tmp_path / "stopped"))
+    np.testing.assert_allclose(resumed.counts, whole.counts, rtol=1e-12, atol=1e-12)
+    assert resumed.perplexity == pytest.approx(whole.perplexity, rel=1e-12)

@@ -87,3 +87,21 @@ def test_catalogue_edge_lines(spark):
     assert got == {7: ("Cars", ["auto", "motor", "auto"]), 8: ("Pets", ["Dog"])}
     reasons = {r["line_no"]: r["reason"] for r in rejected.collect()}
     assert reasons == {3: "duplicate_id", 4: "empty_keywords", 5: "unparseable", 6: "blank", 7: "bad_class_id"}
+
+
+def test_snapshots_are_versioned_and_half_written_ones_ignored(spark, tmp_path):
+    from cohortia.sources import snapshot
+
+    root = str(tmp_path / "models")
+    assert snapshot.latest_snapshot(spark, root) is None
+    first = spark.createDataFrame([(0, "a", 1.0)], "topic_id int, term string, weight double")
+    second = spark.createDataFrame([(0, "a", 2.0), (1, "b", 0.0)], "topic_id int, term string, weight double")
+    v1 = snapshot.save_snapshot(spark, root, {"topics": first}, {"note": "one"})
+    v2 = snapshot.save_snapshot(spark, root, {"topics": second})
+    snapshot.write_snapshot_tables(spark, root, {"topics": first})
+    assert snapshot.list_versions(spark, root) == [1, 2]
+    tables, manifest = snapshot.load_snapshot(spark, root)
+    assert manifest["version"] == 2 and sorted(map(tuple, tables["topics"].collect())) == [(0, "a", 2.0), (1, "b", 0.0)]
+    old, meta = snapshot.load_snapshot(spark, root, 1)
+    assert meta["meta"] == {"note": "one"} and [tuple(r) for r in old["topics"].collect()] == [(0, "a", 1.0)]
+    assert v1 != v2
