@@ -20,11 +20,16 @@ def overwritten_actions(deliveries: DataFrame) -> DataFrame:
 
 
 def crawl_backlog(enriched: DataFrame, url_details: DataFrame) -> DataFrame:
-    """Viewed urls with no processed keywords: views, users, pending crawl flag and rank by views."""
+    """Viewed urls with no processed keywords: views, users, pending crawl flag and rank by views.
+
+    ``enriched`` has one row per delivery, so views are a plain count; users are counted from
+    (url, user) pairs aggregated first, so a hot url is pre-aggregated in every task before the
+    shuffle and only one distinct aggregate is planned.
+    """
     misses = enriched.filter(~F.col("matched") & F.col("url").isNotNull())
-    agg = misses.groupBy("url").agg(
-        F.countDistinct("log_id").cast("long").alias("views"),
-        F.countDistinct("uid").cast("long").alias("users"),
+    agg = misses.groupBy("url", "uid").agg(F.count(F.lit(1)).alias("_v")).groupBy("url").agg(
+        F.sum("_v").cast("long").alias("views"),
+        F.count(F.lit(1)).cast("long").alias("users"),
     )
     pending = url_details.filter(F.col("status") == "F").select("url").distinct().withColumn("pending", F.lit(True))
     flagged = agg.join(pending, "url", "left").withColumn("pending", F.coalesce("pending", F.lit(False)))

@@ -47,12 +47,12 @@ def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAUL
     Each page is tokenised once; a user's count of a term is the sum over the pages they
     qualified on of visits times the page's count.  This equals tokenising the concatenated
     document (pages are joined by a space, which never merges tokens) without ever building a
-    heavy user's text.
+    heavy user's text.  Pages are tokenised without first asking which ones were visited: that
+    question would scan and join the log window a second time, and the log is the largest input.
     """
     visits = feat.user_url_visits(enriched(spark, data_dir, cfg))
     page_terms = (
         feat.processed_pages(page_keywords(spark, data_dir))
-        .join(visits.select("url").distinct(), "url", "left_semi")
         .select("url", F.explode(token_column(F.col("keywords"))).alias("term"))
         .groupBy("url", "term").agg(F.count(F.lit(1)).alias("c"))
     )

@@ -161,13 +161,17 @@ def segment_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per day and segment among viewers of the window, by today's assignment."""
+    """Distinct users per day and segment among viewers of the window, by today's assignment.
+
+    Views are reduced to distinct (user, day) pairs and each user has one segment, so a plain
+    count per (day, segment) counts distinct users.
+    """
     c = DEFAULTS
     assigned = user_segment_assignment(spark, data_dir).filter(F.col("segment_id").isNotNull()).select("uid", "segment_id")
     views = action_window_scan(browse_log(spark, data_dir), c.action_type, c.as_of, c.span_minutes).select(
         "uid", F.to_date("ts").alias("day")).distinct()
     return views.join(assigned, "uid").groupBy("day", "segment_id").agg(
-        F.countDistinct("uid").cast("long").alias("users"))
+        F.count(F.lit(1)).cast("long").alias("users"))
 
 
 def profile_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:

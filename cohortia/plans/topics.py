@@ -199,7 +199,7 @@ def train_topics(spark: SparkSession, tc: TopicCorpus, start: np.ndarray, passes
     pending: dict[int, str] = {}
 
     def keep(p: int, wide: DataFrame) -> DataFrame:
-        pending[p] = write_snapshot_tables(spark, root, {"topic_counts": wide})
+        pending[p] = write_snapshot_tables(spark, root, {"topic_counts": wide}, version=p + 1)
         return spark.read.parquet(f"{pending[p]}/topic_counts")
 
     def record(p: int, perp: float | None) -> None:

@@ -40,10 +40,15 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     return [v for v, _, _ in _manifests(spark, root)]
 
 
-def write_snapshot_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write ``tables`` into a new folder for the next version under ``root``, not yet committed."""
-    versions = list_versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
+def write_snapshot_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], version: int | None = None) -> str:
+    """Write ``tables`` into a new folder for a version under ``root``, not yet committed.
+
+    Without ``version`` the next number after the newest committed one is used; a writer that
+    numbers its own versions (one per training pass) passes it and skips the lookup.
+    """
+    if version is None:
+        versions = list_versions(spark, root)
+        version = (versions[-1] + 1) if versions else 1
     folder = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
