@@ -31,34 +31,62 @@ FROM prior_topics
 """
 
 
-def cvb0_sql(x_sql: str, vocab_sql: str, k: int = 12, iters: int = 10, alpha: float = 1e-4, eta: float = 1e-4) -> str:
-    """CTEs of the CVB0 inner loop against the frozen prior model, one pair of CTEs per iteration.
+def cvb0_chain_sql(x: str, model: str, vocab: str, prefix: str = "", k: int = 12, iters: int = 10,
+                   alpha: float = 1e-4, eta: float = 1e-4) -> list[str]:
+    """CTEs of the CVB0 inner loop of documents ``x`` (``uid, term, x``) against ``model`` (``k, term, n``).
 
-    ``x_sql`` gives ``(uid, term, x)``, ``vocab_sql`` the vocabulary ``(term)``.  Defines ``phi``,
-    ``th{iters}`` (final mixtures ``uid, k, theta``) and ``n{iters}`` (last responsibilities
-    ``uid, term, x, k, gamma``).
+    Names carry ``prefix``; the chain defines ``{prefix}th{iters}`` (final mixtures ``uid, k, theta``)
+    and ``{prefix}n{iters}`` (last responsibilities ``uid, term, x, k, gamma``).
     """
+    p = prefix
     ctes = [
+        f"{p}nk AS (SELECT k, sum(n) AS nk FROM {model} GROUP BY k)",
+        f"{p}phi AS (SELECT m.k, m.term, (m.n + {eta}) / (nk.nk + {eta} * (SELECT count(*) FROM {vocab})) AS phi "
+        f"FROM {model} m JOIN {p}nk nk USING (k))",
+        f"{p}xp AS (SELECT x.uid, x.term, x.x, phi.k, phi.phi FROM {x} x JOIN {p}phi phi USING (term))",
+        f"{p}th0 AS (SELECT DISTINCT uid, k, 1.0 / {k} AS theta FROM {p}xp)",
+    ]
+    for i in range(1, iters + 1):
+        ctes.append(
+            f"{p}n{i} AS (SELECT uid, term, x, k, g / sum(g) OVER (PARTITION BY uid, term) AS gamma FROM "
+            f"(SELECT xp.uid, xp.term, xp.x, xp.k, xp.phi * (th.theta + {alpha}) AS g "
+            f"FROM {p}xp xp JOIN {p}th{i - 1} th USING (uid, k)))")
+        ctes.append(
+            f"{p}th{i} AS (SELECT uid, k, s / sum(s) OVER (PARTITION BY uid) AS theta FROM "
+            f"(SELECT uid, k, sum(x * gamma) AS s FROM {p}n{i} GROUP BY uid, k))")
+    return ctes
+
+
+def _prior_model_ctes(x_sql: str, vocab_sql: str, k: int = 12) -> list[str]:
+    return [
         f"x AS ({x_sql})",
         f"vocab AS ({vocab_sql})",
         f"topics AS (SELECT CAST(unnest(range({k})) AS INTEGER) AS k)",
         "pm AS (SELECT topic_id, term, sum(weight) AS w FROM prior_topics GROUP BY topic_id, term)",
-        "nkv AS (SELECT t.k, v.term, coalesce(pm.w, 0.0) AS n FROM topics t CROSS JOIN vocab v "
+        "m0 AS (SELECT t.k, v.term, coalesce(pm.w, 0.0) AS n FROM topics t CROSS JOIN vocab v "
         "LEFT JOIN pm ON pm.topic_id = t.k AND pm.term = v.term)",
-        "nk AS (SELECT k, sum(n) AS nk FROM nkv GROUP BY k)",
-        f"phi AS (SELECT nkv.k, nkv.term, (nkv.n + {eta}) / (nk.nk + {eta} * (SELECT count(*) FROM vocab)) AS phi "
-        "FROM nkv JOIN nk USING (k))",
-        "xp AS (SELECT x.uid, x.term, x.x, phi.k, phi.phi FROM x JOIN phi USING (term))",
-        f"th0 AS (SELECT DISTINCT uid, k, 1.0 / {k} AS theta FROM xp)",
     ]
-    for i in range(1, iters + 1):
-        ctes.append(
-            f"n{i} AS (SELECT uid, term, x, k, g / sum(g) OVER (PARTITION BY uid, term) AS gamma FROM "
-            f"(SELECT xp.uid, xp.term, xp.x, xp.k, xp.phi * (th.theta + {alpha}) AS g "
-            f"FROM xp JOIN th{i - 1} th USING (uid, k)))")
-        ctes.append(
-            f"th{i} AS (SELECT uid, k, s / sum(s) OVER (PARTITION BY uid) AS theta FROM "
-            f"(SELECT uid, k, sum(x * gamma) AS s FROM n{i} GROUP BY uid, k))")
+
+
+def cvb0_sql(x_sql: str, vocab_sql: str, k: int = 12, iters: int = 10, alpha: float = 1e-4, eta: float = 1e-4) -> str:
+    """CTEs of the CVB0 inner loop against the frozen prior model restricted to the vocabulary.
+
+    ``x_sql`` gives ``(uid, term, x)``, ``vocab_sql`` the vocabulary ``(term)``.  Defines ``x``,
+    ``topics``, ``xp``, ``phi``, ``th{iters}`` and ``n{iters}``.
+    """
+    return ",\n".join(_prior_model_ctes(x_sql, vocab_sql, k) + cvb0_chain_sql("x", "m0", "vocab", "", k, iters, alpha, eta))
+
+
+def online_update_sql(x_sql: str, batches: int = 4, k: int = 12, iters: int = 10) -> str:
+    """CTEs of mini-batch updates: batch ``b`` (``batch`` column of ``x``) runs against ``m{b}``,
+    and ``m{b+1}`` adds its expected counts; defines ``m{batches}``."""
+    ctes = _prior_model_ctes(x_sql, "SELECT DISTINCT term FROM x", k)
+    for b in range(batches):
+        ctes.append(f"x{b} AS (SELECT uid, term, x FROM x WHERE batch = {b})")
+        ctes += cvb0_chain_sql(f"x{b}", f"m{b}", "vocab", f"b{b}_", k, iters)
+        ctes.append(f"c{b} AS (SELECT k, term, sum(x * gamma) AS w FROM b{b}_n{iters} GROUP BY k, term)")
+        ctes.append(f"m{b + 1} AS (SELECT m.k, m.term, m.n + coalesce(c.w, 0.0) AS n "
+                    f"FROM m{b} m LEFT JOIN c{b} c USING (k, term))")
     return ",\n".join(ctes)
 
 
@@ -79,6 +107,11 @@ WITH {USER_CVB0_CTES}
 SELECT k AS topic_id, term, sum(x * gamma) AS weight FROM n10 GROUP BY k, term
 """
 
+LDA_ONLINE_UPDATE_SQL = f"""
+WITH {online_update_sql(f"SELECT uid, term, weight AS x, {bkdr_hash_sql('uid')} % 4 AS batch FROM ({VECTORIZE_USER_DOCS_SQL})")}
+SELECT k AS topic_id, term, n AS weight FROM m4
+"""
+
 LDA_PERPLEXITY_SQL = f"""
 WITH {USER_CVB0_CTES},
 held AS (SELECT DISTINCT uid FROM x WHERE {bkdr_hash_sql("uid")} % 10 = 0),
