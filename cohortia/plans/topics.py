@@ -90,6 +90,24 @@ def online_update_sql(x_sql: str, batches: int = 4, k: int = 12, iters: int = 10
     return ",\n".join(ctes)
 
 
+
+def training_sql(x_sql: str, seeded: bool, passes: int = 10, k: int = 12, iters: int = 10, seed: int = 1234) -> str:
+    """CTEs of ``passes`` training passes over all documents of ``x_sql``; defines ``m{passes}``.
+
+    The start is the prior model on the vocabulary, or with ``seeded`` the hashed seed weights
+    ``(first 8 hex digits of md5('seed:topic:term') + 0.5) / 2^32``.  Each pass replaces the model
+    with the expected counts of its last inner iteration.
+    """
+    ctes = _prior_model_ctes(x_sql, "SELECT DISTINCT term FROM x", k)
+    if seeded:
+        ctes[-1] = (f"m0 AS (SELECT t.k, v.term, (CAST(('0x' || substr(md5('{seed}:' || t.k || ':' || v.term), 1, 8)) "
+                    f"AS BIGINT) + 0.5) / 4294967296.0 AS n FROM topics t CROSS JOIN vocab v)")
+    for p in range(passes):
+        ctes += cvb0_chain_sql("x", f"m{p}", "vocab", f"p{p}_", k, iters)
+        ctes.append(f"m{p + 1} AS (SELECT m.k, m.term, coalesce(c.w, 0.0) AS n FROM m{p} m LEFT JOIN "
+                    f"(SELECT k, term, sum(x * gamma) AS w FROM p{p}_n{iters} GROUP BY k, term) c USING (k, term))")
+    return ",\n".join(ctes)
+
 # One number of a stored mixture pair 'k:p'.
 MIXTURE_NUMBER_SQL = "[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?"
 
@@ -112,6 +130,16 @@ WITH {online_update_sql(f"SELECT uid, term, weight AS x, {bkdr_hash_sql('uid')}
 SELECT k AS topic_id, term, n AS weight FROM m4
 """
 
+TRAIN_TOPIC_MODEL_SQL = f"""
+WITH {training_sql(_USER_X_SQL, seeded=True)}
+SELECT k AS topic_id, term, n / sum(n) OVER (PARTITION BY k) AS prob FROM m10
+"""
+
+RESUME_TOPIC_TRAINING_SQL = f"""
+WITH {training_sql(_USER_X_SQL, seeded=False)}
+SELECT k AS topic_id, term, n / sum(n) OVER (PARTITION BY k) AS prob FROM m10
+"""
+
 LDA_PERPLEXITY_SQL = f"""
 WITH {USER_CVB0_CTES},
 held AS (SELECT DISTINCT uid FROM x WHERE {bkdr_hash_sql("uid")} % 10 = 0),
