@@ -19,13 +19,24 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app: str = "cohortia", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE, UTC, UI off)."""
+    """A session with the settings the jobs are tuned for.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed join partitions (a hot
+    url or a heavy user); ``shuffle_partitions`` is the starting count, sized for the cluster so
+    that a partition of the largest shuffle fits in executor memory.  Streaming state lives in
+    RocksDB, so the exact de-duplication state can outgrow the heap; the provider is recorded in
+    each stream's checkpoint, so a resumed stream keeps the one it started with.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
