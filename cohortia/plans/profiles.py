@@ -14,7 +14,7 @@ from cohortia.operators.features import action_window_scan
 from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import browse_log, user_documents, write_table
 from cohortia.plans.matching import MATCH_MODEL_LOAD_SQL, stored_best_segments
-from cohortia.plans.store import PROFILE_QUALIFIERS, profile_cells
+from cohortia.plans.store import CELLS_TO_ROWS_SQL, PROFILE_QUALIFIERS, profile_cells
 from cohortia.plans.topics import MIXTURE_NUMBER_SQL, USER_CVB0_CTES, doc_topic_inference
 from cohortia.session import run_folder
 from cohortia.tables import DEFAULTS
@@ -103,6 +103,15 @@ SELECT day, segment_id, CAST(count(DISTINCT uid) AS BIGINT) AS users
 FROM v JOIN a USING (uid) WHERE segment_id IS NOT NULL GROUP BY day, segment_id
 """
 
+# Users with a vector, by stored segment (newest 'm' cell as an integer) and freshly assigned segment.
+SEGMENT_TRANSITIONS_SQL = f"""
+WITH f AS ({USER_SEGMENT_ASSIGNMENT_SQL}),
+s AS (SELECT row_key AS uid, CASE WHEN regexp_full_match(m, '[+-]?[0-9]{{1,18}}') THEN CAST(m AS BIGINT) END AS stored
+      FROM ({CELLS_TO_ROWS_SQL}))
+SELECT s.stored AS stored_segment, f.segment_id AS fresh_segment, CAST(count(*) AS BIGINT) AS users
+FROM f LEFT JOIN s USING (uid) GROUP BY ALL
+"""
+
 def assign_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled user's segment: the best segment of the dominant topic of the newest stored mixture.
 
@@ -194,3 +203,17 @@ def profile_cells_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     _, bad = quality.profile_cell_checks(profile_cells(spark, data_dir))
     path = write_table(bad, spark, "profile_cells_validation", "quarantine")
     return spark.read.parquet(path).select("row_key", "qualifier", "version", "reason")
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users with a vector move from each stored segment to each freshly assigned one.
+
+    The stored segment is the newest ``m`` cell read as an integer (null when absent or not a
+    number); the fresh one is this run's assignment under the earlier models.  Null segments form
+    groups of their own, so users entering or leaving every segment are counted too.
+    """
+    fresh = user_segment_assignment(spark, data_dir).select("uid", F.col("segment_id").alias("fresh_segment"))
+    stored = cells_to_rows(profile_cells(spark, data_dir), ["m"]).select(
+        F.col("row_key").alias("uid"), parse_long(F.col("m")).alias("stored_segment"))
+    return fresh.join(stored, "uid", "left").groupBy("stored_segment", "fresh_segment").agg(
+        F.count(F.lit(1)).cast("long").alias("users"))
