@@ -69,12 +69,14 @@ def similarity_pairs(words: DataFrame, keywords: DataFrame, max_inline: int = MA
     return copies.join(spread, "_b").select("word", "keyword")
 
 
-def topic_segment_scores(top_terms: DataFrame, segments: DataFrame, similarity: DataFrame, pct: float = 80.0) -> DataFrame:
+def topic_segment_scores(top_terms: DataFrame, segments: DataFrame, similarity: DataFrame, pct: float = 80.0,
+                         topics: DataFrame | None = None) -> DataFrame:
     """``score(t, s) = mean over the keyword list of [sum_w min(1, sim(w, kw)) p(w|t)] / (pct/100)``.
 
     Zero similarities contribute nothing, so only positive pairs are joined: terms to keywords,
     summed per (topic, keyword), then to the segments' keyword multiplicities.  Every (topic,
-    segment) pair gets a row; the topic ids travel as one array value.
+    segment) pair gets a row, for the topics of ``topics`` (``topic_id``; by default those with
+    kept terms); the topic ids, at most K of them, travel as one array value.
     """
     scale = pct / 100.0
     sims = similarity.filter(F.col("sim") > 0).select(F.col("word").alias("term"), "keyword", F.least(F.lit(1.0), F.col("sim")).alias("sim"))
@@ -91,7 +93,8 @@ def topic_segment_scores(top_terms: DataFrame, segments: DataFrame, similarity:
         per_keyword.join(seg_kw, "keyword")
         .groupBy("topic_id", "segment_id").agg(F.sum(F.col("s") * F.col("mult")).alias("total"))
     )
-    topic_ids = top_terms.select("topic_id").distinct().agg(F.collect_list("topic_id")).scalar()
+    topic_ids = (topics if topics is not None else top_terms).select("topic_id").distinct().agg(
+        F.collect_list("topic_id")).scalar()
     grid = sizes.select("segment_id", "n_kw", F.explode(topic_ids).alias("topic_id"))
     return grid.join(sums, ["topic_id", "segment_id"], "left").select(
         F.col("topic_id").cast("int"), F.col("segment_id").cast("long"),

@@ -220,7 +220,8 @@ def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     top = checkpoint(top_terms_by_mass(spark, data_dir))
     segs = checkpoint(segments(spark, data_dir))
     sims = checkpoint(keyword_similarity(spark, data_dir, top, segs))
-    scores = mt.topic_segment_scores(top, segs, sims, DEFAULTS.topic_mass_pct)
+    scores = mt.topic_segment_scores(top, segs, sims, DEFAULTS.topic_mass_pct,
+                                     topics=read_table(spark, data_dir, "prior_topics"))
     ranked = mt.rank_topics_per_segment(mt.rank_segments_per_topic(scores))
     return checkpoint(ranked.select("topic_id", "segment_id", "score", F.col("topic_rank").cast("int"),
                                     F.col("segment_rank").cast("int")))

@@ -53,7 +53,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     top = checkpoint(mt.top_terms_by_mass(learned.filter(F.col("prob") != 0), c.topic_mass_pct))
     segs = checkpoint(segments(spark, data_dir))
     sims = keyword_similarity(spark, data_dir, top, segs)
-    scores = mt.topic_segment_scores(top, segs, sims, c.topic_mass_pct)
+    scores = mt.topic_segment_scores(top, segs, sims, c.topic_mass_pct, topics=learned)
     ranked = checkpoint(mt.rank_topics_per_segment(mt.rank_segments_per_topic(scores)))
     catalog.write_lines_in_order(catalog.match_model_lines(ranked).withColumn(
         "_k", F.when(F.col("kind") == "topic", 0).otherwise(1)), f"{folder}/match_model", ["_k", "id"])
