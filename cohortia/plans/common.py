@@ -41,7 +41,8 @@ def page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_corpus(spark, data_dir).select("doc_id", token_column(F.col("text")).alias("tokens"))
 
 
-def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS) -> DataFrame:
+def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
+                     rows: DataFrame | None = None) -> DataFrame:
     """``(uid, term, count)``: unigram counts of every user document.
 
     Each page is tokenised once; a user's count of a term is the sum over the pages they
@@ -49,8 +50,9 @@ def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAUL
     document (pages are joined by a space, which never merges tokens) without ever building a
     heavy user's text.  Pages are tokenised without first asking which ones were visited: that
     question would scan and join the log window a second time, and the log is the largest input.
+    ``rows`` passes windowed rows a caller has already materialised.
     """
-    visits = feat.user_url_visits(enriched(spark, data_dir, cfg))
+    visits = feat.user_url_visits(rows if rows is not None else enriched(spark, data_dir, cfg))
     page_terms = (
         feat.processed_pages(page_keywords(spark, data_dir))
         .select("url", F.explode(token_column(F.col("keywords"))).alias("term"))
@@ -63,14 +65,14 @@ def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAUL
 
 
 def user_vectors(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
-                 keep: bool = True) -> tuple[DataFrame, DataFrame]:
+                 keep: bool = True, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(dictionary, vectors)`` of the user documents as the segment run builds them.
 
     Dictionary: terms with at least ``min_support_users`` occurrences, ids in byte order.
     Vectors: ``(uid, term, term_id, weight)``, counts divided by the document's L2 norm.  With
     ``keep`` both are checkpointed, since every topic job reads them several times.
     """
-    counts = user_term_counts(spark, data_dir, cfg)
+    counts = user_term_counts(spark, data_dir, cfg, rows)
     if keep:
         counts = checkpoint(counts)
     totals = counts.groupBy("term").agg(F.sum("count").alias("term_count")).filter(

@@ -8,7 +8,9 @@
 5. Each user's mixture under the learned model, its dominant topic and that topic's segment.
 6. The counts, mixtures and segments merged into the profile store as new cell versions.
 
-Every intermediate the later steps read twice is written or checkpointed once; the model itself
+The windowed views are read from the log once and checkpointed: both the documents and the
+term counts come from them.  Every intermediate the later steps read twice is written or
+checkpointed once; the model itself
 is the only thing that passes through the driver, as a size-checked K x V array.
 """
 
@@ -21,8 +23,9 @@ from cohortia.functions.formats import parse_long
 from cohortia.operators import lda
 from cohortia.operators import matching as mt
 from cohortia.operators import profiles as pf
+from cohortia.operators.features import user_keyword_documents
 from cohortia.operators.keyed import cells_to_rows
-from cohortia.plans.common import user_documents
+from cohortia.plans.common import enriched
 from cohortia.plans.matching import keyword_similarity, segments
 from cohortia.plans.store import PROFILE_QUALIFIERS, profile_cells
 from cohortia.plans.topics import seeded_counts, topic_corpus, topic_rows, train_topics
@@ -41,11 +44,11 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     c = DEFAULTS
     folder = run_folder(spark, "segment_users")
 
-    docs = user_documents(spark, data_dir)
-    docs.write.parquet(f"{folder}/user_docs")
+    rows = checkpoint(enriched(spark, data_dir))
+    user_keyword_documents(rows).write.parquet(f"{folder}/user_docs")
     docs = spark.read.parquet(f"{folder}/user_docs")
 
-    tc = topic_corpus(spark, data_dir)
+    tc = topic_corpus(spark, data_dir, rows=rows)
     result = train_topics(spark, tc, seeded_counts(tc), c.passes, f"{folder}/models")
     wide = spark.read.parquet(f"{latest_snapshot(spark, folder + '/models')}/topic_counts")
     learned = checkpoint(topic_rows(wide, tc.dictionary, c.topics, normalise=True))

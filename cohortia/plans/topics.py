@@ -197,9 +197,12 @@ class TopicCorpus:
         return self.corpus.filter(F.col("held_out"))
 
 
-def topic_corpus(spark: SparkSession, data_dir: str) -> TopicCorpus:
-    """User vectors packed once (checkpointed) for every pass, with the hold-out flag."""
-    dictionary, vectors = user_vectors(spark, data_dir)
+def topic_corpus(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> TopicCorpus:
+    """User vectors packed once (checkpointed) for every pass, with the hold-out flag.
+
+    ``rows`` passes already materialised windowed rows, so the log window is not read again.
+    """
+    dictionary, vectors = user_vectors(spark, data_dir, rows=rows)
     packed = lda.pack_corpus(vectors.withColumnRenamed("uid", "doc_id")).withColumn(
         "held_out", lda.holdout_flag(F.col("doc_id"), DEFAULTS.test_fraction))
     corpus = checkpoint(packed)
