@@ -128,31 +128,29 @@ def user_url_visits(enriched: DataFrame) -> DataFrame:
     )
 
 
-def feature_counters(windowed_rows: DataFrame, url_details: DataFrame, lang_prefix: str = "en",
-                     min_keywords: int = 1) -> DataFrame:
+def feature_counters(enriched_rows: DataFrame, window_rows: DataFrame) -> DataFrame:
     """One row of run counters: windowed actions, url misses, qualifying actions, users, replays.
 
-    Copies of a delivery are whole-row equal, so grouping by all columns de-duplicates and counts
-    the copies in one hash aggregate.  Counters are first summed per user (partially aggregated
-    before the shuffle, so a heavy user costs one row per task) and then over users, which gives
-    both distinct-user counts without expanding the rows once per distinct aggregate.
+    ``enriched_rows`` has one row per delivery of the window (see :func:`enriched_actions`);
+    ``window_rows`` are the stored rows of the window, replays included, whose count only enters
+    the replay counter.  Counters are first summed per user (partially aggregated before the
+    shuffle, so a heavy user costs one row per task) and then over users, which gives both
+    distinct-user counts without expanding the rows once per distinct aggregate.
     """
-    deliveries = windowed_rows.groupBy(*windowed_rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = qualifying_actions(url_keyword_join(deliveries, url_details), lang_prefix, min_keywords)
-    per_user = rows.groupBy("uid").agg(
+    per_user = enriched_rows.groupBy("uid").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(~F.col("matched")).alias("_misses"),
         F.count_if(F.col("qualifies")).alias("_qualifying"),
-        F.sum(F.col("_copies") - 1).alias("_replays"),
     )
-    return per_user.agg(
+    stored = window_rows.agg(F.count(F.lit(1))).scalar()
+    totals = per_user.agg(
         F.sum("_rows").alias("window_actions"),
         F.sum("_misses").alias("url_misses"),
         F.sum("_qualifying").alias("qualifying"),
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("_qualifying") > 0).alias("users_with_text"),
-        F.sum("_replays").alias("replays_dropped"),
-    ).select(*[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in (
+    ).withColumn("replays_dropped", stored - F.coalesce(F.col("window_actions"), F.lit(0)))
+    return totals.select(*[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in (
         "window_actions", "url_misses", "qualifying", "users", "users_with_text", "replays_dropped")])
 
 

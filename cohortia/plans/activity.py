@@ -11,7 +11,7 @@ from cohortia.operators import quality, reports
 from cohortia.operators.profiles import new_cells
 from cohortia.plans.common import browse_log, enriched, page_keywords, user_documents, write_table
 from cohortia.sources.kv_text import kv_text_export as export_lines
-from cohortia.session import run_folder
+from cohortia.session import checkpoint, run_folder
 from cohortia.tables import DEFAULTS
 
 # Views of the 12-day window before 2025-11-29, de-duplicated, with their processed page.
@@ -133,22 +133,25 @@ def enriched_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_extract_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters of one feature extraction: windowed actions, url misses, qualifying actions, users."""
     c = DEFAULTS
-    window = feat.action_window_scan(browse_log(spark, data_dir), c.action_type, c.as_of, c.span_minutes).select(
-        "log_id", "uid", "url", "ts")
-    return feat.feature_counters(window, page_keywords(spark, data_dir), c.lang_prefix, c.min_keywords)
+    window = feat.action_window_scan(browse_log(spark, data_dir), c.action_type, c.as_of, c.span_minutes)
+    return feat.feature_counters(enriched(spark, data_dir), window.select("log_id"))
 
 
 def user_feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyword document and qualifying-action count per user of the window.
 
-    Writes the document table, an ``ac`` cell per user for the profile store, and the run
-    counters (with the url misses); returns the written documents.
+    The windowed views are read from the log once and checkpointed; the document table, an
+    ``ac`` cell per user for the profile store and the run counters (with the url misses) are all
+    derived from them and written.  Returns the written documents.
     """
-    docs_path = write_table(user_documents(spark, data_dir), spark, "user_feature_extract", "user_docs")
+    c = DEFAULTS
+    rows = checkpoint(enriched(spark, data_dir))
+    docs_path = write_table(feat.user_keyword_documents(rows), spark, "user_feature_extract", "user_docs")
     docs = spark.read.parquet(docs_path)
     folder = docs_path.rsplit("/", 1)[0]
-    new_cells(docs, "uid", "action_count", "ac", DEFAULTS.as_of_millis).write.parquet(f"{folder}/ac_cells")
-    feature_extract_counters(spark, data_dir).write.parquet(f"{folder}/counters")
+    new_cells(docs, "uid", "action_count", "ac", c.as_of_millis).write.parquet(f"{folder}/ac_cells")
+    window = feat.action_window_scan(browse_log(spark, data_dir), c.action_type, c.as_of, c.span_minutes)
+    feat.feature_counters(rows, window.select("log_id")).write.parquet(f"{folder}/counters")
     return docs
 
 

@@ -16,7 +16,7 @@ from cohortia.operators.keyed import cells_to_rows
 from cohortia.operators.profiles import parse_mixture
 from cohortia.operators.vectorize import lp_normalize
 from cohortia.plans.activity import bkdr_hash_sql
-from cohortia.plans.common import user_vectors, write_table
+from cohortia.plans.common import user_vectors
 from cohortia.plans.vectors import VECTORIZE_USER_DOCS_SQL, STOP_WORDS_SQL
 from cohortia.plans.store import USER_DOCS_FROM_DROPS_SQL, user_docs_from_drops
 from cohortia.session import checkpoint, run_folder
