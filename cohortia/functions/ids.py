@@ -15,15 +15,15 @@ def ordered_ids(df: DataFrame, order: list[str | Column], id_col: str, start: in
                 partitions: int | None = None) -> DataFrame:
     """Number the rows of ``df`` from ``start`` in the given (total) order.
 
-    The rows are range-partitioned and sorted, then checkpointed so the sampled boundaries stay
-    fixed; a row's id is its position inside its partition plus the row count of all earlier
+    The rows are range-partitioned (into ``partitions`` ranges, or as many as adaptive execution
+    chooses, since coalescing keeps neighbouring ranges together) and sorted, then checkpointed so
+    the sampled boundaries stay fixed; a row's id is its position inside its partition plus the row count of all earlier
     partitions.  Only one small row per partition is combined on one task, so nothing is ranked
     by a single global window.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordered = checkpoint(df.repartitionByRange(max(1, n), *cols).sortWithinPartitions(*cols))
+    ranged = df.repartitionByRange(max(1, partitions), *cols) if partitions else df.repartitionByRange(*cols)
+    ordered = checkpoint(ranged.sortWithinPartitions(*cols))
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.shiftright(F.col("_mid"), _ROW_BITS))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
