@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortia.sources import catalog
 from tests.conftest import data_root
@@ -105,3 +106,20 @@ def test_snapshots_are_versioned_and_half_written_ones_ignored(spark, tmp_path):
     old, meta = snapshot.load_snapshot(spark, root, 1)
     assert meta["meta"] == {"note": "one"} and [tuple(r) for r in old["topics"].collect()] == [(0, "a", 1.0)]
     assert v1 != v2
+
+
+def test_kv_text_export_writes_crlf_lines_that_read_back(spark, tmp_path):
+    import glob
+
+    from cohortia.sources import kv_text
+
+    # Made-up documents for the test: an empty text, non-ASCII text and a key with a space.
+    docs = spark.createDataFrame([("u1", "alpha beta"), ("u 2", ""), ("u3", "ünï cødé")], "uid string, text string")
+    out = str(tmp_path / "lines")
+    lines = kv_text.kv_text_export(docs, out)
+    assert sorted(r["line"] for r in lines.collect()) == sorted(["u1,alpha beta", "u 2,", "u3,ünï cødé"])
+    raw = b"".join(open(f, "rb").read() for f in sorted(glob.glob(f"{out}/part-*")))
+    assert raw.count(b"\r\n") == 3 and raw.replace(b"\r\n", b"").count(b"\n") == 0
+    read = kv_text.read_kv_text_lines(spark, out, "part-*").withColumn("line_no", F.lit(1).cast("long"))
+    back = {(r["key"], r["value"]) for r in kv_text.kv_text_ingest(read, "part-").collect()}
+    assert back == {("u1", "alpha beta"), ("u3", "ünï cødé")}
