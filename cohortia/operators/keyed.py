@@ -39,14 +39,19 @@ def column_value_filter(df: DataFrame, col: str, value, keep_missing: bool = Tru
 
 
 def key_lookup(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None = None) -> DataFrame:
-    """Rows of the requested keys; a key asked twice still gives each row once, a miss gives nothing."""
-    wanted = keys.select(F.col(keys_col or key).alias(key))
+    """Rows of the requested keys; a key asked twice still gives each row once, a miss gives nothing.
+
+    The key table is reduced to distinct keys first (partially, in every task), so a key asked
+    for by a third of a large table, such as a crawler's uid in the log, is one row by the time it
+    reaches the shuffle.
+    """
+    wanted = keys.select(F.col(keys_col or key).alias(key)).distinct()
     return df.join(wanted, key, "left_semi")
 
 
 def delete_by_key(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None = None) -> DataFrame:
-    """All rows except those of the given keys."""
-    doomed = keys.select(F.col(keys_col or key).alias(key))
+    """All rows except those of the given keys (reduced to distinct keys before the shuffle)."""
+    doomed = keys.select(F.col(keys_col or key).alias(key)).distinct()
     return df.join(doomed, key, "left_anti")
 
 
