@@ -13,8 +13,9 @@ Three continuously maintained results, each one resumable from its checkpoint:
   ``current_user_counts`` reads the newest value per user from its change log.
 
 Update-mode results go to a change log: every micro-batch writes the keys it changed into its
-own ``batch_id=<n>`` folder, overwriting that folder when a batch is replayed after a failure, so
-a restart never double counts.  The current result is the newest row per key.
+own ``rows/batch_id=<n>/attempt=<id>`` folder, then a marker row under ``done``.  A batch replayed after a failure adds an attempt with
+the same rows; ``read_changes`` reads one finished attempt per batch, so a restart never double
+counts and nothing is deleted.  The current result is the newest row per key.
 
 Replays of a delivery are whole-row copies, however far apart they arrive, so exact
 de-duplication keeps one state entry per delivery id.  ``replay_horizon`` bounds that state
@@ -23,6 +24,8 @@ instead: with it, replays further apart in arrival time than the horizon are no
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,10 +75,27 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 def _changelog_writer(changes: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{changes}/rows/batch_id={batch_id}/attempt={attempt}")
+        marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{changes}/done/{batch_id}-{attempt}")
     return write
 
 
+def read_changes(spark: SparkSession, changes: str) -> DataFrame:
+    """The committed change log: for every micro-batch, the rows of one finished attempt.
+
+    A micro-batch replayed after a failure writes a new attempt folder instead of replacing the
+    old one, so nothing is ever deleted.  Attempts of one batch hold the same rows; an attempt
+    counts once its marker row (written after its rows) exists, and of the finished attempts of a
+    batch the first by name is read.
+    """
+    markers = spark.read.option("recursiveFileLookup", "true").parquet(f"{changes}/done")
+    done = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.parquet(f"{changes}/rows").withColumn("attempt", F.col("attempt").cast("string"))
+    return rows.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def start_changelog(updates: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
                     interval: str = "1 minute") -> StreamingQuery:
     """Runs an update-mode aggregate, writing each micro-batch's changed keys to its own folder."""

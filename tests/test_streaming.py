@@ -59,7 +59,7 @@ def test_dedup_emits_each_delivery_once_across_a_restart(spark):
 def test_hourly_counts_update_emitted_hours_with_late_rows(spark):
     folder = _run(spark, lambda s, f: st.start_hourly_counts(s, f"{f}/changes", f"{f}/ckpt"))
     got = {(r["hour"], r["action_type"]): (r["actions"], r["users"])
-           for r in st.hourly_actions(spark.read.parquet(f"{folder}/changes")).collect()}
+           for r in st.hourly_actions(st.read_changes(spark, f"{folder}/changes")).collect()}
     assert got == {
         (_t(3, 10), 1): (3, 2),
         (_t(3, 11), 2): (1, 1),
@@ -73,5 +73,18 @@ def test_user_counts_keep_zero_and_last_qualifying_view(spark):
     pages = spark.createDataFrame(PAGES, "url string, status string, lang string, keywords string")
     folder = _run(spark, lambda s, f: st.start_user_counts(s, pages, f"{f}/changes", f"{f}/ckpt"))
     got = {r["uid"]: (r["action_count"], r["last_ts"])
-           for r in st.current_user_counts(spark.read.parquet(f"{folder}/changes")).collect()}
+           for r in st.current_user_counts(st.read_changes(spark, f"{folder}/changes")).collect()}
     assert got == {"u1": (1, _t(3, 10)), "": (0, None), "u3": (1, _t(3, 10, 45)), "u2": (0, None)}
+
+
+def test_replayed_batch_is_read_once_and_unfinished_attempts_ignored(spark):
+    folder = tempfile.mkdtemp(prefix="cohortia-changes-")
+    write = st._changelog_writer(folder)
+    batch = spark.createDataFrame([("u1", 2), ("u2", 5)], "uid string, n long")
+    write(batch, 0)
+    write(batch, 0)
+    write(spark.createDataFrame([("u1", 3)], "uid string, n long"), 1)
+    batch.write.parquet(f"{folder}/rows/batch_id=2/attempt=ffff")
+    current = {r["uid"]: r["n"] for r in st.latest_per_key(st.read_changes(spark, folder), ["uid"]).collect()}
+    assert current == {"u1": 3, "u2": 5}
+    assert st.read_changes(spark, folder).count() == 3
