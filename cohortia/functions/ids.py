@@ -33,6 +33,7 @@ def ordered_ids(df: DataFrame, order: list[str | Column], id_col: str, start: in
                    F.lit(0)).alias("_off"),
     )
     pos = F.col("_mid") - F.shiftleft(F.col("_pid"), _ROW_BITS)
+    # One offset row per partition of the checkpointed range split: bounded by the partition count.
     return (
         tagged.join(F.broadcast(offsets), "_pid")
         .withColumn(id_col, (F.col("_off") + pos + F.lit(start)).cast("int"))

@@ -186,7 +186,7 @@ def topic_term_distribution(model: DataFrame) -> DataFrame:
     """``prob = weight / topic total`` per row, unsmoothed; the topic total is a grouped sum joined back."""
     totals = model.groupBy("topic_id").agg(F.sum("weight").alias("_total"))
     return (
-        model.join(F.broadcast(totals), "topic_id")
+        model.join(totals, "topic_id")
         .withColumn("prob", F.when(F.col("_total") > 0, F.col("weight") / F.col("_total")).otherwise(F.lit(0.0)))
         .drop("_total")
     )

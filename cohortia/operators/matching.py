@@ -23,7 +23,7 @@ def topic_words(topic_terms: DataFrame, dictionary: DataFrame) -> DataFrame:
 def normalise_topics(model_terms: DataFrame) -> DataFrame:
     """``(topic_id, term, weight)`` to ``(topic_id, term, prob)`` with ``prob = weight / topic total``."""
     totals = model_terms.groupBy("topic_id").agg(F.sum("weight").alias("_t"))
-    return model_terms.join(F.broadcast(totals), "topic_id").select(
+    return model_terms.join(totals, "topic_id").select(
         "topic_id", "term", F.when(F.col("_t") > 0, F.col("weight") / F.col("_t")).otherwise(F.lit(0.0)).alias("prob"))
 
 

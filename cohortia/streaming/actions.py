@@ -93,7 +93,7 @@ def read_changes(spark: SparkSession, changes: str) -> DataFrame:
     markers = spark.read.option("recursiveFileLookup", "true").parquet(f"{changes}/done")
     done = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     rows = spark.read.parquet(f"{changes}/rows").withColumn("attempt", F.col("attempt").cast("string"))
-    return rows.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def start_changelog(updates: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
