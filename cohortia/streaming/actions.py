@@ -47,10 +47,21 @@ def arrival_stream(spark: SparkSession, landing: str, schema: StructType, files_
 
 
 def dedup_deliveries(stream: DataFrame, key: str = "log_id", replay_horizon: str | None = None) -> DataFrame:
-    """One row per delivery id; with ``replay_horizon`` the state only spans that much arrival time."""
+    """One row per delivery id; with ``replay_horizon`` the state only spans that much arrival time.
+
+    The horizon is measured on arrival time (``ingest_ts``, as a zoned timestamp for the
+    watermark), so a late event time never drops a row; only a replay arriving later than the
+    horizon after its first copy would pass again.
+    """
     if replay_horizon is None:
         return stream.dropDuplicates([key])
-    return stream.withWatermark("ingest_ts", replay_horizon).dropDuplicatesWithinWatermark([key])
+    arrival = "_arrival"
+    return (
+        stream.withColumn(arrival, F.col("ingest_ts").cast("timestamp"))
+        .withWatermark(arrival, replay_horizon)
+        .dropDuplicatesWithinWatermark([key])
+        .drop(arrival)
+    )
 
 
 def _trigger(writer, available_now: bool, interval: str):

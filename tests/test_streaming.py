@@ -88,3 +88,16 @@ def test_replayed_batch_is_read_once_and_unfinished_attempts_ignored(spark):
     current = {r["uid"]: r["n"] for r in st.latest_per_key(st.read_changes(spark, folder), ["uid"]).collect()}
     assert current == {"u1": 3, "u2": 5}
     assert st.read_changes(spark, folder).count() == 3
+
+
+def test_dedup_with_a_replay_horizon_catches_replays_within_it(spark):
+    folder = _run(spark, lambda s, f: st.start_dedup(s, f"{f}/sink", f"{f}/ckpt", replay_horizon="30 days"))
+    out = st.read_dedup_sink(spark, f"{folder}/sink")
+    assert sorted(r["log_id"] for r in out.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_counters_accept_a_replay_horizon(spark):
+    folder = _run(spark, lambda s, f: st.start_hourly_counts(s, f"{f}/changes", f"{f}/ckpt", replay_horizon="30 days"))
+    got = {(r["hour"], r["action_type"]): (r["actions"], r["users"])
+           for r in st.hourly_actions(st.read_changes(spark, f"{folder}/changes")).collect()}
+    assert got[(_t(3, 10), 1)] == (3, 2) and len(got) == 5
