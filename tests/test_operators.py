@@ -159,3 +159,53 @@ def test_similarity_pairs_same_inline_and_bucketed(spark):
     spread = matching.similarity_pairs(words, kws, max_inline=2).collect()
     assert len(spread) == len(inline) == 15
     assert {tuple(r) for r in spread} == inline
+
+
+def test_vectorize_corpus_options_compose_the_single_steps(spark):
+    # Made-up corpus for the test: repeated pairs so that collocations and pruning have work.
+    docs = spark.createDataFrame(
+        [("d1", "red car fast car"), ("d2", "red car slow"), ("d3", "blue sky red car"), ("d4", "blue sky"),
+         ("d5", None), ("d6", "The and of")], "doc_id string, text string")
+    toks = vectorize.tokenize_documents(docs)
+    dictionary = vectorize.term_dictionary(vectorize.term_counts(toks, 2))
+    tf = vectorize.tf_vectors(toks, dictionary)
+
+    def rows(df, col="weight"):
+        return {(r["doc_id"], r["term_id"]): round(r[col], 12) for r in df.collect()}
+
+    _, plain_tf = vectorize.vectorize_corpus(docs, weight="tf", max_df_pct=100.0)
+    assert rows(plain_tf) == rows(tf.withColumn("weight", F.col("tf").cast("double")))
+    _, l2 = vectorize.vectorize_corpus(docs, weight="tf", norm=2.0)
+    assert rows(l2) == rows(vectorize.lp_normalize(tf, 2.0))
+    _, logn = vectorize.vectorize_corpus(docs, weight="tf", norm=2.0, log_norm=True)
+    assert rows(logn) == rows(vectorize.log_normalize(tf, 2.0))
+    _, pruned = vectorize.vectorize_corpus(docs, weight="tf", max_df_sigma=1.0)
+    assert rows(pruned) == rows(vectorize.prune_high_df(tf, 1.0).withColumn("weight", F.col("tf").cast("double")))
+    grams, with_pairs = vectorize.vectorize_corpus(docs, weight="tf", max_n=2)
+    assert "red car" in {r["term"] for r in grams.collect()}
+    assert with_pairs.count() > plain_tf.count()
+    with pytest.raises(ValueError):
+        vectorize.vectorize_corpus(docs, max_n=3)
+
+
+def test_keyed_variants(spark):
+    from cohortia.operators.keyed import cells_to_map, column_value_filter, key_prefix_scan
+
+    cells = spark.createDataFrame([("u", "ac", 1, "3"), ("u", "ac", 2, None), ("u", "dt", 1, "0:1"), ("v", "m", 5, "2")],
+                                  "row_key string, qualifier string, version long, value string")
+    maps = {r["row_key"]: dict(r["cells"]) for r in cells_to_map(cells).collect()}
+    assert maps == {"u": {"ac": None, "dt": "0:1"}, "v": {"m": "2"}}
+    pages = spark.createDataFrame([("a", "en"), ("b", None), ("c", "EN")], "url string, lang string")
+    assert {r["url"] for r in column_value_filter(pages, "lang", "en").collect()} == {"a", "b"}
+    assert {r["url"] for r in column_value_filter(pages, "lang", "en", keep_missing=False).collect()} == {"a"}
+    assert {r["url"] for r in key_prefix_scan(pages, "url", "").collect()} == {"a", "b", "c"}
+    assert {r["url"] for r in key_prefix_scan(pages, "url", "b").collect()} == {"b"}
+
+
+def test_holdout_fraction_zero_holds_out_nothing(spark):
+    from cohortia.operators import lda
+
+    docs = spark.createDataFrame([(f"u{i}",) for i in range(50)], "doc_id string")
+    assert lda.holdout_split(docs, 0.0).filter("held_out").count() == 0
+    tenth = lda.holdout_split(docs, 0.1).collect()
+    assert len(tenth) == 50 and all(r["held_out"] == (bkdr_hash_py(r["doc_id"]) % 10 == 0) for r in tenth)
