@@ -15,7 +15,9 @@ Three continuously maintained results, each one resumable from its checkpoint:
 Update-mode results go to a change log: every micro-batch writes the keys it changed into its
 own ``rows/batch_id=<n>/attempt=<id>`` folder, then a marker row under ``done``.  A batch replayed after a failure adds an attempt with
 the same rows; ``read_changes`` reads one finished attempt per batch, so a restart never double
-counts and nothing is deleted.  The current result is the newest row per key.
+counts and nothing is deleted.  The current result is the newest row per key;
+``compact_changes`` folds the log into a snapshot so readers of a long-running stream only read
+the batches after it.
 
 Replays of a delivery are whole-row copies, however far apart they arrive, so exact
 de-duplication keeps one state entry per delivery id.  ``replay_horizon`` bounds that state
@@ -32,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortia.operators.features import qualifying_actions, url_keyword_join
+from cohortia.sources.snapshot import latest_snapshot, read_manifest, save_snapshot
 
 HOURLY_KEY = ["hour", "action_type", "uid"]
 
@@ -125,6 +128,38 @@ def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
     return changes.groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+
+def latest_rows_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, keeping the ``batch_id`` each row came from."""
+    values = [c for c in changes.columns if c not in key and c != "batch_id"]
+    newest = F.max_by(F.struct(F.col("batch_id"), *values), F.col("batch_id")).alias("_v")
+    return changes.groupBy(*key).agg(newest).select(*key, "_v.batch_id", *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_changes(spark: SparkSession, changes: str, key: list[str], into: str) -> str:
+    """Fold the change log into the newest row per key, saved as a new snapshot version under ``into``.
+
+    The snapshot records the last batch it covers; :func:`read_current` combines the newest
+    compaction with the batches after it, so readers of a long-running stream stop re-reading
+    every batch.  Earlier compactions and the change log itself are left as they are.
+    """
+    current = read_current(spark, changes, key, into).cache()
+    upto = current.agg(F.max("batch_id")).first()[0]
+    folder = save_snapshot(spark, into, {"current": current}, {"upto_batch": -1 if upto is None else int(upto)})
+    current.unpersist()
+    return folder
+
+
+def read_current(spark: SparkSession, changes: str, key: list[str], into: str | None = None) -> DataFrame:
+    """The newest row per key, with its ``batch_id``: the newest compaction plus the later batches."""
+    log = read_changes(spark, changes)
+    folder = latest_snapshot(spark, into) if into else None
+    if folder is None:
+        return latest_rows_per_key(log, key)
+    upto = read_manifest(spark, folder)["meta"]["upto_batch"]
+    base = spark.read.parquet(f"{folder}/current")
+    return latest_rows_per_key(base.unionByName(log.filter(F.col("batch_id") > upto)), key)
+
 def hourly_user_counts(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Running deliveries per (hour of ``ts``, action type, user).
 

@@ -101,3 +101,15 @@ def test_counters_accept_a_replay_horizon(spark):
     got = {(r["hour"], r["action_type"]): (r["actions"], r["users"])
            for r in st.hourly_actions(st.read_changes(spark, f"{folder}/changes")).collect()}
     assert got[(_t(3, 10), 1)] == (3, 2) and len(got) == 5
+
+
+def test_compaction_gives_the_same_current_rows(spark):
+    folder = tempfile.mkdtemp(prefix="cohortia-compact-")
+    write = st._changelog_writer(f"{folder}/changes")
+    write(spark.createDataFrame([("u1", 2), ("u2", 5)], "uid string, n long"), 0)
+    write(spark.createDataFrame([("u1", 3)], "uid string, n long"), 1)
+    st.compact_changes(spark, f"{folder}/changes", ["uid"], f"{folder}/compact")
+    write(spark.createDataFrame([("u2", 7), ("u3", 1)], "uid string, n long"), 2)
+    merged = {r["uid"]: r["n"] for r in st.read_current(spark, f"{folder}/changes", ["uid"], f"{folder}/compact").collect()}
+    direct = {r["uid"]: r["n"] for r in st.latest_per_key(st.read_changes(spark, f"{folder}/changes"), ["uid"]).collect()}
+    assert merged == direct == {"u1": 3, "u2": 7, "u3": 1}
