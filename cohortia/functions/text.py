@@ -42,7 +42,3 @@ def keyword_field_count(keywords: Column) -> Column:
         .otherwise(F.size(F.split(trimmed, " ", -1)))
         .cast("int")
     )
-
-
-def strip_trailing_spaces(keywords: Column) -> Column:
-    return F.rtrim(keywords)

@@ -100,23 +100,6 @@ def wide_counts_matrix(wide: DataFrame, k: int, v: int, max_cells: int = MAX_MOD
     return counts
 
 
-def matrix_rows(spark: SparkSession, counts: np.ndarray, dictionary: DataFrame) -> DataFrame:
-    """A K x V array as ``(topic_id, term_id, term, weight)`` rows for every topic and dictionary term."""
-    import pandas as pd
-
-    k, v = counts.shape
-    frame = pd.DataFrame({
-        "term_id": np.arange(v, dtype=np.int32),
-        "w": list(counts.T),
-    })
-    wide = spark.createDataFrame(frame, schema="term_id int, w array<double>")
-    return (
-        dictionary.select("term_id", "term").join(wide, "term_id")
-        .select(F.posexplode("w").alias("topic_id", "weight"), "term_id", "term")
-        .select(F.col("topic_id").cast("int"), "term_id", "term", "weight")
-    )
-
-
 def _broadcast_phi(spark: SparkSession, counts: np.ndarray, eta: float):
     return spark.sparkContext.broadcast(cvb0.smoothed_phi(counts, eta))
 
@@ -137,13 +120,6 @@ def lda_train_pass(corpus: DataFrame, counts: np.ndarray, alpha: float, eta: flo
     return partial.groupBy("term_id").agg(*[F.sum(f"c{t}").alias(f"c{t}") for t in range(k)])
 
 
-def wide_to_long(wide: DataFrame, k: int) -> DataFrame:
-    """``(term_id, c0..c{K-1})`` as ``(topic_id, term_id, weight)``."""
-    return wide.select(
-        "term_id", F.posexplode(F.array(*[F.col(f"c{t}") for t in range(k)])).alias("topic_id", "weight")
-    ).select(F.col("topic_id").cast("int"), "term_id", "weight")
-
-
 def doc_topic_inference(corpus: DataFrame, counts: np.ndarray, alpha: float, eta: float,
                         doc_iters: int = 10) -> DataFrame:
     """Mixture of every document under the frozen ``counts``: ``(doc_id, topic_id, prob)``; no shuffle."""

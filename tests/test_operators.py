@@ -209,3 +209,11 @@ def test_holdout_fraction_zero_holds_out_nothing(spark):
     assert lda.holdout_split(docs, 0.0).filter("held_out").count() == 0
     tenth = lda.holdout_split(docs, 0.1).collect()
     assert len(tenth) == 50 and all(r["held_out"] == (bkdr_hash_py(r["doc_id"]) % 10 == 0) for r in tenth)
+
+
+def test_topic_words_resolve_ids_and_drop_zero_weights(spark):
+    topic_terms = spark.createDataFrame([(0, 0, 0.7), (0, 1, 0.0), (1, 1, 0.3), (1, 2, 1.0)],
+                                        "topic_id int, term_id int, prob double")
+    dictionary = spark.createDataFrame([("apple", 0), ("pear", 1)], "term string, term_id int")
+    got = sorted(tuple(r) for r in matching.topic_words(topic_terms, dictionary).collect())
+    assert got == [(0, "apple", 0.7), (1, "pear", 0.3)]
