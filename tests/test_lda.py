@@ -120,3 +120,11 @@ def test_stopped_training_resumes_to_the_same_model(spark, tmp_path):
     resumed = topics.train_topics(spark, tc, start, 3, str(tmp_path / "stopped"))
     np.testing.assert_allclose(resumed.counts, whole.counts, rtol=1e-12, atol=1e-12)
     assert resumed.perplexity == pytest.approx(whole.perplexity, rel=1e-12)
+
+
+def test_stopping_rule_waits_for_burn_in_then_stops_on_small_change():
+    hist = [10.0, 8.0, 7.0, 6.99, 6.989, 6.9889]
+    assert not lda.converged(hist[:5], 5, 5, 0.001)
+    assert lda.converged(hist, 6, 5, 0.001)
+    assert not lda.converged([10.0, 9.0, 8.0, 7.0, 6.0, 5.0], 6, 5, 0.001)
+    assert not lda.converged(hist, 6, None, None)
