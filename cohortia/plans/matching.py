@@ -162,6 +162,15 @@ SELECT 'segment', segment_id,
 FROM m GROUP BY segment_id
 """
 
+# Per topic: how many terms reach 80% of the mass, the mass they carry and the heaviest term.
+TOPIC_MASS_PROFILE_SQL = f"""
+WITH k AS ({TOP_TERMS_BY_MASS_SQL}),
+nz AS (SELECT topic_id, CAST(count(*) AS BIGINT) AS terms FROM prior_topics WHERE weight != 0 GROUP BY topic_id)
+SELECT topic_id, nz.terms, CAST(count(*) AS BIGINT) AS kept_terms, sum(prob) AS kept_mass,
+       arg_min(term, rank) AS top_term
+FROM k JOIN nz USING (topic_id) GROUP BY topic_id, nz.terms
+"""
+
 # The newest snapshot returns the saved topic model exactly.
 MODEL_SNAPSHOT_ROUNDTRIP_SQL = """
 SELECT topic_id, term, weight FROM prior_topics
@@ -298,3 +307,21 @@ def model_snapshot_roundtrip(spark: SparkSession, data_dir: str, root: str | Non
                   {"source": "prior_topics"})
     tables, _ = load_snapshot(spark, folder)
     return tables["topic_model"].select("topic_id", "term", "weight")
+
+
+def topic_mass_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each earlier-model topic is, to flag diffuse topics before matching.
+
+    Per topic: terms with a non-zero weight, the number of heaviest terms that reach 80% of the
+    mass (the terms matching uses), the mass they carry and the heaviest term.  A topic that
+    needs many terms to reach the share spreads its weight thinly and matches segments weakly.
+    """
+    prior = read_table(spark, data_dir, "prior_topics")
+    kept = mt.top_terms_by_mass(mt.normalise_topics(prior), DEFAULTS.topic_mass_pct)
+    sizes = prior.filter(F.col("weight") != 0).groupBy("topic_id").agg(F.count(F.lit(1)).cast("long").alias("terms"))
+    profile = kept.groupBy("topic_id").agg(
+        F.count(F.lit(1)).cast("long").alias("kept_terms"),
+        F.sum("prob").alias("kept_mass"),
+        F.min_by("term", "rank").alias("top_term"),
+    )
+    return profile.join(sizes, "topic_id").select("topic_id", "terms", "kept_terms", "kept_mass", "top_term")
