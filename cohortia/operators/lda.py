@@ -2,7 +2,7 @@
 
 The corpus is packed once per run (one index-sorted vector per document) and kept; each pass
 broadcasts the frozen model, runs the NumPy kernel over Arrow batches, emits one set of partial
-sums per partition and lets Spark sum them by term.  Only the K x V model reaches the driver,
+sums per partition and lets Spark sum them by term.  Only the K x V model reaches the Spark driver,
 and only after a size check.
 """
 
@@ -21,7 +21,7 @@ from cohortia.functions.hashing import bkdr_hash
 
 cloudpickle.register_pickle_by_value(cvb0)
 
-# Upper bound on K x V model cells held on the driver and broadcast to every task (about 512 MB).
+# Upper bound on K x V model cells held on the Spark driver and broadcast to every task (about 512 MB).
 MAX_MODEL_CELLS = 64_000_000
 
 

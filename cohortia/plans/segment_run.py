@@ -11,7 +11,7 @@
 The windowed views are read from the log once and checkpointed: both the documents and the
 term counts come from them.  Every intermediate the later steps read twice is written or
 checkpointed once; the model itself
-is the only thing that passes through the driver, as a size-checked K x V array.
+is the only thing that passes through the Spark driver, as a size-checked K x V array.
 """
 
 from __future__ import annotations
