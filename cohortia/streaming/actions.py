@@ -89,7 +89,8 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 def _changelog_writer(changes: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
+        # A letter first keeps the folder value a string when partition values are read back.
+        attempt = "a" + uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{changes}/rows/batch_id={batch_id}/attempt={attempt}")
         marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{changes}/done/{batch_id}-{attempt}")
