@@ -128,3 +128,34 @@ def test_stopping_rule_waits_for_burn_in_then_stops_on_small_change():
     assert lda.converged(hist, 6, 5, 0.001)
     assert not lda.converged([10.0, 9.0, 8.0, 7.0, 6.0, 5.0], 6, 5, 0.001)
     assert not lda.converged(hist, 6, None, None)
+
+
+def test_fit_to_convergence_matches_a_plain_loop(spark):
+    import hashlib
+    import os
+
+    from cohortia.functions.hashing import bkdr_hash_py
+    from cohortia.plans import topics, vectors
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    rows = vectors.vectorize_user_docs(spark, folder).collect()
+    terms = sorted({r["term"] for r in rows}, key=lambda t: t.encode("utf-8"))
+    index = {t: i for i, t in enumerate(terms)}
+    docs = {}
+    for r in rows:
+        docs.setdefault(r["uid"], {})[index[r["term"]]] = r["weight"]
+    held = {u: d for u, d in docs.items() if bkdr_hash_py(u) % 10 == 0}
+    train = {u: d for u, d in docs.items() if bkdr_hash_py(u) % 10 != 0}
+    counts = np.array([[(int(hashlib.md5(f"1234:{k}:{t}".encode()).hexdigest()[:8], 16) + 0.5) / 2 ** 32
+                        for t in terms] for k in range(12)])
+    history = []
+    for p in range(30):
+        _, counts, _ = _brute(counts, train)
+        _, _, scores = _brute(counts, held)
+        history.append(sum(scores.values()) / sum(sum(d.values()) for d in held.values()))
+        if p + 1 > 5 and abs(history[-1] - history[-2]) / abs(history[-2]) <= 0.001:
+            break
+    got = [r["perplexity"] for r in topics.lda_fit_to_convergence(spark, folder).orderBy("pass").collect()]
+    assert len(got) == len(history)
+    assert got == pytest.approx(history, rel=1e-9)
