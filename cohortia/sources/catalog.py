@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortia.functions.formats import fixed_decimals
 
 _SEGMENT_SCHEMA = "classId string, className string, keyWords array<string>"
-_MATCH_SCHEMA = "id string, segmentMap array<map<string,double>>, topicMap array<map<string,double>>"
+# A topic line carries a JSON integer id; a quoted or fractional id does not parse as one.
+_MATCH_SCHEMA = "id long, segmentMap array<map<string,double>>, topicMap array<map<string,double>>"
 _INTEGER = r"^-?[0-9]+$"
 
 
@@ -63,7 +64,7 @@ def match_model_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line number; an empty list gives a null segment.
     """
     parsed = _parse_match_lines(lines)
-    is_topic = (F.col("_p.id").rlike(_INTEGER) & F.col("_p.segmentMap").isNotNull())
+    is_topic = F.col("_p.id").isNotNull() & F.col("_p.segmentMap").isNotNull()
     topics = parsed.filter(F.coalesce(is_topic, F.lit(False)))
     head = F.element_at(F.col("_p.segmentMap"), 1)
     entries = topics.select(

@@ -123,3 +123,21 @@ def test_kv_text_export_writes_crlf_lines_that_read_back(spark, tmp_path):
     read = kv_text.read_kv_text_lines(spark, out, "part-*").withColumn("line_no", F.lit(1).cast("long"))
     back = {(r["key"], r["value"]) for r in kv_text.kv_text_ingest(read, "part-").collect()}
     assert back == {("u1", "alpha beta"), ("u3", "ünï cødé")}
+
+
+def test_match_model_needs_a_json_integer_id(spark):
+    # Made-up match model lines for the test: a quoted id, a fractional id, a repeated id, an empty
+    # list, a segment line and a broken line.
+    rows = [
+        (1, '{"id":"5","segmentMap":[{"9":0.5}]}'),
+        (2, '{"id":6.5,"segmentMap":[{"9":0.5}]}'),
+        (3, '{"id":7,"segmentMap":[{"4":0.25},{"9":0.125}]}'),
+        (4, '{"id":7,"segmentMap":[{"8":0.9}]}'),
+        (5, '{"id":8,"segmentMap":[]}'),
+        (6, '{"id":4,"topicMap":[{"7":0.25}]}'),
+        (7, '{"id":9,"segmentMap":[{"1":'),
+    ]
+    lines = spark.createDataFrame(rows, "line_no long, line string")
+    got = {r["topic_id"]: (r["segment_id"], r["score"]) for r in catalog.match_model_load(lines).collect()}
+    assert got == {7: (4, 0.25), 8: (None, None)}
+    assert got == _match_model_by_hand(rows)
