@@ -81,3 +81,14 @@ def test_score_may_exceed_one_and_ties_go_to_the_lower_id(spark):
     assert first == {(0, 4), (1, 4)}
     best_topic = {(r["segment_id"], r["topic_id"]) for r in ranked if r["segment_rank"] == 1}
     assert best_topic == {(4, 0), (5, 0)}
+
+
+def test_dominant_topic_and_mixture_string_on_their_own(spark):
+    topics = spark.createDataFrame([("d", 1, 0.25), ("d", 0, 0.25), ("d", 2, 0.5000000000001), ("e", 0, 1.0)],
+                                   "doc_id string, topic_id int, prob double")
+    dom = {r["doc_id"]: r["dominant_topic"] for r in pf.dominant_topic(topics).collect()}
+    assert dom == {"d": 2, "e": 0}
+    dist = {r["doc_id"]: r["topic_dist"] for r in pf.topic_distribution_string(topics).collect()}
+    assert dist == {"d": "0:0.250000,1:0.250000,2:0.500000", "e": "0:1.000000"}
+    ties = spark.createDataFrame([("t", 3, 0.5), ("t", 1, 0.5 + 1e-14)], "doc_id string, topic_id int, prob double")
+    assert pf.dominant_topic(ties).first()["dominant_topic"] == 1
