@@ -17,8 +17,8 @@ _BASE = pow(0x9E3779B97F4A7C15, 1, 1 << 64)
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 #: Bytes hashed at once; longer batches are cut between documents, so a long text only adds its own size.
 _BLOCK_BYTES = 1 << 20
 
@@ -50,14 +50,14 @@ def _table(n: int, base: int) -> np.ndarray:
     return out
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of texts laid end to end in ``data``, and the number of words of each text.
 
-    ``ends`` holds the end offset of each text.  A word's hash is a polynomial in its bytes, read off
+    ``ends`` holds the end offset of each text; ``fold`` lower-cases A-Z.  A word's hash is a polynomial in its bytes, read off
     one running sum over the whole buffer.
     """
-    lower = _FOLD[data]
-    word = ~_SPACE[lower]
+    lower = _FOLD[data] if fold else data
+    word = ~SPACE[lower]
     before = np.empty_like(word)
     before[:1] = False
     before[1:] = word[:-1]
