@@ -50,14 +50,16 @@ def _table(n: int, base: int) -> np.ndarray:
     return out
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True,
+                space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of texts laid end to end in ``data``, and the number of words of each text.
 
-    ``ends`` holds the end offset of each text; ``fold`` lower-cases A-Z.  A word's hash is a polynomial in its bytes, read off
+    ``ends`` holds the end offset of each text; ``fold`` lower-cases A-Z, and
+    ``space`` marks the bytes between words.  A word's hash is a polynomial in its bytes, read off
     one running sum over the whole buffer.
     """
     lower = _FOLD[data] if fold else data
-    word = ~SPACE[lower]
+    word = ~space[lower]
     before = np.empty_like(word)
     before[:1] = False
     before[1:] = word[:-1]
