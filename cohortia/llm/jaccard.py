@@ -142,6 +142,17 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 F.coalesce("component", "first", "doc").alias("component_id")))
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4,
+                     percent: int = 85) -> DataFrame:
+    """``docs`` with one document of each component left, that of the smallest id.
+
+    Rows that repeat an id stay or go together, and rows without an id stay.
+    """
+    found = jaccard_components(docs.select(id_col, text_col), id_col, text_col, size, percent)
+    gone = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy component of every document: four-word shingles, a Jaccard similarity of 0.85 or more."""
     return jaccard_components(read_table(spark, data_dir, "documents"))

@@ -51,11 +51,11 @@ def _distribution(mean: str) -> str:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
                 weights: dict[str, float] | None = None, flatten: float = 0.5, size: float = 1.0,
-                seed: int = 17) -> DataFrame:
-    """The rows of ``docs``, each repeated by its draw, in random order; ``copy`` numbers repetitions from 1.
+                seed: int = 17, number_col: str | None = None) -> DataFrame:
+    """The rows of ``docs``, each repeated by its draw, in random order.
 
-    Documents without a source form one of their own.  Rows that repeat an id draw alike.  A column of
-    ``docs`` that is itself called ``copy`` is replaced.
+    Documents without a source form one of their own.  Rows that repeat an id draw alike.  With
+    ``number_col``, that column tells the repetitions of a row apart, replacing any column of this name.
     """
     rates = checkpoint(
         repetition_rates(docs, source_col, weights, flatten, size).where("rate > 0")
@@ -76,9 +76,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         .withColumn("place", F.xxhash64("id", "draw", "time", F.lit(seed + 1))))
     shuffled = copies.repartition("place").sortWithinPartitions("place")
     number = F.when(F.col("draw") == 1, F.col("time")).otherwise((F.col("draw") - 1) * 1000 + F.col("time")).cast("long")
-    return shuffled.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "copy"), number.alias("copy"))
+    added = [number.alias(number_col)] if number_col else []
+    return shuffled.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != number_col), *added)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, mixed so that a source's share follows the square root of its size."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    return mix_sources(read_table(spark, data_dir, "documents"), number_col="copy")

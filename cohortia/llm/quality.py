@@ -135,6 +135,12 @@ def judge_quality(docs: DataFrame, keep: list[str], text_col: str = "text", rule
     return judged.toDF(*keep, *judged.columns[len(keep):])
 
 
+def keep_good(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs`` whose text ``judge_quality`` keeps, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return judge_quality(rows, ["row"], rules=rules).where("kept").select(*(F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and the quality verdict of every document."""
     return judge_quality(read_table(spark, data_dir, "documents"), ["doc_id"])
