@@ -2,12 +2,13 @@
 
 Jobs never pick machine-local folders on a cluster: lineage is cut with
 ``checkpoint()`` into the folder the cluster names in ``spark.checkpoint.dir``,
-and written tables go under ``spark.cohortia.output.dir``.  Only a local-mode
+and written tables go under ``spark.cohortia.output.dir``, or beside the checkpoints.  Only a local-mode
 session without those settings gets a fresh temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -50,7 +51,7 @@ def build_session(master: str = "local[*]", app: str = "cohortia", shuffle_parti
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.match(r"local(\[|\Z)", spark.sparkContext.master) is not None
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -77,15 +78,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for the tables jobs write; a fresh temporary one only in local mode."""
+    """Root folder for the tables jobs write: the configured one, or one beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(f"set {OUTPUT_DIR_CONF} to a shared folder before running cohortia jobs")
-    folder = tempfile.mkdtemp(prefix="cohortia-out-")
-    spark.conf.set(OUTPUT_DIR_CONF, folder)
-    return folder
+    return f"{checkpoint_dir(spark)}/tables"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
