@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,11 +26,16 @@ from cohortia.tables import read_table
 
 #: How texts are split before encoding; no token spans two pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same split for texts without characters beyond U+024F, for the standard library's faster engine.
+LATIN_PATTERN = ("'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+                 .format(L="A-Za-zªµºÀ-ÖØ-öø-ɏ", N="0-9²³¹¼-¾", S=r"\t-\r \x85\xa0"))
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _NEVER = 1 << 60
-_MOST_TRANSITIONS = 400_000
-_MOST_PIECES = 400_000
+_NONE = 1 << 36
+_MOST_TRANSITIONS = 100_000
+_MOST_PIECES = 120_000
 
 
 class Encoder:
@@ -37,7 +43,8 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
+        self._split = regex.compile(pattern).findall
+        self._split_latin = re.compile(LATIN_PATTERN).findall if pattern == PATTERN else self._split
         self.tokens = {i: t for t, i in ranks.items()}
         self._child: dict[int, int] = {}  # (node of the token trie) * 256 + byte: next node
         self._token_at: dict[int, int] = {}
@@ -55,15 +62,15 @@ class Encoder:
         self._length = {i: len(t) for t, i in ranks.items()}
         self._borders: dict[int, tuple[list, list] | None] = {}
         self._bytes = [bytes([b]) for b in range(256)]
-        self._pieces: dict[str, bytes] = {}
         self._forget()
 
     def _forget(self) -> None:
-        # A state is its transitions by byte: next state, token that would end here, no other guess left.
-        self._start: dict[int, tuple[dict, int, bool]] = {}
-        self._states = {((-1, 0),): self._start}
-        self._guesses = {id(self._start): ((-1, 0),)}
+        # A state has its guesses at -1 and, by byte, its moves: next state, token that would end here, and
+        # whether no other guess is left.  A guess is the last whole token and a place in the trie, in one number.
+        self._start: dict = {-1: (_NONE << 24,)}
+        self._states = {self._start[-1]: self._start}
         self._made = 0
+        self._pieces: dict[str, bytes] = {}
 
     def _edges(self, token: int) -> tuple[list, list] | None:
         """How the first and the last part of a token grow while its bytes are joined.
@@ -88,10 +95,10 @@ class Encoder:
     def _may_follow(self, last: int, token: int) -> bool:
         """True unless joining the bytes of both tokens would at some time join parts across their border."""
         for t in (last, token):
-            if t >= 0 and t not in self._borders:
+            if t != _NONE and t not in self._borders:
                 self._borders[t] = self._edges(t)
         right = self._borders[token]
-        if last < 0 or right is None:
+        if last == _NONE or right is None:
             return right is not None
         left, right, i, j, rank_of = self._borders[last][1], right[0], 0, 0, self.ranks.get
         while True:
@@ -110,22 +117,24 @@ class Encoder:
         """Works out one transition.  Exactly one token can end at any place, since the bytes so far have
         exactly one encoding."""
         guesses, ending = [], -1
-        for last, node in self._guesses[id(state)]:
+        for guess in state[-1]:
+            node = guess & 0xFFFFFF
             after = self._child.get(node << 8 | byte)
             if after is None:
                 continue
             if after in self._inner:
-                guesses.append((last, after))
-            token = self._token_at.get(after)
-            if token is not None and ending < 0 and self._may_follow(last, token):
-                ending = token
-        found = (*guesses, (ending, 0))
-        after = self._states.get(found)
-        if after is None:
-            after = self._states[found] = {}
-            self._guesses[id(after)] = found
+                guesses.append(guess - node + after)
+            if ending < 0:
+                token = self._token_at.get(after)
+                if token is not None and self._may_follow(guess >> 24, token):
+                    ending = token
+        found = (*guesses, ending << 24)
+        after = self._states.get(found) or {-1: found}
+        move = after, ending, not guesses
         self._made += 1
-        move = state[byte] = after, ending, not guesses
+        if self._made <= _MOST_TRANSITIONS:  # the first ones met are the frequent ones
+            self._states[found] = after
+            state[byte] = move
         return move
 
     def _settle(self, endings: list[int]) -> list[int]:
@@ -142,7 +151,7 @@ class Encoder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if self._made > _MOST_TRANSITIONS:
+        if self._made > 50 * _MOST_TRANSITIONS:  # what is frequent may have changed
             self._forget()
         state, out, endings = self._start, [], []
         for byte in piece:
@@ -156,13 +165,12 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text as 32-bit integers."""
         known, found = self._pieces, []
-        for piece in self.split(text):
+        split = self._split if _BEYOND_LATIN.search(text) else self._split_latin
+        for piece in split(text):
             ids = known.get(piece)
             if ids is None:
                 ids = np.array(self.encode_piece(piece.encode()), dtype=np.int32).tobytes()
-                if len(piece) <= 64:
-                    if len(known) >= _MOST_PIECES:
-                        known.clear()
+                if len(piece) <= 64 and len(known) < _MOST_PIECES:
                     known[piece] = ids
             found.append(ids)
         return np.frombuffer(b"".join(found), dtype=np.int32)
@@ -217,12 +225,45 @@ class Utf8Stream:
         return rest.decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def load_encoder(path: str, pattern: str = PATTERN) -> Encoder:
-    """The encoder of a rank file (base64 token and rank per line), once per process."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ranks from a file with a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
         pairs = (line.split() for line in lines)
-        return Encoder({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
+        return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+class Decoder:
+    """Bytes of token ids, looked up for many ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._start = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self._length = np.zeros_like(self._start)
+        tokens = sorted(ranks.items(), key=lambda item: item[1])
+        for token, rank in tokens:
+            self._length[rank] = len(token)
+        self._start[1:] = np.cumsum(self._length)[:-1]
+        self._data = np.frombuffer(b"".join(token for token, _ in tokens), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of ``ids`` end to end; an id outside the vocabulary raises an error."""
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self._length) or not self._length[ids].all()):
+            raise ValueError("token id outside the vocabulary")
+        length = self._length[ids]
+        ends = np.cumsum(length)
+        at = np.repeat(self._start[ids] - (ends - length), length)
+        return self._data[at + np.arange(len(at))].tobytes()
+
+
+@lru_cache(maxsize=2)
+def load_decoder(path: str) -> Decoder:
+    """The decoder of a rank file, once per process."""
+    return Decoder(read_ranks(path))
+
+
+@lru_cache(maxsize=2)
+def load_encoder(path: str, pattern: str = PATTERN) -> Encoder:
+    """The encoder of a rank file, once per process."""
+    return Encoder(read_ranks(path), pattern)
 
 
 def _encode_rows(path: str, pattern: str):
@@ -239,15 +280,15 @@ def _encode_rows(path: str, pattern: str):
     return run
 
 
-def _decode_rows(path: str, pattern: str, portion: int):
+def _decode_rows(path: str, portion: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = load_encoder(path, pattern).tokens.__getitem__
+        decode = load_decoder(path).decode
         for batch in batches:
             texts = []
             for ids in batch.column(batch.num_columns - 1):
-                ids = ids.values.to_pylist() if ids.is_valid else []
+                ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int32)
                 stream = Utf8Stream()
-                parts = [stream.feed(b"".join(map(token, ids[k:k + portion]))) for k in range(0, len(ids), portion)]
+                parts = [stream.feed(decode(ids[k:k + portion])) for k in range(0, len(ids), portion)]
                 texts.append("".join(parts) + stream.close())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
@@ -270,13 +311,13 @@ def encode_texts(docs: DataFrame, ranks_path: str, keep: list[str], text_col: st
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, keep: list[str], ids_col: str = "token_ids",
-                  pattern: str = PATTERN, portion: int = 4_096) -> DataFrame:
+                  portion: int = 4_096) -> DataFrame:
     """The columns ``keep``, ``token_ids`` and ``decoded``, the text of the ids, ``portion`` tokens at a time.
 
     Null ids decode to the empty text; ids outside the vocabulary raise an error.
     """
     rows, kinds = _with_keys(encoded, keep, F.col(ids_col).alias("token_ids"))
-    return (rows.mapInArrow(_decode_rows(ranks_path, pattern, portion), f"{kinds}token_ids array<int>, decoded string")
+    return (rows.mapInArrow(_decode_rows(ranks_path, portion), f"{kinds}token_ids array<int>, decoded string")
             .toDF(*keep, "token_ids", "decoded"))
 
 
