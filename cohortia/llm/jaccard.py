@@ -22,7 +22,7 @@ from cohortia.session import checkpoint
 from cohortia.tables import read_table
 
 #: Documents of one side of a block; larger cells are cut into blocks and compared block by block.
-BLOCK = 1000
+BLOCK = 500
 _SEEN = 200_000
 
 
