@@ -23,8 +23,18 @@ EPOCH = "1970-01-01 00:00:00"
 
 
 def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since 1970-01-01 00:00:00 of a zone-free timestamp, independent of the session zone."""
-    return F.timestamp_diff("MILLISECOND", ntz(EPOCH), ts)
+    """Milliseconds since 1970-01-01 00:00:00 of a zone-free timestamp, independent of the session zone.
+
+    Built from calendar fields, because differences of timestamps pass through the session zone.
+    """
+    days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000 + F.floor(F.extract(F.lit("SECOND"), ts) * 1000).cast("long")
+
+
+def hour_start(ts: Column) -> Column:
+    """The start of the hour of a zone-free timestamp, independent of the session zone."""
+    return from_epoch_millis(F.floor(epoch_millis(ts) / 3_600_000).cast("long") * 3_600_000)
 
 
 def from_epoch_millis(ms: Column) -> Column:
@@ -33,5 +43,5 @@ def from_epoch_millis(ms: Column) -> Column:
 
 
 def parse_long(text: Column) -> Column:
-    """An optionally signed decimal integer of at most 18 digits as a long; null for anything else."""
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("long"))
+    """An optionally signed decimal integer as a long; null for anything else and out of range."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))

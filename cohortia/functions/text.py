@@ -12,8 +12,8 @@ STOP_WORDS = (
     "they", "this", "to", "was", "will", "with",
 )
 
-# A token is a maximal run of Unicode letters or digits.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# A token is a maximal run of Unicode letters or decimal digits.
+TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 MAX_TOKEN_LENGTH = 255
 

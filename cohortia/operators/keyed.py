@@ -12,7 +12,10 @@ def key_prefix_scan(df: DataFrame, key: str, prefix: bytes | str) -> DataFrame:
     if len(prefix) == 0:
         return df
     if isinstance(prefix, (bytes, bytearray)):
-        return df.filter(F.substring(F.col(key), 1, len(prefix)) == F.lit(bytearray(prefix)))
+        # As a range, so that the scan can skip row groups; after a run of 0xFF bytes there is no next prefix.
+        head = bytes(prefix).rstrip(b"\xff")
+        after = head[:-1] + bytes([head[-1] + 1]) if head else None
+        return key_range_scan(df, key, bytes(prefix), after)
     return df.filter(F.col(key).startswith(prefix))
 
 

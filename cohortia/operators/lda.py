@@ -180,6 +180,8 @@ def converged(history: list[float], passes: int, min_iter: int | None, tol: floa
     if tol is None or min_iter is None or passes <= min_iter or len(history) < 2:
         return False
     prev, cur = history[-2], history[-1]
+    if prev is None or cur is None:  # nobody is held out
+        return False
     return prev != 0 and abs(prev - cur) / abs(prev) <= tol
 
 

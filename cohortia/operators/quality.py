@@ -12,7 +12,7 @@ DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
 def mixture_pattern(k: int = 12) -> str:
     """Exactly ``k`` pairs ``i:p`` with ``i`` = 0..k-1 in order."""
-    return "^" + ",".join(f"{i}:{DECIMAL}" for i in range(k)) + "$"
+    return r"\A" + ",".join(f"{i}:{DECIMAL}" for i in range(k)) + r"\z"
 
 
 def browse_log_checks(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,9 +34,9 @@ def profile_cell_checks(cells: DataFrame, k: int = 12) -> tuple[DataFrame, DataF
         F.when(~q.isin(*QUALIFIERS) & F.lower(q).isin(*QUALIFIERS), F.lit("qualifier_case"))
         .when(~q.isin(*QUALIFIERS), F.lit("unknown_qualifier"))
         .when(v.isNull(), F.lit("null_value"))
-        .when((q == "ac") & ~v.rlike(r"^[0-9]+$"), F.lit("bad_ac"))
+        .when((q == "ac") & ~v.rlike(r"\A[0-9]+\z"), F.lit("bad_ac"))
         .when((q == "dt") & ~v.rlike(mixture_pattern(k)), F.lit("bad_dt"))
-        .when((q == "m") & ~v.rlike(r"^[0-9]+$"), F.lit("bad_m"))
+        .when((q == "m") & ~v.rlike(r"\A[0-9]+\z"), F.lit("bad_m"))
     )
     tagged = cells.withColumn("reason", reason)
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())

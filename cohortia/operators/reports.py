@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortia.functions.ids import ordered_ids
 
-# Sketch size of the distinct-user estimate: 2^14 registers, about 0.8% standard error; small
-# sets stay exact because the sketch keeps individual hashes until it fills.
-HLL_LG_K = 14
+# Size of the distinct-user sketch: it keeps up to 2^14 hashes as they are, so smaller sets are
+# counted exactly, and larger ones with about 0.8% standard error.
+SKETCH_LG_K = 14
 
 
 def overwritten_actions(deliveries: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def late_arrival_report(deliveries: DataFrame, period_start: Column) -> DataFram
 
 
 def approx_distinct_users_per_url(actions: DataFrame) -> DataFrame:
-    """Distinct users per url from HyperLogLog sketches merged across partitions (no pair shuffle).
+    """Distinct users per url from theta sketches merged across partitions (no pair shuffle).
 
     The sketch skips empty strings, so every uid is prefixed with one fixed character: the empty
     uid is a user too, and distinct uids stay distinct.
@@ -57,8 +57,8 @@ def approx_distinct_users_per_url(actions: DataFrame) -> DataFrame:
     member = F.concat(F.lit("u"), F.col("uid"))
     return (
         actions.filter(F.col("url").isNotNull())
-        .groupBy("url").agg(F.hll_sketch_agg(member, HLL_LG_K).alias("_s"))
-        .select("url", F.hll_sketch_estimate("_s").cast("double").alias("users_estimate"))
+        .groupBy("url").agg(F.theta_sketch_agg(member, SKETCH_LG_K).alias("_s"))
+        .select("url", F.theta_sketch_estimate("_s").cast("double").alias("users_estimate"))
     )
 
 

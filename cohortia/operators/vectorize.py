@@ -146,12 +146,15 @@ def document_frequencies(tf: DataFrame) -> DataFrame:
 
 
 def prune_high_df(tf: DataFrame, max_df_sigma: float) -> DataFrame:
-    """Drop terms with ``100 df / n`` above ``int(100 * sigma_mult * sqrt(sum df^2 / (m - 1)) / n)``."""
+    """Drop terms with ``100 df / n`` above ``int(100 * sigma_mult * sqrt(sum df^2 / (m - 1)) / n)``.
+
+    A single term has no spread to be judged by and stays.
+    """
     dfs = document_frequencies(tf)
     cutoff = dfs.agg(F.floor(
-        F.lit(100.0 * max_df_sigma) * F.sqrt(F.sum(F.col("df") * F.col("df")) / (F.count(F.lit(1)) - 1))
+        F.lit(100.0 * max_df_sigma) * F.sqrt(F.try_divide(F.sum(F.col("df") * F.col("df")), F.count(F.lit(1)) - 1))
         / F.first("n_docs"))).scalar()
-    keep = dfs.filter(F.lit(100.0) * F.col("df") / F.col("n_docs") <= cutoff).select("term_id")
+    keep = dfs.filter(F.coalesce(F.lit(100.0) * F.col("df") / F.col("n_docs") <= cutoff, F.lit(True))).select("term_id")
     return tf.join(keep, "term_id", "left_semi")
 
 

@@ -176,7 +176,8 @@ def uid_hash_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwritten_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the deliveries the keyed store lost to another action of the same type, ms and user."""
-    return reports.overwritten_actions(feat.dedup_deliveries(browse_log(spark, data_dir)))
+    return reports.overwritten_actions(feat.dedup_deliveries(
+        browse_log(spark, data_dir).select("log_id", "action_type", "ts", "uid")))
 
 
 def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +187,8 @@ def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: deliveries, late ones, ones before the period and the largest delay."""
-    return reports.late_arrival_report(feat.dedup_deliveries(browse_log(spark, data_dir)), ntz("2025-11-01 00:00:00"))
+    return reports.late_arrival_report(feat.dedup_deliveries(
+        browse_log(spark, data_dir).select("log_id", "ts", "ingest_ts")), ntz("2025-11-01 00:00:00"))
 
 
 def browse_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:

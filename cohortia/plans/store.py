@@ -211,7 +211,7 @@ def sequencefile_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents from the dropped files and the page dictionary exchanged as Hadoop SequenceFiles.
 
     The documents are written as Text to Text records and the dictionary as Text to IntWritable
-    records, in a new run folder, and both are read back; returns the documents as read.
+    records, in a new run folder; returns the documents as read back.
     """
     folder = run_folder(spark, "sequencefile_roundtrip")
     docs = user_docs_from_drops(spark, data_dir)

@@ -286,7 +286,7 @@ def train_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tc = topic_corpus(spark, data_dir)
     folder = run_folder(spark, "train_topic_model")
     result = train_topics(spark, tc, seeded_counts(tc), c.passes, f"{folder}/models")
-    spark.createDataFrame([(i + 1, float(p)) for i, p in enumerate(result.perplexity)],
+    spark.createDataFrame([(i + 1, p) for i, p in enumerate(result.perplexity)],
                           "pass int, perplexity double").write.parquet(f"{folder}/perplexity")
     lda.doc_topic_inference(tc.corpus.select("doc_id", "indices", "values"), result.counts, c.alpha, c.eta,
                             c.doc_iters).withColumnRenamed("doc_id", "uid").write.parquet(f"{folder}/user_topics")
@@ -322,7 +322,7 @@ def lda_fit_to_convergence(spark: SparkSession, data_dir: str, state_dir: str |
     root = state_dir or f"{run_folder(spark, 'lda_fit_to_convergence')}/models"
     max_iter = 30 if stop_after is None else stop_after
     result = train_topics(spark, tc, seeded_counts(tc), max_iter, root, train_on_all=False, min_iter=5, tol=0.001)
-    return spark.createDataFrame([(i + 1, float(p)) for i, p in enumerate(result.perplexity)],
+    return spark.createDataFrame([(i + 1, p) for i, p in enumerate(result.perplexity)],
                                  "pass int, perplexity double")
 
 
@@ -391,7 +391,7 @@ def score_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dominant(p: F.Column) -> F.Column:
-    return F.min(F.struct((-F.round(p, 12)).alias("n"), F.col("topic_id").alias("t")))["t"]
+    return F.min(F.struct((-p).alias("n"), F.col("topic_id").alias("t")))["t"]
 
 
 def user_topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,5 +409,5 @@ def user_topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return both.filter((F.col("topic_id") >= 0) & (F.col("topic_id") < DEFAULTS.topics)).groupBy("uid").agg(
         F.sum(F.abs(F.col("p_now") - F.col("p_stored"))).alias("l1_distance"),
-        (_dominant(F.col("p_now")) != _dominant(F.col("p_stored"))).alias("dominant_changed"),
+        (_dominant(F.round("p_now", 12)) != _dominant(F.col("p_stored"))).alias("dominant_changed"),
     )

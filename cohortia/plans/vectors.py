@@ -19,8 +19,8 @@ STOP_WORDS_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
 # Token lists of the processed pages, as DuckDB computes them (letters/digits runs, stop words out).
 PAGE_TOKENS_SQL = """
 WITH p AS (SELECT url AS doc_id, keywords FROM page_keywords WHERE status = 'T'),
-t AS (SELECT doc_id, unnest(regexp_extract_all(lower(coalesce(keywords, '')), '[\\p{L}\\p{N}]+')) AS term,
-             generate_subscripts(regexp_extract_all(lower(coalesce(keywords, '')), '[\\p{L}\\p{N}]+'), 1) AS pos
+t AS (SELECT doc_id, unnest(regexp_extract_all(lower(coalesce(keywords, '')), '[\\p{L}\\p{Nd}]+')) AS term,
+             generate_subscripts(regexp_extract_all(lower(coalesce(keywords, '')), '[\\p{L}\\p{Nd}]+'), 1) AS pos
       FROM p)
 SELECT doc_id, term, pos FROM t
 WHERE length(term) <= 255 AND term NOT IN ('a','an','and','are','as','at','be','but','by','for','if','in','into',

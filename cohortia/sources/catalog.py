@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 
 from cohortia.functions.formats import fixed_decimals
 
-_SEGMENT_SCHEMA = "classId string, className string, keyWords array<string>"
+_SEGMENT_SCHEMA = "classId: string, className: string, keyWords: array<string>"
 # A topic line carries a JSON integer id; a quoted or fractional id does not parse as one.
-_MATCH_SCHEMA = "id long, segmentMap array<map<string,double>>, topicMap array<map<string,double>>"
-_INTEGER = r"^-?[0-9]+$"
+_MATCH_SCHEMA = "id: long, segmentMap: array<map<string,double>>, topicMap: array<map<string,double>>"
+_INTEGER = r"\A-?[0-9]+\z"
+
+
+def _parse_line(line: F.Column, schema: str, options: dict) -> F.Column:
+    """The object that makes up the whole of ``line``, or null.
+
+    The parser ignores what follows a complete value, so the line is read as the first element of a list
+    whose second element is a mark: any other text in the line breaks the list or makes it longer.
+    """
+    marked = F.from_json(F.concat(F.lit("["), line, F.lit(',{"_end":1}]')), f"array<struct<{schema}, _end: int>>", options)
+    whole = (F.size(marked) == 2) & F.get(marked, 1)["_end"].isNotNull() & F.get(marked, 0)["_end"].isNull()
+    return F.when(F.coalesce(whole, F.lit(False)), F.get(marked, 0))
 
 
 def _parse_segments(lines: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("line"), _SEGMENT_SCHEMA, {"allowUnquotedFieldNames": "true", "mode": "PERMISSIVE"})
+    parsed = _parse_line(F.col("line"), _SEGMENT_SCHEMA, {"allowUnquotedFieldNames": "true"})
     return lines.withColumn("_p", parsed).withColumn(
         "reason",
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
         .when(F.col("_p").isNull() | (F.col("_p.classId").isNull() & F.col("_p.className").isNull()
                                       & F.col("_p.keyWords").isNull()), F.lit("unparseable"))
-        .when(~F.coalesce(F.col("_p.classId").rlike(_INTEGER), F.lit(False)), F.lit("bad_class_id"))
+        .when(~F.coalesce(F.col("_p.classId").rlike(_INTEGER), F.lit(False)) | F.col("_p.classId").try_cast("long").isNull(), F.lit("bad_class_id"))
         .when(F.coalesce(F.size("_p.keyWords"), F.lit(-1)) <= 0, F.lit("empty_keywords")),
     )
 
@@ -53,25 +64,26 @@ def segment_catalog_load(lines: DataFrame) -> DataFrame:
 
 
 def _parse_match_lines(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_p", F.from_json(F.col("line"), _MATCH_SCHEMA, {"mode": "PERMISSIVE"}))
+    return lines.withColumn("_p", _parse_line(F.col("line"), _MATCH_SCHEMA, {}))
 
 
 def match_model_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(best, skipped)``: each topic's first ``segmentMap`` entry, and the count of skipped lines.
 
     Topic lines are JSON objects with an integer ``id`` and a ``segmentMap`` list; everything else
-    (segment lines, malformed and blank lines) is skipped.  A repeated topic id keeps its lowest
+    (segment lines, malformed and blank lines, ids out of range) is skipped.  A repeated topic id keeps its lowest
     line number; an empty list gives a null segment.
     """
     parsed = _parse_match_lines(lines)
-    is_topic = F.col("_p.id").isNotNull() & F.col("_p.segmentMap").isNotNull()
+    head = F.get("_p.segmentMap", F.lit(0))
+    segment = F.get(F.map_keys(head), F.lit(0)).try_cast("long")
+    readable = (F.size("_p.segmentMap") == 0) | segment.isNotNull()
+    is_topic = F.col("_p.id").try_cast("int").isNotNull() & F.col("_p.segmentMap").isNotNull() & readable
     topics = parsed.filter(F.coalesce(is_topic, F.lit(False)))
-    head = F.element_at(F.col("_p.segmentMap"), 1)
     entries = topics.select(
         "line_no",
-        F.col("_p.id").cast("int").alias("topic_id"),
-        F.when(F.size("_p.segmentMap") > 0, F.map_keys(head)[0]).cast("long").alias("segment_id"),
-        F.when(F.size("_p.segmentMap") > 0, F.map_values(head)[0]).alias("score"),
+        F.col("_p.id").try_cast("int").alias("topic_id"),
+        segment.alias("segment_id"), F.get(F.map_values(head), F.lit(0)).alias("score"),
     )
     best = entries.groupBy("topic_id").agg(
         F.min_by(F.struct("segment_id", "score"), F.col("line_no")).alias("_b")
@@ -108,7 +120,7 @@ def match_model_lines(scores: DataFrame) -> DataFrame:
 
 def write_lines_in_order(lines: DataFrame, path: str, order: list) -> None:
     """Write ``line`` values as one text file in the given order."""
-    lines.orderBy(*order).select("line").coalesce(1).write.option("lineSep", "\r\n").text(path)
+    lines.repartition(1).sortWithinPartitions(*order).select("line").write.option("lineSep", "\r\n").text(path)
 
 
 def topic_description_lines(top_terms: DataFrame) -> DataFrame:

@@ -60,12 +60,16 @@ def kv_text_export(docs: DataFrame, path: str, key_col: str = "uid", value_col:
     return lines
 
 
-def read_sequencefile(spark: SparkSession, path: str, key_name: str = "key", value_name: str = "value") -> DataFrame:
+def read_sequencefile(spark: SparkSession, path: str, key_name: str = "key", value_name: str = "value",
+                      value_type: str = "string") -> DataFrame:
     """A Hadoop SequenceFile of Text/Text or Text/IntWritable records as a DataFrame."""
     rdd = spark.sparkContext.sequenceFile(path)
-    return rdd.toDF([key_name, value_name])
+    return spark.createDataFrame(rdd, f"`{key_name}` string, `{value_name}` {value_type}")
 
 
 def write_sequencefile(df: DataFrame, path: str, key_col: str, value_col: str) -> None:
     """Write two columns as a Hadoop SequenceFile (Text keys; Text or IntWritable values)."""
-    df.select(key_col, value_col).rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    value_class = "IntWritable" if dict(df.dtypes)[value_col] == "int" else "Text"
+    df.select(key_col, value_col).rdd.map(lambda r: (r[0], r[1])).saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat", "org.apache.hadoop.io.Text",
+        f"org.apache.hadoop.io.{value_class}")

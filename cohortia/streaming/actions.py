@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortia.functions.formats import hour_start
 from cohortia.operators.features import qualifying_actions, url_keyword_join
 from cohortia.sources.snapshot import latest_snapshot, read_manifest, save_snapshot
 
@@ -170,7 +171,7 @@ def hourly_user_counts(stream: DataFrame, replay_horizon: str | None = None) ->
     """
     return (
         dedup_deliveries(stream, replay_horizon=replay_horizon)
-        .withColumn("hour", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
+        .withColumn("hour", hour_start(F.col("ts")))
         .groupBy(*HOURLY_KEY)
         .agg(F.count(F.lit(1)).alias("n"))
     )
