@@ -35,6 +35,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _NEVER = 1 << 60
 _NONE = 1 << 36
 _MOST_TRANSITIONS = 100_000
+_PORTION = 4_096
 _MOST_PIECES = 120_000
 
 
@@ -266,7 +267,18 @@ def load_encoder(path: str, pattern: str = PATTERN) -> Encoder:
     return Encoder(read_ranks(path), pattern)
 
 
-def _encode_rows(path: str, pattern: str):
+def _decoded(lists: pa.Array, path: str, portion: int) -> pa.Array:
+    """The text of each list of ids; null lists give empty texts."""
+    decode, texts = load_decoder(path).decode, []
+    for ids in lists:
+        ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int32)
+        stream = Utf8Stream()
+        parts = [stream.feed(decode(ids[k:k + portion])) for k in range(0, len(ids), portion)]
+        texts.append("".join(parts) + stream.close())
+    return pa.array(texts, pa.string())
+
+
+def _encode_rows(path: str, pattern: str, back: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(path, pattern)
         for batch in batches:
@@ -275,23 +287,17 @@ def _encode_rows(path: str, pattern: str):
                 ids = [encoder.encode(t or "") for t in texts.slice(low, 256).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([*(c.slice(low, 256) for c in batch.columns[:-1]), lists],
-                                                 [*batch.schema.names[:-1], "token_ids"])
+                more = [_decoded(lists, path, _PORTION)] if back else []
+                yield pa.RecordBatch.from_arrays([*(c.slice(low, 256) for c in batch.columns[:-1]), lists, *more],
+                                                 [*batch.schema.names[:-1], "token_ids", "decoded"][:batch.num_columns + back])
     return run
 
 
 def _decode_rows(path: str, portion: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = load_decoder(path).decode
         for batch in batches:
-            texts = []
-            for ids in batch.column(batch.num_columns - 1):
-                ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int32)
-                stream = Utf8Stream()
-                parts = [stream.feed(decode(ids[k:k + portion])) for k in range(0, len(ids), portion)]
-                texts.append("".join(parts) + stream.close())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "decoded"])
+            texts = _decoded(batch.column(batch.num_columns - 1), path, portion)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
     return run
 
 
@@ -301,17 +307,20 @@ def _with_keys(df: DataFrame, keep: list[str], value) -> tuple[DataFrame, str]:
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, keep: list[str], text_col: str = "text",
-                 pattern: str = PATTERN) -> DataFrame:
+                 pattern: str = PATTERN, back: bool = False) -> DataFrame:
     """The columns ``keep`` and ``token_ids``, the encoding of the whole text; null counts as empty.
 
-    ``ranks_path`` must be readable on every executor.  No special tokens are recognised.
+    ``ranks_path`` must be readable on every executor.  No special tokens are recognised.  With ``back``, the
+    ids are decoded again in the same pass, into ``decoded``.
     """
     rows, kinds = _with_keys(docs, keep, F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_encode_rows(ranks_path, pattern), f"{kinds}token_ids array<int>").toDF(*keep, "token_ids")
+    added = ["token_ids array<int>", "decoded string"][:1 + back]
+    return (rows.mapInArrow(_encode_rows(ranks_path, pattern, back), kinds + ", ".join(added))
+            .toDF(*keep, *(a.split()[0] for a in added)))
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, keep: list[str], ids_col: str = "token_ids",
-                  portion: int = 4_096) -> DataFrame:
+                  portion: int = _PORTION) -> DataFrame:
     """The columns ``keep``, ``token_ids`` and ``decoded``, the text of the ids, ``portion`` tokens at a time.
 
     Null ids decode to the empty text; ids outside the vocabulary raise an error.
@@ -329,8 +338,7 @@ def default_ranks() -> str:
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document: its token count and digests of the ids and of the decoded bytes."""
     path = ranks_path or default_ranks()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), path, ["doc_id"])
-    return decode_tokens(encoded, path, ["doc_id"]).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), path, ["doc_id"], back=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))

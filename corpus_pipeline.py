@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortia.llm.bpe import decode_tokens, default_ranks, encode_texts
+from cohortia.llm.bpe import default_ranks, encode_texts
 from cohortia.llm.jaccard import drop_near_copies
 from cohortia.llm.mixing import mix_sources
 from cohortia.llm.quality import keep_good
@@ -44,9 +44,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, intact)``: token ids, and whether they decode to the same text."""
-    ranks = default_ranks()
-    tokens = encode_texts(docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit("")))), ranks, ["doc_id", "digest"])
-    return decode_tokens(tokens, ranks, ["doc_id", "digest"]).select(
+    rows = docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return encode_texts(rows, default_ranks(), ["doc_id", "digest"], back=True).select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), (F.xxhash64("decoded") == F.col("digest")).alias("intact"))
 
 
