@@ -34,9 +34,9 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _NEVER = 1 << 60
 _NONE = 1 << 36
-_MOST_TRANSITIONS = 100_000
+_MOST_TRANSITIONS = 150_000
 _PORTION = 4_096
-_MOST_PIECES = 120_000
+_MOST_PIECES = 200_000
 
 
 class Encoder:
