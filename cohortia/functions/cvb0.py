@@ -7,8 +7,9 @@ and ``theta[k] ~ sum_v x[v] gamma[k, v]`` (normalised to 1).  Training sums ``x[
 of the last iteration into a fresh count matrix; scoring uses
 ``-sum_v x[v] ln(sum_k phi[k, v] (theta[k] + alpha) / (1 + K alpha))``.
 
-All documents of a batch are processed together: their terms are laid end to end (CSR) and
-segment sums replace per-document loops.  The functions here run inside Spark tasks.
+The documents of a block are processed together: their terms are laid end to end (CSR) and
+segment sums replace per-document loops.  A block comes with the model rows of its own terms only.
+The functions here run inside Spark tasks.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from __future__ import annotations
 import numpy as np
 
 
-def smoothed_phi(counts: np.ndarray, eta: float) -> np.ndarray:
-    totals = counts.sum(axis=1, keepdims=True)
-    return (counts + eta) / (totals + eta * counts.shape[1])
+def smoothed_phi(counts: np.ndarray, totals: np.ndarray, eta: float, vocabulary: int) -> np.ndarray:
+    """``phi`` of some terms (K x n) from their counts, the K topic totals and the size of the whole dictionary."""
+    return (counts + eta) / (totals[:, None] + eta * vocabulary)
 
 
 def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray, alpha: float,
@@ -60,81 +61,49 @@ def doc_scores(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndar
     return out
 
 
-def _csr(batch, indices_col: str, values_col: str):
-    import pyarrow.compute as pc
+def read_block(docs, rows, totals: np.ndarray, eta: float, vocabulary: int):
+    """A block of packed documents as CSR over its own terms: ``(terms, phi, offsets, idx, x)``.
 
-    ind = batch.column(indices_col)
-    val = batch.column(values_col)
-    offsets = ind.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
-    offsets = offsets - offsets[0]
-    idx = pc.list_flatten(ind).to_numpy(zero_copy_only=False).astype(np.int64)
-    x = pc.list_flatten(val).to_numpy(zero_copy_only=False).astype(np.float64)
-    return offsets, idx, x
+    ``rows`` holds ``term_id, c0 .. c{K-1}`` for every term of the block, in any order.
+    """
+    terms = rows.column("term_id").to_numpy().astype(np.int64)
+    order = np.argsort(terms)
+    terms = terms[order]
+    counts = np.stack([rows.column(f"c{t}").to_numpy()[order] for t in range(len(totals))])
+    indices = docs.column("indices").combine_chunks()
+    offsets = np.concatenate([[0], np.cumsum(indices.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    idx = np.searchsorted(terms, indices.flatten().to_numpy(zero_copy_only=False))
+    x = docs.column("values").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return terms, smoothed_phi(counts, totals, eta, vocabulary), offsets, idx, x
 
 
-def train_partition(batches, phi_holder, alpha: float, iters: int, indices_col: str = "indices",
-                    values_col: str = "values"):
-    """Expected counts of one partition, one row per touched term: ``term_id, c0 .. c{K-1}``."""
+def train_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int):
+    """Expected counts of one block, one row per term: ``term_id, c0 .. c{K-1}``."""
     import pyarrow as pa
 
-    phi = phi_holder.value
-    k, v = phi.shape
-    acc = np.zeros((k, v))
-    touched = np.zeros(v, dtype=bool)
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        offsets, idx, x = _csr(batch, indices_col, values_col)
-        if not len(idx):
-            continue
-        _, gamma = infer(phi, offsets, idx, x, alpha, iters)
-        weighted = x[:, None] * gamma
-        for t in range(k):
-            acc[t] += np.bincount(idx, weights=weighted[:, t], minlength=v)
-        touched[idx] = True
-    terms = np.nonzero(touched)[0]
+    terms, phi, offsets, idx, x = read_block(docs, rows, totals, eta, vocabulary)
+    _, gamma = infer(phi, offsets, idx, x, alpha, iters)
     cols = {"term_id": pa.array(terms.astype(np.int32))}
-    for t in range(k):
-        cols[f"c{t}"] = pa.array(acc[t, terms])
-    yield pa.RecordBatch.from_pydict(cols)
+    for t in range(len(totals)):
+        cols[f"c{t}"] = pa.array(np.bincount(idx, weights=x * gamma[:, t], minlength=len(terms)).astype(np.float64))
+    return pa.table(cols)
 
 
-def infer_partition(batches, phi_holder, alpha: float, iters: int, doc_col: str = "doc_id",
-                    indices_col: str = "indices", values_col: str = "values"):
-    """Final mixtures, one row per document and topic: ``doc_id, topic_id, prob``."""
+def infer_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int):
+    """Final mixtures of one block, one row per document: ``doc_id, theta``."""
     import pyarrow as pa
 
-    phi = phi_holder.value
-    k = phi.shape[0]
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        offsets, idx, x = _csr(batch, indices_col, values_col)
-        theta, _ = infer(phi, offsets, idx, x, alpha, iters)
-        d = batch.num_rows
-        docs = batch.column(doc_col).take(pa.array(np.repeat(np.arange(d), k)))
-        yield pa.RecordBatch.from_pydict({
-            doc_col: docs,
-            "topic_id": pa.array(np.tile(np.arange(k, dtype=np.int32), d)),
-            "prob": pa.array(theta.reshape(-1)),
-        })
-
-
-def score_partition(batches, phi_holder, alpha: float, iters: int, indices_col: str = "indices",
-                    values_col: str = "values"):
-    """Sums of document scores and weights of one partition: one row ``score, weight, docs``."""
+    _, phi, offsets, idx, x = read_block(docs, rows, totals, eta, vocabulary)
+    theta, _ = infer(phi, offsets, idx, x, alpha, iters)
+    ends = np.arange(len(theta) + 1, dtype=np.int32) * len(totals)
+    return pa.table({"doc_id": docs.column("doc_id"), "theta": pa.ListArray.from_arrays(ends, theta.reshape(-1))})
+
+
+def score_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int):
+    """Sums of document scores and weights of one block: one row ``score, weight, docs``."""
     import pyarrow as pa
 
-    phi = phi_holder.value
-    score = 0.0
-    weight = 0.0
-    docs = 0
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        offsets, idx, x = _csr(batch, indices_col, values_col)
-        theta, _ = infer(phi, offsets, idx, x, alpha, iters)
-        score += float(doc_scores(phi, offsets, idx, x, theta, alpha).sum())
-        weight += float(np.abs(x).sum())
-        docs += batch.num_rows
-    yield pa.RecordBatch.from_pydict({"score": [score], "weight": [weight], "docs": [docs]})
+    _, phi, offsets, idx, x = read_block(docs, rows, totals, eta, vocabulary)
+    theta, _ = infer(phi, offsets, idx, x, alpha, iters)
+    score = float(doc_scores(phi, offsets, idx, x, theta, alpha).sum())
+    return pa.table({"score": [score], "weight": [float(np.abs(x).sum())], "docs": [docs.num_rows]})

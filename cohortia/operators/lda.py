@@ -1,28 +1,31 @@
-"""Topic modelling by CVB0 over packed term vectors.
+"""Topic modelling by CVB0 over packed term vectors, with documents and model both spread over the cluster.
 
-The corpus is packed once per run (one index-sorted vector per document) and kept; each pass
-broadcasts the frozen model, runs the NumPy kernel over Arrow batches, emits one set of partial
-sums per partition and lets Spark sum them by term.  Only the K x V model reaches the Spark driver,
-and only after a size check.
+The corpus is packed once per run: documents are hashed into blocks of bounded size, and for every
+term the blocks that use it are kept.  The model is a table with one row per term.  Each pass sends
+a block only the model rows of its own terms, runs the NumPy kernel on the block and sums the
+partial counts by term.  Only the K topic totals reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortia.functions import cvb0
 from cohortia.functions.hashing import bkdr_hash
+from cohortia.session import checkpoint
 
 cloudpickle.register_pickle_by_value(cvb0)
 
-# Upper bound on K x V model cells held on the Spark driver and broadcast to every task (about 512 MB).
-MAX_MODEL_CELLS = 64_000_000
+# Vector entries of one block on average: a task holds a few arrays of this many rows and K columns.
+BLOCK_ENTRIES = 500_000
 
 
 def corpus_stats(weights: DataFrame, doc_col: str = "doc_id", term_col: str = "term_id") -> DataFrame:
@@ -35,16 +38,30 @@ def corpus_stats(weights: DataFrame, doc_col: str = "doc_id", term_col: str = "t
     ).select(*[F.col(c).cast("long") for c in ("docs", "terms", "nonzeros")], "total_weight")
 
 
-def pack_corpus(weights: DataFrame, doc_col: str = "doc_id") -> DataFrame:
-    """``(doc_id, indices, values)``: one term-id-sorted sparse vector per document."""
-    packed = weights.groupBy(doc_col).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("term_id").alias("i"), F.col("weight").cast("double").alias("v"))))
-        .alias("_e"))
-    return packed.select(
-        F.col(doc_col).alias("doc_id"),
-        F.transform("_e", lambda e: e["i"]).alias("indices"),
-        F.transform("_e", lambda e: e["v"]).alias("values"),
-    )
+@dataclass
+class Corpus:
+    """Packed documents ``(block, doc_id, indices, values)`` and the blocks of every term ``(term_id, blocks)``."""
+
+    docs: DataFrame
+    term_blocks: DataFrame
+    blocks: int
+
+
+def pack_corpus(weights: DataFrame, doc_col: str = "doc_id", block_entries: int = BLOCK_ENTRIES) -> Corpus:
+    """Pack ``(doc, term_id, weight)`` rows, one sparse vector per document, in blocks of documents.
+
+    ``weights`` is read three times, so it should be materialised.
+    """
+    parallel = weights.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parallel, math.ceil(weights.count() / block_entries))
+    entries = weights.select(
+        F.pmod(F.xxhash64(doc_col), F.lit(blocks)).cast("int").alias("block"), F.col(doc_col).alias("doc_id"),
+        "term_id", F.col("weight").cast("double").alias("weight"))
+    packed = entries.groupBy("block", "doc_id").agg(
+        F.collect_list(F.struct("term_id", "weight")).alias("_e"))
+    docs = packed.select("block", "doc_id", F.col("_e.term_id").alias("indices"), F.col("_e.weight").alias("values"))
+    term_blocks = entries.groupBy("term_id").agg(F.collect_set("block").alias("blocks"))
+    return Corpus(checkpoint(docs), checkpoint(term_blocks), blocks)
 
 
 def seeded_weight(seed: int, topic: F.Column, term: F.Column) -> F.Column:
@@ -73,72 +90,68 @@ def model_on_dictionary(model_terms: DataFrame, dictionary: DataFrame, k: int) -
     )
 
 
-def model_matrix(model: DataFrame, k: int, v: int, max_cells: int = MAX_MODEL_CELLS) -> np.ndarray:
-    """Collect ``(topic_id, term_id, weight)`` rows into a dense K x V array; absent cells are 0."""
-    if k * v > max_cells:
-        raise ValueError(f"model of {k} x {v} cells exceeds the broadcast limit of {max_cells} cells")
-    table = model.select("topic_id", "term_id", "weight").toArrow()
-    counts = np.zeros((k, v))
-    if table.num_rows:
-        t = table.column("topic_id").to_numpy().astype(np.int64)
-        j = table.column("term_id").to_numpy().astype(np.int64)
-        w = table.column("weight").to_numpy().astype(np.float64)
-        np.add.at(counts, (t, j), w)
-    return counts
+@dataclass
+class TopicModel:
+    """Counts ``(term_id, c0..c{K-1})``, absent terms counting 0, with topic totals and the dictionary size."""
 
+    counts: DataFrame
+    totals: np.ndarray
+    vocabulary: int
 
-def wide_counts_matrix(wide: DataFrame, k: int, v: int, max_cells: int = MAX_MODEL_CELLS) -> np.ndarray:
-    """Collect ``(term_id, c0..c{K-1})`` rows into a K x V array."""
-    if k * v > max_cells:
-        raise ValueError(f"model of {k} x {v} cells exceeds the broadcast limit of {max_cells} cells")
-    table = wide.toArrow()
-    counts = np.zeros((k, v))
-    if table.num_rows:
-        j = table.column("term_id").to_numpy().astype(np.int64)
-        for t in range(k):
-            counts[t, j] = table.column(f"c{t}").to_numpy()
-    return counts
 
+def count_columns(k: int) -> list[str]:
+    return [f"c{t}" for t in range(k)]
 
-def _broadcast_phi(spark: SparkSession, counts: np.ndarray, eta: float):
-    return spark.sparkContext.broadcast(cvb0.smoothed_phi(counts, eta))
 
+def wide_counts(model: DataFrame, k: int) -> DataFrame:
+    """``(topic_id, term_id, weight)`` rows as one row per term: ``(term_id, c0..c{K-1})``."""
+    return model.groupBy("term_id").agg(*[
+        F.sum(F.when(F.col("topic_id") == t, F.col("weight")).otherwise(0.0)).alias(c)
+        for t, c in enumerate(count_columns(k))])
 
-def lda_train_pass(corpus: DataFrame, counts: np.ndarray, alpha: float, eta: float,
-                   doc_iters: int = 10) -> DataFrame:
-    """One pass against the frozen ``counts``: expected counts of a fresh model, ``(term_id, c0..c{K-1})``.
 
-    Each partition sums its documents' contributions before the shuffle, so the shuffle carries at
-    most one row per (partition, touched term).
-    """
-    spark = corpus.sparkSession
-    k = counts.shape[0]
-    phi_b = _broadcast_phi(spark, counts, eta)
-    schema = "term_id int, " + ", ".join(f"c{t} double" for t in range(k))
-    partial = corpus.select("indices", "values").mapInArrow(
-        lambda it: cvb0.train_partition(it, phi_b, alpha, doc_iters), schema)
-    return partial.groupBy("term_id").agg(*[F.sum(f"c{t}").alias(f"c{t}") for t in range(k)])
-
-
-def doc_topic_inference(corpus: DataFrame, counts: np.ndarray, alpha: float, eta: float,
-                        doc_iters: int = 10) -> DataFrame:
-    """Mixture of every document under the frozen ``counts``: ``(doc_id, topic_id, prob)``; no shuffle."""
-    spark = corpus.sparkSession
-    phi_b = _broadcast_phi(spark, counts, eta)
-    doc_type = corpus.schema["doc_id"].dataType.simpleString()
-    return corpus.mapInArrow(
-        lambda it: cvb0.infer_partition(it, phi_b, alpha, doc_iters),
-        f"doc_id {doc_type}, topic_id int, prob double")
-
-
-def lda_perplexity(corpus: DataFrame, counts: np.ndarray, alpha: float, eta: float,
-                   doc_iters: int = 10) -> DataFrame:
+def topic_model(counts: DataFrame, k: int, vocabulary: int) -> TopicModel:
+    """A model over materialised ``counts``; their K totals are summed here."""
+    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in count_columns(k)]).first()
+    return TopicModel(counts, np.array(totals, dtype=np.float64), vocabulary)
+
+
+def _per_block(corpus: Corpus, model: TopicModel, kernel: Callable, alpha: float, eta: float, doc_iters: int,
+               schema: str) -> DataFrame:
+    """Run ``kernel`` on every block of documents with the model rows of its terms."""
+    columns = count_columns(len(model.totals))
+    rows = corpus.term_blocks.join(model.counts, "term_id", "left").select(
+        F.explode("blocks").alias("block"), "term_id", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in columns])
+    run = partial(kernel, totals=model.totals, eta=eta, vocabulary=model.vocabulary, alpha=alpha, iters=doc_iters)
+    docs = corpus.docs.repartition(corpus.blocks, "block")  # a stated number, so that small blocks still run side by side
+    return docs.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(
+        lambda docs, terms: run(docs, terms), schema)
+
+
+def lda_train_pass(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10) -> DataFrame:
+    """One pass against the frozen ``model``: expected counts of a fresh model, ``(term_id, c0..c{K-1})``."""
+    columns = count_columns(len(model.totals))
+    parts = _per_block(corpus, model, cvb0.train_block, alpha, eta, doc_iters,
+                       "term_id int, " + ", ".join(f"{c} double" for c in columns))
+    return parts.groupBy("term_id").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def doc_mixtures(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10) -> DataFrame:
+    """Mixture of every document under the frozen ``model``, one row each: ``(doc_id, theta)``."""
+    doc_type = corpus.docs.schema["doc_id"].dataType.simpleString()
+    return _per_block(corpus, model, cvb0.infer_block, alpha, eta, doc_iters, f"doc_id {doc_type}, theta array<double>")
+
+
+def doc_topic_inference(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10) -> DataFrame:
+    """Mixtures with one row per document and topic: ``(doc_id, topic_id, prob)``."""
+    mixtures = doc_mixtures(corpus, model, alpha, eta, doc_iters)
+    return mixtures.select("doc_id", F.posexplode("theta").alias("topic_id", "prob"))
+
+
+def lda_perplexity(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10) -> DataFrame:
     """One row ``(perplexity, docs, weight)``: summed document scores over summed weights, not exponentiated."""
-    spark = corpus.sparkSession
-    phi_b = _broadcast_phi(spark, counts, eta)
-    partial = corpus.select("indices", "values").mapInArrow(
-        lambda it: cvb0.score_partition(it, phi_b, alpha, doc_iters), "score double, weight double, docs long")
-    return partial.agg(
+    parts = _per_block(corpus, model, cvb0.score_block, alpha, eta, doc_iters, "score double, weight double, docs long")
+    return parts.agg(
         (F.sum("score") / F.sum("weight")).alias("perplexity"),
         F.coalesce(F.sum("docs"), F.lit(0)).cast("long").alias("docs"),
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"),
@@ -170,8 +183,8 @@ def topic_term_distribution(model: DataFrame) -> DataFrame:
 
 @dataclass
 class FitResult:
-    counts: np.ndarray
-    perplexity: list[float] = field(default_factory=list)
+    model: TopicModel
+    perplexity: list[float | None] = field(default_factory=list)
     passes: int = 0
 
 
@@ -185,43 +198,47 @@ def converged(history: list[float], passes: int, min_iter: int | None, tol: floa
     return prev != 0 and abs(prev - cur) / abs(prev) <= tol
 
 
-def lda_fit(train: DataFrame, counts: np.ndarray, alpha: float, eta: float, max_iter: int,
+def lda_fit(train: Corpus, model: TopicModel, alpha: float, eta: float, max_iter: int,
             doc_iters: int = 10, min_iter: int | None = None, tol: float | None = None,
-            evaluate: DataFrame | None = None, start_pass: int = 0, history: list[float] | None = None,
+            evaluate: Corpus | None = None, start_pass: int = 0, history: list[float | None] | None = None,
             keep_pass: Callable[[int, DataFrame], DataFrame] | None = None,
             record: Callable[[int, float | None], None] | None = None) -> FitResult:
-    """Repeat passes from ``counts``; each pass's expected counts replace the model.
+    """Repeat passes from ``model``; each pass's expected counts replace it.
 
     With ``evaluate`` the perplexity of those documents is recorded after each pass; with ``tol``
     the loop stops after the first pass beyond ``min_iter`` whose relative change is at most
-    ``tol``.  ``keep_pass(pass_no, counts_df)`` stores a pass's counts (a snapshot) and returns them
-    as read back, so the next pass starts from stored data; ``record`` receives each perplexity.  A
-    stopped run resumes by passing its last snapshot as ``counts`` with ``start_pass`` and
-    ``history``.
+    ``tol``.  ``keep_pass(pass_no, counts)`` stores a pass's counts (a snapshot; else a checkpoint)
+    and returns them as read back, so the next pass starts from stored data; ``record`` receives
+    each perplexity.  A stopped run resumes by passing its last snapshot as ``model`` with
+    ``start_pass`` and ``history``.
     """
-    k, v = counts.shape
     hist = list(history or [])
     p = start_pass
     while p < max_iter and not converged(hist, p, min_iter, tol):
-        wide = lda_train_pass(train, counts, alpha, eta, doc_iters)
+        counts = lda_train_pass(train, model, alpha, eta, doc_iters)
         p += 1
-        stored = keep_pass(p, wide) if keep_pass is not None else wide
-        counts = wide_counts_matrix(stored, k, v)
+        stored = keep_pass(p, counts) if keep_pass is not None else checkpoint(counts)
+        model = topic_model(stored, len(model.totals), model.vocabulary)
         perp = None
         if evaluate is not None:
-            perp = lda_perplexity(evaluate, counts, alpha, eta, doc_iters).first()["perplexity"]
+            perp = lda_perplexity(evaluate, model, alpha, eta, doc_iters).first()["perplexity"]
             hist.append(perp)
         if record is not None:
             record(p, perp)
-    return FitResult(counts=counts, perplexity=hist, passes=p)
+    return FitResult(model=model, perplexity=hist, passes=p)
 
 
-def lda_online_update(corpus: DataFrame, counts: np.ndarray, n_batches: int, alpha: float, eta: float,
-                      doc_iters: int = 10, batch_col: str = "batch") -> np.ndarray:
-    """Mini-batches in order: batch b is inferred against ``M_b`` and ``M_(b+1) = M_b + C_b``."""
-    k, v = counts.shape
-    model = counts.copy()
-    for b in range(n_batches):
-        wide = lda_train_pass(corpus.filter(F.col(batch_col) == b), model, alpha, eta, doc_iters)
-        model = model + wide_counts_matrix(wide, k, v)
+def lda_online_update(batches: list[Corpus], model: TopicModel, alpha: float, eta: float, doc_iters: int = 10,
+                      model_weight: float = 1.0) -> TopicModel:
+    """Mini-batches in order: each is inferred against the old model times ``model_weight``, then added to it.
+
+    A weight below 1 fades old counts, so that recent documents weigh more.
+    """
+    columns = count_columns(len(model.totals))
+    for batch in batches:
+        faded = model.counts.select("term_id", *[(F.col(c) * model_weight).alias(c) for c in columns])
+        model = TopicModel(faded, model.totals * model_weight, model.vocabulary)
+        fresh = lda_train_pass(batch, model, alpha, eta, doc_iters)
+        summed = faded.unionByName(fresh).groupBy("term_id").agg(*[F.sum(c).alias(c) for c in columns])
+        model = topic_model(checkpoint(summed), len(columns), model.vocabulary)
     return model

@@ -15,7 +15,7 @@ from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import browse_log, user_documents, write_table
 from cohortia.plans.matching import MATCH_MODEL_LOAD_SQL, stored_best_segments
 from cohortia.plans.store import CELLS_TO_ROWS_SQL, PROFILE_QUALIFIERS, profile_cells
-from cohortia.plans.topics import MIXTURE_NUMBER_SQL, USER_CVB0_CTES, doc_topic_inference
+from cohortia.plans.topics import MIXTURE_NUMBER_SQL, USER_CVB0_CTES, user_mixtures
 from cohortia.session import run_folder
 from cohortia.tables import DEFAULTS
 
@@ -130,8 +130,7 @@ def user_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes ``dt`` and ``m`` cells for these users.
     """
-    topics = doc_topic_inference(spark, data_dir).withColumnRenamed("uid", "doc_id")
-    assigned = pf.user_segment_assignment(topics, stored_best_segments(spark, data_dir)).withColumnRenamed("doc_id", "uid")
+    assigned = pf.user_segment_assignment(user_mixtures(spark, data_dir), stored_best_segments(spark, data_dir), "uid")
     path = write_table(assigned, spark, "user_segment_assignment", "assignments")
     out = spark.read.parquet(path)
     folder = path.rsplit("/", 1)[0]

@@ -10,8 +10,7 @@
 
 The windowed views are read from the log once and checkpointed: both the documents and the
 term counts come from them.  Every intermediate the later steps read twice is written or
-checkpointed once; the model itself
-is the only thing that passes through the Spark driver, as a size-checked K x V array.
+checkpointed once.
 """
 
 from __future__ import annotations
@@ -28,10 +27,9 @@ from cohortia.operators.keyed import cells_to_rows
 from cohortia.plans.common import enriched
 from cohortia.plans.matching import keyword_similarity, segments
 from cohortia.plans.store import PROFILE_QUALIFIERS, profile_cells
-from cohortia.plans.topics import seeded_counts, topic_corpus, topic_rows, train_topics
+from cohortia.plans.topics import seeded_model, topic_corpus, topic_rows, train_topics
 from cohortia.session import checkpoint, run_folder
 from cohortia.sources import catalog
-from cohortia.sources.snapshot import latest_snapshot
 from cohortia.tables import DEFAULTS
 
 
@@ -49,9 +47,8 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/user_docs")
 
     tc = topic_corpus(spark, data_dir, rows=rows)
-    result = train_topics(spark, tc, seeded_counts(tc), c.passes, f"{folder}/models")
-    wide = spark.read.parquet(f"{latest_snapshot(spark, folder + '/models')}/topic_counts")
-    learned = checkpoint(topic_rows(wide, tc.dictionary, c.topics, normalise=True))
+    result = train_topics(spark, tc, seeded_model(tc), c.passes, f"{folder}/models")
+    learned = checkpoint(topic_rows(result.model.counts, tc.dictionary, c.topics, normalise=True))
 
     top = checkpoint(mt.top_terms_by_mass(learned.filter(F.col("prob") != 0), c.topic_mass_pct))
     segs = checkpoint(segments(spark, data_dir))
@@ -62,8 +59,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
         "_k", F.when(F.col("kind") == "topic", 0).otherwise(1)), f"{folder}/match_model", ["_k", "id"])
     best = mt.best_segment_per_topic(ranked)
 
-    mixtures = lda.doc_topic_inference(tc.corpus.select("doc_id", "indices", "values"), result.counts,
-                                       c.alpha, c.eta, c.doc_iters)
+    mixtures = lda.doc_mixtures(tc.everyone, result.model, c.alpha, c.eta, c.doc_iters)
     assigned = pf.user_segment_assignment(mixtures, best).withColumnRenamed("doc_id", "uid")
     assigned.write.parquet(f"{folder}/assignments")
     assigned = spark.read.parquet(f"{folder}/assignments")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from cohortia.functions.ids import dense_ids
 from cohortia.functions.text import tokens as token_column
 from cohortia.operators import lda
 from cohortia.operators.keyed import cells_to_rows
-from cohortia.operators.profiles import parse_mixture
+from cohortia.operators.profiles import inferred_dominant_topic, largest_topic, parse_mixture
 from cohortia.operators.vectorize import lp_normalize
 from cohortia.plans.activity import bkdr_hash_sql
 from cohortia.plans.common import user_vectors
@@ -181,52 +181,52 @@ SELECT uid, k AS topic_id, theta AS prob FROM th10
 
 @dataclass
 class TopicCorpus:
-    """The user vectors packed for topic learning, with the dictionary and its size."""
+    """The user vectors for topic learning, with their dictionary and its size; packed when first used."""
 
     dictionary: DataFrame
     vectors: DataFrame
-    corpus: DataFrame
     v: int
 
-    @property
-    def train(self) -> DataFrame:
-        return self.corpus.filter(~F.col("held_out"))
+    @cached_property
+    def everyone(self) -> lda.Corpus:
+        return lda.pack_corpus(self.vectors, "uid")
 
-    @property
-    def held_out(self) -> DataFrame:
-        return self.corpus.filter(F.col("held_out"))
+    @cached_property
+    def train(self) -> lda.Corpus:
+        return lda.pack_corpus(self.vectors.filter(~self._held_out()), "uid")
 
+    @cached_property
+    def held_out(self) -> lda.Corpus:
+        return lda.pack_corpus(self.vectors.filter(self._held_out()), "uid")
 
-def topic_corpus(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> TopicCorpus:
-    """User vectors packed once (checkpointed) for every pass, with the hold-out flag.
-
-    ``rows`` passes already materialised windowed rows, so the log window is not read again.
-    """
-    dictionary, vectors = user_vectors(spark, data_dir, rows=rows)
-    packed = lda.pack_corpus(vectors.withColumnRenamed("uid", "doc_id")).withColumn(
-        "held_out", lda.holdout_flag(F.col("doc_id"), DEFAULTS.test_fraction))
-    corpus = checkpoint(packed)
-    v = dictionary.count()
-    return TopicCorpus(dictionary, vectors, corpus, v)
+    def batches(self, n: int) -> list[lda.Corpus]:
+        """The users in ``n`` batches by the hash of their id."""
+        batch = F.pmod(bkdr_hash(F.col("uid")), F.lit(n))
+        return [lda.pack_corpus(self.vectors.filter(batch == b), "uid") for b in range(n)]
 
+    @staticmethod
+    def _held_out() -> F.Column:
+        return lda.holdout_flag(F.col("uid"), DEFAULTS.test_fraction)
 
-def prior_counts(spark: SparkSession, data_dir: str, tc: TopicCorpus) -> np.ndarray:
-    """The earlier model's counts on the current dictionary (0 where it lacks a term)."""
-    prior = read_table(spark, data_dir, "prior_topics")
-    return lda.model_matrix(lda.model_on_dictionary(prior, tc.dictionary, DEFAULTS.topics), DEFAULTS.topics, tc.v)
 
+def topic_corpus(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> TopicCorpus:
+    """The current user vectors; ``rows`` passes already materialised windowed rows, so the log is not read again."""
+    dictionary, vectors = user_vectors(spark, data_dir, rows=rows)
+    return TopicCorpus(dictionary, vectors, dictionary.count())
 
-def seeded_counts(tc: TopicCorpus) -> np.ndarray:
-    return lda.model_matrix(lda.lda_init_model(tc.dictionary, DEFAULTS.topics, DEFAULTS.seed), DEFAULTS.topics, tc.v)
 
+def prior_model(spark: SparkSession, data_dir: str, dictionary: DataFrame, v: int) -> lda.TopicModel:
+    """The earlier model's counts on a dictionary (0 where it lacks a term)."""
+    k = DEFAULTS.topics
+    prior = lda.model_on_dictionary(read_table(spark, data_dir, "prior_topics"), dictionary, k)
+    return lda.topic_model(checkpoint(lda.wide_counts(prior, k)), k, v)
 
-def counts_frame(spark: SparkSession, counts: np.ndarray) -> DataFrame:
-    """A K x V array as wide rows ``(term_id, c0..c{K-1})`` (one row per term)."""
-    import pandas as pd
 
-    k, v = counts.shape
-    frame = pd.DataFrame({"term_id": np.arange(v, dtype=np.int32), **{f"c{t}": counts[t] for t in range(k)}})
-    return spark.createDataFrame(frame)
+def seeded_model(tc: TopicCorpus) -> lda.TopicModel:
+    """Seeded random counts for every topic and term."""
+    k = DEFAULTS.topics
+    start = lda.lda_init_model(tc.dictionary, k, DEFAULTS.seed)
+    return lda.topic_model(checkpoint(lda.wide_counts(start, k)), k, tc.v)
 
 
 def topic_rows(wide: DataFrame, dictionary: DataFrame, k: int, normalise: bool) -> DataFrame:
@@ -242,7 +242,7 @@ def topic_rows(wide: DataFrame, dictionary: DataFrame, k: int, normalise: bool)
     return lda.topic_term_distribution(long).select("topic_id", "term", "prob")
 
 
-def train_topics(spark: SparkSession, tc: TopicCorpus, start: np.ndarray, passes: int, root: str,
+def train_topics(spark: SparkSession, tc: TopicCorpus, start: lda.TopicModel, passes: int, root: str,
                  train_on_all: bool = True, min_iter: int | None = None, tol: float | None = None,
                  resume: bool = True) -> lda.FitResult:
     """Train from ``start`` with a snapshot per pass under ``root``, resuming from its latest one.
@@ -251,13 +251,13 @@ def train_topics(spark: SparkSession, tc: TopicCorpus, start: np.ndarray, passes
     the newest snapshot with the same pass count and perplexity history.
     """
     c = DEFAULTS
-    counts, done, history = start, 0, []
+    model, done, history = start, 0, []
     latest = latest_snapshot(spark, root) if resume else None
     if latest is None:
-        save_snapshot(spark, root, {"topic_counts": counts_frame(spark, start)}, {"pass": 0, "history": []})
+        save_snapshot(spark, root, {"topic_counts": start.counts}, {"pass": 0, "history": []})
     else:
         meta = read_manifest(spark, latest)["meta"]
-        counts = lda.wide_counts_matrix(spark.read.parquet(f"{latest}/topic_counts"), c.topics, tc.v)
+        model = lda.topic_model(spark.read.parquet(f"{latest}/topic_counts"), c.topics, tc.v)
         done, history = int(meta["pass"]), list(meta.get("history", []))
     hist_box = list(history)
     pending: dict[int, str] = {}
@@ -270,7 +270,7 @@ def train_topics(spark: SparkSession, tc: TopicCorpus, start: np.ndarray, passes
         hist_box.append(perp)
         commit_snapshot(spark, pending.pop(p), ["topic_counts"], {"pass": p, "history": hist_box})
 
-    result = lda.lda_fit(tc.corpus if train_on_all else tc.train, counts, c.alpha, c.eta, passes, c.doc_iters,
+    result = lda.lda_fit(tc.everyone if train_on_all else tc.train, model, c.alpha, c.eta, passes, c.doc_iters,
                          min_iter=min_iter, tol=tol, evaluate=tc.held_out, start_pass=done, history=history,
                          keep_pass=keep, record=record)
     return result
@@ -285,13 +285,11 @@ def train_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     c = DEFAULTS
     tc = topic_corpus(spark, data_dir)
     folder = run_folder(spark, "train_topic_model")
-    result = train_topics(spark, tc, seeded_counts(tc), c.passes, f"{folder}/models")
+    result = train_topics(spark, tc, seeded_model(tc), c.passes, f"{folder}/models")
     spark.createDataFrame([(i + 1, p) for i, p in enumerate(result.perplexity)],
                           "pass int, perplexity double").write.parquet(f"{folder}/perplexity")
-    lda.doc_topic_inference(tc.corpus.select("doc_id", "indices", "values"), result.counts, c.alpha, c.eta,
-                            c.doc_iters).withColumnRenamed("doc_id", "uid").write.parquet(f"{folder}/user_topics")
-    wide = spark.read.parquet(f"{latest_snapshot(spark, folder + '/models')}/topic_counts")
-    return topic_rows(wide, tc.dictionary, c.topics, normalise=True)
+    lda.doc_topic_inference(tc.everyone, result.model, c.alpha, c.eta, c.doc_iters).withColumnRenamed("doc_id", "uid").write.parquet(f"{folder}/user_topics")
+    return topic_rows(result.model.counts, tc.dictionary, c.topics, normalise=True)
 
 
 def resume_topic_training(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -305,9 +303,8 @@ def resume_topic_training(spark: SparkSession, data_dir: str, state_dir: str | N
     tc = topic_corpus(spark, data_dir)
     root = state_dir or f"{run_folder(spark, 'resume_topic_training')}/models"
     passes = c.passes if stop_after is None else min(c.passes, stop_after)
-    train_topics(spark, tc, prior_counts(spark, data_dir, tc), passes, root)
-    wide = spark.read.parquet(f"{latest_snapshot(spark, root)}/topic_counts")
-    return topic_rows(wide, tc.dictionary, c.topics, normalise=True)
+    result = train_topics(spark, tc, prior_model(spark, data_dir, tc.dictionary, tc.v), passes, root)
+    return topic_rows(result.model.counts, tc.dictionary, c.topics, normalise=True)
 
 
 def lda_fit_to_convergence(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -321,7 +318,7 @@ def lda_fit_to_convergence(spark: SparkSession, data_dir: str, state_dir: str |
     tc = topic_corpus(spark, data_dir)
     root = state_dir or f"{run_folder(spark, 'lda_fit_to_convergence')}/models"
     max_iter = 30 if stop_after is None else stop_after
-    result = train_topics(spark, tc, seeded_counts(tc), max_iter, root, train_on_all=False, min_iter=5, tol=0.001)
+    result = train_topics(spark, tc, seeded_model(tc), max_iter, root, train_on_all=False, min_iter=5, tol=0.001)
     return spark.createDataFrame([(i + 1, p) for i, p in enumerate(result.perplexity)],
                                  "pass int, perplexity double")
 
@@ -332,28 +329,33 @@ def lda_init_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return lda.lda_init_model(tc_dictionary, DEFAULTS.topics, DEFAULTS.seed).select("topic_id", "term", "weight")
 
 
-def doc_topic_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's topic mixture under the frozen earlier model."""
+def user_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's topic mixture under the frozen earlier model, one row per user: ``(uid, theta)``."""
     c = DEFAULTS
     tc = topic_corpus(spark, data_dir)
-    counts = prior_counts(spark, data_dir, tc)
-    return lda.doc_topic_inference(tc.corpus.select("doc_id", "indices", "values"), counts, c.alpha, c.eta,
-                                   c.doc_iters).withColumnRenamed("doc_id", "uid")
+    model = prior_model(spark, data_dir, tc.dictionary, tc.v)
+    return lda.doc_mixtures(tc.everyone, model, c.alpha, c.eta, c.doc_iters).withColumnRenamed("doc_id", "uid")
+
+
+def doc_topic_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's topic mixture under the frozen earlier model, one row per user and topic."""
+    return user_mixtures(spark, data_dir).select("uid", F.posexplode("theta").alias("topic_id", "prob"))
 
 
 def lda_train_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pass of every user against the earlier model, summed into a fresh model."""
     c = DEFAULTS
     tc = topic_corpus(spark, data_dir)
-    wide = lda.lda_train_pass(tc.corpus, prior_counts(spark, data_dir, tc), c.alpha, c.eta, c.doc_iters)
-    return topic_rows(wide, tc.dictionary, c.topics, normalise=False)
+    model = prior_model(spark, data_dir, tc.dictionary, tc.v)
+    counts = lda.lda_train_pass(tc.everyone, model, c.alpha, c.eta, c.doc_iters)
+    return topic_rows(counts, tc.dictionary, c.topics, normalise=False)
 
 
 def lda_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of the earlier model on the held-out users."""
     c = DEFAULTS
     tc = topic_corpus(spark, data_dir)
-    return lda.lda_perplexity(tc.held_out, prior_counts(spark, data_dir, tc), c.alpha, c.eta, c.doc_iters)
+    return lda.lda_perplexity(tc.held_out, prior_model(spark, data_dir, tc.dictionary, tc.v), c.alpha, c.eta, c.doc_iters)
 
 
 def topic_term_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,9 +368,9 @@ def lda_online_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier model updated by four hash-assigned mini-batches of users in turn."""
     c = DEFAULTS
     tc = topic_corpus(spark, data_dir)
-    batched = tc.corpus.withColumn("batch", F.pmod(bkdr_hash(F.col("doc_id")), F.lit(4)))
-    model = lda.lda_online_update(batched, prior_counts(spark, data_dir, tc), 4, c.alpha, c.eta, c.doc_iters)
-    return topic_rows(counts_frame(spark, model), tc.dictionary, c.topics, normalise=False)
+    start = prior_model(spark, data_dir, tc.dictionary, tc.v)
+    model = lda.lda_online_update(tc.batches(4), start, c.alpha, c.eta, c.doc_iters)
+    return topic_rows(model.counts, tc.dictionary, c.topics, normalise=False)
 
 
 def score_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,30 +386,21 @@ def score_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(vocab, "term").groupBy("uid", "term_id").agg(F.count(F.lit(1)).alias("n"))
         .withColumnRenamed("uid", "doc_id")
     )
-    weights = lp_normalize(counts, 2.0, value_col="n", out_col="weight")
-    corpus = lda.pack_corpus(weights)
-    model = lda.model_matrix(lda.model_on_dictionary(prior, vocab, c.topics), c.topics, v)
+    corpus = lda.pack_corpus(checkpoint(lp_normalize(counts, 2.0, value_col="n", out_col="weight")))
+    model = prior_model(spark, data_dir, vocab, v)
     return lda.doc_topic_inference(corpus, model, c.alpha, c.eta, c.doc_iters).withColumnRenamed("doc_id", "uid")
 
 
-def _dominant(p: F.Column) -> F.Column:
-    return F.min(F.struct((-p).alias("n"), F.col("topic_id").alias("t")))["t"]
-
-
 def user_topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 distance between stored and freshly inferred mixtures, and whether the dominant topic moved."""
-    now = doc_topic_inference(spark, data_dir)
-    stored = cells_to_rows(read_table(spark, data_dir, "profile_cells"), ["dt"]).select(
-        F.col("row_key").alias("uid"), parse_mixture(F.col("dt")).alias("_m")).filter(F.col("_m").isNotNull())
-    stored_long = stored.select("uid", F.explode("_m").alias("_e")).select(
-        "uid", F.col("_e.topic_id").alias("topic_id"), F.col("_e.prob").alias("p_stored"))
-    users = stored.select("uid").join(now.select("uid").distinct(), "uid", "left_semi")
-    both = (
-        now.join(users, "uid", "left_semi").withColumnRenamed("prob", "p_now")
-        .join(stored_long.join(users, "uid", "left_semi"), ["uid", "topic_id"], "full_outer")
-        .fillna(0.0, subset=["p_now", "p_stored"])
-    )
-    return both.filter((F.col("topic_id") >= 0) & (F.col("topic_id") < DEFAULTS.topics)).groupBy("uid").agg(
-        F.sum(F.abs(F.col("p_now") - F.col("p_stored"))).alias("l1_distance"),
-        (_dominant(F.round("p_now", 12)) != _dominant(F.col("p_stored"))).alias("dominant_changed"),
-    )
+    cells = cells_to_rows(read_table(spark, data_dir, "profile_cells"), ["dt"])
+    stored = cells.select(F.col("row_key").alias("uid"), parse_mixture(F.col("dt")).alias("_m")).filter(
+        F.col("_m").isNotNull())
+    # The stored probability of every topic in order, 0 where the mixture lacks it.
+    before = F.transform(F.sequence(F.lit(0), F.lit(DEFAULTS.topics - 1)), lambda t: F.aggregate(
+        F.filter("_m", lambda e: e["topic_id"] == t), F.lit(0.0), lambda total, e: total + e["prob"]))
+    both = user_mixtures(spark, data_dir).join(stored.select("uid", before.alias("before")), "uid")
+    moved = F.zip_with("theta", "before", lambda now, then: F.abs(now - then))
+    return both.select(
+        "uid", F.aggregate(moved, F.lit(0.0), lambda total, d: total + d).alias("l1_distance"),
+        (inferred_dominant_topic(F.col("theta")) != largest_topic(F.col("before"))).alias("dominant_changed"))

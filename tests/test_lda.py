@@ -34,7 +34,22 @@ def _brute(counts, docs, alpha=ALPHA, eta=ETA, iters=ITERS):
 def _corpus(spark, docs):
     rows = [(d, t, float(x)) for d, terms in docs.items() for t, x in terms.items()]
     weights = spark.createDataFrame(rows, "doc_id string, term_id int, weight double").repartition(3)
-    return lda.pack_corpus(weights)
+    return lda.pack_corpus(weights, block_entries=3)
+
+
+def _model(spark, counts):
+    """The counts as a table without terms that have none."""
+    k, v = counts.shape
+    rows = [(t, *map(float, counts[:, t])) for t in range(v) if counts[:, t].any()]
+    frame = spark.createDataFrame(rows, "term_id int, " + ", ".join(f"c{t} double" for t in range(k)))
+    return lda.topic_model(frame, k, v)
+
+
+def _matrix(frame, k, v):
+    out = np.zeros((k, v))
+    for r in frame.collect():
+        out[:, r["term_id"]] = [r[f"c{t}"] for t in range(k)]
+    return out
 
 
 def _toy(k=3, v=7, seed=5):
@@ -54,7 +69,7 @@ def _toy(k=3, v=7, seed=5):
 def test_inference_matches_per_document_loop(spark):
     counts, docs = _toy()
     thetas, _, _ = _brute(counts, docs)
-    got = lda.doc_topic_inference(_corpus(spark, docs), counts, ALPHA, ETA, ITERS).collect()
+    got = lda.doc_topic_inference(_corpus(spark, docs), _model(spark, counts), ALPHA, ETA, ITERS).collect()
     assert len(got) == len(docs) * counts.shape[0]
     for r in got:
         assert r["prob"] == pytest.approx(thetas[r["doc_id"]][r["topic_id"]], abs=1e-12)
@@ -63,8 +78,8 @@ def test_inference_matches_per_document_loop(spark):
 def test_train_pass_matches_loop_and_conserves_weight(spark):
     counts, docs = _toy()
     _, new, _ = _brute(counts, docs)
-    wide = lda.lda_train_pass(_corpus(spark, docs), counts, ALPHA, ETA, ITERS)
-    got = lda.wide_counts_matrix(wide, *counts.shape)
+    wide = lda.lda_train_pass(_corpus(spark, docs), _model(spark, counts), ALPHA, ETA, ITERS)
+    got = _matrix(wide, *counts.shape)
     np.testing.assert_allclose(got, new, atol=1e-12)
     total = sum(sum(t.values()) for t in docs.values())
     assert got.sum() == pytest.approx(total, rel=1e-9)
@@ -73,7 +88,7 @@ def test_train_pass_matches_loop_and_conserves_weight(spark):
 def test_perplexity_matches_loop(spark):
     counts, docs = _toy()
     _, _, scores = _brute(counts, docs)
-    row = lda.lda_perplexity(_corpus(spark, docs), counts, ALPHA, ETA, ITERS).first()
+    row = lda.lda_perplexity(_corpus(spark, docs), _model(spark, counts), ALPHA, ETA, ITERS).first()
     weight = sum(sum(t.values()) for t in docs.values())
     assert row["docs"] == len(docs)
     assert row["weight"] == pytest.approx(weight)
@@ -89,21 +104,32 @@ def test_training_lowers_perplexity_on_planted_topics(spark):
         terms = rng.choice(np.arange(half * 5, half * 5 + 5), size=4, replace=False)
         docs[f"d{d}"] = {int(t): float(rng.integers(1, 4)) for t in terms}
     corpus = _corpus(spark, docs)
-    start = np.random.default_rng(3).uniform(0.0, 1.0, size=(2, 10))
+    start = _model(spark, np.random.default_rng(3).uniform(0.0, 1.0, size=(2, 10)))
     before = lda.lda_perplexity(corpus, start, ALPHA, ETA, ITERS).first()["perplexity"]
     fit = lda.lda_fit(corpus, start, ALPHA, ETA, max_iter=5, evaluate=corpus)
     assert fit.passes == 5 and len(fit.perplexity) == 5
     assert fit.perplexity[-1] < before
-    dist = fit.counts / fit.counts.sum(axis=1, keepdims=True)
+    counts = _matrix(fit.model.counts, 2, 10)
+    dist = counts / counts.sum(axis=1, keepdims=True)
     assert np.allclose(dist.sum(axis=1), 1.0)
     separated = sorted(float(dist[k, :5].sum()) for k in range(2))
     assert separated[0] < 0.1 and separated[1] > 0.9
 
 
-def test_model_size_is_checked_before_collecting(spark):
-    wide = spark.createDataFrame([(0, 1.0)], "term_id int, c0 double")
-    with pytest.raises(ValueError):
-        lda.wide_counts_matrix(wide, 1, 10, max_cells=5)
+def test_terms_beyond_any_dense_model_are_trained(spark):
+    # Made-up documents with term ids near the integer limit and a dictionary of two billion terms.
+    docs = {"d1": {2_000_000_000: 1.0, 5: 2.0}, "d2": {1_999_999_999: 1.0}}
+    start = lda.topic_model(spark.createDataFrame([(5, 3.0, 1.0)], "term_id int, c0 double, c1 double"), 2, 2_000_000_001)
+    got = {r["term_id"]: r["c0"] + r["c1"] for r in lda.lda_train_pass(_corpus(spark, docs), start, ALPHA, ETA).collect()}
+    assert got == pytest.approx({2_000_000_000: 1.0, 5: 2.0, 1_999_999_999: 1.0})
+
+
+def test_old_counts_fade_before_each_batch(spark):
+    counts, docs = _toy()
+    _, fresh, _ = _brute(0.5 * counts, docs)
+    got = lda.lda_online_update([_corpus(spark, docs)], _model(spark, counts), ALPHA, ETA, ITERS, model_weight=0.5)
+    np.testing.assert_allclose(_matrix(got.counts, *counts.shape), 0.5 * counts + fresh, atol=1e-12)
+    np.testing.assert_allclose(got.totals, (0.5 * counts + fresh).sum(axis=1))
 
 
 def test_stopped_training_resumes_to_the_same_model(spark, tmp_path):
@@ -114,11 +140,13 @@ def test_stopped_training_resumes_to_the_same_model(spark, tmp_path):
 
     folder = os.path.join(data_root(), "sf0.001")
     tc = topics.topic_corpus(spark, folder)
-    start = topics.seeded_counts(tc)
+    start = topics.seeded_model(tc)
     whole = topics.train_topics(spark, tc, start, 3, str(tmp_path / "whole"))
     topics.train_topics(spark, tc, start, 1, str(tmp_path / "stopped"))
     resumed = topics.train_topics(spark, tc, start, 3, str(tmp_path / "stopped"))
-    np.testing.assert_allclose(resumed.counts, whole.counts, rtol=1e-12, atol=1e-12)
+    shape = (len(start.totals), start.vocabulary)
+    np.testing.assert_allclose(_matrix(resumed.model.counts, *shape), _matrix(whole.model.counts, *shape),
+                               rtol=1e-12, atol=1e-12)
     assert resumed.perplexity == pytest.approx(whole.perplexity, rel=1e-12)
 
 

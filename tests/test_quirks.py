@@ -56,8 +56,7 @@ def test_document_order_is_time_then_url_without_trailing_space(spark):
 
 
 def test_unmapped_topic_gives_a_null_segment(spark):
-    topics = spark.createDataFrame([("d", 0, 0.2), ("d", 1, 0.8), ("e", 0, 0.5), ("e", 1, 0.5)],
-                                   "doc_id string, topic_id int, prob double")
+    topics = spark.createDataFrame([("d", [0.2, 0.8]), ("e", [0.5, 0.5])], "doc_id string, theta array<double>")
     best = spark.createDataFrame([(0, 7, 0.9)], "topic_id int, segment_id long, score double")
     got = {r["doc_id"]: (r["topic_dist"], r["dominant_topic"], r["segment_id"])
            for r in pf.user_segment_assignment(topics, best).collect()}
