@@ -79,8 +79,8 @@ def enriched_actions(actions: DataFrame, url_details: DataFrame, action_type: in
                          "keyword_count", "qualifies")
 
 
-def user_keyword_documents(enriched: DataFrame) -> DataFrame:
-    """One row per user: qualifying-action count (zero allowed) and the keyword document.
+def user_keyword_documents(enriched: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
+    """One row per user, or per other ``keys``: qualifying-action count (zero allowed) and the keyword document.
 
     The document joins the keywords (trailing spaces removed) of qualifying actions ordered by
     ``ts``, ``url``, ``log_id`` with single spaces; a user without any gets ``''``.
@@ -95,23 +95,23 @@ def user_keyword_documents(enriched: DataFrame) -> DataFrame:
         F.rtrim(F.col("keywords")).alias("kw")))
     pieces = (
         enriched.withColumn("_hour", F.date_trunc("hour", F.col("ts")))
-        .groupBy("uid", "_hour")
+        .groupBy(*keys, "_hour")
         .agg(
             F.count_if(F.col("qualifies")).cast("long").alias("_n"),
             F.array_sort(F.collect_list(entry)).alias("_parts"),
         )
-        .select("uid", "_hour", "_n",
+        .select(*keys, "_hour", "_n",
                 F.when(F.size("_parts") > 0, F.array_join(F.transform("_parts", lambda p: p["kw"]), " "))
                 .alias("_piece"))
     )
     piece = F.when(F.col("_piece").isNotNull(), F.struct(F.col("_hour").alias("h"), F.col("_piece").alias("t")))
     return (
-        pieces.groupBy("uid")
+        pieces.groupBy(*keys)
         .agg(
             F.sum("_n").cast("long").alias("action_count"),
             F.array_sort(F.collect_list(piece)).alias("_pieces"),
         )
-        .select("uid", "action_count", F.array_join(F.transform("_pieces", lambda p: p["t"]), " ").alias("text"))
+        .select(*keys, "action_count", F.array_join(F.transform("_pieces", lambda p: p["t"]), " ").alias("text"))
     )
 
 

@@ -118,3 +118,34 @@ def rank_topics_per_segment(scores: DataFrame, top: int | None = None) -> DataFr
 
 def best_segment_per_topic(ranked: DataFrame) -> DataFrame:
     return ranked.filter(F.col("topic_rank") == 1).select("topic_id", "segment_id", "score")
+
+
+def align_topics(learned: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
+    """Pair each learned topic with the earlier topic of the closest term distribution.
+
+    Both inputs are ``(topic_id, term, prob)`` with topics ``0..k-1``.  ``distance`` is half the summed absolute
+    difference over all terms, a missing term counting 0; ties go to the lowest id.  ``mutual`` marks pairs that
+    are closest from both sides.  Earlier topics without any mass take no part.  Each term gives k x k
+    differences, summed before the shuffle.
+    """
+    def by_term(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("term").agg(F.array(*[
+            F.sum(F.when(F.col("topic_id") == t, F.col("prob")).otherwise(0.0)) for t in range(k)]).alias(name))
+
+    none = F.array_repeat(F.lit(0.0), k)
+    both = by_term(learned, "p").join(by_term(earlier, "q"), "term", "full_outer").select(
+        F.coalesce("p", none).alias("p"), F.coalesce("q", none).alias("q"))
+    pairs = (
+        both.select("q", F.posexplode("p").alias("learned_topic", "p"))
+        .select("learned_topic", "p", F.posexplode("q").alias("prior_topic", "q"))
+        .groupBy("learned_topic", "prior_topic")
+        .agg(F.round(F.sum(F.abs(F.col("p") - F.col("q"))) / 2, 12).alias("distance"), F.sum("q").alias("mass"))
+        .filter(F.col("mass") > 0)
+    )
+    to_prior = Window.partitionBy("learned_topic").orderBy("distance", "prior_topic")
+    to_learned = Window.partitionBy("prior_topic").orderBy("distance", "learned_topic")
+    return (
+        pairs.withColumn("mutual", F.row_number().over(to_learned) == 1)
+        .withColumn("_place", F.row_number().over(to_prior)).filter(F.col("_place") == 1)
+        .select("learned_topic", "prior_topic", "distance", "mutual")
+    )

@@ -42,6 +42,13 @@ SELECT uid, CAST(count(*) FILTER (WHERE qualifies) AS BIGINT) AS action_count,
 FROM e GROUP BY uid
 """
 
+USER_DAILY_DOCUMENTS_SQL = f"""
+WITH e AS ({WINDOWED_VIEWS_SQL})
+SELECT uid, CAST(ts AS DATE) AS day, CAST(count(*) FILTER (WHERE qualifies) AS BIGINT) AS action_count,
+       coalesce(string_agg(rtrim(keywords, ' '), ' ' ORDER BY ts, url, log_id) FILTER (WHERE qualifies), '') AS text
+FROM e GROUP BY ALL
+"""
+
 KV_TEXT_EXPORT_SQL = f"""
 SELECT uid, uid || ',' || text AS line FROM ({USER_FEATURE_EXTRACT_SQL})
 """
@@ -155,6 +162,16 @@ def user_feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def user_daily_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One keyword document and qualifying-action count per user and day of the window, written as a table.
+
+    A heavy user's text is spread over its days, and later jobs can weight recent days.
+    """
+    rows = enriched(spark, data_dir).withColumn("day", F.to_date("ts"))
+    daily = feat.user_keyword_documents(rows, ("uid", "day"))
+    return spark.read.parquet(write_table(daily, spark, "user_daily_documents", "daily_docs"))
+
+
 def kv_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """User documents written as ``uid,text`` lines with CRLF ends; returns the lines."""
     docs = user_documents(spark, data_dir)

@@ -13,10 +13,11 @@ from cohortia.functions.ids import dense_ids
 from cohortia.functions.text import tokens as token_column
 from cohortia.operators import lda
 from cohortia.operators.keyed import cells_to_rows
+from cohortia.operators.matching import align_topics
 from cohortia.operators.profiles import inferred_dominant_topic, largest_topic, parse_mixture
 from cohortia.operators.vectorize import lp_normalize
 from cohortia.plans.activity import bkdr_hash_sql
-from cohortia.plans.common import user_vectors
+from cohortia.plans.common import user_vectors, write_table
 from cohortia.plans.vectors import VECTORIZE_USER_DOCS_SQL, STOP_WORDS_SQL
 from cohortia.plans.store import USER_DOCS_FROM_DROPS_SQL, user_docs_from_drops
 from cohortia.session import checkpoint, run_folder
@@ -292,6 +293,15 @@ def train_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_rows(result.model.counts, tc.dictionary, c.topics, normalise=True)
 
 
+def learned_topic_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each freshly learned topic with its closest earlier topic, so that topic ids can be carried across retraining.
+
+    The learned distributions that the pairs refer to are written.
+    """
+    path = write_table(train_topic_model(spark, data_dir), spark, "learned_topic_alignment", "topics")
+    return align_topics(spark.read.parquet(path), topic_term_distribution(spark, data_dir), DEFAULTS.topics)
+
+
 def resume_topic_training(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                           stop_after: int | None = None) -> DataFrame:
     """Continue learning from the earlier model (on the current dictionary) for up to ten passes.

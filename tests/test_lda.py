@@ -187,3 +187,14 @@ def test_fit_to_convergence_matches_a_plain_loop(spark):
     got = [r["perplexity"] for r in topics.lda_fit_to_convergence(spark, folder).orderBy("pass").collect()]
     assert len(got) == len(history)
     assert got == pytest.approx(history, rel=1e-9)
+
+
+def test_learned_topics_pair_with_the_closest_earlier_topic(spark):
+    from cohortia.operators.matching import align_topics
+
+    schema = "topic_id int, term string, prob double"
+    learned = spark.createDataFrame([(0, "a", 1.0), (1, "a", 0.5), (1, "b", 0.5), (2, "new", 1.0)], schema)
+    earlier = spark.createDataFrame([(0, "b", 0.0), (1, "a", 0.75), (1, "b", 0.25), (2, "b", 1.0)], schema)
+    got = [tuple(r) for r in align_topics(learned, earlier, 3).orderBy("learned_topic").collect()]
+    # Topics 0 and 1 are equally near to earlier topic 1; topic 2 shares no term; earlier topic 0 has no mass.
+    assert got == [(0, 1, 0.25, True), (1, 1, 0.25, False), (2, 1, 1.0, False)]
