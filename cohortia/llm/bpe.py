@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +37,21 @@ _NONE = 1 << 36
 _MOST_TRANSITIONS = 150_000
 _PORTION = 4_096
 _MOST_PIECES = 200_000
+_MOST_COUNTS = 1_000_000
+
+
+class _Known(dict):
+    """What ``work`` gives for a piece of text, remembered for the first ``most`` short pieces."""
+
+    def __init__(self, work: Callable, most: int):
+        super().__init__()
+        self._work, self._most = work, most
+
+    def __missing__(self, piece: str):
+        found = self._work(piece)
+        if len(piece) <= 64 and len(self) < self._most:
+            self[piece] = found
+        return found
 
 
 class Encoder:
@@ -71,7 +86,8 @@ class Encoder:
         self._start: dict = {-1: (_NONE << 24,)}
         self._states = {self._start[-1]: self._start}
         self._made = 0
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = _Known(lambda piece: np.array(self.encode_piece(piece.encode()), dtype=np.int32).tobytes(), _MOST_PIECES)
+        self._counts = _Known(lambda piece: len(self.encode_piece(piece.encode())), _MOST_COUNTS)
 
     def _edges(self, token: int) -> tuple[list, list] | None:
         """How the first and the last part of a token grow while its bytes are joined.
@@ -163,18 +179,16 @@ class Encoder:
                 endings = []
         return out + self._settle(endings)
 
+    def _pieces_of(self, text: str) -> list[str]:
+        return self._split(text) if _BEYOND_LATIN.search(text) else self._split_latin(text)
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text as 32-bit integers."""
-        known, found = self._pieces, []
-        split = self._split if _BEYOND_LATIN.search(text) else self._split_latin
-        for piece in split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), dtype=np.int32).tobytes()
-                if len(piece) <= 64 and len(known) < _MOST_PIECES:
-                    known[piece] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._pieces_of(text))), dtype=np.int32)
+
+    def count(self, text: str) -> int:
+        """The number of token ids of a whole text; numbers are small, so more pieces are remembered."""
+        return sum(map(self._counts.__getitem__, self._pieces_of(text)))
 
 
 def _utf8_machine() -> list[list[int]]:

@@ -14,9 +14,9 @@ from cohortia.tables import read_table
 
 def _count_rows(path: str, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path, pattern).encode
+        count = load_encoder(path, pattern).count
         for batch in batches:
-            lengths = [len(encode(t.as_py() or "")) for t in batch.column(0)]
+            lengths = [count(t.as_py() or "") for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["length"])
     return run
 
