@@ -115,3 +115,16 @@ def cells_to_map(cells: DataFrame, key: str = "row_key") -> DataFrame:
     """One ``qualifier -> value`` map of the newest values per key."""
     current = newest_cells(cells, (key, "qualifier"))
     return current.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells"))
+
+
+def compare_keys(log: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key of either side, with ``reason`` null where the two agree.
+
+    ``log`` has ``log_url`` and ``ingest_ts`` beside the key, possibly several rows per key: the latest arrival is
+    right, and each of several that tie.  ``stored`` has one row per key, with ``store_url`` and ``stored`` = true.
+    """
+    newest = F.max(F.struct("ingest_ts", F.col("log_url").eqNullSafe(F.col("store_url")).alias("same")))
+    return log.join(stored, key, "full_outer").groupBy(*key).agg(
+        newest.alias("_newest"), F.max("ingest_ts").isNull().alias("_unlogged"), F.max("stored").isNull().alias("_unstored"),
+    ).select(*key, F.when(F.col("_unlogged"), "missing_in_log").when(F.col("_unstored"), "missing_in_store")
+             .when(~F.col("_newest.same"), "url_differs").alias("reason"))

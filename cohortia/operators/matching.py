@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cohortia.functions.stats import llr
+
 ROUND_PLACES = 12
-# Catalogue keyword lists up to this length travel inline as one array value.
-MAX_INLINE_KEYWORDS = 100_000
 
 
 def topic_words(topic_terms: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -48,24 +48,17 @@ def top_terms_by_mass(topic_words: DataFrame, pct: float = 80.0) -> DataFrame:
         "topic_id", "term", "prob", F.col("rank").cast("int"))
 
 
-def similarity_pairs(words: DataFrame, keywords: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS,
-                     buckets: int | None = None) -> DataFrame:
+def similarity_pairs(words: DataFrame, keywords: DataFrame, bucket_size: int = 100) -> DataFrame:
     """Every distinct (word, keyword) pair of the two word lists.
 
-    A catalogue keyword list of at most ``max_inline`` entries (counted first) travels as one array
-    value and is exploded next to each word.  A longer list is hash-spread over ``buckets``
-    buckets, each word is copied once per bucket, and the two sides meet in an equi-join on the
-    bucket, so every task emits an equal share of the pairs and no list is held whole anywhere.
+    Keywords are spread over hash buckets of about ``bucket_size``, each word is copied once per bucket, and the
+    two sides meet in an equi-join on the bucket, so no list is held whole anywhere.
     """
     kws = keywords.select("keyword").distinct()
-    ws = words.select("word").distinct()
-    n = kws.count()
-    if n <= max_inline:
-        kw_list = kws.agg(F.collect_list("keyword")).scalar()
-        return ws.select("word", F.explode(kw_list).alias("keyword"))
-    b = buckets or max(1, -(-n // max_inline))
-    spread = kws.withColumn("_b", F.pmod(F.xxhash64("keyword"), F.lit(b)))
-    copies = ws.select("word", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b - 1).cast("long"))).alias("_b"))
+    buckets = kws.count() // bucket_size + 1
+    spread = kws.withColumn("_b", F.pmod(F.xxhash64("keyword"), F.lit(buckets)))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    copies = words.select("word").distinct().select("word", F.explode(every).alias("_b"))
     return copies.join(spread, "_b").select("word", "keyword")
 
 
@@ -149,3 +142,49 @@ def align_topics(learned: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
         .withColumn("_place", F.row_number().over(to_prior)).filter(F.col("_place") == 1)
         .select("learned_topic", "prior_topic", "distance", "mutual")
     )
+
+
+def best_documents_per_segment(mixtures: DataFrame, scores: DataFrame, k: int, top: int, doc_col: str = "doc_id") -> DataFrame:
+    """The ``top`` documents with the highest fit to each segment: ``(segment_id, doc_col, rank, fit)``.
+
+    ``fit`` is the sum over topics of the document's probability ``theta[t]`` times the score of (t, segment), with
+    9 places; ties go to the lower document id, and only positive fits count.  The K scores of every segment travel
+    as one array value, so the catalogue must fit in a task (100,000 segments take about 10 MB).  Each
+    task keeps only its own ``top`` rows per segment before the shuffle.
+    """
+    per_segment = scores.groupBy("segment_id").agg(F.array(*[
+        F.coalesce(F.sum(F.when(F.col("topic_id") == t, F.col("score"))), F.lit(0.0)) for t in range(k)]).alias("scores"))
+    catalogue = per_segment.agg(F.collect_list(F.struct("segment_id", "scores"))).scalar()
+    fit = F.aggregate(F.zip_with("theta", "_s.scores", lambda p, s: p * s), F.lit(0.0), lambda total, x: total + x)
+    order = Window.partitionBy("segment_id").orderBy(F.desc("fit"), F.asc(doc_col))
+    return (
+        mixtures.select(doc_col, "theta", F.explode(catalogue).alias("_s"))
+        .select(F.col("_s.segment_id").alias("segment_id"), doc_col, F.round(fit, 9).alias("fit"))
+        .filter(F.col("fit") > 0)
+        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+        .select("segment_id", doc_col, "rank", "fit")
+    )
+
+
+def distinctive_terms(doc_terms: DataFrame, groups: DataFrame, top: int, doc_col: str = "doc_id",
+                      group_col: str = "segment_id") -> DataFrame:
+    """The ``top`` terms that set each group of documents apart: ``(group_col, term, rank, users, lift, llr)``.
+
+    ``doc_terms`` has each (document, term) once and ``groups`` the group of each document.  Terms must be more
+    frequent in the group than overall; they are ordered by Dunning's log-likelihood ratio (6 places), ties by term.
+    """
+    members = doc_terms.join(groups, doc_col)
+    sizes = members.select(doc_col, group_col).distinct().groupBy(group_col).agg(F.count(F.lit(1)).alias("m"))
+    n = sizes.agg(F.sum("m")).scalar()
+    counts = members.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("users"))
+    overall = counts.groupBy("term").agg(F.sum("users").alias("with_term"))
+    k11, m, both = F.col("users"), F.col("m"), F.col("with_term")
+    order = Window.partitionBy(group_col).orderBy(F.desc(F.round("llr", 6)), F.asc("term"))
+    return (
+        counts.join(overall, "term").join(sizes, group_col).withColumn("n", n)
+        .filter(k11 * F.col("n") > m * both)
+        .withColumn("llr", llr(k11, m - k11, both - k11, F.col("n") - m - (both - k11)))
+        .withColumn("lift", (k11 / m) / (both / F.col("n")))
+        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+        .select(group_col, "term", "rank", "users", "lift", "llr")
+    )

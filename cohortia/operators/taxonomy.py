@@ -17,7 +17,7 @@ def taxonomy_nodes(hypernyms: DataFrame, senses: DataFrame) -> DataFrame:
     )
 
 
-def taxonomy_ancestors(hypernyms: DataFrame, senses: DataFrame, max_rounds: int = 64) -> DataFrame:
+def taxonomy_ancestors(hypernyms: DataFrame, senses: DataFrame) -> DataFrame:
     """``(synset_id, ancestor_id, distance, ancestor_depth)`` for every node and reachable ancestor.
 
     Shortest distances by repeated squaring: the table starts with every node as its own ancestor
@@ -36,7 +36,7 @@ def taxonomy_ancestors(hypernyms: DataFrame, senses: DataFrame, max_rounds: int
             F.col("child").alias("synset_id"), F.col("parent").alias("ancestor_id"), F.lit(1).alias("distance")))
     known = checkpoint(start.groupBy("synset_id", "ancestor_id").agg(F.min("distance").alias("distance")))
     stats = known.agg(F.count(F.lit(1)), F.sum("distance")).first()
-    for _ in range(max_rounds):
+    while True:
         near = known.alias("n")
         far = known.alias("f")
         longer = near.join(far, F.col("n.ancestor_id") == F.col("f.synset_id")).select(
@@ -57,35 +57,38 @@ def taxonomy_ancestors(hypernyms: DataFrame, senses: DataFrame, max_rounds: int
         "synset_id", "ancestor_id", F.col("distance").cast("int"), F.col("ancestor_depth").cast("int"))
 
 
+def most_common_senses(senses: DataFrame) -> DataFrame:
+    """For each word and part of speech only the sense with the lowest ``sense_rank``."""
+    return senses.groupBy("word", "pos").agg(F.min_by("synset_id", "sense_rank").alias("synset_id"))
+
+
+def _reached(words: DataFrame, senses: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """The shortest distance from any sense of a word to each ancestor, by part of speech."""
+    return (
+        words.distinct().join(senses.select("word", "pos", "synset_id").distinct(), "word")
+        .join(ancestors.filter(F.col("ancestor_depth").isNotNull()), "synset_id")
+        .groupBy("word", "pos", "ancestor_id")
+        .agg(F.min("distance").alias("distance"), F.max("ancestor_depth").alias("depth"))
+    )
+
+
 def word_similarity(pairs: DataFrame, senses: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Wu-Palmer similarity of each ``(word, keyword)`` pair.
 
     ``2 depth(a) / (dist(s1, a) + dist(s2, a) + 2 depth(a))`` maximised over same-part-of-speech
     sense pairs and shared ancestors with a known depth; 1 for identical words, 0 when nothing is
-    shared.  The pair table drives the word side, so only senses and ancestors of the asked words
-    move; the keyword side (one row per keyword, sense and ancestor, bounded by the catalogue) is
-    met on (keyword, part of speech, ancestor).  Keying by the keyword as well as the ancestor
-    means a shared root never gathers all pairs under one key: a key holds at most one row per
-    word sense.
+    shared.  Only the shortest distance to an ancestor can give the maximum, so senses are reduced to it
+    before they meet.  Keying by the keyword as well as the ancestor means a shared root never gathers
+    all pairs under one key.
     """
     pairs = pairs.select("word", "keyword").distinct()
-    sense = senses.select("word", "pos", "synset_id").distinct()
-    anc = ancestors.filter(F.col("ancestor_depth").isNotNull()).select("synset_id", "ancestor_id", "distance", "ancestor_depth")
-    left = (
-        pairs.join(sense, "word")
-        .join(anc, "synset_id")
-        .select("word", "keyword", "pos", "ancestor_id", F.col("distance").alias("d1"), "ancestor_depth")
-    )
-    right = (
-        sense.join(pairs.select("keyword").distinct().withColumnRenamed("keyword", "word"), "word")
-        .join(anc, "synset_id")
-        .select(F.col("word").alias("keyword"), "pos", "ancestor_id", F.col("distance").alias("d2"))
-    )
+    left = pairs.join(_reached(pairs.select("word"), senses, ancestors), "word")
+    right = _reached(pairs.select(F.col("keyword").alias("word")), senses, ancestors).select(
+        F.col("word").alias("keyword"), "pos", "ancestor_id", F.col("distance").alias("other"))
+    twice = F.lit(2.0) * F.col("depth")
     scored = (
         left.join(right, ["keyword", "pos", "ancestor_id"])
-        .groupBy("word", "keyword")
-        .agg(F.max(F.lit(2.0) * F.col("ancestor_depth")
-                   / (F.col("d1") + F.col("d2") + F.lit(2.0) * F.col("ancestor_depth"))).alias("_s"))
+        .groupBy("word", "keyword").agg(F.max(twice / (F.col("distance") + F.col("other") + twice)).alias("_s"))
     )
     return pairs.join(scored, ["word", "keyword"], "left").select(
         "word", "keyword",

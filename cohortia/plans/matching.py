@@ -112,6 +112,16 @@ SELECT CAST(topic_id AS INTEGER) AS topic_id, CAST(segment_id AS BIGINT) AS segm
 FROM sc
 """
 
+_COMMON_SENSES_SQL = MATCH_TOPICS_TO_SEGMENTS_SQL.replace(
+    "SELECT DISTINCT word, pos, synset_id FROM word_senses",
+    "SELECT word, pos, arg_min(synset_id, sense_rank) AS synset_id FROM word_senses GROUP BY word, pos")
+FIRST_SENSE_MATCH_SQL = f"""
+SELECT a.topic_id, a.segment_id AS all_segment, a.score AS all_score, f.segment_id AS first_segment,
+       f.score AS first_score, a.segment_id != f.segment_id AS changed
+FROM ({MATCH_TOPICS_TO_SEGMENTS_SQL}) a JOIN ({_COMMON_SENSES_SQL}) f USING (topic_id)
+WHERE a.topic_rank = 1 AND f.topic_rank = 1
+"""
+
 TOPIC_SEGMENT_TOP3_SQL = f"""
 WITH m AS ({MATCH_TOPICS_TO_SEGMENTS_SQL})
 SELECT 'topic' AS side, CAST(topic_id AS BIGINT) AS id, topic_rank AS rank, segment_id AS other_id, score
@@ -209,13 +219,16 @@ def taxonomy_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.taxonomy_ancestors(read_table(spark, data_dir, "synset_parents"), read_table(spark, data_dir, "word_senses"))
 
 
-def keyword_similarity(spark: SparkSession, data_dir: str, top: DataFrame, segs: DataFrame) -> DataFrame:
+def ancestor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(taxonomy_ancestors(spark, data_dir))
+
+
+def keyword_similarity(spark: SparkSession, data_dir: str, top: DataFrame, segs: DataFrame,
+                       ancestors: DataFrame | None = None, first_sense_only: bool = False) -> DataFrame:
     senses = read_table(spark, data_dir, "word_senses")
-    ancestors = checkpoint(tx.taxonomy_ancestors(read_table(spark, data_dir, "synset_parents"), senses))
-    words = top.select(F.col("term").alias("word"))
-    keywords = segs.select(F.explode("keywords").alias("keyword"))
-    pairs = mt.similarity_pairs(words, keywords)
-    return tx.word_similarity(pairs, senses, ancestors)
+    pairs = mt.similarity_pairs(top.select(F.col("term").alias("word")), segs.select(F.explode("keywords").alias("keyword")))
+    return tx.word_similarity(pairs, tx.most_common_senses(senses) if first_sense_only else senses,
+                              ancestors if ancestors is not None else ancestor_table(spark, data_dir))
 
 
 def word_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,11 +237,12 @@ def word_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_similarity(spark, data_dir, top, segments(spark, data_dir))
 
 
-def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_scores(spark: SparkSession, data_dir: str, ancestors: DataFrame | None = None,
+                 first_sense_only: bool = False) -> DataFrame:
     """Ranked scores of every earlier-model topic against every valid segment (kept for reuse)."""
     top = checkpoint(top_terms_by_mass(spark, data_dir))
     segs = checkpoint(segments(spark, data_dir))
-    sims = checkpoint(keyword_similarity(spark, data_dir, top, segs))
+    sims = checkpoint(keyword_similarity(spark, data_dir, top, segs, ancestors, first_sense_only))
     scores = mt.topic_segment_scores(top, segs, sims, DEFAULTS.topic_mass_pct,
                                      topics=read_table(spark, data_dir, "prior_topics"))
     ranked = mt.rank_topics_per_segment(mt.rank_segments_per_topic(scores))
@@ -236,6 +250,20 @@ def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.col("segment_rank").cast("int")))
 
 
+def first_sense_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's best segment by all word senses and by the most common ones only.
+
+    A topic whose segment changes was matched through rare senses and deserves a look.  The scores by common
+    senses are written for every topic and segment.
+    """
+    ancestors = ancestor_table(spark, data_dir)
+    common = match_scores(spark, data_dir, ancestors, first_sense_only=True)
+    write_table(common.select("topic_id", "segment_id", "score"), spark, "first_sense_match", "scores")
+    best = mt.best_segment_per_topic(match_scores(spark, data_dir, ancestors)).toDF("topic_id", "all_segment", "all_score")
+    first = mt.best_segment_per_topic(common).toDF("topic_id", "first_segment", "first_score")
+    return best.join(first, "topic_id").withColumn("changed", F.col("all_segment") != F.col("first_segment"))
+
+
 def match_topics_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic-segment scores ranked both ways; the match model and topic description lines are written."""
     ranked = match_scores(spark, data_dir)

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortia.functions.formats import ntz, parse_long
+from cohortia.functions.formats import epoch_millis, from_epoch_millis, ntz, parse_long
 from cohortia.operators import keyed
 from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL
 from cohortia.plans.common import browse_log, user_documents, write_table
 from cohortia.plans.vectors import term_dictionary
-from cohortia.session import run_folder
+from cohortia.session import checkpoint, run_folder
 from cohortia.sources import kv_text
 from cohortia.sources.store_keys import action_key_decode as decode_keys
 from cohortia.sources.store_keys import key_prefix_bytes
@@ -108,6 +108,24 @@ WHERE row_key >= {_blob(key_prefix_bytes(1, datetime(2025, 11, 25)))}
   AND row_key < {_blob(key_prefix_bytes(1, datetime(2025, 11, 26)))}
 """
 
+STORE_LOG_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT action_type, epoch_ms(ts) AS ms, uid, url, ingest_ts FROM browse_log
+           WHERE ts >= TIMESTAMP '2025-11-22' AND ts < TIMESTAMP '2025-11-29'),
+s AS (SELECT action_type, epoch_ms(ts) AS ms, uid, url, true AS stored FROM ({ACTION_KEY_DECODE_SQL})
+      WHERE ts >= TIMESTAMP '2025-11-22' AND ts < TIMESTAMP '2025-11-29'),
+n AS (SELECT action_type, ms, uid, max(ingest_ts) AS newest FROM l GROUP BY ALL),
+r AS (SELECT DISTINCT l.action_type, l.ms, l.uid, l.url FROM l JOIN n USING (action_type, ms, uid) WHERE ingest_ts = newest),
+k AS (SELECT CAST(make_timestamp(ms * 1000) AS DATE) AS day, newest IS NOT NULL AS logged, stored IS NOT NULL AS stored,
+             EXISTS (SELECT 1 FROM r WHERE r.action_type = s.action_type AND r.ms = s.ms AND r.uid = s.uid
+                     AND r.url IS NOT DISTINCT FROM s.url) AS same
+      FROM n FULL JOIN s USING (action_type, ms, uid))
+SELECT day, count(*) FILTER (WHERE logged) AS log_keys, count(*) FILTER (WHERE stored) AS store_keys,
+       count(*) FILTER (WHERE logged AND NOT stored) AS missing_in_store,
+       count(*) FILTER (WHERE stored AND NOT logged) AS missing_in_log,
+       count(*) FILTER (WHERE logged AND stored AND NOT same) AS url_differs
+FROM k GROUP BY day
+"""
+
 
 def key_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows whose binary key starts with the click type byte."""
@@ -218,3 +236,24 @@ def sequencefile_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     kv_text.write_sequencefile(docs, f"{folder}/documents", "uid", "text")
     kv_text.write_sequencefile(term_dictionary(spark, data_dir), f"{folder}/dictionary", "term", "term_id")
     return kv_text.read_sequencefile(spark, f"{folder}/documents", "uid", "text")
+
+
+def store_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far the keyed action store and the action log agree over the week that the store holds.
+
+    Every disagreeing key is written with its reason: missing in the store, missing in the log, or another url.
+    """
+    start, end = ntz("2025-11-22 00:00:00"), ntz("2025-11-29 00:00:00")
+    inside = (F.col("ts") >= start) & (F.col("ts") < end)
+    log = browse_log(spark, data_dir).filter(inside).select(
+        "action_type", epoch_millis(F.col("ts")).alias("millis"), "uid", F.col("url").alias("log_url"), "ingest_ts")
+    stored = action_key_decode(spark, data_dir).filter(inside).select(
+        "action_type", epoch_millis(F.col("ts")).alias("millis"), "uid", F.col("url").alias("store_url"), F.lit(True).alias("stored"))
+    keys = checkpoint(keyed.compare_keys(log, stored, ["action_type", "millis", "uid"]).select(
+        "action_type", from_epoch_millis(F.col("millis")).alias("ts"), "uid", "reason"))
+    write_table(keys.filter(F.col("reason").isNotNull()), spark, "store_log_reconciliation", "disagreeing_keys")
+    reason = F.coalesce("reason", F.lit(""))
+    counted = lambda condition, name: F.count_if(condition).cast("long").alias(name)
+    return keys.groupBy(F.to_date("ts").alias("day")).agg(
+        counted(reason != "missing_in_log", "log_keys"), counted(reason != "missing_in_store", "store_keys"),
+        *(counted(reason == r, r) for r in ("missing_in_store", "missing_in_log", "url_differs")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortia.functions.hashing import bkdr_hash, bkdr_hash_py
 from cohortia.functions.ids import dense_ids
 from cohortia.functions.text import keyword_field_count, tokens
-from cohortia.operators import matching, taxonomy, vectorize
+from cohortia.operators import keyed, matching, taxonomy, vectorize
 from cohortia.operators.keyed import column_upsert, key_range_scan, retain_versions
 from cohortia.sources.kv_text import kv_text_ingest, split_kv_line
 from cohortia.sources.store_keys import action_key_decode, encode_action_key
@@ -152,13 +152,46 @@ def test_column_upsert_changes_only_supplied_column(spark):
     assert got == {"u1": (0, "0:1", 3), "u2": (7, None, None), "u3": (2, None, None)}
 
 
-def test_similarity_pairs_same_inline_and_bucketed(spark):
+def test_similarity_pairs_are_the_same_in_any_number_of_buckets(spark):
     words = spark.createDataFrame([(w,) for w in ["a", "b", "c", "a"]], "word string")
     kws = spark.createDataFrame([(k,) for k in ["x", "y", "z", "w", "x", ""]], "keyword string")
-    inline = {tuple(r) for r in matching.similarity_pairs(words, kws).collect()}
-    spread = matching.similarity_pairs(words, kws, max_inline=2).collect()
-    assert len(spread) == len(inline) == 15
-    assert {tuple(r) for r in spread} == inline
+    every = sorted((w, k) for w in "abc" for k in ["x", "y", "z", "w", ""])
+    for size in (1, 2, 100):
+        assert sorted(tuple(r) for r in matching.similarity_pairs(words, kws, size).collect()) == every
+
+
+def test_compare_keys_takes_the_latest_arrival_and_any_of_a_tie(spark):
+    log = spark.createDataFrame(
+        [("same", "a", 1), ("late", "a", 2), ("late", "b", 1), ("tie", "a", 1), ("tie", "b", 1), ("null", None, 1),
+         ("lost", "a", 1), ("lost", "a", 1)], "key string, log_url string, ingest_ts long")
+    stored = spark.createDataFrame(
+        [("same", "a", True), ("late", "b", True), ("tie", "b", True), ("null", None, True), ("new", None, True)],
+        "key string, store_url string, stored boolean")
+    got = {r["key"]: r["reason"] for r in keyed.compare_keys(log, stored, ["key"]).collect()}
+    assert got == {"same": None, "late": "url_differs", "tie": None, "null": None, "lost": "missing_in_store",
+                   "new": "missing_in_log"}
+
+
+def test_best_documents_rank_positive_fits_with_ties_by_id(spark):
+    mixtures = spark.createDataFrame([("b", [1.0, 0.0]), ("a", [1.0, 0.0]), ("c", [0.0, 1.0])], "doc_id string, theta array<double>")
+    scores = spark.createDataFrame([(0, 7, 0.5), (1, 7, 0.0), (1, 8, 0.2)], "topic_id int, segment_id long, score double")
+    got = matching.best_documents_per_segment(mixtures, scores, 2, 5)
+    assert sorted(tuple(r) for r in got.collect()) == [(7, "a", 1, 0.5), (7, "b", 2, 0.5), (8, "c", 1, 0.2)]
+    assert got.filter("rank = 1").count() == 2
+
+
+def test_distinctive_terms_leave_out_what_all_groups_share(spark):
+    terms = spark.createDataFrame([(d, t) for d in "abcd" for t in ("all", "x" if d in "ab" else "y")], "doc_id string, term string")
+    groups = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("d", 2), ("e", 2)], "doc_id string, segment_id long")
+    got = matching.distinctive_terms(terms, groups, 3).select("segment_id", "term", "rank", "users", "lift").collect()
+    assert sorted(map(tuple, got)) == [(1, "x", 1, 2, 2.0), (2, "y", 1, 2, 2.0)]
+
+
+def test_only_the_most_common_sense_of_each_part_of_speech_stays(spark):
+    senses = spark.createDataFrame([("bank", "n", "river", 2), ("bank", "n", "money", 1), ("bank", "v", "tilt", 3)],
+                                   "word string, pos string, synset_id string, sense_rank int")
+    got = taxonomy.most_common_senses(senses).collect()
+    assert sorted(map(tuple, got)) == [("bank", "n", "money"), ("bank", "v", "tilt")]
 
 
 def test_vectorize_corpus_options_compose_the_single_steps(spark):
