@@ -152,9 +152,9 @@ FROM s FULL OUTER JOIN f ON s.topic_id = f.topic_id
 # Description lines: kept terms heaviest first, probabilities with 10 decimals rounded half to even.
 TOPIC_DESCRIPTION_EXPORT_SQL = f"""
 WITH t AS ({TOP_TERMS_BY_MASS_SQL})
-SELECT topic_id, '{{id:' || topic_id || ',topN:[' ||
-       string_agg('{{' || term || ':' || printf('%.10f', round_even(prob, 10)) || '}}', ',' ORDER BY rank) || ']}}' AS line
-FROM t GROUP BY topic_id
+SELECT topic_id, '{{id:' || topic_id || ',topN:[' || coalesce(
+       string_agg('{{' || term || ':' || printf('%.10f', round_even(prob, 10)) || '}}', ',' ORDER BY rank) FILTER (WHERE term IS NOT NULL), '') || ']}}' AS line
+FROM (SELECT DISTINCT topic_id FROM prior_topics) LEFT JOIN t USING (topic_id) GROUP BY topic_id
 """
 
 MATCH_MODEL_EXPORT_SQL = f"""
@@ -264,13 +264,17 @@ def first_sense_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.join(first, "topic_id").withColumn("changed", F.col("all_segment") != F.col("first_segment"))
 
 
+def topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.topic_description_lines(top_terms_by_mass(spark, data_dir), read_table(spark, data_dir, "prior_topics"))
+
+
 def match_topics_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic-segment scores ranked both ways; the match model and topic description lines are written."""
     ranked = match_scores(spark, data_dir)
     folder = run_folder(spark, "match_topics_to_segments")
     catalog.write_lines_in_order(catalog.match_model_lines(ranked).withColumn(
         "_k", F.when(F.col("kind") == "topic", 0).otherwise(1)), f"{folder}/match_model", ["_k", "id"])
-    catalog.write_lines_in_order(catalog.topic_description_lines(top_terms_by_mass(spark, data_dir)),
+    catalog.write_lines_in_order(topic_lines(spark, data_dir),
                                  f"{folder}/topic_description", ["topic_id"])
     return ranked
 
@@ -297,7 +301,7 @@ def match_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_description_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One description line per earlier-model topic, written as one file in topic order."""
-    lines = catalog.topic_description_lines(top_terms_by_mass(spark, data_dir))
+    lines = topic_lines(spark, data_dir)
     catalog.write_lines_in_order(lines, f"{run_folder(spark, 'topic_description_export')}/topics", ["topic_id"])
     return lines
 

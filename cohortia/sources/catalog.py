@@ -123,12 +123,16 @@ def write_lines_in_order(lines: DataFrame, path: str, order: list) -> None:
     lines.repartition(1).sortWithinPartitions(*order).select("line").write.option("lineSep", "\r\n").text(path)
 
 
-def topic_description_lines(top_terms: DataFrame) -> DataFrame:
-    """``(topic_id, line)`` with ``{id:T,topN:[{w:p},...]}``, terms by rank, p with 10 decimals (not JSON)."""
+def topic_description_lines(top_terms: DataFrame, topics: DataFrame) -> DataFrame:
+    """``(topic_id, line)`` with ``{id:T,topN:[{w:p},...]}``, terms by rank, p with 10 decimals (not JSON).
+
+    Every ``topic_id`` of ``topics`` gets a line; without terms its list is empty.
+    """
     entry = F.struct(F.col("rank").alias("r"), F.format_string("{%s:%s}", F.col("term"),
                                                                fixed_decimals(F.col("prob"), 10)).alias("s"))
-    return top_terms.groupBy("topic_id").agg(F.array_sort(F.collect_list(entry)).alias("_e")).select(
+    listed = top_terms.groupBy("topic_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+    return topics.select("topic_id").distinct().join(listed, "topic_id", "left").select(
         "topic_id",
         F.format_string("{id:%s,topN:[%s]}", F.col("topic_id").cast("string"),
-                        F.array_join(F.transform("_e", lambda e: e["s"]), ",")).alias("line"),
+                        F.coalesce(F.array_join(F.transform("_e", lambda e: e["s"]), ","), F.lit(""))).alias("line"),
     )

@@ -1,5 +1,6 @@
 """Catalogue and match-model line parsing against a plain Python parse of the same lines."""
 
+import glob
 import json
 import os
 import re
@@ -7,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortia.plans import store
 from cohortia.sources import catalog
 from tests.conftest import data_root
 
@@ -141,3 +143,20 @@ def test_match_model_needs_a_json_integer_id(spark):
     got = {r["topic_id"]: (r["segment_id"], r["score"]) for r in catalog.match_model_load(lines).collect()}
     assert got == {7: (4, 0.25), 8: (None, None)}
     assert got == _match_model_by_hand(rows)
+
+
+def test_a_topic_without_weight_gets_an_empty_description(spark):
+    top = spark.createDataFrame([(0, "b", 0.25, 2), (0, "a", 0.75, 1)], "topic_id int, term string, prob double, rank int")
+    topics = spark.createDataFrame([(0,), (1,), (1,)], "topic_id int")
+    got = {r["topic_id"]: r["line"] for r in catalog.topic_description_lines(top, topics).collect()}
+    assert got == {0: "{id:0,topN:[{a:0.7500000000},{b:0.2500000000}]}", 1: "{id:1,topN:[]}"}
+
+
+def test_reconciliation_writes_every_key_that_it_counts(spark, sf001):
+    days = store.store_log_reconciliation(spark, sf001).collect()
+    folder = spark.conf.get("spark.cohortia.output.dir")
+    last = max(glob.glob(f"{folder}/**/disagreeing_keys", recursive=True), key=os.path.getmtime)
+    written = spark.read.parquet(last).groupBy("reason").count().collect()
+    reasons = ("missing_in_store", "missing_in_log", "url_differs")
+    assert {r["reason"]: r["count"] for r in written} == {r: n for r in reasons if (n := sum(d[r] for d in days))}
+    assert all(d["log_keys"] - d["missing_in_store"] == d["store_keys"] - d["missing_in_log"] for d in days)
