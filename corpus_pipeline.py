@@ -27,8 +27,8 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near copies."""
-    return drop_near_copies(docs)
+    """One document of every group of near copies: five-word shingles, a Jaccard similarity of 0.80 or more."""
+    return drop_near_copies(docs, size=5, percent=80)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

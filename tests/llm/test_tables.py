@@ -165,6 +165,12 @@ def test_pipeline_of_odd_rows(spark):
     assert corpus_pipeline.encoded(spark, docs, "").where("NOT intact").count() == 0
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_of_new_text(spark):
+    rows = [(1, words(1, 300)), (2, words(1, 300) + " " + words(2, 60)), (3, words(3, 300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {1, 3}
+
+
 def test_pipeline_runs_through(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
     assert out.count() > 50 and out.where("NOT intact OR n_tokens = 0").count() == 0
