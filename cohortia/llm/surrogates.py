@@ -3,10 +3,15 @@
 An entity's surrogate is drawn from a keyed hash of its normal form, so all its mentions, in whatever writing and
 document, stay one entity.  Draws that meet another entity's surrogate or a real entity are drawn again, so
 different entities stay different.  Each mention then gets the surrogate in its own format.
+
+A person's normal form is the fullest name that the document gives after a form of address.  Shorter mentions in the
+same document, with or without a title, get the matching parts of that person's surrogate.  People whom a document
+never names with a form of address are not found.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import hmac
 import re
@@ -27,13 +32,23 @@ GIVEN = {
     ("cyrillic", "f"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
     ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Роман"),
 }
+GIVEN |= {(script, "x"): GIVEN[script, "f"] + GIVEN[script, "m"] for script in ("latin", "cyrillic")}
 SYLLABLES = {"latin": ("ba", "den", "fi", "gor", "ka", "lin", "mo", "ner", "ri", "sal", "ti", "wen"),
              "cyrillic": ("ба", "ве", "го", "да", "ка", "ли", "мо", "не", "ро", "са", "ти", "ше")}
-#: Forms of address and the gender they tell.
+#: Forms of address and the gender they tell, x for none.
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
-          "Señor": "m", "Señora": "f", "господин": "m", "госпожа": "f"}
+          "Señor": "m", "Señora": "f", "господин": "m", "госпожа": "f", "Mme": "f", "Mlle": "f", "Mademoiselle": "f",
+          "Sr": "m", "Sra": "f", "Srta": "f", "Señorita": "f", "Dr": "x", "Prof": "x"}
+#: Small words inside names; they stay as they are.
+PARTICLES = frozenset("al bin da de del den der di do dos du el la le van von y zu".split())
 
-_NAME = re.compile(r"\b(" + "|".join(TITLES) + r")\.? ((?:[^\W\d_]+ )?[^\W\d_]+)")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_TITLE = re.compile(r"\b(" + "|".join(TITLES) + r")\b\.?[ \u00a0]+")
+_WORD = re.compile(r"[^\W\d_]+(?:(?:['’](?![sS]\b)|-)[^\W\d_]+)*")
+_BETWEEN = re.compile(r"[ \u00a0]*")
+_INITIALS = re.compile(r"(?<![^\W_])(?:[^\W\d_a-zß-ÿа-я](?:\.[ \u00a0]?|['’]))+\Z")
+_INSIDE = re.compile(r"['’\-]|[ \u00a0]+(?:(?:[^\W\d_]\.|" + "|".join(sorted(PARTICLES)) + r")[ \u00a0]+)*")
+_NOTHING = re.compile(r"(?!)")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+")
 _NUMBER = re.compile(
     r"(?<![\w.])(?:(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?![\w]|\.[0-9])"
@@ -43,6 +58,97 @@ _NUMBER = re.compile(
 _FIELDS = "start long, end long, kind string, value string, normal string"
 
 
+def _name_end(text: str, start: int) -> int:
+    """Where the name that begins at ``start`` ends: capitalised words, initials, and particles between them."""
+    end = place = start
+    while word := _WORD.match(text, place):
+        initial = len(word[0]) == 1 and text[word.end():word.end() + 1] == "."
+        capital = word[0][0].isupper()
+        if word[0] in TITLES or not (capital or word[0] in PARTICLES) or word[0] == "I" and not initial:
+            break
+        if capital:
+            end = word.end() + initial
+        between = _BETWEEN.match(text, word.end() + initial)
+        if not between or not between[0] and not initial:
+            break
+        place = between.end()
+    return end
+
+
+def _parts(name: str) -> list[str]:
+    words = _LETTERS.findall(name.lower())
+    return [w for w in words if w not in PARTICLES] or words
+
+
+def _same(a: str, b: str) -> bool:
+    return a == b or 1 in (len(a), len(b)) and a[0] == b[0]
+
+
+class _People:
+    """People of one text by gender and fullest name, and where they are named."""
+
+    def __init__(self):
+        self.places: dict[tuple[str, str], list[int]] = {}
+        self.by_word: dict[str, dict] = {}
+
+    def find(self, parts: list[str], gender: str, start: int) -> tuple[str, str] | None:
+        """Whom a mention at ``start`` means: of those it fits the one named last before, else first after it."""
+        best = None
+        for who in {w: None for p in parts if len(p) > 1 for w in self.by_word.get(p, ())}:
+            rest = iter(_parts(who[1]))
+            if "x" in (gender, who[0]) or gender == who[0]:
+                if all(any(_same(p, q) for q in rest) for p in parts):
+                    places = self.places[who]
+                    i = bisect.bisect(places, start)
+                    best = min(best or (2,), (0, start - places[i - 1], who) if i else (1, places[0] - start, who))
+        return best and best[2]
+
+    def add(self, who: tuple[str, str], start: int) -> None:
+        for word in _parts(who[1]) if who not in self.places else ():
+            self.by_word.setdefault(word, {})[who] = None
+        bisect.insort(self.places.setdefault(who, []), start)
+
+
+def find_people(text: str) -> list[tuple]:
+    """All mentions of people whom the text names with a form of address at least once."""
+    titled = [(m.end(), end, TITLES[m[1]]) for m in _TITLE.finditer(text) if (end := _name_end(text, m.end())) > m.end()]
+    if not titled:
+        return []
+    people, found = _People(), []
+
+    def note(start: int, end: int, who: tuple[str, str]) -> None:
+        found.append((start, end, "name_" + who[0], text[start:end], who[1]))
+
+    for start, end, gender in sorted(titled, key=lambda t: (-len(_parts(text[t[0]:t[1]])), t[0] - t[1], t[2] == "x", t[0])):
+        parts = _parts(text[start:end])
+        who = people.find(parts, gender, start) or (gender, " ".join(text[start:end].lower().split()))
+        people.add(who, start)
+        note(start, end, who)
+    words = {w for start, end, _ in titled for w in _LETTERS.findall(text[start:end]) if len(w) > 1 and w[0].isupper()}
+    forms = sorted(words | {w.upper() for w in words} | {w.capitalize() for w in words})
+    known = re.compile(r"(?<![^\W_])(?:" + "|".join(forms) + r")(?![^\W_])") if forms else _NOTHING
+    place = 0
+    for start, end, _ in [*titled, (len(text), len(text), "")]:
+        groups: list[list[re.Match]] = []
+        for m in known.finditer(text, place, max(place, start)):
+            if groups and _INSIDE.fullmatch(text, groups[-1][-1].end(), m.start()):
+                groups[-1].append(m)
+            else:
+                groups.append([m])
+        for group in groups:
+            first, last = group[0].start(), group[-1].end()
+            initials = _INITIALS.search(text, max(place, first - 12), first)
+            first = initials.start() if initials else first
+            if who := people.find(_parts(text[first:last]), "x", first):
+                note(first, last, who)
+            else:  # words of several people
+                for m in group:
+                    if who := people.find([m[0].lower()], "x", m.start()):
+                        note(m.start(), m.end(), who)
+        place = max(place, end)
+    return found
+
+
 def find_entities(text: str) -> Iterator[tuple]:
     """``(start, end, kind, value, normal form)`` of addresses, numbers and titled names, without overlaps."""
     found = []
@@ -52,11 +158,7 @@ def find_entities(text: str) -> Iterator[tuple]:
         kind = "phone" if m.lastgroup == "plus" else m.lastgroup
         if kind != "ip" or all(int(x) < 256 for x in m[0].split(".")):
             found.append((m.start(), m.end(), kind, m[0], m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
-    for m in _NAME.finditer(text):
-        words = [w for w in m[2].split() if w[0].isupper()]
-        if words and m[2].startswith(words[0]):
-            name = " ".join(words)
-            found.append((m.start(2), m.start(2) + len(name), "name_" + TITLES[m[1]], name, name.lower()))
+    found += find_people(text)
     last = 0
     for span in sorted(found):
         if span[0] >= last:
@@ -96,12 +198,35 @@ def surrogate(key: bytes, kind: str, normal: str, attempt: int = 0) -> str:
         return "".join(map(swap, user)) + "@" + "".join(letters[draw.below(26)] for _ in range(6)) + ".example"
     script = "cyrillic" if re.search("[Ѐ-ӿ]", normal) else "latin"
     family = "".join(SYLLABLES[script][draw.below(12)] for _ in range(3 + attempt // 4)).capitalize()
-    given = GIVEN[script, kind[-1]]
-    return f"{given[draw.below(len(given))]} {family}" if " " in normal else family
+    last = max(m.start() for m in _LETTERS.finditer(normal))
+
+    def word(m: re.Match) -> str:
+        if m.start() == last:
+            return family
+        given = [g for g in GIVEN[script, kind[-1]] if g.lower() != m[0]]
+        return m[0] if m[0] in PARTICLES else given[draw.below(len(given))]
+
+    return _LETTERS.sub(word, normal)
+
+
+def _name_in_format(value: str, new: str, normal: str) -> str:
+    """Each word of ``value`` replaced by the one that stands for it in the surrogate ``new`` of ``normal``."""
+    pairs = list(zip(_LETTERS.findall(normal), _LETTERS.findall(new)))
+    rest = iter(pairs)
+
+    def word(m: re.Match) -> str:
+        if m[0] in PARTICLES:
+            return m[0]
+        fresh = next((b for a, b in rest if _same(a, m[0].lower())), pairs[-1][1])
+        return fresh[0] if len(m[0]) == 1 else fresh.upper() if m[0].isupper() else fresh
+
+    return _LETTERS.sub(word, value)
 
 
-def in_format(value: str, new: str, kind: str) -> str:
-    """The surrogate as the mention ``value`` was written: same separators, same capitals."""
+def in_format(value: str, new: str, kind: str, normal: str) -> str:
+    """The surrogate of ``normal`` as the mention ``value`` was written: same words, separators and capitals."""
+    if kind.startswith("name"):
+        return _name_in_format(value, new, normal)
     if kind in ("phone", "card"):
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in value)
@@ -118,7 +243,7 @@ def _draw_rows(key: bytes):
 
 def _format_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        new = [in_format(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("value", "drawn", "kind")))]
+        new = [in_format(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("value", "drawn", "kind", "normal")))]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("text_key", "start", "end")), pa.array(new, pa.string())],
                                          ["text_key", "start", "end", "new"])
 
@@ -151,7 +276,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     """
     found = checkpoint(find_spans(docs, text_col, find_entities, _FIELDS))
     drawn = assign_surrogates(found.select("kind", "normal"), key)
-    spans = found.join(drawn, ["kind", "normal"]).select("text_key", "start", "end", "value", "drawn", "kind")
+    spans = found.join(drawn, ["kind", "normal"]).select("text_key", "start", "end", "value", "drawn", "kind", "normal")
     return replace_spans(docs, spans.mapInArrow(_format_rows, "text_key string, start long, end long, new string"), text_col)
 
 

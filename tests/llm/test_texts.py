@@ -186,6 +186,18 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert woman.split()[0] in surrogates.GIVEN["latin", "f"] and man.split()[0] in surrogates.GIVEN["latin", "m"]
 
 
+def test_whole_names_and_their_later_mentions_get_parts_of_one_surrogate(spark):
+    rows = [(1, "Mr. John Paul Smith met Ms. Anne-Marie Cole. Smith's car was old, John Smith said; J. Smith and SMITH. "
+                "Mr. Smith left, Cole stayed. Smithsonian."),
+            (2, "Herr Karl von der Heide kam, und Heide ging. Dr. O'Brien? O'Brien!")]
+    new = dict(surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), b"test").collect())
+    given, middle, family, double, other = re.match(r"Mr\. (\w+) (\w+) (\w+) met Ms\. (\w+-\w+) (\w+)\. ", new[1]).groups()
+    assert not {given, middle, family, other, *double.split("-")} & {"John", "Paul", "Smith", "Anne", "Marie", "Cole"}
+    assert new[1].endswith(f" {family}'s car was old, {given} {family} said; {given[0]}. {family} and {family.upper()}. "
+                           f"Mr. {family} left, {other} stayed. Smithsonian.")
+    assert re.fullmatch(r"Herr (?!Karl)\w+ von der (?!Heide)(\w+) kam, und \1 ging\. Dr\. (\w'(?!Brien)\w+)\? \2!", new[2])
+
+
 def test_no_two_entities_share_a_surrogate(spark):
     many = spark.range(5000).select(F.lit("name_f").alias("kind"), F.concat(F.lit("n"), "id").alias("normal"))
     drawn = surrogates.assign_surrogates(many, b"test")
