@@ -55,9 +55,43 @@ _NUMBER = re.compile(
     r"|(?P<card>[0-9]{4}(?:[ \-]?[0-9]{4}){2}[ \-]?[0-9]{1,7})(?![\w])"
     r"|(?P<phone>(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{2,4}\)[ .\-]?|[0-9]{2,4}[.\-])[0-9]{3,4}[ .\-][0-9]{3,4})(?![\w]))"
     r"|(?<!\w)(?P<plus>\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4})(?!\w)")
+#: Groups of digits as phone numbers have them, and words that announce one, in the languages of the titles.
+_GROUPS = re.compile(r"(?<![\w.,+])(?:\+ ?)?\(?[0-9]+(?:(?:\)[ .\-/\u00a0\u202f]?|[ .\-/\u00a0\u202f])?\(?[0-9]+)*(?!\w)")
+_GROUP_ENDS = re.compile(r"[0-9](?![0-9])\)?")
+_DATE = re.compile(r"[0-9]{1,2}([.\-/ ])[0-9]{1,2}\1(?:19|20)[0-9]{2}(?![0-9])|(?:19|20)[0-9]{2}([.\-/ ])[0-9]{1,2}\2[0-9]{1,2}(?![0-9])")
+_PHONE_WORD = re.compile(
+    r"(?i)\b(?:tel|tele?fon\w*|t[ée]l|t[ée]l[ée]phon\w*|tel[ée]fono\w*|phone\w*|call\w*|dial|ring|fax|mobile?|m[óo]vil|cell|"
+    r"portable|handy|appel\w*|llam\w*|anruf\w*|rufen?|whatsapp|sms|тел|телефон\w*|звон\w*)\b[^0-9\n]{0,25}\Z")
 _FIELDS = "start long, end long, kind string, value string, normal string"
 
 
+def find_phones(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of phone numbers in groups of any length.
+
+    A number counts if it begins with + or 00 (8 to 15 digits) or with another 0 (9 to 11), or if it has 7 to 15
+    digits and follows a phone word.  Groups that would make it too long are left to the next number.
+    """
+    place = 0
+    while m := _GROUPS.search(text, place):
+        start, place = m.span()
+        digits = re.sub(r"\D", "", m[0])
+        if len(digits) < 7 or _DATE.match(m[0]):
+            continue
+        if "+" in m[0][:2] or re.match("00[1-9]", digits):
+            least, most = 8, 15
+        elif re.match(r"\(?0[1-9]", m[0]):
+            least, most = 9, 11
+        elif _PHONE_WORD.search(text, max(0, start - 50), start):
+            least, most = 7, 15
+        else:
+            continue
+        ends = [e.end() for e in _GROUP_ENDS.finditer(m[0])]
+        fit = [e for e in ends if least <= sum(map(str.isdigit, m[0][:e])) <= most]
+        if fit:
+            yield start, start + fit[-1]
+            place = start + fit[-1]
+
+
 def _name_end(text: str, start: int) -> int:
     """Where the name that begins at ``start`` ends: capitalised words, initials, and particles between them."""
     end = place = start
@@ -158,9 +192,11 @@ def find_entities(text: str) -> Iterator[tuple]:
         kind = "phone" if m.lastgroup == "plus" else m.lastgroup
         if kind != "ip" or all(int(x) < 256 for x in m[0].split(".")):
             found.append((m.start(), m.end(), kind, m[0], m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
+    fixed = {span[0] for span in found if span[2] in ("ip", "card")}
+    found += [(a, b, "phone", text[a:b], re.sub(r"\D", "", text[a:b])) for a, b in find_phones(text) if a not in fixed]
     found += find_people(text)
     last = 0
-    for span in sorted(found):
+    for span in sorted(found, key=lambda span: (span[0], -span[1])):
         if span[0] >= last:
             yield span
             last = span[1]

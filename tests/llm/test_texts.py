@@ -186,6 +186,18 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert woman.split()[0] in surrogates.GIVEN["latin", "f"] and man.split()[0] in surrogates.GIVEN["latin", "m"]
 
 
+@pytest.mark.parametrize("text, phones", [
+    ("Tel. 01 23 45 67 89 ou 01.23.45.67.89.", ["01 23 45 67 89", "01.23.45.67.89"]),
+    ("Appelez le +33 1 23 45 67 89 !", ["+33 1 23 45 67 89"]),
+    ("Llame al 612 345 678, por favor", ["612 345 678"]),
+    ("01 23 45 67 89 06 12 34 56 78", ["01 23 45 67 89", "06 12 34 56 78"]),
+    ("+49 (0)30 1234567 and (212) 555-0100", ["+49 (0)30 1234567", "(212) 555-0100"]),
+    ("On 01.02.2024 12 of 612 345 678 people, 2024-01-15 10, ISBN 0-306-40615-2, 0.123 0.456 0.789", []),
+])
+def test_phone_numbers_by_digits_and_surroundings(text, phones):
+    assert [span[3] for span in surrogates.find_entities(text) if span[2] == "phone"] == phones
+
+
 def test_whole_names_and_their_later_mentions_get_parts_of_one_surrogate(spark):
     rows = [(1, "Mr. John Paul Smith met Ms. Anne-Marie Cole. Smith's car was old, John Smith said; J. Smith and SMITH. "
                 "Mr. Smith left, Cole stayed. Smithsonian."),
