@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 from collections import Counter
@@ -30,7 +31,16 @@ _RUN = re.compile(r"[A-Za-z0-9+/_\-]+={0,2}")
 _PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
 _WORD = re.compile(r"[A-Za-z][A-Za-z0-9_\-]*")
 _COMMON = re.compile("|".join(COMMON_WORDS))
-_ASSIGNED = re.compile(r"""[=:]\s*["'`]?\Z""")
+_ASSIGNED = re.compile(r"""(?:[=:]|=>)\s*["'`]?\Z""")
+_SIGN = re.compile(r"=>|:=|={1,3}|:")
+#: A credential word, maybe as the end of a longer name and with a type, right before an assignment.
+_CREDENTIAL = re.compile(r"""(?i)(?:""" + "|".join(CREDENTIAL_WORDS) + r""")["'`\]]{0,2}\s{0,9}(?::\s?[\w.\[\]| ]{1,20})?\Z""")
+_VALUE = re.compile(r"""[^\S\n]*(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|`([^`\n]+)`|["'`]?([^\s"'`]+))""")
+#: What stands where a value would: placeholders, references to other places, and types.
+_EMPTY = re.compile(r"""(?ix) null|none|nil|true|false|undefined|required|optional|missing|empty|str|string|text|bytes|\*+|\.+
+                        |<.*>|\$\{.*\}|(?-i:\$[A-Z][A-Z0-9_]*)|\{\{.*\}\}|%\w+%""")
+_CALL = re.compile(r"[A-Za-z_][\w.]*[(\[].*[)\]]")
+_READS_ON = re.compile(r"[,;]?[^\S\n]+[a-z]")
 
 
 @dataclass(frozen=True)
@@ -54,24 +64,55 @@ def features(value: str, before: str, after: str) -> tuple[list[float], list[flo
     kinds = [_kind(c) for c in value]
     counts = Counter(value.lower())
     entropy = -sum(k / n * math.log2(k / n) for k in counts.values())
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (n - 1)
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, n - 1)
     covered = sum(len(m[0]) for m in _COMMON.finditer(value.lower())) / n
     hexadecimal = sum(c in "0123456789abcdefABCDEF" for c in value) / n
     own = [float(n), entropy, changes, covered, hexadecimal, *(kinds.count(k) / n for k in range(4))]
     words = [w.lower() for w in _WORD.findall(before)[-3:]]
+    call = before[-1:] not in ('"', "'", "`") and bool(_CALL.fullmatch(value) or _CALL.fullmatch(value + after[:1]))
+    sentence = before[-1:].isspace() and value.isalpha() and value.islower() and bool(_READS_ON.match(after))
     around = [
-        float(any(w in CREDENTIAL_WORDS for w in words)), float(any(w in IDENTIFIER_WORDS for w in words)),
+        float(any(w.endswith(CREDENTIAL_WORDS) for w in words)), float(any(w in IDENTIFIER_WORDS for w in words)),
         float(bool(_ASSIGNED.search(before))), float(before[-1:] in ('"', "'", "`") and before[-1:] == after[:1]),
         float(value.count("/") > 1 or before[-1:] in ("/", ".", "\\", "?", "&")),
+        float(n < 16 and sentence or call or bool(_EMPTY.fullmatch(value))),
     ]
     return own, around
 
 
-def find_candidates(text: str, least_length: int = 16) -> Iterator[tuple]:
-    """``(start, end, value, own, around)`` for long runs of letters and digits that hold a digit.
+def assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value assigned to a credential word, whatever its length and characters."""
+    place = 0
+    while sign := _SIGN.search(text, place):
+        place = sign.end()
+        word = _CREDENTIAL.search(text, max(0, sign.start() - 50), sign.start())
+        if word and (value := _VALUE.match(text, place)):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 4:  # without quotes, a value ends before closing punctuation or the next URL parameter
+                name = re.search(r"[\w\-]*\Z", text[max(0, word.start() - 40):word.start()])[0]
+                if text[word.start() - len(name) - 1:word.start() - len(name)] in ("?", "&"):
+                    end = start + len(re.split("[&#]", text[start:end])[0])
+                end = start + len(text[start:end].rstrip(".,;:)]}>" if text[start] not in "<{$" else ".,;:)"))
+            if end > start and not re.match(r"\s*=[^=]", text[end:end + 10]):
+                yield start, end
+                place = end
 
-    The search goes from digit to digit, since words without any are far more frequent.
-    """
+
+def find_candidates(text: str, least_length: int = 16) -> Iterator[tuple]:
+    """``(start, end, value, own, around)`` for values of credential words, and long runs of letters and digits
+    that hold a digit."""
+    whole = list(assigned_values(text))
+    for start, end in whole:
+        yield start, end, text[start:end], *features(text[start:end], text[max(0, start - 40):start], text[end:end + 10])
+    ends = [end for _, end in whole]
+    for run in _long_runs(text, least_length):
+        i = bisect.bisect_right(ends, run[0])
+        if i == len(whole) or whole[i][0] >= run[1]:
+            yield run
+
+
+def _long_runs(text: str, least_length: int) -> Iterator[tuple]:
+    """The search goes from digit to digit, since words without any are far more frequent."""
     place = 0
     while digit := _DIGIT.search(text, place):
         start = digit.start()
@@ -87,11 +128,12 @@ def find_candidates(text: str, least_length: int = 16) -> Iterator[tuple]:
 def mark_findings(found: DataFrame) -> DataFrame:
     """Findings whose surroundings leave no doubt, with ``label`` 1 for secrets and 0 for others.
 
-    A value that is assigned to a credential word is a secret; one that follows an identifier word or consists of
-    digits alone, without any credential word near, is not.  Others are left for the forest to judge.
+    A value that is assigned to a credential word is a secret, unless it is a placeholder, a reference or the next
+    word of a sentence; one that follows an identifier word or consists of digits alone, without any credential word
+    near, is not.  Others are left for the forest to judge.
     """
     credential, identifier, assigned = (F.col("around")[i] > 0 for i in range(3))
-    label = (F.when(credential & assigned, 1.0)
+    label = (F.when(credential & assigned, F.when(F.col("around")[5] > 0, 0.0).otherwise(1.0))
              .when(~credential & (identifier | F.col("value").rlike(r"\A[0-9]+\z")), 0.0))
     return found.withColumn("label", label).where("label IS NOT NULL")
 

@@ -161,6 +161,18 @@ def test_secrets_are_told_from_other_numbers(spark):
     assert texts[0].startswith(f'{words(0, 20)} token = "[SECRET]" ')
 
 
+def test_every_value_of_a_credential_word_is_judged(spark):
+    rows = [(i, f'{words(i, 9)} token = "{hashlib.sha1(str(i).encode()).hexdigest()}" {4000000000000000 + i}') for i in range(40)]
+    rows += [(100 + i, f"password: {x}\nnext") for i, x in enumerate(["required", "null", "${DB_PASSWORD}", "getpass()", "None"] * 4)]
+    made_up = {200: ('password = "', "Tr0ub4dor&3", '"'), 201: ("DB_PASSWORD=", "hunter2!", ", ok"),
+               202: ("api_key: '", "qWeRtYuIoPaSdFgHjKl", "'"), 203: ('{"pwd": "', "correct horse battery", '"}'),
+               204: ("https://example.org/?token=", "abcXYZ", "&page=2"), 205: ('password: str = "', "s3cr3t", '"')}
+    docs = spark.createDataFrame(rows + [(i, "".join(x)) for i, x in made_up.items()], "doc_id long, text string")
+    texts = dict(secrets.redact_secrets(docs).collect())
+    assert {i: texts[i] for i in made_up} == {i: f"{a}[SECRET]{b}" for i, (a, _, b) in made_up.items()}
+    assert all(texts[i] == text for i, text in rows if i >= 100)
+
+
 def test_secret_scan_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert secrets.redact_secrets(docs).count() == docs.count()
