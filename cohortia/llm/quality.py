@@ -32,6 +32,9 @@ BANDS = (
     (100_000, 0.35, 0.60),
     (1 << 62, 0.30, 0.60),
 )
+#: Up to so many UTF-8 bytes a character: what the lowest share is multiplied by.  Scripts whose letters take two
+#: or three bytes repeat the first of them all the time, so their prose compresses further.
+SCRIPTS = ((1.4, 1.0), (2.2, 0.8), (4.0, 0.65))
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,14 @@ class Rules:
     """``chunk`` bytes are judged at a time; a text may have ``bad_chunks`` of its chunks outside the limits."""
 
     bands: tuple = BANDS
+    scripts: tuple = SCRIPTS
     chunk: int = 2_048
     bad_chunks: float = 0.2
     min_words: int = 50
     max_repeat_percent: int = 50
 
 
+_CONTINUATION = bytes(range(0x80, 0xC0))
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -79,9 +84,11 @@ def repeated_words(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return _per_text(covered, stops)
 
 
-def _outside(share: float, n_bytes: int, rules: Rules) -> bool:
-    low, high = next((low, high) for most, low, high in rules.bands if n_bytes <= most)
-    return not low <= share <= high
+def _outside(share: float, raw: bytes, rules: Rules) -> bool:
+    low, high = next((low, high) for most, low, high in rules.bands if len(raw) <= most)
+    n_chars = max(1, len(raw.translate(None, _CONTINUATION)))
+    factor = next((factor for most, factor in rules.scripts if len(raw) <= most * n_chars), rules.scripts[-1][1])
+    return not low * factor <= share <= high
 
 
 def compression(raw: bytes, rules: Rules, press) -> tuple[float, float, bool]:
@@ -91,8 +98,8 @@ def compression(raw: bytes, rules: Rules, press) -> tuple[float, float, bool]:
     share = len(press(raw)) / len(raw)
     starts = range(0, max(1, len(raw) - rules.chunk // 2), rules.chunk)  # a short rest joins no chunk
     parts = [raw[s:s + rules.chunk] for s in starts] if len(raw) > rules.chunk else []
-    bad = sum(_outside(len(press(p)) / len(p), len(p), rules) for p in parts) / max(1, len(parts))
-    return share, bad, not _outside(share, len(raw), rules) and bad <= rules.bad_chunks
+    bad = sum(_outside(len(press(p)) / len(p), p, rules) for p in parts) / max(1, len(parts))
+    return share, bad, not _outside(share, raw, rules) and bad <= rules.bad_chunks
 
 
 def _judge(rules: Rules):
@@ -126,7 +133,7 @@ def judge_quality(docs: DataFrame, keep: list[str], text_col: str = "text", rule
 
     Words are runs of characters other than space and tab to carriage return.  ``base_failed`` marks texts
     with too few words or with most of them inside repeated three-word windows; ``kept`` is true if a
-    text passes that and its compression is within the limits for its length.  Null and empty texts have
+    text passes that and its compression is within the limits for its length and script.  Null and empty texts have
     no words and fail.  ``keep`` may hold the text column itself.
     """
     rows = docs.select(*(F.col(c).alias(f"k{i}") for i, c in enumerate(keep)), F.col(text_col).cast("string").alias("t"))

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from cohortia.llm import bpe, lengths, quality, secrets, surrogates, toxicity
-from tests.llm.rows import PROSE, odd_documents, words
+from tests.llm.rows import HINDI, PROSE, RUSSIAN, TAMIL, odd_documents, words
 
 ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -47,6 +47,13 @@ def test_compression_bands_reject_repetition_and_noise():
     assert not judge(PROSE + "buy now " * 1500)
 
 
+@pytest.mark.parametrize("text", [HINDI, TAMIL, RUSSIAN])
+def test_prose_in_other_scripts_passes_and_its_repetition_does_not(text):
+    press = __import__("zstandard").ZstdCompressor(level=3).compress
+    judge = lambda text: quality.compression(text.encode(), quality.Rules(), press)[2]
+    assert judge(text) and judge(text[:len(text) // 2]) and not judge(text * 10)
+
+
 def test_quality_keeps_odd_rows_defined(spark):
     docs = odd_documents(spark)
     judged = quality.judge_quality(docs, ["doc_id", "row", "kept"])
