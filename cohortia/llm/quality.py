@@ -96,8 +96,10 @@ def compression(raw: bytes, rules: Rules, press) -> tuple[float, float, bool]:
     if not raw:
         return 0.0, 0.0, False
     share = len(press(raw)) / len(raw)
-    starts = range(0, max(1, len(raw) - rules.chunk // 2), rules.chunk)  # a short rest joins no chunk
+    starts = range(0, max(1, len(raw) - rules.chunk // 2), rules.chunk)
     parts = [raw[s:s + rules.chunk] for s in starts] if len(raw) > rules.chunk else []
+    if parts and len(parts) * rules.chunk < len(raw):  # a short rest is judged with what stands before it
+        parts.append(raw[-rules.chunk:])
     bad = sum(_outside(len(press(p)) / len(p), p, rules) for p in parts) / max(1, len(parts))
     return share, bad, not _outside(share, raw, rules) and bad <= rules.bad_chunks
 

@@ -54,6 +54,14 @@ def test_prose_in_other_scripts_passes_and_its_repetition_does_not(text):
     assert judge(text) and judge(text[:len(text) // 2]) and not judge(text * 10)
 
 
+def test_a_short_rest_is_judged_too():
+    press = __import__("zstandard").ZstdCompressor(level=3).compress
+    text = words(1, 400)[:2048].encode()
+    rules = quality.Rules(bands=((1 << 62, 0.5, 1.0),))
+    assert quality.compression(text + words(2, 200)[:952].encode(), rules, press)[1] == 0
+    assert quality.compression(text + b"buy now " * 119, rules, press)[1] == 0.5
+
+
 def test_quality_keeps_odd_rows_defined(spark):
     docs = odd_documents(spark)
     judged = quality.judge_quality(docs, ["doc_id", "row", "kept"])
