@@ -26,13 +26,12 @@ _BAD = "=bad"
 
 @dataclass(frozen=True)
 class Mining:
-    """A combination of at most ``most_tokens`` tokens blocks if it is on a share ``support`` of the labelled URLs
-    and at least ``least_hits`` of them, all bad, and at least a share ``confidence`` of all that have it is bad."""
+    """A combination of tokens blocks if it is on a share ``support`` of the labelled URLs and at least ``least_hits``
+    of them, all bad, and at least a share ``confidence`` of all that have it is bad."""
 
     support: float = 0.002
     least_hits: int = 8
     confidence: float = 0.8
-    most_tokens: int = 3
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -81,7 +80,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if share > 1:
         return none
     sets = (FPGrowth(itemsCol="tokens", minSupport=share).fit(bad).freqItemsets
-            .where(F.size("items") <= mining.most_tokens).select(F.array_sort("items").alias("tokens"), F.col("freq").alias("hits")))
+            .select(F.array_sort("items").alias("tokens"), F.col("freq").alias("hits")))
     rules = sets.withColumn("key", F.xxhash64("tokens"))
     combos = _match(baskets.withColumn("id", F.monotonically_increasing_id()), rules)
     counted = combos.groupBy("key").agg(F.count(F.lit(1)).alias("uses"))

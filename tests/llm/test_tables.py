@@ -134,6 +134,14 @@ def test_mined_rules_are_the_shortest_confident_ones(spark):
     assert {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages, labelled).collect()} == {1: "block", 2: "allow"}
 
 
+def test_a_rule_may_need_four_tokens(spark):
+    four = ["a", "b", "c", "d"]
+    rows = [("http://h/" + "/".join(four), True)] * 30
+    rows += [("http://h/" + "/".join(x for x in four if x != left), False) for left in four for _ in range(30)]
+    mined = urls.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()
+    assert [r["tokens"] for r in mined] == [["path:a", "path:b", "path:c", "path:d"]]
+
+
 def test_mixture_reaches_its_weights(spark):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
     mixed = mixing.mix_sources(docs, weights={"a": 3.0, "b": 1.0}, number_col="copy")
