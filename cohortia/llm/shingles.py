@@ -50,16 +50,12 @@ def _table(n: int, base: int) -> np.ndarray:
     return out
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True,
-                space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of texts laid end to end in ``data``, and the number of words of each text.
+def word_spans(data: np.ndarray, ends: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and stop offsets of all words of texts laid end to end in ``data``, and the number of words of each text.
 
-    ``ends`` holds the end offset of each text; ``fold`` lower-cases A-Z, and
-    ``space`` marks the bytes between words.  A word's hash is a polynomial in its bytes, read off
-    one running sum over the whole buffer.
+    ``ends`` holds the end offset of each text, and ``space`` marks the bytes between words.
     """
-    lower = _FOLD[data] if fold else data
-    word = ~space[lower]
+    word = ~space[data]
     before = np.empty_like(word)
     before[:1] = False
     before[1:] = word[:-1]
@@ -73,11 +69,31 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True,
     last = ends[(ends > 0)] - 1
     after[last] = False
     stops = np.flatnonzero(word & ~after) + 1
+    return starts, stops, np.diff(np.concatenate([[0], np.searchsorted(starts, ends)]))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of parts of ``data``: polynomials in their bytes, read off one running sum over the whole buffer."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * _powers(len(data), _BASE), out=total[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(len(data), _BASE), out=total[1:])
     value = (total[stops] - total[starts]) * _powers(len(data), _INVERSE)[starts]
-    counts = np.diff(np.concatenate([[0], np.searchsorted(starts, ends)]))
-    return mix(value + (stops - starts).astype(np.uint64)), counts
+    return mix(value + (stops - starts).astype(np.uint64))
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z lower-cased."""
+    return _FOLD[data]
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True,
+                space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of texts laid end to end in ``data``, and the number of words of each text.
+
+    ``fold`` lower-cases A-Z first; see ``word_spans`` for the rest.
+    """
+    lower = lower_case(data) if fold else data
+    starts, stops, counts = word_spans(lower, ends, space)
+    return span_hashes(lower, starts, stops), counts
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
