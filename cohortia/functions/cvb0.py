@@ -9,6 +9,8 @@ of the last iteration into a fresh count matrix; scoring uses
 
 The documents of a block are processed together: their terms are laid end to end (CSR) and
 segment sums replace per-document loops.  A block comes with the model rows of its own terms only.
+Documents may bring their own start and number of iterations, and the rows may hold several models side by
+side: ``sizes`` lists their numbers of topics.
 The functions here run inside Spark tasks.
 """
 
@@ -23,15 +25,18 @@ def smoothed_phi(counts: np.ndarray, totals: np.ndarray, eta: float, vocabulary:
 
 
 def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray, alpha: float,
-          iters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mixtures ``theta`` (D x K) and the last ``gamma`` (nnz x K) of a CSR batch of documents."""
+          iters: int, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Mixtures ``theta`` (D x K) and the last ``gamma`` (nnz x K) of a CSR batch of documents.
+
+    ``start`` holds the mixtures to begin with, by default ``1/K`` everywhere.
+    """
     k = phi.shape[0]
     n_docs = len(offsets) - 1
     lengths = np.diff(offsets)
     seg = np.repeat(np.arange(n_docs), lengths)
     starts = offsets[:-1]
     p = phi[:, idx].T
-    theta = np.full((n_docs, k), 1.0 / k)
+    theta = np.full((n_docs, k), 1.0 / k) if start is None else start
     gamma = np.empty_like(p)
     nonempty = lengths > 0
     for _ in range(iters):
@@ -48,6 +53,36 @@ def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray,
     return theta, gamma
 
 
+def infer_own(docs, phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray, alpha: float, iters: int,
+              part: slice) -> np.ndarray:
+    """Mixtures of a batch whose documents may have their own ``start`` and ``rounds``; null means the defaults.
+
+    ``part`` is the model's share of the start values.  Documents of equal rounds are inferred together, so each
+    costs only its own rounds.
+    """
+    if "rounds" not in docs.column_names:
+        return infer(phi, offsets, idx, x, alpha, iters)[0]
+    rounds = docs.column("rounds").combine_chunks().fill_null(iters).to_numpy(zero_copy_only=False)
+    start = docs.column("start").combine_chunks()
+    theta = np.full((len(rounds), phi.shape[0]), 1.0 / phi.shape[0])
+    known = start.is_valid().to_numpy(zero_copy_only=False)
+    if known.any():
+        theta[known] = start.flatten().to_numpy(zero_copy_only=False).reshape(known.sum(), -1)[:, part]
+    lengths = np.diff(offsets)
+    for n in np.unique(rounds):
+        rows = np.flatnonzero(rounds == n)
+        ends = np.concatenate([[0], np.cumsum(lengths[rows])])
+        at = np.repeat(offsets[:-1][rows] - ends[:-1], lengths[rows]) + np.arange(ends[-1])
+        theta[rows] = infer(phi, ends, idx[at], x[at], alpha, int(n), theta[rows])[0]
+    return theta
+
+
+def model_parts(sizes) -> list[slice]:
+    """Where each of several models lies among the topic columns."""
+    ends = np.cumsum(sizes)
+    return [slice(int(end - size), int(end)) for size, end in zip(sizes, ends)]
+
+
 def doc_scores(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray, theta: np.ndarray,
                alpha: float) -> np.ndarray:
     """Per-document ``-sum_v x[v] ln(sum_k phi[k,v] (theta[k] + alpha) / (1 + K alpha))``."""
@@ -77,33 +112,40 @@ def read_block(docs, rows, totals: np.ndarray, eta: float, vocabulary: int):
     return terms, smoothed_phi(counts, totals, eta, vocabulary), offsets, idx, x
 
 
-def train_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int):
+def train_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int, sizes):
     """Expected counts of one block, one row per term: ``term_id, c0 .. c{K-1}``."""
     import pyarrow as pa
 
     terms, phi, offsets, idx, x = read_block(docs, rows, totals, eta, vocabulary)
-    _, gamma = infer(phi, offsets, idx, x, alpha, iters)
     cols = {"term_id": pa.array(terms.astype(np.int32))}
-    for t in range(len(totals)):
-        cols[f"c{t}"] = pa.array(np.bincount(idx, weights=x * gamma[:, t], minlength=len(terms)).astype(np.float64))
+    for part in model_parts(sizes):
+        _, gamma = infer(phi[part], offsets, idx, x, alpha, iters)
+        for t in range(gamma.shape[1]):
+            sums = np.bincount(idx, weights=x * gamma[:, t], minlength=len(terms))
+            cols[f"c{part.start + t}"] = pa.array(sums.astype(np.float64))
     return pa.table(cols)
 
 
-def infer_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int):
-    """Final mixtures of one block, one row per document: ``doc_id, theta``."""
+def infer_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int, sizes):
+    """Final mixtures of one block, one row per document: ``doc_id, theta``; several models' mixtures follow each other."""
     import pyarrow as pa
 
     _, phi, offsets, idx, x = read_block(docs, rows, totals, eta, vocabulary)
-    theta, _ = infer(phi, offsets, idx, x, alpha, iters)
+    theta = np.concatenate([infer_own(docs, phi[part], offsets, idx, x, alpha, iters, part) for part in model_parts(sizes)],
+                           axis=1)
     ends = np.arange(len(theta) + 1, dtype=np.int32) * len(totals)
     return pa.table({"doc_id": docs.column("doc_id"), "theta": pa.ListArray.from_arrays(ends, theta.reshape(-1))})
 
 
-def score_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int):
-    """Sums of document scores and weights of one block: one row ``score, weight, docs``."""
+def score_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, iters: int, sizes):
+    """Sums of document scores and weights of one block: a row ``topics, score, weight, docs`` per model."""
     import pyarrow as pa
 
     _, phi, offsets, idx, x = read_block(docs, rows, totals, eta, vocabulary)
-    theta, _ = infer(phi, offsets, idx, x, alpha, iters)
-    score = float(doc_scores(phi, offsets, idx, x, theta, alpha).sum())
-    return pa.table({"score": [score], "weight": [float(np.abs(x).sum())], "docs": [docs.num_rows]})
+    scores = []
+    for part in model_parts(sizes):
+        theta = infer_own(docs, phi[part], offsets, idx, x, alpha, iters, part)
+        scores.append(float(doc_scores(phi[part], offsets, idx, x, theta, alpha).sum()))
+    n = len(scores)
+    return pa.table({"topics": pa.array(list(sizes), pa.int32()), "score": scores, "weight": [float(np.abs(x).sum())] * n,
+                     "docs": [docs.num_rows] * n})

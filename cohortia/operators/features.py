@@ -115,15 +115,15 @@ def user_keyword_documents(enriched: DataFrame, keys: tuple[str, ...] = ("uid",)
     )
 
 
-def user_url_visits(enriched: DataFrame) -> DataFrame:
-    """Qualifying visits per (user, url): the compact form of a user document for unigram counting.
+def user_url_visits(enriched: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
+    """Qualifying visits per user, or per other ``keys``, and url: the compact form of a document for unigram counting.
 
     A user document is the concatenation of its pages' keywords, so its unigram counts equal the
     visit-weighted sum of the pages' counts; this never builds a heavy user's text in one task.
     """
     return (
         enriched.filter(F.col("qualifies"))
-        .groupBy("uid", "url")
+        .groupBy(*keys, "url")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
 

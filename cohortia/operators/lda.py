@@ -46,17 +46,34 @@ class Corpus:
     term_blocks: DataFrame
     blocks: int
 
+    def part(self, number: int) -> Corpus:
+        """The documents of one part of a corpus that was packed in parts."""
+        first, last = number * self.blocks, (number + 1) * self.blocks - 1
+        inside = F.filter("blocks", lambda b: b.between(first, last))
+        return Corpus(self.docs.filter(F.col("block").between(first, last)),
+                      self.term_blocks.select("term_id", inside.alias("blocks")).filter(F.size("blocks") > 0), self.blocks)
 
-def pack_corpus(weights: DataFrame, doc_col: str = "doc_id", block_entries: int = BLOCK_ENTRIES) -> Corpus:
+    def starting_at(self, starts: DataFrame, everyone: bool = True) -> Corpus:
+        """The corpus with ``starts(doc_id, start, rounds)``: mixtures to begin inference with, and how many rounds to run.
+
+        Documents without a row begin evenly and run the usual number, or are left out unless ``everyone`` stays.
+        """
+        return Corpus(self.docs.join(starts, "doc_id", "left" if everyone else "inner"), self.term_blocks, self.blocks)
+
+
+def pack_corpus(weights: DataFrame, doc_col: str = "doc_id", block_entries: int = BLOCK_ENTRIES,
+                part_col: str | None = None, parts: int = 1) -> Corpus:
     """Pack ``(doc, term_id, weight)`` rows, one sparse vector per document, in blocks of documents.
 
-    ``weights`` is read three times, so it should be materialised.
+    With ``part_col``, an integer from 0 to ``parts - 1``, the rows of each part are packed in blocks of their own; see
+    :meth:`Corpus.part`.  ``weights`` is read three times, so it should be materialised.
     """
     parallel = weights.sparkSession.sparkContext.defaultParallelism
-    blocks = max(parallel, math.ceil(weights.count() / block_entries))
+    blocks = max(parallel, math.ceil(weights.count() / block_entries / parts))
+    part = F.col(part_col) if part_col else F.lit(0)
     entries = weights.select(
-        F.pmod(F.xxhash64(doc_col), F.lit(blocks)).cast("int").alias("block"), F.col(doc_col).alias("doc_id"),
-        "term_id", F.col("weight").cast("double").alias("weight"))
+        (part * blocks + F.pmod(F.xxhash64(doc_col), F.lit(blocks))).cast("int").alias("block"),
+        F.col(doc_col).alias("doc_id"), "term_id", F.col("weight").cast("double").alias("weight"))
     packed = entries.groupBy("block", "doc_id").agg(
         F.collect_list(F.struct("term_id", "weight")).alias("_e"))
     docs = packed.select("block", "doc_id", F.col("_e.term_id").alias("indices"), F.col("_e.weight").alias("values"))
@@ -92,11 +109,15 @@ def model_on_dictionary(model_terms: DataFrame, dictionary: DataFrame, k: int) -
 
 @dataclass
 class TopicModel:
-    """Counts ``(term_id, c0..c{K-1})``, absent terms counting 0, with topic totals and the dictionary size."""
+    """Counts ``(term_id, c0..c{K-1})``, absent terms counting 0, with topic totals and the dictionary size.
+
+    Several models over one dictionary may stand side by side; ``sizes`` then lists their numbers of topics.
+    """
 
     counts: DataFrame
     totals: np.ndarray
     vocabulary: int
+    sizes: tuple[int, ...] | None = None
 
 
 def count_columns(k: int) -> list[str]:
@@ -110,10 +131,17 @@ def wide_counts(model: DataFrame, k: int) -> DataFrame:
         for t, c in enumerate(count_columns(k))])
 
 
-def topic_model(counts: DataFrame, k: int, vocabulary: int) -> TopicModel:
+def topic_model(counts: DataFrame, k: int, vocabulary: int, sizes: tuple[int, ...] | None = None) -> TopicModel:
     """A model over materialised ``counts``; their K totals are summed here."""
     totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in count_columns(k)]).first()
-    return TopicModel(counts, np.array(totals, dtype=np.float64), vocabulary)
+    return TopicModel(counts, np.array(totals, dtype=np.float64), vocabulary, sizes)
+
+
+def side_by_side(counts: DataFrame, vocabulary: int, sizes: tuple[int, ...]) -> TopicModel:
+    """Models of the given sizes that all begin as the first topics of ``counts``."""
+    topics = [t for size in sizes for t in range(size)]
+    wide = counts.select("term_id", *[F.col(f"c{t}").alias(c) for t, c in zip(topics, count_columns(len(topics)))])
+    return topic_model(wide, len(topics), vocabulary, sizes)
 
 
 def _per_block(corpus: Corpus, model: TopicModel, kernel: Callable, alpha: float, eta: float, doc_iters: int,
@@ -122,7 +150,8 @@ def _per_block(corpus: Corpus, model: TopicModel, kernel: Callable, alpha: float
     columns = count_columns(len(model.totals))
     rows = corpus.term_blocks.join(model.counts, "term_id", "left").select(
         F.explode("blocks").alias("block"), "term_id", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in columns])
-    run = partial(kernel, totals=model.totals, eta=eta, vocabulary=model.vocabulary, alpha=alpha, iters=doc_iters)
+    run = partial(kernel, totals=model.totals, eta=eta, vocabulary=model.vocabulary, alpha=alpha, iters=doc_iters,
+                  sizes=model.sizes or (len(model.totals),))
     docs = corpus.docs.repartition(corpus.blocks, "block")  # a stated number, so that small blocks still run side by side
     return docs.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(
         lambda docs, terms: run(docs, terms), schema)
@@ -150,14 +179,24 @@ def doc_topic_inference(corpus: Corpus, model: TopicModel, alpha: float, eta: fl
 
 def lda_perplexity(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10) -> DataFrame:
     """One row ``(perplexity, docs, weight)``: summed document scores over summed weights, not exponentiated."""
-    parts = _per_block(corpus, model, cvb0.score_block, alpha, eta, doc_iters, "score double, weight double, docs long")
-    return parts.agg(
+    return _block_scores(corpus, model, alpha, eta, doc_iters).agg(
         (F.sum("score") / F.sum("weight")).alias("perplexity"),
         F.coalesce(F.sum("docs"), F.lit(0)).cast("long").alias("docs"),
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"),
     )
 
 
+def _block_scores(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int) -> DataFrame:
+    return _per_block(corpus, model, cvb0.score_block, alpha, eta, doc_iters,
+                      "topics int, score double, weight double, docs long")
+
+
+def perplexity_by_size(corpus: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10) -> DataFrame:
+    """``(topics, perplexity, docs)`` for each of several models side by side, whose sizes differ; no rows without documents."""
+    return _block_scores(corpus, model, alpha, eta, doc_iters).groupBy("topics").agg(
+        (F.sum("score") / F.sum("weight")).alias("perplexity"), F.sum("docs").alias("docs"))
+
+
 def holdout_flag(doc_id: F.Column, test_fraction: float) -> F.Column:
     """True for every ``1/fraction``-th document by the 31-bit id hash; a fraction of 0 holds out nothing."""
     if test_fraction <= 0:
@@ -218,7 +257,7 @@ def lda_fit(train: Corpus, model: TopicModel, alpha: float, eta: float, max_iter
         counts = lda_train_pass(train, model, alpha, eta, doc_iters)
         p += 1
         stored = keep_pass(p, counts) if keep_pass is not None else checkpoint(counts)
-        model = topic_model(stored, len(model.totals), model.vocabulary)
+        model = topic_model(stored, len(model.totals), model.vocabulary, model.sizes)
         perp = None
         if evaluate is not None:
             perp = lda_perplexity(evaluate, model, alpha, eta, doc_iters).first()["perplexity"]
@@ -228,17 +267,22 @@ def lda_fit(train: Corpus, model: TopicModel, alpha: float, eta: float, max_iter
     return FitResult(model=model, perplexity=hist, passes=p)
 
 
+def faded_update(batch: Corpus, model: TopicModel, alpha: float, eta: float, doc_iters: int = 10,
+                 model_weight: float = 1.0) -> DataFrame:
+    """Counts of ``model`` times ``model_weight``, plus the expected counts of ``batch`` against that faded model."""
+    columns = count_columns(len(model.totals))
+    faded = model.counts.select("term_id", *[(F.col(c) * model_weight).alias(c) for c in columns])
+    fresh = lda_train_pass(batch, TopicModel(faded, model.totals * model_weight, model.vocabulary), alpha, eta, doc_iters)
+    return faded.unionByName(fresh).groupBy("term_id").agg(*[F.sum(c).alias(c) for c in columns])
+
+
 def lda_online_update(batches: list[Corpus], model: TopicModel, alpha: float, eta: float, doc_iters: int = 10,
                       model_weight: float = 1.0) -> TopicModel:
     """Mini-batches in order: each is inferred against the old model times ``model_weight``, then added to it.
 
     A weight below 1 fades old counts, so that recent documents weigh more.
     """
-    columns = count_columns(len(model.totals))
     for batch in batches:
-        faded = model.counts.select("term_id", *[(F.col(c) * model_weight).alias(c) for c in columns])
-        model = TopicModel(faded, model.totals * model_weight, model.vocabulary)
-        fresh = lda_train_pass(batch, model, alpha, eta, doc_iters)
-        summed = faded.unionByName(fresh).groupBy("term_id").agg(*[F.sum(c).alias(c) for c in columns])
-        model = topic_model(checkpoint(summed), len(columns), model.vocabulary)
+        counts = checkpoint(faded_update(batch, model, alpha, eta, doc_iters, model_weight))
+        model = topic_model(counts, len(model.totals), model.vocabulary)
     return model

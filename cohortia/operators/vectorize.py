@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from cohortia.functions.ids import dense_ids
 from cohortia.functions.stats import llr
 from cohortia.functions.text import tokens as token_column
+from cohortia.session import checkpoint
 
 
 def tokenize_documents(docs: DataFrame, text_col: str = "text", analyzer=None) -> DataFrame:
@@ -53,28 +54,35 @@ def ngram_expand(tokens: DataFrame, max_n: int) -> DataFrame:
     return tokens.select("doc_id", ngrams_column(F.col("tokens"), max_n).alias("ngrams"))
 
 
-def bigram_occurrences(tokens: DataFrame) -> DataFrame:
-    """One row per adjacent token pair occurrence: ``(doc_id, head, tail)``."""
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("tokens") - 1, F.lit(1))),
-        lambda i: F.struct(F.element_at("tokens", i).alias("head"), F.element_at("tokens", i + 1).alias("tail")),
-    )
+def phrase_counts(tokens: DataFrame, max_n: int = 2) -> DataFrame:
+    """How often every document has each phrase of 1 to ``max_n`` adjacent tokens: ``(doc_id, head, tail, tf)``.
+
+    ``tail`` is the phrase's last token and ``head`` what comes before it, joined by spaces; null for a single token.
+    """
+    size = F.size("tokens")
+    phrases = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda end: F.transform(
+        F.sequence(F.lit(0), F.least(F.lit(max_n), end) - 1), lambda before: F.struct(
+            F.when(before > 0, F.array_join(F.slice("tokens", end - before, before), " ")).alias("head"),
+            F.element_at("tokens", end).alias("tail")))))
     return (
-        tokens.filter(F.size("tokens") >= 2)
-        .select("doc_id", F.explode(pairs).alias("p"))
-        .select("doc_id", "p.head", "p.tail")
+        tokens.filter(size > 0).select("doc_id", F.explode(phrases).alias("p"))
+        .groupBy("doc_id", "p.head", "p.tail").agg(F.count(F.lit(1)).alias("tf"))
     )
 
 
-def llr_collocations(tokens: DataFrame, min_support: int = 2, min_llr: float = 1.0) -> DataFrame:
-    """Bigrams kept by support and Dunning's log-likelihood ratio: ``(ngram, ngram_count, llr)``.
+def phrase_text() -> Column:
+    """The text of a ``(head, tail)`` phrase."""
+    return F.concat_ws(" ", "head", "tail")
+
 
-    Head and tail totals count bigram occurrences starting with the first token and ending with the
-    second.  All three aggregates are grouped sums joined on a term key; the corpus total is a
-    one-row aggregate.
+def llr_phrases(counts: DataFrame, min_support: int = 2, min_llr: float = 1.0) -> DataFrame:
+    """Phrases of two or more tokens kept by support and Dunning's log-likelihood ratio: ``(ngram, ngram_count, llr)``.
+
+    ``counts`` comes from :func:`phrase_counts`.  Head and tail totals count the occurrences of phrases with that head
+    and with that tail; all lengths are counted together.  The phrases' totals are stored once; from them come three
+    grouped sums joined on a term key and a one-row total.
     """
-    occ = bigram_occurrences(tokens)
-    grams = occ.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("k11"))
+    grams = checkpoint(counts.filter(F.col("head").isNotNull()).groupBy("head", "tail").agg(F.sum("tf").alias("k11")))
     heads = grams.groupBy("head").agg(F.sum("k11").alias("head_total"))
     tails = grams.groupBy("tail").agg(F.sum("k11").alias("tail_total"))
     total = grams.agg(F.sum("k11")).scalar()
@@ -88,7 +96,33 @@ def llr_collocations(tokens: DataFrame, min_support: int = 2, min_llr: float = 1
         .withColumn("llr", llr(F.col("k11"), F.col("k12"), F.col("k21"), F.col("k22")))
     )
     return scored.filter(F.col("llr") >= min_llr).select(
-        F.concat_ws(" ", "head", "tail").alias("ngram"), F.col("k11").cast("long").alias("ngram_count"), "llr")
+        phrase_text().alias("ngram"), F.col("k11").cast("long").alias("ngram_count"), "llr")
+
+
+def llr_collocations(tokens: DataFrame, min_support: int = 2, min_llr: float = 1.0, max_n: int = 2) -> DataFrame:
+    """The phrases of 2 to ``max_n`` tokens that occur more often than chance; see :func:`llr_phrases`."""
+    return llr_phrases(phrase_counts(tokens, max_n), min_support, min_llr)
+
+
+def counted_corpus(tokens: DataFrame, min_support: int = 2, max_n: int = 1, min_llr: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """``(dictionary, tf)``: frequent terms with their ids, and how often each document has them.
+
+    With ``max_n`` above 1 the phrases of up to so many tokens that pass the likelihood test are terms as well.  The texts are
+    read and tokenised once: the counts by document are stored, and everything else comes from them.  A negative
+    support falls back to 2.
+    """
+    support = 2 if min_support < 0 else min_support
+    counts = checkpoint(phrase_counts(tokens, max_n))
+    terms = (
+        counts.filter(F.col("head").isNull()).groupBy(F.col("tail").alias("term")).agg(F.sum("tf").alias("term_count"))
+        .filter(F.col("term_count") >= support)
+    )
+    if max_n > 1:
+        terms = terms.unionByName(llr_phrases(counts, support, min_llr).select(
+            F.col("ngram").alias("term"), F.col("ngram_count").alias("term_count")))
+    dictionary = checkpoint(term_dictionary(terms))
+    tf = counts.select("doc_id", phrase_text().alias("term"), "tf").join(dictionary.select("term", "term_id"), "term")
+    return dictionary, tf.select("doc_id", "term_id", "tf")
 
 
 def term_dictionary(counts: DataFrame) -> DataFrame:
@@ -194,19 +228,7 @@ def vectorize_corpus(docs: DataFrame, weight: str = "tfidf", min_support: int =
     the likelihood test; sigma pruning runs when ``max_df_sigma >= 0``; the norm is applied once,
     after pruning.
     """
-    toks = tokenize_documents(docs, analyzer=analyzer).persist()
-    counts = term_counts(toks, min_support)
-    if max_n > 2:
-        raise ValueError("collocations are scored for word pairs; max_n must be 1 or 2")
-    if max_n == 2:
-        grams = llr_collocations(toks, min_support, min_llr).select(
-            F.col("ngram").alias("term"), F.col("ngram_count").alias("term_count"))
-        counts = counts.unionByName(grams)
-        units = toks.select("doc_id", ngrams_column(F.col("tokens"), 2).alias("tokens"))
-    else:
-        units = toks
-    dictionary = term_dictionary(counts)
-    tf = tf_vectors(units, dictionary)
+    dictionary, tf = counted_corpus(tokenize_documents(docs, analyzer=analyzer), min_support, max_n, min_llr)
     if max_df_sigma >= 0:
         tf = prune_high_df(tf, max_df_sigma)
     if weight == "tfidf":

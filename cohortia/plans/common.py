@@ -42,8 +42,8 @@ def page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
-                     rows: DataFrame | None = None) -> DataFrame:
-    """``(uid, term, count)``: unigram counts of every user document.
+                     rows: DataFrame | None = None, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
+    """``(uid, term, count)``: unigram counts of every user document, or of the documents of other ``keys``.
 
     Each page is tokenised once; a user's count of a term is the sum over the pages they
     qualified on of visits times the page's count.  This equals tokenising the concatenated
@@ -52,7 +52,7 @@ def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAUL
     question would scan and join the log window a second time, and the log is the largest input.
     ``rows`` passes windowed rows a caller has already materialised.
     """
-    visits = feat.user_url_visits(rows if rows is not None else enriched(spark, data_dir, cfg))
+    visits = feat.user_url_visits(rows if rows is not None else enriched(spark, data_dir, cfg), keys)
     page_terms = (
         feat.processed_pages(page_keywords(spark, data_dir))
         .select("url", F.explode(token_column(F.col("keywords"))).alias("term"))
@@ -60,10 +60,16 @@ def user_term_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAUL
     )
     return (
         visits.join(page_terms, "url")
-        .groupBy("uid", "term").agg(F.sum(F.col("visits") * F.col("c")).alias("count"))
+        .groupBy(*keys, "term").agg(F.sum(F.col("visits") * F.col("c")).alias("count"))
     )
 
 
+def user_dictionary(counts: DataFrame, cfg: RunConfig = DEFAULTS) -> DataFrame:
+    """The terms with at least ``min_support_users`` occurrences in user documents, with ids in byte order."""
+    totals = counts.groupBy("term").agg(F.sum("count").alias("term_count"))
+    return term_dictionary(totals.filter(F.col("term_count") >= cfg.min_support_users))
+
+
 def user_vectors(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
                  keep: bool = True, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(dictionary, vectors)`` of the user documents as the segment run builds them.
@@ -75,9 +81,7 @@ def user_vectors(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
     counts = user_term_counts(spark, data_dir, cfg, rows)
     if keep:
         counts = checkpoint(counts)
-    totals = counts.groupBy("term").agg(F.sum("count").alias("term_count")).filter(
-        F.col("term_count") >= cfg.min_support_users)
-    dictionary = term_dictionary(totals)
+    dictionary = user_dictionary(counts, cfg)
     weights = (
         counts.join(dictionary.select("term", "term_id"), "term")
         .withColumnRenamed("uid", "doc_id")

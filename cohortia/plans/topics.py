@@ -33,10 +33,10 @@ FROM prior_topics
 
 
 def cvb0_chain_sql(x: str, model: str, vocab: str, prefix: str = "", k: int = 12, iters: int = 10,
-                   alpha: float = 1e-4, eta: float = 1e-4) -> list[str]:
+                   alpha: float = 1e-4, eta: float = 1e-4, start: str | None = None) -> list[str]:
     """CTEs of the CVB0 inner loop of documents ``x`` (``uid, term, x``) against ``model`` (``k, term, n``).
 
-    Names carry ``prefix``; the chain defines ``{prefix}th{iters}`` (final mixtures ``uid, k, theta``)
+    Mixtures begin as those of ``start`` (``uid, k, theta``), by default evenly.  Names carry ``prefix``; the chain defines ``{prefix}th{iters}`` (final mixtures ``uid, k, theta``)
     and ``{prefix}n{iters}`` (last responsibilities ``uid, term, x, k, gamma``).
     """
     p = prefix
@@ -45,6 +45,7 @@ def cvb0_chain_sql(x: str, model: str, vocab: str, prefix: str = "", k: int = 12
         f"{p}phi AS (SELECT m.k, m.term, (m.n + {eta}) / (nk.nk + {eta} * (SELECT count(*) FROM {vocab})) AS phi "
         f"FROM {model} m JOIN {p}nk nk USING (k))",
         f"{p}xp AS (SELECT x.uid, x.term, x.x, phi.k, phi.phi FROM {x} x JOIN {p}phi phi USING (term))",
+        f"{p}th0 AS (SELECT uid, k, theta FROM {start})" if start else
         f"{p}th0 AS (SELECT DISTINCT uid, k, 1.0 / {k} AS theta FROM {p}xp)",
     ]
     for i in range(1, iters + 1):
@@ -58,7 +59,7 @@ def cvb0_chain_sql(x: str, model: str, vocab: str, prefix: str = "", k: int = 12
     return ctes
 
 
-def _prior_model_ctes(x_sql: str, vocab_sql: str, k: int = 12) -> list[str]:
+def prior_model_ctes(x_sql: str, vocab_sql: str, k: int = 12) -> list[str]:
     return [
         f"x AS ({x_sql})",
         f"vocab AS ({vocab_sql})",
@@ -75,13 +76,13 @@ def cvb0_sql(x_sql: str, vocab_sql: str, k: int = 12, iters: int = 10, alpha: fl
     ``x_sql`` gives ``(uid, term, x)``, ``vocab_sql`` the vocabulary ``(term)``.  Defines ``x``,
     ``topics``, ``xp``, ``phi``, ``th{iters}`` and ``n{iters}``.
     """
-    return ",\n".join(_prior_model_ctes(x_sql, vocab_sql, k) + cvb0_chain_sql("x", "m0", "vocab", "", k, iters, alpha, eta))
+    return ",\n".join(prior_model_ctes(x_sql, vocab_sql, k) + cvb0_chain_sql("x", "m0", "vocab", "", k, iters, alpha, eta))
 
 
 def online_update_sql(x_sql: str, batches: int = 4, k: int = 12, iters: int = 10) -> str:
     """CTEs of mini-batch updates: batch ``b`` (``batch`` column of ``x``) runs against ``m{b}``,
     and ``m{b+1}`` adds its expected counts; defines ``m{batches}``."""
-    ctes = _prior_model_ctes(x_sql, "SELECT DISTINCT term FROM x", k)
+    ctes = prior_model_ctes(x_sql, "SELECT DISTINCT term FROM x", k)
     for b in range(batches):
         ctes.append(f"x{b} AS (SELECT uid, term, x FROM x WHERE batch = {b})")
         ctes += cvb0_chain_sql(f"x{b}", f"m{b}", "vocab", f"b{b}_", k, iters)
@@ -99,7 +100,7 @@ def training_sql(x_sql: str, seeded: bool, passes: int = 10, k: int = 12, iters:
     ``(first 8 hex digits of md5('seed:topic:term') + 0.5) / 2^32``.  Each pass replaces the model
     with the expected counts of its last inner iteration.
     """
-    ctes = _prior_model_ctes(x_sql, "SELECT DISTINCT term FROM x", k)
+    ctes = prior_model_ctes(x_sql, "SELECT DISTINCT term FROM x", k)
     if seeded:
         ctes[-1] = (f"m0 AS (SELECT t.k, v.term, (CAST(('0x' || substr(md5('{seed}:' || t.k || ':' || v.term), 1, 8)) "
                     f"AS BIGINT) + 0.5) / 4294967296.0 AS n FROM topics t CROSS JOIN vocab v)")
@@ -112,7 +113,13 @@ def training_sql(x_sql: str, seeded: bool, passes: int = 10, k: int = 12, iters:
 # One number of a stored mixture pair 'k:p'.
 MIXTURE_NUMBER_SQL = "[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?"
 
-_USER_X_SQL = f"SELECT uid, term, weight AS x FROM ({VECTORIZE_USER_DOCS_SQL})"
+
+def user_vectors_sql() -> str:
+    """The user vectors as ``(uid, term, x)``."""
+    return f"SELECT uid, term, weight AS x FROM ({VECTORIZE_USER_DOCS_SQL})"
+
+
+_USER_X_SQL = user_vectors_sql()
 _USER_VOCAB_SQL = "SELECT DISTINCT term FROM x"
 USER_CVB0_CTES = cvb0_sql(_USER_X_SQL, _USER_VOCAB_SQL)
 
@@ -383,13 +390,17 @@ def lda_online_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_rows(model.counts, tc.dictionary, c.topics, normalise=False)
 
 
+def prior_topics_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lda.TopicModel]:
+    """The earlier model over its own terms: ``(vocabulary, model)``."""
+    terms = read_table(spark, data_dir, "prior_topics").select("term").distinct()
+    vocabulary = checkpoint(dense_ids(terms, "term", "term_id"))
+    return vocabulary, prior_model(spark, data_dir, vocabulary, vocabulary.count())
+
+
 def score_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic mixtures of documents rebuilt from dropped text files, under the earlier model."""
     c = DEFAULTS
-    prior = read_table(spark, data_dir, "prior_topics")
-    vocab = dense_ids(prior.select("term").distinct(), "term", "term_id")
-    vocab = checkpoint(vocab)
-    v = vocab.count()
+    vocab, model = prior_topics_model(spark, data_dir)
     docs = user_docs_from_drops(spark, data_dir)
     counts = (
         docs.select("uid", F.explode(token_column(F.col("text"))).alias("term"))
@@ -397,7 +408,6 @@ def score_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("uid", "doc_id")
     )
     corpus = lda.pack_corpus(checkpoint(lp_normalize(counts, 2.0, value_col="n", out_col="weight")))
-    model = prior_model(spark, data_dir, vocab, v)
     return lda.doc_topic_inference(corpus, model, c.alpha, c.eta, c.doc_iters).withColumnRenamed("doc_id", "uid")
 
 

@@ -10,7 +10,7 @@ from cohortia.operators import lda
 from cohortia.operators import reports
 from cohortia.operators import vectorize as vec
 from cohortia.plans.activity import USER_FEATURE_EXTRACT_SQL, bkdr_hash_sql
-from cohortia.plans.common import page_tokens, user_documents, user_vectors, write_table
+from cohortia.plans.common import page_corpus, page_tokens, user_documents, user_vectors, write_table
 from cohortia.session import checkpoint
 from cohortia.tables import DEFAULTS, read_table
 
@@ -152,6 +152,33 @@ SELECT CAST(doc_id AS BIGINT) AS doc_id, term, CAST(term_id AS INTEGER) AS term_
 FROM tf JOIN df USING (term), n WHERE 100.0 * df / n <= 99
 """
 
+# As above, with phrases of two and three tokens that pass the likelihood test.
+PHRASE_TFIDF_CORPUS_SQL = f"""
+WITH t AS (SELECT doc_id, list_filter(regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{N}}]+'),
+                  lambda x: length(x) <= 255 AND NOT list_contains([{STOP_WORDS_SQL}], x)) AS tokens
+           FROM documents WHERE lang = 'en'),
+p AS (SELECT doc_id, tokens, unnest(range(1, len(tokens) + 1)) AS i FROM t),
+o AS (SELECT doc_id, NULL AS head, tokens[i] AS tail FROM p
+      UNION ALL SELECT doc_id, tokens[i - 1], tokens[i] FROM p WHERE i >= 2
+      UNION ALL SELECT doc_id, tokens[i - 2] || ' ' || tokens[i - 1], tokens[i] FROM p WHERE i >= 3),
+c AS (SELECT doc_id, head, tail, count(*) AS tf FROM o GROUP BY ALL),
+g AS (SELECT head, tail, sum(tf) AS k11 FROM c WHERE head IS NOT NULL GROUP BY ALL),
+k AS (SELECT head, tail, CAST(k11 AS DOUBLE) AS k11, CAST(ht - k11 AS DOUBLE) AS k12, CAST(tt - k11 AS DOUBLE) AS k21,
+             CAST(n - ht - tt + k11 AS DOUBLE) AS k22
+      FROM g JOIN (SELECT head, sum(k11) AS ht FROM g GROUP BY head) USING (head)
+      JOIN (SELECT tail, sum(k11) AS tt FROM g GROUP BY tail) USING (tail), (SELECT sum(k11) AS n FROM g) WHERE k11 >= 2),
+d AS (SELECT term, row_number() OVER (ORDER BY encode(term)) - 1 AS term_id FROM (
+      SELECT tail AS term FROM c WHERE head IS NULL GROUP BY tail HAVING sum(tf) >= 2
+      UNION ALL SELECT head || ' ' || tail FROM k
+      WHERE 2 * ({_h("k11 + k12", "k21 + k22")} + {_h("k11 + k21", "k12 + k22")} - ({_h("k11", "k12", "k21", "k22")})) >= 1.0)),
+tf AS (SELECT doc_id, term, term_id, tf FROM (SELECT doc_id, concat_ws(' ', head, tail) AS term, tf FROM c) JOIN d USING (term)),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(DISTINCT doc_id) AS n FROM tf)
+SELECT CAST(doc_id AS BIGINT) AS doc_id, term, CAST(term_id AS INTEGER) AS term_id,
+       sqrt(tf) * (1 + ln(n / (df + 1))) AS weight
+FROM tf JOIN df USING (term), n WHERE 100.0 * df / n <= 99
+"""
+
 # User documents tokenised whole, support 3, counts over the document's L2 norm.
 VECTORIZE_USER_DOCS_SQL = f"""
 WITH u AS ({USER_FEATURE_EXTRACT_SQL}),
@@ -190,66 +217,59 @@ def llr_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.llr_collocations(page_tokens(spark, data_dir), 2, 1.0)
 
 
-def _page_tf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    toks = page_tokens(spark, data_dir)
-    dictionary = vec.term_dictionary(vec.term_counts(toks, DEFAULTS.min_support_pages))
-    return toks, dictionary, vec.tf_vectors(toks, dictionary)
+def _page_tf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dictionary of the page corpus and the term counts of every page, from one reading of the pages."""
+    return vec.counted_corpus(page_tokens(spark, data_dir), DEFAULTS.min_support_pages)
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids, in byte order, for page terms with at least two occurrences."""
-    return _page_tf(spark, data_dir)[1]
+    return _page_tf(spark, data_dir)[0]
 
 
 def tf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse term counts of every page; also writes the count of pages left without a vector."""
-    toks, _, tf = _page_tf(spark, data_dir)
-    tf = checkpoint(tf)
-    empty = vec.empty_vector_docs(toks, tf).agg(F.count(F.lit(1)).alias("empty_docs"))
+    tf = checkpoint(_page_tf(spark, data_dir)[1])
+    empty = vec.empty_vector_docs(page_corpus(spark, data_dir), tf).agg(F.count(F.lit(1)).alias("empty_docs"))
     write_table(empty, spark, "tf_vectors", "empty_docs")
     return tf
 
 
 def lp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page vectors scaled by their infinity norm."""
-    return vec.lp_normalize(_page_tf(spark, data_dir)[2], float("inf")).select("doc_id", "term_id", "weight")
+    return vec.lp_normalize(_page_tf(spark, data_dir)[1], float("inf")).select("doc_id", "term_id", "weight")
 
 
 def log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page vectors log-scaled and normalised by their 2-norm."""
-    return vec.log_normalize(_page_tf(spark, data_dir)[2], 2.0).select("doc_id", "term_id", "weight")
+    return vec.log_normalize(_page_tf(spark, data_dir)[1], 2.0).select("doc_id", "term_id", "weight")
 
 
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages per dictionary term, with the number of non-empty page vectors."""
-    return vec.document_frequencies(_page_tf(spark, data_dir)[2])
+    return vec.document_frequencies(_page_tf(spark, data_dir)[1])
 
 
 def prune_high_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page vectors without the terms of unusually high document frequency (one sigma)."""
-    return vec.prune_high_df(_page_tf(spark, data_dir)[2], 1.0).select("doc_id", "term_id", "tf")
+    return vec.prune_high_df(_page_tf(spark, data_dir)[1], 1.0).select("doc_id", "term_id", "tf")
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF page vectors, dropping terms in more than 99% of pages."""
-    return vec.tfidf_vectors(_page_tf(spark, data_dir)[2], 1, 99.0).select("doc_id", "term_id", "weight")
+    return vec.tfidf_vectors(_page_tf(spark, data_dir)[1], 1, 99.0).select("doc_id", "term_id", "weight")
 
 
 def pack_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One index-sorted sparse count vector per page."""
-    _, dictionary, tf = _page_tf(spark, data_dir)
+    dictionary, tf = _page_tf(spark, data_dir)
     size = dictionary.agg(F.count(F.lit(1))).scalar()
     return vec.pack_vectors(tf, size)
 
 
 def collocation_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page counts over a dictionary of unigrams plus significant word pairs."""
-    toks = page_tokens(spark, data_dir).persist()
-    unigrams = vec.term_counts(toks, 2)
-    pairs = vec.llr_collocations(toks, 2, 1.0).select(F.col("ngram").alias("term"), F.col("ngram_count").alias("term_count"))
-    dictionary = vec.term_dictionary(unigrams.unionByName(pairs))
-    units = toks.select("doc_id", vec.ngrams_column(F.col("tokens"), 2).alias("tokens"))
-    tf = vec.tf_vectors(units, dictionary)
+    dictionary, tf = vec.counted_corpus(page_tokens(spark, data_dir), 2, max_n=2, min_llr=1.0)
     return tf.join(dictionary.select("term_id", "term"), "term_id").select(
         "doc_id", "term", "term_id", F.col("tf").cast("long"))
 
@@ -259,25 +279,30 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_terms_approx(vec.explode_tokens(page_tokens(spark, data_dir)), 100)
 
 
-def vectorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF vectors of the English documents with the vectoriser's stand-alone defaults.
-
-    Writes the dictionary, the vectors and the count of documents left without a vector.
-    """
+def _english_corpus(spark: SparkSession, data_dir: str, job: str, max_n: int) -> DataFrame:
+    """TF-IDF vectors of the English documents; writes them, the dictionary and the count of documents without a vector."""
     docs = read_table(spark, data_dir, "documents").filter(F.col("lang") == "en").select("doc_id", "text")
-    dictionary, weights = vec.vectorize_corpus(docs, weight="tfidf", min_support=2, max_n=1, min_df=1,
+    dictionary, weights = vec.vectorize_corpus(docs, weight="tfidf", min_support=2, max_n=max_n, min_df=1,
                                                max_df_pct=99.0, max_df_sigma=-1.0, norm=None)
-    dictionary = checkpoint(dictionary)
-    path = write_table(weights, spark, "vectorize_corpus", "vectors")
+    path = write_table(weights, spark, job, "vectors")
     folder = path.rsplit("/", 1)[0]
     dictionary.write.parquet(f"{folder}/dictionary")
     out = spark.read.parquet(path)
-    toks = vec.tokenize_documents(docs)
-    vec.empty_vector_docs(toks, out).agg(F.count(F.lit(1)).alias("empty_docs")).write.parquet(f"{folder}/empty_docs")
+    vec.empty_vector_docs(docs, out).agg(F.count(F.lit(1)).alias("empty_docs")).write.parquet(f"{folder}/empty_docs")
     return out.join(dictionary.select("term_id", "term"), "term_id").select(
         F.col("doc_id").cast("long"), "term", "term_id", "weight")
 
 
+def vectorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF vectors of the English documents with the vectoriser's stand-alone defaults."""
+    return _english_corpus(spark, data_dir, "vectorize_corpus", max_n=1)
+
+
+def phrase_tfidf_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF vectors of the English documents over words and the significant phrases of two or three words."""
+    return _english_corpus(spark, data_dir, "phrase_tfidf_corpus", max_n=3)
+
+
 def vectorize_user_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary and L2-normalised term-frequency vectors of the user documents.
 

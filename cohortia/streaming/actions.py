@@ -27,6 +27,7 @@ instead: with it, replays further apart in arrival time than the horizon are no
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from pyspark.sql.types import StructType
 
 from cohortia.functions.formats import hour_start
 from cohortia.operators.features import qualifying_actions, url_keyword_join
+from cohortia.session import checkpoint
 from cohortia.sources.snapshot import latest_snapshot, read_manifest, save_snapshot
 
 HOURLY_KEY = ["hour", "action_type", "uid"]
@@ -88,8 +90,10 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("log_id", "action_type", "ts", "uid", "url", "ingest_ts")
 
 
-def _changelog_writer(changes: str):
+def _changelog_writer(changes: str, rows_of: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if rows_of is not None:
+            batch = rows_of(batch)
         # A letter first keeps the folder value a string when partition values are read back.
         attempt = "a" + uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{changes}/rows/batch_id={batch_id}/attempt={attempt}")
@@ -113,12 +117,16 @@ def read_changes(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def start_changelog(updates: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
-                    interval: str = "1 minute") -> StreamingQuery:
-    """Runs an update-mode aggregate, writing each micro-batch's changed keys to its own folder."""
+                    interval: str = "1 minute",
+                    rows_of: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Runs an update-mode aggregate, writing each micro-batch's changed keys to its own folder.
+
+    ``rows_of`` turns a micro-batch into the rows to write, for results that need more than one streaming plan.
+    """
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(changes))
+        .foreachBatch(_changelog_writer(changes, rows_of))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -145,11 +153,9 @@ def compact_changes(spark: SparkSession, changes: str, key: list[str], into: str
     compaction with the batches after it, so readers of a long-running stream stop re-reading
     every batch.  Earlier compactions and the change log itself are left as they are.
     """
-    current = read_current(spark, changes, key, into).cache()
+    current = checkpoint(read_current(spark, changes, key, into))
     upto = current.agg(F.max("batch_id")).first()[0]
-    folder = save_snapshot(spark, into, {"current": current}, {"upto_batch": -1 if upto is None else int(upto)})
-    current.unpersist()
-    return folder
+    return save_snapshot(spark, into, {"current": current}, {"upto_batch": -1 if upto is None else int(upto)})
 
 
 def read_current(spark: SparkSession, changes: str, key: list[str], into: str | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ def rows_of_spark(df):
 
 
 def rows_of_sql(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    names = ', '.join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {names} FROM ({sql})")
     return Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
 
 

@@ -217,8 +217,8 @@ def test_vectorize_corpus_options_compose_the_single_steps(spark):
     grams, with_pairs = vectorize.vectorize_corpus(docs, weight="tf", max_n=2)
     assert "red car" in {r["term"] for r in grams.collect()}
     assert with_pairs.count() > plain_tf.count()
-    with pytest.raises(ValueError):
-        vectorize.vectorize_corpus(docs, max_n=3)
+    long_phrases, _ = vectorize.vectorize_corpus(docs, weight="tf", max_n=3)
+    assert {r["term"] for r in long_phrases.collect()} >= {"car", "red car", "blue sky"}
 
 
 def test_keyed_variants(spark):

@@ -38,10 +38,10 @@ PAGES = [
 ]
 
 
-def _run(spark, start):
+def _run(spark, start, drops=(FIRST, SECOND)):
     folder = tempfile.mkdtemp(prefix="cohortia-stream-")
     landing = f"{folder}/landing"
-    for drop in (FIRST, SECOND):
+    for drop in drops:
         spark.createDataFrame(drop, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         stream = st.arrival_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema, files_per_trigger=1)
         start(stream, folder).awaitTermination()
@@ -113,3 +113,30 @@ def test_compaction_gives_the_same_current_rows(spark):
     merged = {r["uid"]: r["n"] for r in st.read_current(spark, f"{folder}/changes", ["uid"], f"{folder}/compact").collect()}
     direct = {r["uid"]: r["n"] for r in st.latest_per_key(st.read_changes(spark, f"{folder}/changes"), ["uid"]).collect()}
     assert merged == direct == {"u1": 3, "u2": 7, "u3": 1}
+
+
+def test_user_segments_depend_on_neither_order_nor_restarts(spark):
+    from cohortia.operators import lda
+    from cohortia.streaming import segments
+
+    # Made-up pages, model and match for the test.
+    pages = spark.createDataFrame([("http://a", "T", "en-US", "x y y"), ("http://b", "T", "fr", "z"),
+                                   ("http://c", "T", "en", "z unknown")], "url string, status string, lang string, keywords string")
+    vocabulary = spark.createDataFrame([("x", 0), ("y", 1), ("z", 2)], "term string, term_id int")
+    counts = spark.createDataFrame([(0, 5.0, 1.0), (1, 4.0, 0.0), (2, 0.0, 6.0)], "term_id int, c0 double, c1 double")
+    model = lda.topic_model(counts, 2, 3)
+    best = spark.createDataFrame([(0, 70)], "topic_id int, segment_id long")
+    page_terms = segments.page_term_counts(pages, vocabulary)
+    start = lambda s, f: segments.start_user_segments(s, page_terms, model, best, f"{f}/changes", f"{f}/ckpt", 1e-4, 1e-4)
+    found = []
+    for drops in ((FIRST, SECOND), (SECOND, FIRST)):
+        folder = _run(spark, start, drops)
+        rows = segments.current_user_segments(st.read_changes(spark, f"{folder}/changes")).collect()
+        found.append({r["uid"]: (r["dominant_topic"], round(r["prob"], 12), r["segment_id"]) for r in rows})
+    # u1 and u3 each viewed page a once (a replay doesn't count), u2 page c; a click and a French page don't count.
+    users = spark.createDataFrame([("u1", [0, 1], [1, 2]), ("u3", [0, 1], [1, 2]), ("u2", [2], [1])],
+                                  "uid string, term_ids array<int>, counts array<long>")
+    batch = {r["uid"]: (r["dominant_topic"], round(r["prob"], 12), r["segment_id"])
+             for r in segments.assign_segments(users, model, best, 1e-4, 1e-4).collect()}
+    assert found == [batch, batch]
+    assert {u: (t, s) for u, (t, _, s) in batch.items()} == {"u1": (0, 70), "u3": (0, 70), "u2": (1, None)}
