@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortia.session import checkpoint
+from cohortia.session import checkpoint, checkpoint_dir
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table beside the checkpoints.
+
+    A checkpoint keeps the size that the optimiser guessed.  A join multiplies the guesses of its sides, so over many rounds
+    they would grow to numbers of millions of digits; a table is as large as its files.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/components-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     constant share of the nodes disappears whatever the shape of the graph, chains included.  All steps
     are joins and pre-aggregated minima: no neighbourhood is ever gathered.
     """
-    edges = checkpoint(links.select("a", "b").where("a <> b").distinct())
+    edges = _written(links.select("a", "b").where("a <> b").distinct())
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     place = nodes.withColumn("label", F.col("node"))
     turn = 0
@@ -27,11 +40,11 @@ def components(links: DataFrame) -> DataFrame:
         moves = (both.groupBy("a").agg(F.min(low("b")).alias("m"))
                  .select(F.col("a").alias("old"), F.least(F.col("m"), low("a"))["v"].alias("new")))
         moves = checkpoint(moves)
-        edges = checkpoint(
+        edges = _written(
             edges.join(moves, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b")
             .join(moves, F.col("b") == F.col("old")).select("a", F.col("new").alias("b"))
             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        place = checkpoint(place.join(moves, F.col("label") == F.col("old"), "left")
-                           .select("node", F.coalesce("new", "label").alias("label")))
+        place = _written(place.join(moves, F.col("label") == F.col("old"), "left")
+                         .select("node", F.coalesce("new", "label").alias("label")))
     names = place.groupBy("label").agg(F.min("node").alias("component"))
     return place.join(names, "label").select("node", "component")

@@ -2,8 +2,10 @@
 
 Documents with equal shingle sets fall together first.  Signatures (see ``segments``) then bring every
 pair that may be linked into a common cell, named by the smallest set key among the documents that share
-a signature.  Cells are checked exactly, in blocks of bounded size, and hand back a few links
-that connect what belongs together; connected components of these are the result.
+a signature.  Cells first compare outlines, bitmaps a small part of a text's size that never rule out a true link.  Every
+text is then checked against one other text that its outline allows, which already joins most families.  Only texts whose
+outlines still allow a link between different components are sent to their cells and checked exactly,
+in blocks of bounded size.  Connected components of the links found are the result.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from cohortia.llm.shingles import mix, shingle_sets, text_blocks
 from cohortia.session import checkpoint
 from cohortia.tables import read_table
 
-#: Documents of one side of a block; larger cells are cut into blocks and compared block by block.
+#: Texts, and outlines, of one side of a block; larger cells are cut into blocks and compared block by block.
 BLOCK = 500
+OUTLINE_BLOCK = 2_000
 _SEEN = 200_000
 
 
@@ -36,6 +39,21 @@ def _keys(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out[0], out[1]
 
 
+def _outlines(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A bitmap for each set in which every element flips one bit.
+
+    Two bitmaps differ in no more bits than their sets do in elements.  Sizes are powers of two, so that a
+    longer bitmap can be folded to the length of a shorter one.
+    """
+    bits = 2 << np.maximum(np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64), 5)
+    starts = np.cumsum(bits) - bits
+    owner = np.repeat(np.arange(len(counts)), counts)
+    at = starts[owner] + (values & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    flips = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8))
+    offsets = np.concatenate([starts, [bits.sum()]]) // 8
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(flips)]).cast(pa.binary())
+
+
 def _set_keys(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,8 +61,8 @@ def _set_keys(size: int):
                 values, counts = shingle_sets(data, ends, size)
                 key, check = _keys(values, counts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(ends)), pa.array(counts, pa.int64()), pa.array(key), pa.array(check)],
-                    ["doc", "n_shingles", "key", "check"])
+                    [batch.column(0).slice(row, len(ends)), pa.array(counts, pa.int64()), pa.array(key), pa.array(check),
+                     _outlines(values, counts)], ["doc", "n_shingles", "key", "check", "outline"])
     return run
 
 
@@ -109,6 +127,38 @@ def _check_cell(size: int, percent: int):
     return run
 
 
+def _alike(percent: int):
+    """The sets of a block whose outlines allow a link with a set of another component, each with the first such set."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("key")
+        n, label = block.column("n_shingles").to_numpy(), block.column("label").to_numpy()
+        outlines = [np.frombuffer(o, np.uint8) for o in block.column("outline").to_pylist()]
+        size = min(map(len, outlines))
+        bits = np.unpackbits(np.stack([np.bitwise_xor.reduce(o.reshape(-1, size)) for o in outlines]), axis=1)
+        signs = 1 - 2 * bits.astype(np.float32)
+        differing = (8 * size - signs @ signs.T) / 2
+        near = (100 + percent) * differing <= (100 - percent) * (n[:, None] + n)
+        near &= label[:, None] != label
+        found = np.flatnonzero(near.any(axis=1))
+        keys = block.column("key").to_numpy()
+        return pa.table({"cell": block.column("cell").take(found), "key": keys[found], "partner": keys[near[found].argmax(axis=1)]})
+    return run
+
+
+def _in_blocks(cells: DataFrame, size: int) -> DataFrame:
+    """``(cell, key, i, j)``: every two keys of a cell meet in a pair of blocks of about ``size`` keys."""
+    blocks = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int").alias("blocks"))
+    return (cells.join(blocks, "cell").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("cell", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
+def _possible_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(cell, key, partner)`` of the keys of ``cells`` that may link with another component of ``sets``."""
+    return (_in_blocks(cells, OUTLINE_BLOCK).join(sets.select("key", "n_shingles", "outline", "label"), "key")
+            .groupBy("cell", "i", "j").applyInArrow(_alike(percent), "cell long, key long, partner long"))
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4,
                        percent: int = 85) -> DataFrame:
     """``(id, n_shingles, component_id)`` per row: who is linked with whom, directly or over others.
@@ -119,7 +169,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     the component of their text's copies, or null.  Other columns of ``docs`` play no part.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    sets = checkpoint(rows.mapInArrow(_set_keys(size), "doc long, n_shingles long, key long, check long"))
+    sets = checkpoint(rows.mapInArrow(_set_keys(size), "doc long, n_shingles long, key long, check long, outline binary"))
     copies = sets.where("n_shingles > 0").groupBy("key", "check").agg(F.min("doc").alias("first"))
 
     same = Window.partitionBy("signature")
@@ -127,15 +177,27 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         rows.select("text").mapInArrow(_signature_rows(size, percent), "signature long, key long")
         .select("key", F.min("key").over(same).alias("cell"), F.max("key").over(same).alias("last"))
         .where("cell < last").select("cell", "key").distinct())
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("blocks"))
-    members = (
-        cells.join(blocks, "cell").join(copies.select("key", F.col("first").alias("doc")), "key")
-        .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc"))
-    links = (members.join(rows, "doc").groupBy("cell", "i", "j")
-             .applyInArrow(_check_cell(size, percent), "a long, b long"))
-    found = components(links)
+    # One document stands for all copies, and is its own component at first.
+    alone = checkpoint(
+        sets.where("n_shingles > 0 AND doc IS NOT NULL").join(cells.select("key").distinct(), "key", "left_semi").groupBy("key")
+        .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline"))
+        .withColumn("label", F.col("doc")))
+    possible = checkpoint(_possible_links(cells, alone, percent))
+    texts = checkpoint(rows.join(alone.join(possible.select("key").distinct(), "key", "left_semi").select("doc", "key"), "doc"))
+    check = _check_cell(size, percent)
+
+    # Each text with the first that it may link with; popular ones meet their partners in several groups.
+    stars = possible.groupBy("key").agg(F.min("partner").alias("cell")).where("cell < key")
+    parts = stars.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("parts"))
+    stars = stars.join(parts, "cell").select("cell", "key", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int").alias("i"))
+    stars = stars.union(parts.select("cell", F.col("cell").alias("key"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    links = checkpoint(stars.join(texts, "key").groupBy("cell", "i").applyInArrow(check, "a long, b long"))
+
+    joined = alone.drop("label").join(components(links), F.col("doc") == F.col("node"), "left").withColumn(
+        "label", F.coalesce("component", "doc"))
+    left = checkpoint(_possible_links(possible.select("cell", "key").distinct(), joined, percent).select("cell", "key").distinct())
+    more = checkpoint(_in_blocks(left, BLOCK).join(texts, "key").groupBy("cell", "i", "j").applyInArrow(check, "a long, b long"))
+    found = components(links.union(more))
     return (
         sets.join(copies, ["key", "check"], "left").join(found, F.col("first") == F.col("node"), "left")
         .select(F.col("doc").alias(id_col), "n_shingles",

@@ -40,6 +40,7 @@ def edited(seed, n, changes):
 
 def test_near_copies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 7)
+    monkeypatch.setattr(jaccard, "OUTLINE_BLOCK", 11)
     base = words(1, 120).split()
     rows = [(1000 - i, " ".join(base[:40 + 2 * (i % 40)] + [f"own{i}"] + base[41 + 2 * (i % 40):])) for i in range(60)]
     rows += [(i, edited(i % 9, 30 + i, i % 4)) for i in range(1, 120)]
@@ -49,6 +50,28 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(rows)
 
 
+def test_a_large_family_that_only_its_base_holds_together(spark):
+    # Every text differs from the base in one word, which leaves 51 of 61 shingles, and from each other text in two.
+    base = words(1, 60).split()
+    rows = [(i, " ".join(base[:i % 50 + 5] + [f"own{i}"] + base[i % 50 + 6:])) for i in range(1, 5000)]
+    docs = spark.createDataFrame([*rows, (5000, " ".join(base)), (5001, words(2, 60))], "doc_id long, text string")
+    got = jaccard.jaccard_components(docs, size=5, percent=80).groupBy("component_id").count().collect()
+    assert {tuple(r) for r in got} == {(1, 5000), (5001, 1)}
+
+
+def test_outlines_never_rule_out_a_link():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        a = np.unique(rng.integers(0, 2**63, int(rng.integers(1, 400))).astype(np.uint64))
+        b = np.unique(np.concatenate([a[rng.integers(0, len(a) // 5 + 1):], rng.integers(0, 2**63, len(a) // 9).astype(np.uint64)]))
+        if len(b):
+            first, second = (np.frombuffer(o, np.uint8) for o in jaccard._outlines(
+                np.concatenate([a, b]), np.array([len(a), len(b)])).to_pylist())
+            size = min(len(first), len(second))
+            folded = [np.bitwise_xor.reduce(o.reshape(-1, size)) for o in (first, second)]
+            assert np.unpackbits(folded[0] ^ folded[1]).sum() <= len(np.setxor1d(a, b))
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(4)
     for _ in range(1500):
