@@ -28,9 +28,11 @@ _KIND[48:58] = _DIGIT
 
 @dataclass(frozen=True)
 class Training:
-    """N-grams fall into ``buckets`` by hash; each of ``members`` models is fitted on ``texts`` labelled texts at most."""
+    """N-grams fall into ``buckets`` by hash.  Ratios are counted over about ``counted`` labelled texts at most, and each
+    of ``members`` models is fitted on about ``texts`` of them."""
 
     buckets: int = 1 << 18
+    counted: int = 100_000
     members: int = 4
     texts: int = 4_000
     smoothing: float = 1.0
@@ -169,18 +171,22 @@ def train_preference(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      how: Training = Training()) -> LinearModel:
     """Learns from the texts of ``docs`` that ``labels(id, good)`` marks as good or not; null marks are left out.
 
-    The ratios come from all labelled texts, the linear models from ``members * texts`` of them at most, drawn by
-    a hash of the ids.  With labels of one class every text gets that class; without labels every score is 0.5.
+    Larger tables of labels are thinned out to the sizes that ``how`` states, by a hash of the ids.  With labels of one
+    class every text gets that class; without labels every score is 0.5.
     """
     labels = labels.where("good IS NOT NULL").select(F.col(id_col).alias("doc"), F.col("good").cast("boolean").alias("good"))
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    counts = (texts.join(labels, "doc").select("good", "text")
+    share = 1_000_000 / max(1, labels.count())
+    lot = F.pmod(F.xxhash64("doc", F.lit(how.seed)), F.lit(1_000_000))
+    # Both samples hold about `counted` ids at most, however many labels there are.
+    counted = F.broadcast(labels.where(lot < how.counted * share))
+    drawn = F.broadcast(labels.where(lot < how.members * how.texts * share))
+    counts = (texts.join(counted, "doc").select("good", "text")
               .mapInArrow(_count_ngrams(how.buckets), "bucket long, bad long, good long")
               .groupBy("bucket").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     ratios = log_ratios(counts.toArrow(), how)  # at most one row for each bucket
-    drawn = labels.orderBy(F.xxhash64("doc", F.lit(how.seed)), "good").limit(how.members * how.texts)
     member = F.pmod(F.xxhash64("doc"), F.lit(how.members)).alias("member")
-    fitted = (texts.join(F.broadcast(drawn), "doc").select(member, "good", "text").repartition(how.members, "member")
+    fitted = (texts.join(drawn, "doc").select(member, "good", "text").repartition(how.members, "member")
               .groupBy("member").applyInArrow(_fit_member(ratios, how), "weights binary, bias double").collect())
     if not fitted:
         return LinearModel(ratios, np.zeros(how.buckets, np.float32), 0.0)
