@@ -9,6 +9,7 @@ clusters' sums change by it.  Results are exact, however coarse the cells are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,11 @@ def _matrix(column: pa.Array, kind=np.int64) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind, copy=False).reshape(len(column), -1)
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Quantiles of every component in each batch."""
-    for batch in batches:
-        if batch.num_rows:
-            cuts = np.quantile(_matrix(batch.column(0)), np.arange(1, CELLS) / CELLS, axis=0)
-            edge, place = np.indices(cuts.shape).reshape(2, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(edge, pa.int32()), pa.array(cuts.reshape(-1))],
-                                             ["place", "edge", "cut"])
+def _cuts(vectors: DataFrame, size: int) -> np.ndarray:
+    """Cell limits of every component, such that normally distributed values fill all cells alike."""
+    stats = vectors.agg(*[f(F.col("vector")[i]) for f in (F.avg, F.stddev_pop) for i in range(size)]).first()
+    middle, spread = np.array(stats, dtype=float).reshape(2, size, 1)
+    return middle + spread * np.array([NormalDist().inv_cdf(k / CELLS) for k in range(1, CELLS)])
 
 
 def _cell_numbers(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -148,13 +146,11 @@ def cluster_vectors(vectors: DataFrame, start: np.ndarray, rounds: int = 5) -> t
     squared.  Rows that repeat an id are vectors of their own.  No row may be null, and ``start`` must hold a centroid.
     """
     full = checkpoint(vectors.select(F.monotonically_increasing_id().alias("row"), "id", "vector"))
-    cuts = np.zeros((start.shape[1], CELLS - 1))
-    for r in full.select("vector").mapInArrow(_edges, "place int, edge int, cut double").groupBy("place", "edge").agg(
-            F.avg("cut").alias("cut")).collect():  # a row for each component and cell
-        cuts[r["place"], r["edge"]] = r["cut"]
+    size = start.shape[1]
+    cuts = _cuts(full, size)
     coarse = "row long, cells binary, rest double, cluster int"
     state = checkpoint(full.select("row", "vector").mapInArrow(_approximate(cuts), coarse))
-    centroids, sums = start.astype(np.int64), np.zeros((len(start), start.shape[1] + 1), np.int64)
+    centroids, sums = start.astype(np.int64), np.zeros((len(start), size + 1), np.int64)
     for turn in range(rounds + 1):
         judged = checkpoint(state.mapInArrow(_judge(centroids, cuts), coarse + ", only int"))
         fetch = (F.col("only") < 0) | (F.col("only") != F.col("cluster"))
@@ -163,9 +159,9 @@ def cluster_vectors(vectors: DataFrame, start: np.ndarray, rounds: int = 5) -> t
         state = judged.where(~fetch).drop("only").union(fetched.where("row IS NOT NULL").drop("gain"))
         if turn == rounds:
             break
-        gains = fetched.where("row IS NULL").select("cluster", F.posexplode("gain").alias("place", "gain"))
-        for r in gains.groupBy("cluster", "place").agg(F.sum("gain").alias("gain")).collect():  # at most one centroid's size each
-            sums[r["cluster"], r["place"]] += r["gain"]
+        gains = fetched.where("row IS NULL").groupBy("cluster").agg(*[F.sum(F.col("gain")[i]) for i in range(size + 1)])
+        for r in gains.collect():  # a row for each centroid at most
+            sums[r["cluster"]] += np.array(r[1:], np.int64)
         held = sums[:, 0] > 0
         centroids = centroids.copy()
         centroids[held] = sums[held, 1:] // sums[held, :1]

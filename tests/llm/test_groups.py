@@ -94,20 +94,25 @@ def test_preference_of_odd_rows(spark):
     assert preference.score_preference(docs.limit(0), model, ["doc_id"]).count() == 0
 
 
-def one_apart(a, b):
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    a, b = sorted((a, b), key=len)
-    return len(a) + 1 == len(b) and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+def plain_neighbours(n):
+    """Words one edit apart: they are equal once a letter is masked, or once the longer one loses a letter."""
+    masked, near = {}, {w: set() for w in n}
+    for w in n:
+        for i in range(len(w)):
+            masked.setdefault((i, w[:i], w[i + 1:]), []).append(w)
+            less = w[:i] + w[i + 1:]
+            if less in n:
+                near[w].add(less)
+                near[less].add(w)
+    for same in masked.values():
+        for a, b in itertools.combinations(same, 2):
+            near[a].add(b)
+            near[b].add(a)
+    return near
 
 
 def plain_groups(n, times=5):
-    near = {w: [] for w in n}
-    for a, b in itertools.combinations(n, 2):
-        if one_apart(a, b):
-            near[a].append(b)
-            near[b].append(a)
-    form = {}
+    near, form = plain_neighbours(n), {}
     for w, others in near.items():
         best = min(others, key=lambda o: (-n[o], o), default=None)
         form[w] = best if best is not None and n[best] >= times * n[w] else None
