@@ -90,7 +90,7 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("log_id", "action_type", "ts", "uid", "url", "ingest_ts")
 
 
-def _changelog_writer(changes: str, rows_of: Callable[[DataFrame], DataFrame] | None):
+def _changelog_writer(changes: str, rows_of: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if rows_of is not None:
             batch = rows_of(batch)
