@@ -202,6 +202,10 @@ def find_entities(text: str) -> Iterator[tuple]:
             last = span[1]
 
 
+#: Rounds of drawing after which a number space counts as crowded.
+DRAWS = 12
+
+
 class _Draws:
     """A stream of small numbers from a keyed hash."""
 
@@ -217,8 +221,23 @@ def _luhn(digits: str) -> int:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10
 
 
+def permuted(key: bytes, digits: str) -> str:
+    """Another number of the same length and first digit; different numbers give different ones.
+
+    The other digits, read as ``v``, become ``a * v + b``.  As ``a`` ends in 1 and ``b`` doesn't end in 0, no number stays as it is.
+    """
+    size = len(digits) - 1
+    if not size:
+        return digits
+    draw = _Draws(key, "permutation", digits[0], str(size))
+    a, b = 10 * draw.below(10 ** size) + 1, 10 * draw.below(10 ** size) + 1 + draw.below(9)
+    return digits[0] + str((a * int(digits[1:]) + b) % 10 ** size).zfill(size)
+
+
 def surrogate(key: bytes, kind: str, normal: str, attempt: int = 0) -> str:
-    """The normal form of the entity that stands for ``normal``."""
+    """The normal form of the entity that stands for ``normal``; negative attempts permute numbers instead of drawing them."""
+    if attempt < 0:
+        return permuted(key, normal)
     draw = _Draws(key, kind, normal, str(attempt))
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
@@ -285,11 +304,15 @@ def _format_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """``(kind, normal, drawn)`` for distinct ``entities(kind, normal)``, with no surrogate twice and none real."""
+    """``(kind, normal, drawn)`` for distinct ``entities(kind, normal)``, with no surrogate twice and none real.
+
+    There are only so many phone numbers of a length and first digit.  Where some find no free one in ``DRAWS`` draws, all
+    numbers of that length and first digit are permuted instead: they stay apart, but may be real numbers of others.
+    """
     columns = "kind string, normal string, attempt int, drawn string"
     real = entities.select(F.col("normal").alias("drawn")).distinct()
     waiting = entities.distinct().withColumn("attempt", F.lit(0))
-    settled = None
+    settled, turn = None, 0
     while True:
         drawn = checkpoint(waiting.select("kind", "normal", "attempt").mapInArrow(_draw_rows(key), columns)
                            .withColumn("plain", F.lower("drawn")))
@@ -300,6 +323,17 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         settled = checkpoint(good if settled is None else settled.union(good))
         waiting = (drawn.join(good.select("kind", "normal"), ["kind", "normal"], "left_anti")
                    .withColumn("attempt", F.col("attempt") + 1))
+        turn += 1
+        if turn == DRAWS:
+            group = [F.length("normal").alias("digits"), F.substring("normal", 1, 1).alias("first")]
+            crowded = checkpoint(waiting.where("kind = 'phone'").select(*group).distinct())
+            among = lambda rows, how: rows.withColumns({"digits": group[0], "first": group[1]}).join(
+                crowded, ["digits", "first"], how).drop("digits", "first")
+            numbers = among(entities.distinct().where("kind = 'phone'"), "left_semi")
+            swapped = numbers.withColumn("attempt", F.lit(-1)).select("kind", "normal", "attempt").mapInArrow(_draw_rows(key), columns)
+            others = among(settled.where("kind = 'phone'"), "left_anti").union(settled.where("kind <> 'phone'"))
+            settled = checkpoint(others.union(swapped.withColumn("plain", F.lower("drawn"))))
+            waiting = waiting.where("kind <> 'phone'")
         if waiting.isEmpty():
             return settled.select("kind", "normal", "drawn")
 

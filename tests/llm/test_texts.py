@@ -243,6 +243,17 @@ def test_no_two_entities_share_a_surrogate(spark):
     assert drawn.count() == 5000 == drawn.select(F.lower("drawn")).distinct().count()
 
 
+def test_a_full_number_space_is_permuted(spark):
+    # Made-up numbers: all of two digits that begin with 1, and one with room to spare.
+    numbers = [str(n) for n in range(10, 20)] + ["5550100"]
+    many = spark.createDataFrame([("phone", n) for n in numbers] + [("name_f", "ann lee")], "kind string, normal string")
+    drawn = {r["normal"]: r["drawn"] for r in surrogates.assign_surrogates(many, b"test").collect()}
+    assert set(drawn) == {*numbers, "ann lee"} and len(set(drawn.values())) == len(drawn)
+    assert {drawn[n] for n in numbers[:10]} == set(numbers[:10]) and all(drawn[n] != n for n in numbers)
+    every = [surrogates.permuted(b"k", f"7{n:03}") for n in range(1000)]
+    assert len(set(every)) == 1000 and all(new != f"7{n:03}" and new[0] == "7" for n, new in enumerate(every))
+
+
 def test_surrogates_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert surrogates.replace_personal_data(docs, b"test").count() == docs.count()
