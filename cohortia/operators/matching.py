@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from cohortia.functions.stats import llr
+from cohortia.session import checkpoint
 
 ROUND_PLACES = 12
+_DOCUMENTS_AT_ONCE = 100_000
+_SEGMENTS_AT_ONCE = 32
 
 
 def topic_words(topic_terms: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -33,19 +41,34 @@ def top_terms_by_mass(topic_words: DataFrame, pct: float = 80.0) -> DataFrame:
     Terms are ordered by probability descending, ties by term; a term is kept while the mass before
     it (rounded to 12 places) is below the threshold, so at least one term is kept and all of them
     when the threshold is never reached.  Probabilities are not renormalised.
+
+    A topic can hold the whole vocabulary, so no task sorts one.  Terms are dealt into ranges of that order, the
+    count and mass of each range tell where it starts, and only ranges that start below the threshold
+    are sorted, each by itself.
     """
     if not 0 < pct <= 100:
         raise ValueError("pct must be in (0, 100]")
-    order = Window.partitionBy("topic_id").orderBy(F.desc("prob"), F.asc("term"))
-    before = F.sum("prob").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    threshold = round(pct / 100.0, ROUND_PLACES)
-    ranked = (
-        topic_words.filter(F.col("prob") != 0)
-        .withColumn("rank", F.row_number().over(order))
-        .withColumn("_before", before)
+    threshold = F.lit(round(pct / 100.0, ROUND_PLACES))
+    ranges = checkpoint(  # ranges come from a sample, so they must not be drawn again
+        topic_words.filter(F.col("prob") != 0).select("topic_id", "term", "prob")
+        .repartitionByRange("topic_id", F.desc("prob"), F.asc("term"))
+        .withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("topic_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranges.groupBy("topic_id", "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("prob").alias("_mass"))
+        .select("topic_id", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_terms_before"),
+                F.coalesce(F.sum("_mass").over(earlier), F.lit(0.0)).alias("_mass_before"))
+        .filter((F.col("_terms_before") == 0) | (F.round("_mass_before", ROUND_PLACES) < threshold))
+    )
+    order = Window.partitionBy("topic_id", "_range").orderBy(F.desc("prob"), F.asc("term"))
+    inside = F.coalesce(F.sum("prob").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return (
+        ranges.join(starts, ["topic_id", "_range"])
+        .withColumn("rank", F.col("_terms_before") + F.row_number().over(order))
+        .withColumn("_before", F.col("_mass_before") + inside)
+        .filter((F.col("rank") == 1) | (F.round("_before", ROUND_PLACES) < threshold))
+        .select("topic_id", "term", "prob", F.col("rank").cast("int"))
     )
-    return ranked.filter(F.col("_before").isNull() | (F.round("_before", ROUND_PLACES) < F.lit(threshold))).select(
-        "topic_id", "term", "prob", F.col("rank").cast("int"))
 
 
 def similarity_pairs(words: DataFrame, keywords: DataFrame, bucket_size: int = 100) -> DataFrame:
@@ -144,24 +167,70 @@ def align_topics(learned: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _best_of_portion(ids: np.ndarray, theta: np.ndarray, segments: np.ndarray, scores: np.ndarray,
+                     top: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(segment ids, document ids, fits)`` of the best documents of a portion, some segments at a time."""
+    order = np.argsort(ids, kind="stable")
+    ids, theta = ids[order], theta[order]
+    for low in range(0, len(segments), _SEGMENTS_AT_ONCE):
+        block = scores[low:low + _SEGMENTS_AT_ONCE]
+        fits = np.zeros((len(block), len(ids)))
+        for t in range(theta.shape[1]):  # topic by topic, so that a sum doesn't depend on the portion
+            fits += block[:, t, None] * theta[None, :, t]
+        fits = np.round(fits, 9)
+        rows = []
+        for fit in fits:
+            if len(fit) > top:
+                cut = np.partition(fit, len(fit) - top)[len(fit) - top]
+                above, level = np.flatnonzero(fit > cut), np.flatnonzero(fit == cut)
+                best = np.concatenate([above, level[:top - len(above)]])  # ids ascend, so ties go to the lowest
+            else:
+                best = np.arange(len(fit))
+            rows.append(best[fit[best] > 0])
+        sizes = [len(best) for best in rows]
+        yield (np.repeat(segments[low:low + _SEGMENTS_AT_ONCE], sizes), ids[np.concatenate(rows)],
+               np.concatenate([fit[best] for fit, best in zip(fits, rows)]))
+
+
 def best_documents_per_segment(mixtures: DataFrame, scores: DataFrame, k: int, top: int, doc_col: str = "doc_id") -> DataFrame:
     """The ``top`` documents with the highest fit to each segment: ``(segment_id, doc_col, rank, fit)``.
 
     ``fit`` is the sum over topics of the document's probability ``theta[t]`` times the score of (t, segment), with
     9 places; ties go to the lower document id, and only positive fits count.  The K scores of every segment travel
-    as one array value, so the catalogue must fit in a task (100,000 segments take about 10 MB).  Each
-    task keeps only its own ``top`` rows per segment before the shuffle.
+    to each task, so the catalogue must fit in one (100,000 segments take about 10 MB).  A task multiplies portions
+    of documents with blocks of segments and emits only the best of a portion, so the product of documents and
+    segments is never written anywhere.
     """
     per_segment = scores.groupBy("segment_id").agg(F.array(*[
         F.coalesce(F.sum(F.when(F.col("topic_id") == t, F.col("score"))), F.lit(0.0)) for t in range(k)]).alias("scores"))
-    catalogue = per_segment.agg(F.collect_list(F.struct("segment_id", "scores"))).scalar()
-    fit = F.aggregate(F.zip_with("theta", "_s.scores", lambda p, s: p * s), F.lit(0.0), lambda total, x: total + x)
+    catalogue = per_segment.toPandas()
+    segments = catalogue["segment_id"].to_numpy(dtype=np.int64)
+    table = np.array(catalogue["scores"].tolist(), dtype=np.float64).reshape(-1, k)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+
+        def flush() -> Iterator[pd.DataFrame]:
+            rows = pd.concat(held)
+            held.clear()
+            theta = np.array(rows["theta"].tolist(), dtype=np.float64)
+            for found in _best_of_portion(rows[doc_col].to_numpy(), theta, segments, table, top):
+                yield pd.DataFrame(dict(zip(("segment_id", doc_col, "fit"), found)))
+
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+            if sum(map(len, held)) >= _DOCUMENTS_AT_ONCE:
+                yield from flush()
+        if held:
+            yield from flush()
+
+    rows = mixtures.select(doc_col, "theta")
     order = Window.partitionBy("segment_id").orderBy(F.desc("fit"), F.asc(doc_col))
+    schema = StructType([StructField("segment_id", LongType()), rows.schema[doc_col], StructField("fit", DoubleType())])
+    found = rows.mapInPandas(best, schema) if len(segments) else rows.sparkSession.createDataFrame([], schema)
     return (
-        mixtures.select(doc_col, "theta", F.explode(catalogue).alias("_s"))
-        .select(F.col("_s.segment_id").alias("segment_id"), doc_col, F.round(fit, 9).alias("fit"))
-        .filter(F.col("fit") > 0)
-        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+        found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
         .select("segment_id", doc_col, "rank", "fit")
     )
 

@@ -95,3 +95,25 @@ def word_similarity(pairs: DataFrame, senses: DataFrame, ancestors: DataFrame) -
         F.when(F.col("word") == F.col("keyword"), F.lit(1.0))
         .otherwise(F.least(F.lit(1.0), F.coalesce(F.col("_s"), F.lit(0.0)))).alias("sim"),
     )
+
+
+def similar_pairs(words: DataFrame, keywords: DataFrame, senses: DataFrame, ancestors: DataFrame,
+                  bucket_size: int = 20) -> DataFrame:
+    """``(word, keyword, sim)`` for the pairs with a similarity above 0, as ``word_similarity`` defines it.
+
+    Keywords stand in an inverted index under every ancestor they reach, and a word looks up its own ancestors, so pairs
+    without a common one never meet.  Under an ancestor with many keywords, such as a root, these are spread over
+    buckets of about ``bucket_size``.
+    """
+    words, keywords = words.select("word").distinct(), keywords.select("keyword").distinct()
+    index = _reached(keywords.select(F.col("keyword").alias("word")), senses, ancestors).select(
+        F.col("word").alias("keyword"), "pos", "ancestor_id", F.col("distance").alias("other"))
+    buckets = index.groupBy("pos", "ancestor_id").agg(F.ceil(F.count(F.lit(1)) / bucket_size).alias("_n"))
+    spread = index.join(buckets, ["pos", "ancestor_id"]).withColumn("_b", F.pmod(F.xxhash64("keyword"), F.col("_n"))).drop("_n")
+    asked = _reached(words, senses, ancestors).join(buckets, ["pos", "ancestor_id"]).withColumn(
+        "_b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)))
+    twice = F.lit(2.0) * F.col("depth")
+    shared = asked.join(spread, ["pos", "ancestor_id", "_b"]).select(
+        "word", "keyword", (twice / (F.col("distance") + F.col("other") + twice)).alias("sim"))
+    same = words.join(keywords, F.col("word") == F.col("keyword")).select("word", "keyword", F.lit(1.0).alias("sim"))
+    return shared.unionByName(same).groupBy("word", "keyword").agg(F.least(F.lit(1.0), F.max("sim")).alias("sim"))

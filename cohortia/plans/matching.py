@@ -225,16 +225,19 @@ def ancestor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_similarity(spark: SparkSession, data_dir: str, top: DataFrame, segs: DataFrame,
                        ancestors: DataFrame | None = None, first_sense_only: bool = False) -> DataFrame:
+    """Similarities above 0 between kept topic terms and catalogue keywords; others add nothing to a score."""
     senses = read_table(spark, data_dir, "word_senses")
-    pairs = mt.similarity_pairs(top.select(F.col("term").alias("word")), segs.select(F.explode("keywords").alias("keyword")))
-    return tx.word_similarity(pairs, tx.most_common_senses(senses) if first_sense_only else senses,
-                              ancestors if ancestors is not None else ancestor_table(spark, data_dir))
+    return tx.similar_pairs(top.select(F.col("term").alias("word")), segs.select(F.explode("keywords").alias("keyword")),
+                            tx.most_common_senses(senses) if first_sense_only else senses,
+                            ancestors if ancestors is not None else ancestor_table(spark, data_dir))
 
 
 def word_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wu-Palmer similarity of every kept topic term with every catalogue keyword."""
-    top = top_terms_by_mass(spark, data_dir)
-    return keyword_similarity(spark, data_dir, top, segments(spark, data_dir))
+    words = top_terms_by_mass(spark, data_dir).select(F.col("term").alias("word"))
+    keywords = segments(spark, data_dir).select(F.explode("keywords").alias("keyword"))
+    return tx.word_similarity(mt.similarity_pairs(words, keywords), read_table(spark, data_dir, "word_senses"),
+                              ancestor_table(spark, data_dir))
 
 
 def match_scores(spark: SparkSession, data_dir: str, ancestors: DataFrame | None = None,

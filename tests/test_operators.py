@@ -1,6 +1,7 @@
 """Operators on small hand-built tables, including the odd rows each one must handle."""
 
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -250,3 +251,55 @@ def test_topic_words_resolve_ids_and_drop_zero_weights(spark):
     dictionary = spark.createDataFrame([("apple", 0), ("pear", 1)], "term string, term_id int")
     got = sorted(tuple(r) for r in matching.topic_words(topic_terms, dictionary).collect())
     assert got == [(0, "apple", 0.7), (1, "pear", 0.3)]
+
+
+def test_top_terms_equal_a_plain_sort_over_many_ranges(spark):
+    rng = random.Random(5)
+    rows = []
+    for topic in range(3):
+        weights = [rng.choice([1, 1, 1, 2, 5, 40]) for _ in range(700)]  # many ties, also at the cut
+        rows += [(topic, f"w{i:03d}", w / sum(weights)) for i, w in enumerate(weights)]
+    expected = []
+    for topic in range(3):
+        before = 0.0
+        ordered = sorted((r for r in rows if r[0] == topic), key=lambda r: (-r[2], r[1]))
+        for rank, (_, term, prob) in enumerate(ordered, 1):
+            if rank == 1 or round(before, 12) < 0.8:
+                expected.append((topic, term, rank))
+            before += prob
+    words = spark.createDataFrame(rows, "topic_id int, term string, prob double")
+    aqe = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep the ranges apart
+    try:
+        got = [(r["topic_id"], r["term"], r["rank"]) for r in matching.top_terms_by_mass(words).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", aqe)
+    assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("bucket_size", [1, 2, 100])
+def test_similar_pairs_are_the_positive_ones(spark, bucket_size):
+    parents, senses = _toy_taxonomy(spark)
+    anc = taxonomy.taxonomy_ancestors(parents, senses)
+    words = spark.createDataFrame([(w,) for w in ["dog", "cat", "car", "loop", "unknown", "dog"]], "word string")
+    keywords = words.withColumnRenamed("word", "keyword")
+    every = taxonomy.word_similarity(matching.similarity_pairs(words, keywords), senses, anc)
+    got = taxonomy.similar_pairs(words, keywords, senses, anc, bucket_size)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.filter("sim > 0").collect()))
+
+
+def test_best_documents_equal_a_plain_ranking(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_SEGMENTS_AT_ONCE", 2)
+    rng = random.Random(8)
+    docs = [(f"u{i:02d}", rng.choice([[0.5, 0.5], [1.0, 0.0], [0.25, 0.75]])) for i in range(60)]  # ties everywhere
+    scores = [(t, s, rng.choice([0.0, 0.25, 1.0])) for t in range(2) for s in range(5)] + [(0, 9, 0.0), (1, 9, 0.0)]
+    by_pair = {(t, s): v for t, s, v in scores}
+    expected = []
+    for s in {s for _, s, _ in scores}:
+        fits = sorted((-sum(p * by_pair[t, s] for t, p in enumerate(theta)), uid) for uid, theta in docs)
+        expected += [(s, uid, rank, -fit) for rank, (fit, uid) in enumerate(fits[:7], 1) if fit < 0]
+    mixtures = spark.createDataFrame(docs, "uid string, theta array<double>")
+    table = spark.createDataFrame(scores, "topic_id int, segment_id long, score double")
+    got = matching.best_documents_per_segment(mixtures, table, 2, 7, "uid")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert matching.best_documents_per_segment(mixtures, table.limit(0), 2, 7, "uid").count() == 0
