@@ -4,8 +4,8 @@ BPE with a trained merge list has a local criterion: a sequence of tokens is the
 exactly if each pair of neighbours is the encoding of that pair's bytes.  So a non-deterministic machine can
 read a piece byte by byte, guess every token boundary, and drop a guess as soon as a pair fails.  ``Encoder``
 makes this machine deterministic on demand, one transition at a time: a state is the set of live guesses.
-Tokens go out as soon as a single guess is left; one that leads nowhere lasts no longer than the longest
-token, which bounds the lookahead.
+A token goes out once all live guesses share it.  A guess lasts no longer than the longest token, and what
+follows a border soon rules out all but one way to reach it, so only a short end of the input is held back.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +38,7 @@ _MOST_TRANSITIONS = 150_000
 _PORTION = 4_096
 _MOST_PIECES = 400_000
 _MOST_COUNTS = 1_000_000
+_HELD_BYTES = 256
 
 
 class _Known(dict):
@@ -64,15 +65,15 @@ class Encoder:
         self.tokens = {i: t for t, i in ranks.items()}
         self._child: dict[int, int] = {}  # (node of the token trie) * 256 + byte: next node
         self._token_at: dict[int, int] = {}
-        nodes = 1
+        self._depth = [0]  # bytes from the root to each node
         for token, rank in ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 step = node << 8 | byte
                 node = self._child.get(step)
                 if node is None:
-                    node = self._child[step] = nodes
-                    nodes += 1
+                    node = self._child[step] = len(self._depth)
+                    self._depth.append(depth)
             self._token_at[node] = rank
         self._inner = {step >> 8 for step in self._child}  # nodes where a longer token may still end
         self._length = {i: len(t) for t, i in ranks.items()}
@@ -163,21 +164,41 @@ class Encoder:
             place -= length[token]
         return out[::-1]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Token ids of one piece; a piece that is itself a token stays whole."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
+    def _shared(self, state: dict, endings: list[int]) -> int:
+        """The last place of ``endings`` that all live guesses have as a border; 0 if there is none yet."""
+        *guesses, ending = state[-1]
+        places = {len(endings) - self._depth[guess & 0xFFFFFF] for guess in guesses}
+        if ending >= 0:
+            places.add(len(endings))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - self._length[endings[last - 1]])
+        return places.pop()
+
+    def stream(self, piece: Iterable[int]) -> Iterator[list[int]]:
+        """Token ids of one piece, in portions, while its bytes arrive; at most about ``_HELD_BYTES`` are held back."""
         if self._made > 50 * _MOST_TRANSITIONS:  # what is frequent may have changed
             self._forget()
-        state, out, endings = self._start, [], []
+        state, endings, full = self._start, [], _HELD_BYTES
         for byte in piece:
             state, token, certain = state.get(byte) or self._move(state, byte)
             endings.append(token)
             if certain:
-                out += self._settle(endings)
-                endings = []
-        return out + self._settle(endings)
+                yield self._settle(endings)
+                endings, full = [], _HELD_BYTES
+            elif len(endings) >= full:
+                place = self._shared(state, endings)
+                if place:
+                    yield self._settle(endings[:place])
+                    endings = endings[place:]
+                full = max(_HELD_BYTES, len(endings) + _HELD_BYTES // 4)
+        yield self._settle(endings)
+
+    def encode_piece(self, piece: bytes) -> list[int]:
+        """Token ids of one piece; a piece that is itself a token stays whole."""
+        whole = self.ranks.get(piece)
+        return [whole] if whole is not None else [token for part in self.stream(piece) for token in part]
 
     def _pieces_of(self, text: str) -> list[str]:
         return self._split(text) if _BEYOND_LATIN.search(text) else self._split_latin(text)

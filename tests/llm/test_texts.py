@@ -89,6 +89,26 @@ def test_transducer_equals_the_public_encoder(encoder):
         assert encoder.encode(text).tolist() == public.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("piece", [b"a" * 3_000, b"international" * 200, b"ab" * 1_500, "\u00e9\u4e2d".encode() * 400, b"=-" * 900, b"x" * 2_999 + b"y"])
+def test_tokens_go_out_within_a_fixed_distance(encoder, piece):
+    read = 0
+
+    def arriving():
+        nonlocal read
+        for byte in piece:
+            read += 1
+            yield byte
+
+    ids, written = [], 0
+    for part in encoder.stream(arriving()):
+        assert read - written <= bpe._HELD_BYTES + 64
+        ids += part
+        written += sum(len(encoder.tokens[token]) for token in part)
+    assert written == len(piece)
+    public = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=encoder.ranks, special_tokens={})
+    assert ids == public.encode_ordinary(piece.decode())
+
+
 def test_full_memory_changes_no_result(encoder, monkeypatch):
     monkeypatch.setattr(bpe, "_MOST_TRANSITIONS", 50)
     monkeypatch.setattr(bpe, "_MOST_PIECES", 5)
