@@ -5,6 +5,7 @@ Everything here is DataFrame and SQL work inside Spark.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -63,32 +64,48 @@ def listed_rule(host: Column, path: Column, rules=LISTED) -> Column:
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """``(tokens, confidence)``: token combinations that mark bad URLs, from ``labelled(url, bad)``.
 
-    Rules that a shorter one makes superfluous are dropped.  An empty or all-good table yields no rule.
+    Rules that a shorter one makes superfluous are left out.  An empty or all-good table yields no rule.
+
+    Tokens that are a rule by themselves need no combinations, and tokens on exactly the same URLs count as one
+    item until the end.  So a long URL that is stored many times doesn't bring all subsets of its words.
     """
     baskets = checkpoint(
         labelled.where("bad IS NOT NULL")
         .select(url_tokens(*host_and_path(F.col("url"))).alias("tokens"), "bad").where("size(tokens) > 0")
-        .select("tokens", "bad"))
-    bad = baskets.where("bad")
-    none = baskets.select("tokens", F.lit(0.0).alias("confidence")).limit(0)
-    total = baskets.count()
-    n_bad = bad.count()
-    if not n_bad:
-        return none
+        .select(F.monotonically_increasing_id().alias("id"), "tokens", "bad"))
+    least = max(mining.least_hits, math.ceil(mining.support * baskets.count()))
+    places = baskets.select("id", "bad", F.explode("tokens").alias("token"))
+    # Two hashes of the ids, combined in any order, tell which tokens are on the same URLs.
+    tokens = places.groupBy("token").agg(
+        F.count(F.lit(1)).alias("uses"), F.count_if("bad").alias("hits"), F.bit_xor(F.xxhash64("id")).alias("one"),
+        F.bit_xor(F.xxhash64("id", F.lit("other"))).alias("other")).where(F.col("hits") >= least)
+    items = checkpoint(
+        tokens.groupBy("uses", "hits", "one", "other").agg(F.array_sort(F.collect_list("token")).alias("members"))
+        .select(F.col("members")[0].alias("token"), "members", (F.col("hits") / F.col("uses")).alias("confidence")))
+    sure = F.col("confidence") >= mining.confidence
+    single = items.where(sure).select(F.explode("members").alias("token"), "confidence").select(F.array("token").alias("tokens"), "confidence")
+    unsure = items.where(~sure).select("token", "members")
+    reduced = checkpoint(places.join(unsure, "token").groupBy("id", "bad").agg(F.collect_list("token").alias("tokens")))
     # A rule's support counts bad URLs only, so combinations are mined from these alone and then counted in all.
-    share = max(mining.least_hits, mining.support * total) / n_bad
-    if share > 1:
-        return none
-    sets = (FPGrowth(itemsCol="tokens", minSupport=share).fit(bad).freqItemsets
+    bad = reduced.where("bad")
+    n_bad = bad.count()
+    if n_bad < least:
+        return single
+    sets = (FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / n_bad).fit(bad).freqItemsets.where("size(items) > 1")
             .select(F.array_sort("items").alias("tokens"), F.col("freq").alias("hits")))
-    rules = sets.withColumn("key", F.xxhash64("tokens"))
-    combos = _match(baskets.withColumn("id", F.monotonically_increasing_id()), rules)
-    counted = combos.groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
+    rules = checkpoint(sets.withColumn("key", F.xxhash64("tokens")))
+    counted = _match(reduced, rules).groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
     good = checkpoint(rules.join(counted, "key").withColumn("confidence", F.col("hits") / F.col("uses"))
-                      .where(F.col("confidence") >= mining.confidence).select("key", "tokens", "confidence"))
+                      .where(sure).select("key", "tokens", "confidence"))
     longer = (_match(good.select(F.col("key").alias("id"), "tokens"), good.select("key", "tokens"))
               .where("id <> key").select(F.col("id").alias("key")).distinct())
-    return good.join(longer, "key", "left_anti").select("tokens", "confidence")
+    shortest = good.join(longer, "key", "left_anti")
+    choices = (shortest.select("key", "confidence", F.explode("tokens").alias("token")).join(unsure, "token")
+               .groupBy("key", "confidence").agg(F.collect_list("members").alias("members")))
+    spelt_out = F.aggregate("members", F.array(F.array().cast("array<string>")), lambda found, members: F.flatten(
+        F.transform(found, lambda start: F.transform(members, lambda token: F.array_append(start, token)))))
+    return single.unionByName(choices.select(F.explode(spelt_out).alias("tokens"), "confidence")
+                              .select(F.array_sort("tokens").alias("tokens"), "confidence"))
 
 
 def _match(urls: DataFrame, rules: DataFrame) -> DataFrame:

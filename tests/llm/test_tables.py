@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -165,6 +166,35 @@ def test_a_rule_may_need_four_tokens(spark):
     assert [r["tokens"] for r in mined] == [["path:a", "path:b", "path:c", "path:d"]]
 
 
+def test_mined_rules_equal_a_search_of_all_combinations(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(400):
+        found = [x for x in "abcdef" if rng.random() < 0.5]
+        found += ["g"] if "a" in found else []  # always together
+        rows.append((found, rng.random() < (0.95 if {"a", "b"} <= set(found) or {"c", "d", "e"} <= set(found) else 0.2)))
+    rows = [r for r in rows if r[0]]
+    expected = {}
+    for size in range(1, 8):
+        for combo in itertools.combinations("abcdefg", size):
+            labels = [bad for found, bad in rows if set(combo) <= set(found)]
+            if sum(labels) >= 8 and sum(labels) >= 0.8 * len(labels) and not any(set(e) < set(combo) for e in expected):
+                expected[combo] = sum(labels) / len(labels)
+    labelled = spark.createDataFrame([("://?" if not f else ":///" + "/".join(f), bad) for f, bad in rows], "url string, bad boolean")
+    got = {tuple(t.removeprefix("path:") for t in r["tokens"]): r["confidence"] for r in urls.mine_rules(labelled).collect()}
+    assert got == expected and any(len(rule) > 1 for rule in expected)
+
+
+def test_a_long_bad_url_stored_often_is_mined_quickly(spark):
+    long = "http://news.example/" + "-".join(f"word{i}x" for i in range(40))
+    rows = [(long, True)] * 10 + [(f"http://news.example/word{i % 5}x", False) for i in range(50)]
+    mined = [r["tokens"] for r in urls.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()]
+    single = {t for rule in mined if len(rule) == 1 for t in rule}
+    assert single == {f"path:word{i}x" for i in range(5, 40)}
+    assert {tuple(rule) for rule in mined if len(rule) > 1} == {
+        (f"path:word{i}x", f"path:word{j}x") for i in range(5) for j in range(i + 1, 5)}
+
+
 def test_mixture_reaches_its_weights(spark):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
     mixed = mixing.mix_sources(docs, weights={"a": 3.0, "b": 1.0}, number_col="copy")
