@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortia.llm.spans import find_spans, replace_spans
@@ -252,7 +252,7 @@ def surrogate(key: bytes, kind: str, normal: str, attempt: int = 0) -> str:
         swap = lambda c: letters[draw.below(26)] if c.isalpha() else str(draw.below(10)) if c.isdigit() else c
         return "".join(map(swap, user)) + "@" + "".join(letters[draw.below(26)] for _ in range(6)) + ".example"
     script = "cyrillic" if re.search("[Ѐ-ӿ]", normal) else "latin"
-    family = "".join(SYLLABLES[script][draw.below(12)] for _ in range(3 + attempt // 4)).capitalize()
+    family = "".join(SYLLABLES[script][draw.below(12)] for _ in range(3 + attempt // 2)).capitalize()
     last = max(m.start() for m in _LETTERS.finditer(normal))
 
     def word(m: re.Match) -> str:
@@ -303,22 +303,29 @@ def _format_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["text_key", "start", "end", "new"])
 
 
+def _telling(kind: Column, form: Column) -> Column:
+    """The part of a normal form that tells entities apart: of names the last word, as later mentions may have no other."""
+    return F.when(kind.startswith("name"), F.regexp_extract(F.lower(form), r"(\p{L}+)\P{L}*\z", 1)).otherwise(F.lower(form))
+
+
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``(kind, normal, drawn)`` for distinct ``entities(kind, normal)``, with no surrogate twice and none real.
 
+    Of names this holds for the surname alone: no two people get the same one, nor that of a real person.
+
     There are only so many phone numbers of a length and first digit.  Where some find no free one in ``DRAWS`` draws, all
     numbers of that length and first digit are permuted instead: they stay apart, but may be real numbers of others.
     """
     columns = "kind string, normal string, attempt int, drawn string"
-    real = entities.select(F.col("normal").alias("drawn")).distinct()
+    real = entities.select(_telling(F.col("kind"), F.col("normal")).alias("plain")).distinct()
     waiting = entities.distinct().withColumn("attempt", F.lit(0))
     settled, turn = None, 0
     while True:
         drawn = checkpoint(waiting.select("kind", "normal", "attempt").mapInArrow(_draw_rows(key), columns)
-                           .withColumn("plain", F.lower("drawn")))
+                           .withColumn("plain", _telling(F.col("kind"), F.col("drawn"))))
         taken = real if settled is None else real.union(settled.select("plain")).distinct()
         winners = (drawn.groupBy("plain").agg(F.min(F.struct("kind", "normal")).alias("first"))
-                   .join(taken.withColumnRenamed("drawn", "plain"), "plain", "left_anti"))
+                   .join(taken, "plain", "left_anti"))
         good = drawn.join(winners.select("first.kind", "first.normal"), ["kind", "normal"], "left_semi")
         settled = checkpoint(good if settled is None else settled.union(good))
         waiting = (drawn.join(good.select("kind", "normal"), ["kind", "normal"], "left_anti")

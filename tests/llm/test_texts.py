@@ -263,6 +263,16 @@ def test_no_two_entities_share_a_surrogate(spark):
     assert drawn.count() == 5000 == drawn.select(F.lower("drawn")).distinct().count()
 
 
+def test_no_two_people_share_a_surname(spark):
+    # Made-up people, 400 of them, so that surnames of three syllables would often coincide.
+    letters = "abcdefghijklmnopqrst"
+    names = [f"{a.upper()}on{b}a" for a in letters for b in letters]
+    docs = spark.createDataFrame([(i, f"Mr. Jo {name} came. {name} left.") for i, name in enumerate(names)], "doc_id long, text string")
+    texts = [r["text"] for r in surrogates.replace_personal_data(docs, b"test").collect()]
+    surnames = {re.fullmatch(r"Mr\. \w+ (\w+) came\. \1 left\.", text)[1] for text in texts}
+    assert len(surnames) == len(names) and not surnames & set(names)
+
+
 def test_a_full_number_space_is_permuted(spark):
     # Made-up numbers: all of two digits that begin with 1, and one with room to spare.
     numbers = [str(n) for n in range(10, 20)] + ["5550100"]
