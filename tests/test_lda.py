@@ -198,3 +198,22 @@ def test_learned_topics_pair_with_the_closest_earlier_topic(spark):
     got = [tuple(r) for r in align_topics(learned, earlier, 3).orderBy("learned_topic").collect()]
     # Topics 0 and 1 are equally near to earlier topic 1; topic 2 shares no term; earlier topic 0 has no mass.
     assert got == [(0, 1, 0.25, True), (1, 1, 0.25, False), (2, 1, 1.0, False)]
+
+
+def test_inference_needs_little_more_memory_with_more_topics():
+    import tracemalloc
+
+    from cohortia.functions import cvb0
+
+    # Made-up documents of 1 to 400 terms.
+    rng = np.random.default_rng(2)
+    lengths = rng.integers(1, 400, size=1_000)
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    idx, x = rng.integers(0, 500, size=offsets[-1]), rng.random(offsets[-1])
+    phi = rng.random((48, 500))
+    tracemalloc.start()
+    theta, _, _ = cvb0.infer(phi, offsets, idx, x, ALPHA, ITERS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(theta.sum(axis=1), 1.0)
+    assert peak < len(idx) * 48 * 8 / 4  # one value per entry and topic would take four times as much
