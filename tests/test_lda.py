@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortia.operators import lda
 
@@ -217,3 +218,10 @@ def test_inference_needs_little_more_memory_with_more_topics():
     tracemalloc.stop()
     assert np.allclose(theta.sum(axis=1), 1.0)
     assert peak < len(idx) * 48 * 8 / 4  # one value per entry and topic would take four times as much
+
+
+def test_parts_of_a_corpus_keep_their_own_terms(spark):
+    _, docs = _toy()
+    part = _corpus(spark, docs).where(F.col("doc_id") == "d3")
+    assert {r["term_id"]: r["weight"] for r in part.entries().collect()} == docs["d3"]
+    assert {r["term_id"] for r in part.term_blocks.collect()} == set(docs["d3"])
