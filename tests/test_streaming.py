@@ -140,3 +140,22 @@ def test_user_segments_depend_on_neither_order_nor_restarts(spark):
              for r in segments.assign_segments(users, model, best, 1e-4, 1e-4).collect()}
     assert found == [batch, batch]
     assert {u: (t, s) for u, (t, _, s) in batch.items()} == {"u1": (0, 70), "u3": (0, 70), "u2": (1, None)}
+
+
+def test_small_files_share_a_micro_batch_and_state_lies_in_rocksdb(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    folder = tempfile.mkdtemp(prefix="cohortia-stream-")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for row in FIRST + SECOND:  # more files than a micro-batch used to take
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        query = st.start_hourly_counts(st.arrival_stream(spark, f"{folder}/landing", schema), f"{folder}/changes", f"{folder}/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get(provider).endswith("HDFSBackedStateStoreProvider")
+    finally:
+        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
+    changes = st.read_changes(spark, f"{folder}/changes")
+    assert [r[0] for r in changes.select("batch_id").distinct().collect()] == [0]
+    assert any("rocksdb" in name for op in query.lastProgress.stateOperators for name in op.customMetrics)
