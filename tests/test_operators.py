@@ -303,3 +303,16 @@ def test_best_documents_equal_a_plain_ranking(spark, monkeypatch):
     got = matching.best_documents_per_segment(mixtures, table, 2, 7, "uid")
     assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert matching.best_documents_per_segment(mixtures, table.limit(0), 2, 7, "uid").count() == 0
+
+
+def test_phrases_are_counted_after_whole_documents_are_shuffled(spark, capsys):
+    from cohortia.operators import vectorize
+
+    tokens = spark.createDataFrame([(1, ["a", "b", "a", "b"]), (2, ["a", "b"])], "doc_id long, tokens array<string>")
+    counts = vectorize.phrase_counts(tokens, 2)
+    counts.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    found = {(r["doc_id"], r["head"], r["tail"]): r["tf"] for r in counts.collect()}
+    assert found == {(1, None, "a"): 2, (1, None, "b"): 2, (1, "a", "b"): 2, (1, "b", "a"): 1,
+                     (2, None, "a"): 1, (2, None, "b"): 1, (2, "a", "b"): 1}
+    assert len(shuffles) == 1 and "hashpartitioning(doc_id" in shuffles[0] and "head" not in shuffles[0]
