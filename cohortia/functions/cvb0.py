@@ -24,7 +24,9 @@ CACHED_ENTRIES = 4_096
 
 def smoothed_phi(counts: np.ndarray, totals: np.ndarray, eta: float, vocabulary: int) -> np.ndarray:
     """``phi`` of some terms (K x n) from their counts, the K topic totals and the size of the whole dictionary."""
-    return (counts + eta) / (totals[:, None] + eta * vocabulary)
+    phi = counts + eta
+    phi /= totals[:, None] + eta * vocabulary
+    return phi
 
 
 def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray, alpha: float,
@@ -112,7 +114,10 @@ def read_block(docs, rows, totals: np.ndarray, eta: float, vocabulary: int):
     terms = rows.column("term_id").to_numpy().astype(np.int64)
     order = np.argsort(terms)
     terms = terms[order]
-    counts = np.stack([rows.column(f"c{t}").to_numpy()[order] for t in range(len(totals))])
+    # Term by term, as inference reads them, so that it needs no copy of its own.
+    counts = np.empty((len(terms), len(totals))).T
+    for t in range(len(totals)):
+        counts[t] = rows.column(f"c{t}").to_numpy()[order]
     indices = docs.column("indices").combine_chunks()
     offsets = np.concatenate([[0], np.cumsum(indices.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
     idx = np.searchsorted(terms, indices.flatten().to_numpy(zero_copy_only=False))
@@ -131,7 +136,7 @@ def train_block(docs, rows, totals, eta: float, vocabulary: int, alpha: float, i
         _, prior, ratio = infer(phi[part], offsets, idx, x, alpha, iters)
         for t in range(prior.shape[1]):
             sums = phi[part.start + t] * np.bincount(idx, weights=ratio * np.repeat(prior[:, t], lengths), minlength=len(terms))
-            cols[f"c{part.start + t}"] = pa.array(sums.astype(np.float64))
+            cols[f"c{part.start + t}"] = pa.array(sums)
     return pa.table(cols)
 
 

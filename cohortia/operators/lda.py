@@ -54,9 +54,16 @@ class Corpus:
                       self.term_blocks.select("term_id", inside.alias("blocks")).filter(F.size("blocks") > 0), self.blocks)
 
     def where(self, condition: F.Column) -> Corpus:
-        """The documents that meet a condition on ``doc_id``, in the blocks they are packed in."""
-        docs = checkpoint(self.docs.filter(condition))
-        return Corpus(docs, _term_blocks(docs), self.blocks)
+        """The documents that meet a condition on ``doc_id``, in fewer blocks if they are few.
+
+        Every block gets model rows for all of its terms, so small blocks would get the same rows again and again.
+        """
+        docs = self.docs.filter(condition)
+        entries = docs.agg(F.coalesce(F.sum(F.size("indices")), F.lit(0))).first()[0]
+        blocks = min(self.blocks, _block_count(docs, entries))
+        part = F.floor(F.col("block") / self.blocks)
+        docs = checkpoint(docs.withColumn("block", (part * blocks + _own_block("doc_id", blocks)).cast("int")))
+        return Corpus(docs, _term_blocks(docs), blocks)
 
     def entries(self) -> DataFrame:
         """The documents as ``(doc_id, term_id, weight)`` rows again."""
@@ -71,28 +78,40 @@ class Corpus:
         return Corpus(self.docs.join(starts, "doc_id", "left" if everyone else "inner"), self.term_blocks, self.blocks)
 
 
+def _block_count(df: DataFrame, entries: int, block_entries: int = BLOCK_ENTRIES) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(entries / block_entries))
+
+
+def _own_block(doc_col: str, blocks: int) -> F.Column:
+    return F.pmod(F.xxhash64(doc_col), F.lit(blocks))
+
+
 def _term_blocks(docs: DataFrame) -> DataFrame:
-    entries = docs.select("block", F.explode("indices").alias("term_id"))
-    return checkpoint(entries.groupBy("term_id").agg(F.collect_set("block").alias("blocks")))
+    # Repeated pairs go first: plain values are hashed, while many growing sets at once would be sorted.
+    pairs = docs.select("block", F.explode("indices").alias("term_id")).distinct()
+    return checkpoint(pairs.groupBy("term_id").agg(F.collect_list("block").alias("blocks")))
 
 
 def pack_corpus(weights: DataFrame, doc_col: str = "doc_id", block_entries: int = BLOCK_ENTRIES,
-                part_col: str | None = None, parts: int = 1) -> Corpus:
+                part_col: str | None = None, parts: int = 1, entries: int | None = None, unit_length: bool = False) -> Corpus:
     """Pack ``(doc, term_id, weight)`` rows, one sparse vector per document, in blocks of documents.
 
     With ``part_col``, an integer from 0 to ``parts - 1``, the rows of each part are packed in blocks of their own; see
-    :meth:`Corpus.part`.  ``weights`` is read twice, so it should be materialised.
+    :meth:`Corpus.part`.  ``unit_length`` divides the weights of a document by their L2 norm.  ``entries`` says about how many
+    rows there are; without it they are counted, which reads ``weights`` twice, so it should be materialised.
     """
-    parallel = weights.sparkSession.sparkContext.defaultParallelism
-    blocks = max(parallel, math.ceil(weights.count() / block_entries / parts))
+    blocks = _block_count(weights, (weights.count() if entries is None else entries) / parts, block_entries)
     part = F.col(part_col) if part_col else F.lit(0)
-    entries = weights.select(
-        (part * blocks + F.pmod(F.xxhash64(doc_col), F.lit(blocks))).cast("int").alias("block"),
+    rows = weights.select(
+        (part * blocks + _own_block(doc_col, blocks)).cast("int").alias("block"),
         F.col(doc_col).alias("doc_id"), "term_id", F.col("weight").cast("double").alias("weight"))
-    packed = entries.groupBy("block", "doc_id").agg(
-        F.collect_list(F.struct("term_id", "weight")).alias("_e"))
-    docs = checkpoint(
-        packed.select("block", "doc_id", F.col("_e.term_id").alias("indices"), F.col("_e.weight").alias("values")))
+    # Dealt out by document first: before that, grouping would sort all rows only to find few of a document together.
+    packed = rows.repartition("block", "doc_id").groupBy("block", "doc_id").agg(
+        F.collect_list(F.struct("term_id", "weight")).alias("_e"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
+    values = F.col("_e.weight")
+    if unit_length:
+        values = F.when(F.col("_norm") > 0, F.transform(values, lambda x: x / F.col("_norm"))).otherwise(values)
+    docs = checkpoint(packed.select("block", "doc_id", F.col("_e.term_id").alias("indices"), values.alias("values")))
     return Corpus(docs, _term_blocks(docs), blocks)
 
 

@@ -78,20 +78,26 @@ def user_vectors(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
     Vectors: ``(uid, term, term_id, weight)``, counts divided by the document's L2 norm.  With
     ``keep`` both are checkpointed, since every topic job reads them several times.
     """
-    counts = user_term_counts(spark, data_dir, cfg, rows)
-    if keep:
-        counts = checkpoint(counts)
-    dictionary = user_dictionary(counts, cfg)
-    weights = (
-        counts.join(dictionary.select("term", "term_id"), "term")
-        .withColumnRenamed("uid", "doc_id")
-    )
-    vectors = lp_normalize(weights, 2.0, value_col="count", out_col="weight").select(
+    if not keep:
+        counts = user_term_counts(spark, data_dir, cfg, rows)
+        dictionary = user_dictionary(counts, cfg)
+        return dictionary, unit_vectors(counts, dictionary)
+    dictionary, counts = stored_user_counts(spark, data_dir, cfg, rows)
+    return dictionary, checkpoint(unit_vectors(counts, dictionary))
+
+
+def stored_user_counts(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULTS,
+                       rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(dictionary, counts)`` of the user documents, both checkpointed; the counts hold terms outside the dictionary too."""
+    counts = checkpoint(user_term_counts(spark, data_dir, cfg, rows))
+    return checkpoint(user_dictionary(counts, cfg)), counts
+
+
+def unit_vectors(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(uid, term, term_id, weight)``: the counts of dictionary terms divided by the L2 norm of their document."""
+    known = counts.join(dictionary.select("term", "term_id"), "term").withColumnRenamed("uid", "doc_id")
+    return lp_normalize(known, 2.0, value_col="count", out_col="weight").select(
         F.col("doc_id").alias("uid"), "term", "term_id", "weight")
-    if keep:
-        dictionary = checkpoint(dictionary)
-        vectors = checkpoint(vectors)
-    return dictionary, vectors
 
 
 def write_table(df: DataFrame, spark: SparkSession, job: str, name: str, partition_by: list[str] | None = None) -> str:

@@ -17,7 +17,7 @@ from cohortia.operators.matching import align_topics
 from cohortia.operators.profiles import inferred_dominant_topic, largest_topic, parse_mixture
 from cohortia.operators.vectorize import lp_normalize
 from cohortia.plans.activity import bkdr_hash_sql
-from cohortia.plans.common import user_vectors, write_table
+from cohortia.plans.common import stored_user_counts, unit_vectors, user_vectors, write_table
 from cohortia.plans.vectors import VECTORIZE_USER_DOCS_SQL, STOP_WORDS_SQL
 from cohortia.plans.store import USER_DOCS_FROM_DROPS_SQL, user_docs_from_drops
 from cohortia.session import checkpoint, run_folder
@@ -189,15 +189,21 @@ SELECT uid, k AS topic_id, theta AS prob FROM th10
 
 @dataclass
 class TopicCorpus:
-    """The user vectors for topic learning, with their dictionary and its size; packed when first used."""
+    """The users' term counts for topic learning, with their dictionary and its size; packed as vectors when first used."""
 
     dictionary: DataFrame
-    vectors: DataFrame
+    counts: DataFrame
     v: int
 
+    @property
+    def vectors(self) -> DataFrame:
+        """The user vectors with one row per term: ``(uid, term, term_id, weight)``."""
+        return unit_vectors(self.counts, self.dictionary)
+
     @cached_property
     def everyone(self) -> lda.Corpus:
-        return lda.pack_corpus(self.vectors, "uid")
+        known = self.counts.join(self.dictionary.select("term", "term_id"), "term")
+        return lda.pack_corpus(known.withColumnRenamed("count", "weight"), "uid", entries=self.counts.count(), unit_length=True)
 
     @cached_property
     def train(self) -> lda.Corpus:
@@ -219,8 +225,8 @@ class TopicCorpus:
 
 def topic_corpus(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> TopicCorpus:
     """The current user vectors; ``rows`` passes already materialised windowed rows, so the log is not read again."""
-    dictionary, vectors = user_vectors(spark, data_dir, rows=rows)
-    return TopicCorpus(dictionary, vectors, dictionary.count())
+    dictionary, counts = stored_user_counts(spark, data_dir, rows=rows)
+    return TopicCorpus(dictionary, counts, dictionary.count())
 
 
 def prior_model(spark: SparkSession, data_dir: str, dictionary: DataFrame, v: int) -> lda.TopicModel:

@@ -225,3 +225,22 @@ def test_parts_of_a_corpus_keep_their_own_terms(spark):
     part = _corpus(spark, docs).where(F.col("doc_id") == "d3")
     assert {r["term_id"]: r["weight"] for r in part.entries().collect()} == docs["d3"]
     assert {r["term_id"] for r in part.term_blocks.collect()} == set(docs["d3"])
+
+
+def test_a_small_part_of_a_corpus_needs_few_blocks(spark):
+    # Made-up documents of two terms each, in 20 blocks.
+    docs = {f"d{i}": {i: 1.0, i + 1: 2.0} for i in range(30)}
+    corpus = _corpus(spark, docs)
+    part = corpus.where(F.col("doc_id").isin("d3", "d4", "d5"))
+    assert corpus.blocks == 20 and part.blocks == spark.sparkContext.defaultParallelism
+    assert part.docs.filter(F.col("block") >= part.blocks).count() == 0
+    assert {(r["doc_id"], r["term_id"]): r["weight"] for r in part.entries().collect()} == {
+        (d, t): x for d in ("d3", "d4", "d5") for t, x in docs[d].items()}
+
+
+def test_users_are_packed_as_their_unit_vectors(spark, sf001):
+    from cohortia.plans import topics
+
+    tc = topics.topic_corpus(spark, sf001)
+    packed = {(r["doc_id"], r["term_id"]): r["weight"] for r in tc.everyone.entries().collect()}
+    assert packed == {(r["uid"], r["term_id"]): r["weight"] for r in tc.vectors.collect()}
