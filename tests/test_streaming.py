@@ -159,3 +159,18 @@ def test_small_files_share_a_micro_batch_and_state_lies_in_rocksdb(spark):
     changes = st.read_changes(spark, f"{folder}/changes")
     assert [r[0] for r in changes.select("batch_id").distinct().collect()] == [0]
     assert any("rocksdb" in name for op in query.lastProgress.stateOperators for name in op.customMetrics)
+
+
+def test_large_drops_are_spread_over_micro_batches(spark):
+    folder = tempfile.mkdtemp(prefix="cohortia-stream-")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for drop in (FIRST, SECOND):
+        # Made-up text that hardly compresses makes each file about 40 MB large.
+        noise = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(150_000)), lambda i: F.sha2(F.concat_ws(":", "log_id", i), 256)))
+        rows = spark.createDataFrame(drop, SCHEMA).coalesce(1).withColumn("noise", noise)
+        rows.write.mode("append").parquet(f"{folder}/landing")
+    stream = st.arrival_stream(spark, f"{folder}/landing", schema)
+    st.start_hourly_counts(stream, f"{folder}/changes", f"{folder}/ckpt").awaitTermination()
+    changes = st.read_changes(spark, f"{folder}/changes")
+    assert sorted(r[0] for r in changes.select("batch_id").distinct().collect()) == [0, 1]
+    assert {(r["hour"], r["action_type"]): (r["actions"], r["users"]) for r in st.hourly_actions(changes).collect()}[_t(3, 10), 1] == (3, 2)
