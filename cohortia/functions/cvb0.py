@@ -44,6 +44,7 @@ def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray,
     prior, ratio = theta + alpha, np.zeros(len(idx))
     if iters > 0:
         theta[lengths == 0] = 1.0 / k
+    positive = alpha > 0 and rows.min(initial=1.0) > 0  # then no norm is 0; looking at each would take as long as all the rest
     by_length = np.argsort(lengths, kind="stable")
     firsts = np.flatnonzero(np.diff(lengths[by_length], prepend=-1))
     for group in np.split(by_length, firsts[1:]):
@@ -55,7 +56,7 @@ def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray,
             for _ in range(iters):
                 before = mix + alpha
                 norm = np.matmul(p, before[:, :, None])[:, :, 0]
-                share = weights / np.where(norm > 0, norm, np.inf)
+                share = weights / (norm if positive else np.where(norm > 0, norm, np.inf))
                 sums = np.matmul(share[:, None, :], p)[:, 0] * before
                 total = sums.sum(axis=1, keepdims=True)
                 mix = np.where(total > 0, sums / np.where(total > 0, total, 1.0), 1.0 / k)

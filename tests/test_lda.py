@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortia.functions import cvb0
 from cohortia.operators import lda
 
 ALPHA = 1e-4
@@ -202,9 +203,7 @@ def test_learned_topics_pair_with_the_closest_earlier_topic(spark):
 
 
 def test_inference_needs_little_more_memory_with_more_topics():
-    import tracemalloc
-
-    from cohortia.functions import cvb0
+        from cohortia.functions import cvb0
 
     # Made-up documents of 1 to 400 terms.
     rng = np.random.default_rng(2)
@@ -244,3 +243,9 @@ def test_users_are_packed_as_their_unit_vectors(spark, sf001):
     tc = topics.topic_corpus(spark, sf001)
     packed = {(r["doc_id"], r["term_id"]): r["weight"] for r in tc.everyone.entries().collect()}
     assert packed == {(r["uid"], r["term_id"]): r["weight"] for r in tc.vectors.collect()}
+
+
+def test_terms_without_probability_add_nothing():
+    phi = np.array([[0.5, 0.0], [0.5, 0.0]])
+    theta, _, ratio = cvb0.infer(phi, np.array([0, 2, 3]), np.array([0, 1, 1]), np.ones(3), 1e-4, 3)
+    assert theta.tolist() == [[0.5, 0.5], [0.5, 0.5]] and ratio[1:].tolist() == [0.0, 0.0]
