@@ -23,10 +23,13 @@ CACHED_ENTRIES = 4_096
 
 
 def smoothed_phi(counts: np.ndarray, totals: np.ndarray, eta: float, vocabulary: int) -> np.ndarray:
-    """``phi`` of some terms (K x n) from their counts, the K topic totals and the size of the whole dictionary."""
-    phi = counts + eta
-    phi /= totals[:, None] + eta * vocabulary
-    return phi
+    """``phi`` of some terms (K x n) from their counts, the K topic totals and the size of the whole dictionary.
+
+    It takes the place of ``counts``, which are a task's largest array.
+    """
+    counts += eta
+    counts /= totals[:, None] + eta * vocabulary
+    return counts
 
 
 def infer(phi: np.ndarray, offsets: np.ndarray, idx: np.ndarray, x: np.ndarray, alpha: float,

@@ -1,6 +1,9 @@
 """CVB0 passes, inference and perplexity against a plain per-document NumPy loop."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,7 +206,9 @@ def test_learned_topics_pair_with_the_closest_earlier_topic(spark):
 
 
 def test_inference_needs_little_more_memory_with_more_topics():
-        from cohortia.functions import cvb0
+    import tracemalloc
+
+    from cohortia.functions import cvb0
 
     # Made-up documents of 1 to 400 terms.
     rng = np.random.default_rng(2)
@@ -245,6 +250,20 @@ def test_users_are_packed_as_their_unit_vectors(spark, sf001):
     assert packed == {(r["uid"], r["term_id"]): r["weight"] for r in tc.vectors.collect()}
 
 
+def test_reading_a_block_holds_its_model_rows_once():
+    terms, k = 50_000, 12
+    rows = pa.table({"term_id": pa.array(range(terms), pa.int32())} | {f"c{t}": np.ones(terms) for t in range(k)})
+    docs = pa.table({"doc_id": ["a"], "indices": pa.array([[3]], pa.list_(pa.int32())), "values": [[1.0]]})
+    tracemalloc.start()
+    try:
+        phi = cvb0.read_block(docs, rows, np.full(k, float(terms)), 1e-4, terms)[1]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(phi, 1 / terms)
+    assert peak < 1.5 * phi.nbytes
+
+
 def test_terms_without_probability_add_nothing():
     phi = np.array([[0.5, 0.0], [0.5, 0.0]])
     theta, _, ratio = cvb0.infer(phi, np.array([0, 2, 3]), np.array([0, 1, 1]), np.ones(3), 1e-4, 3)
