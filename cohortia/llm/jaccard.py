@@ -10,11 +10,12 @@ in blocks of bounded size.  Connected components of the links found are the resu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortia.llm.components import components
@@ -26,7 +27,12 @@ from cohortia.tables import read_table
 #: Texts, and outlines, of one side of a block; larger cells are cut into blocks and compared block by block.
 BLOCK = 500
 OUTLINE_BLOCK = 2_000
+#: Signatures that are compared together, on average, and that a task packs at once.
+GROUP = 4_000_000
+PACKED = 1_000_000
 _SEEN = 200_000
+#: Bytes of a signature that are kept within its group.  If two signatures agree in them by chance, outlines part the texts.
+_KEPT = 5
 
 
 def _keys(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +72,11 @@ def _set_keys(size: int):
     return run
 
 
-def _signature_rows(size: int, percent: int):
+def _signature_groups(size: int, percent: int, groups: int):
+    """Signatures packed by group: most occur in one text only, so what is sent of each has to be short."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # of this task; another copy would only repeat the same rows
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for _, data, ends in text_blocks(batch.column(0)):
                 values, counts = shingle_sets(data, ends, size)
@@ -78,11 +86,55 @@ def _signature_rows(size: int, percent: int):
                 fresh = np.array([not (k in seen or seen.add(k)) for k in key.tolist()], dtype=bool)
                 values, counts, key = values[np.repeat(fresh, counts)], counts[fresh], key[fresh]
                 owner, signature = signatures(values, counts, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(key[owner])],
-                                                 ["signature", "key"])
+                held.append((key[owner], signature))
+                if sum(len(k) for k, _ in held) >= PACKED:
+                    yield _packed(held, groups)
+                    held = []
+        if held:
+            yield _packed(held, groups)
     return run
 
 
+def _packed(held: list[tuple[np.ndarray, np.ndarray]], groups: int) -> pa.RecordBatch:
+    """One row per group: the ends of its signatures sorted by key, a bit for each that begins a new key, and those keys."""
+    key, signature = (np.concatenate(part) for part in zip(*held))
+    group = ((signature >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((key, group))
+    key, signature, group = key[order], signature[order], group[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
+    ends = signature.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEPT]
+    numbers, starts = np.unique(group, return_index=True)
+    slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(key)])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(numbers.astype(np.int32)), pa.array([ends[s].tobytes() for s in slices], pa.binary()),
+         pa.array([np.packbits(new[s]).tobytes() for s in slices], pa.binary()),
+         pa.array([key[s][new[s]].tobytes() for s in slices], pa.binary())], ["group", "signatures", "new", "keys"])
+
+
+def _cells(group: pa.Table) -> pa.Table:
+    """``(key, cell)`` of the texts that share a signature of a group; the smallest key names the cell."""
+    signature, key = [], []
+    for ends, new, keys in zip(*(group.column(c).to_pylist() for c in ("signatures", "new", "keys"))):
+        whole = np.zeros((len(ends) // _KEPT, 8), dtype=np.uint8)
+        whole[:, :_KEPT] = np.frombuffer(ends, np.uint8).reshape(-1, _KEPT)
+        signature.append(whole.view("<u8")[:, 0])
+        key.append(np.frombuffer(keys, np.int64)[np.cumsum(np.unpackbits(np.frombuffer(new, np.uint8), count=len(whole)), dtype=np.int64) - 1])
+    signature, key = np.concatenate(signature), np.concatenate(key)
+    order = np.argsort(signature)
+    signature = signature[order]
+    again = signature[1:] == signature[:-1]
+    shared = np.concatenate([again, [False]]) | np.concatenate([[False], again])
+    signature, key = signature[shared], key[order[shared]]
+    if not len(key):
+        return pa.table({"key": pa.array([], pa.int64()), "cell": pa.array([], pa.int64())})
+    starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+    sizes = np.diff(np.append(starts, len(key)))
+    cell = np.repeat(np.minimum.reduceat(key, starts), sizes)
+    several = cell < np.repeat(np.maximum.reduceat(key, starts), sizes)
+    return pa.table({"key": key[several], "cell": cell[several]}).group_by(["key", "cell"]).aggregate([])
+
+
 def _linked(values: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """Smallest index that each set reaches over links, from all intersection sizes at once."""
     n = len(counts)
@@ -159,6 +211,20 @@ def _possible_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .groupBy("cell", "i", "j").applyInArrow(_alike(percent), "cell long, key long, partner long"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``wanted``, so that a join need not move their texts.
+
+    A bitmap of hashes goes to every task; it takes up to 2 MB however many rows are wanted.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(1 << 24)) + 1
+    bits = wanted.select(place.alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_part")
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4,
                        percent: int = 85) -> DataFrame:
     """``(id, n_shingles, component_id)`` per row: who is linked with whom, directly or over others.
@@ -168,22 +234,24 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     link with nothing.  Rows that repeat an id count as one document; rows without an id come back with
     the component of their text's copies, or null.  Other columns of ``docs`` play no part.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     sets = checkpoint(rows.mapInArrow(_set_keys(size), "doc long, n_shingles long, key long, check long, outline binary"))
     copies = sets.where("n_shingles > 0").groupBy("key", "check").agg(F.min("doc").alias("first"))
 
-    same = Window.partitionBy("signature")
+    shingles = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    groups = max(spark.sparkContext.defaultParallelism, math.ceil(1.5 * shingles / GROUP))  # about 1.5 signatures a shingle
     cells = checkpoint(
-        rows.select("text").mapInArrow(_signature_rows(size, percent), "signature long, key long")
-        .select("key", F.min("key").over(same).alias("cell"), F.max("key").over(same).alias("last"))
-        .where("cell < last").select("cell", "key").distinct())
+        rows.select("text").mapInArrow(_signature_groups(size, percent, groups), "group int, signatures binary, new binary, keys binary")
+        .groupBy("group").applyInArrow(_cells, "key long, cell long").select("cell", "key").distinct())
     # One document stands for all copies, and is its own component at first.
     alone = checkpoint(
         sets.where("n_shingles > 0 AND doc IS NOT NULL").join(cells.select("key").distinct(), "key", "left_semi").groupBy("key")
         .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline"))
         .withColumn("label", F.col("doc")))
     possible = checkpoint(_possible_links(cells, alone, percent))
-    texts = checkpoint(rows.join(alone.join(possible.select("key").distinct(), "key", "left_semi").select("doc", "key"), "doc"))
+    wanted = checkpoint(alone.join(possible.select("key").distinct(), "key", "left_semi").select("doc", "key"))
+    texts = checkpoint(_likely(rows, wanted, "doc").join(wanted, "doc"))
     check = _check_cell(size, percent)
 
     # Each text with the first that it may link with; popular ones meet their partners in several groups.

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -86,6 +88,27 @@ def test_linked_sets_share_a_signature():
             assert len(np.intersect1d(found[owner == 0], found[owner == 1]))
 
 
+def test_signatures_travel_in_few_bytes_and_meet_again():
+    rng = np.random.default_rng(8)
+    key = rng.integers(-2**63, 2**63 - 1, 500)
+    held = [(np.repeat(key[i::2], 400), rng.integers(0, 2**63, 250 * 400).astype(np.uint64) * np.uint64(2)) for i in (0, 1)]
+    held[1][1][:300] = held[0][1][:300]  # one text of each part; the rest is in one text only
+    held[1][1][400:410] = held[0][1][300:310]
+    batches = [pa.Table.from_batches([jaccard._packed([part], 3)]) for part in held]
+    assert sum(b.nbytes for b in batches) < 6 * 200_000
+    rows = pa.concat_tables(batches)
+    found = [jaccard._cells(rows.filter(pc.equal(rows["group"], g))).to_pylist() for g in range(3)]
+    pairs = [{key[0], key[1]}, {key[0], key[3]}]
+    assert {(r["key"], r["cell"]) for part in found for r in part} == {(k, min(pair)) for pair in pairs for k in pair}
+
+
+def test_only_likely_rows_go_into_a_join(spark):
+    rows = spark.range(-20_000, 20_000).withColumn("text", F.lit("any"))
+    wanted = spark.range(-20_000, 20_000, 40)
+    likely = {r["id"] for r in jaccard._likely(rows, wanted, "id").collect()}
+    assert likely >= set(range(-20_000, 20_000, 40)) and len(likely) < 1_100
+
+
 def test_near_copies_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = jaccard.jaccard_components(docs)
